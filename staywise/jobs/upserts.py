@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.utc import midnight, utc_day
+from staywise.operators.rows import literal_table
 from staywise.operators.skew import by_key_size, join_back
 from staywise.plans.activity.log import with_customer
 from staywise.plans.activity.sessions import session_weeks, summarize_weeks
@@ -51,8 +52,7 @@ class WeeklySessionsTable:
         affected = join_back(in_weeks, reached, reached.columns, "left_semi")
         batch = self._weeks.next_batch()
         self._weeks.upsert(batch, by_key_size(summarize_weeks, "customer_id", affected))
-        receipt = logs.sparkSession.range(batch, batch + 1, numPartitions=1).toDF("batch").withColumn("load", F.lit(name))
-        self._receipts.write(name, receipt)
+        self._receipts.write(name, literal_table(logs.sparkSession, [(name, batch)], self._receipts.schema))
 
     def read(self) -> DataFrame:
         """The report over everything loaded so far."""

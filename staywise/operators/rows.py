@@ -3,12 +3,21 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COPIES_PER_STEP = 10_000
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as part of the plan itself: Spark knows their number and needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(dict(zip(struct.names, columns, strict=True))), struct)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -5,14 +5,10 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import ratio
 from staywise.functions.text import non_empty
-from staywise.operators.pairs import numbered
-from staywise.operators.rows import stack
+from staywise.operators.sets import set_overlaps
 from staywise.plans.activity.log import active_periods, with_customer, with_feature, with_time, with_user
 from staywise.sources.snapshot import read_table
 
-_BLOCK_BITS = 6
-_ROSTER_BLOCK = -1
-
 
 def feature_adoption_trend(logs: DataFrame) -> DataFrame:
     """Customers who use each feature per month: all, new, cumulative and as a share of the active ones."""
@@ -35,28 +31,11 @@ def feature_adoption_trend(logs: DataFrame) -> DataFrame:
 
 
 def feature_audience_overlap(logs: DataFrame) -> DataFrame:
-    """For each pair of features, the users of both and of either.
-
-    Audiences are bitmaps over blocks of 64 user ids. Two features meet once per block that both reach,
-    and one AND settles all its users. A roster block without users lists every feature with the size
-    of its audience, which also brings out the pairs that share nobody.
-    """
-    user_bit = F.expr(f"shiftleft(1L, int(user_id & {2**_BLOCK_BITS - 1}))")
-    bitmaps = (
-        with_user(with_feature(logs))
-        .groupBy("feature", F.shiftrightunsigned("user_id", _BLOCK_BITS).alias("block"))
-        .agg(F.bit_or(user_bit).alias("users"))
-    )
-    roster = bitmaps.groupBy("feature").agg(
-        F.lit(_ROSTER_BLOCK).alias("block"), F.lit(0).alias("users"), F.sum(F.bit_count("users")).alias("audience")
-    )
-    blocks = stack([bitmaps, roster])
-    both = F.sum(F.bit_count(F.col("users_1").bitwiseAND(F.col("users_2"))))
+    """For each pair of features, the users of both and of either, also where they share nobody."""
     return (
-        numbered(blocks, 1)
-        .join(numbered(blocks, 2), F.expr("block_1 = block_2 AND feature_1 < feature_2"))
-        .groupBy("feature_1", "feature_2")
-        .agg(both.alias("users_both"), (F.max("audience_1") + F.max("audience_2") - both).alias("users_either"))
+        set_overlaps(with_user(with_feature(logs)), "feature", "user_id")
+        .where("feature_1 != feature_2")
+        .selectExpr("feature_1", "feature_2", "shared AS users_both", "size_1 + size_2 - shared AS users_either")
         .withColumn("jaccard", ratio("users_both", "users_either"))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import drop_off_pct, or_zero
 from staywise.operators.quantiles import exact_quantiles
+from staywise.operators.rows import literal_table
 from staywise.plans.activity.log import with_time, with_user
 from staywise.sources.snapshot import read_table
 from staywise.vocabulary import ONBOARDING_STAGES
@@ -84,10 +85,7 @@ def onboarding_progress(events: DataFrame, stages: Sequence[str] = ONBOARDING_ST
 
 
 def _with_drop_off(reached: DataFrame, stages: Sequence[str], count: str) -> DataFrame:
-    index = F.col("id").cast("int")
-    all_stages = reached.sparkSession.range(1, len(stages) + 1, numPartitions=1).select(
-        index.alias("stage_index"), F.element_at(F.lit(list(stages)), index).alias("stage")
-    )
+    all_stages = literal_table(reached.sparkSession, enumerate(stages, 1), "stage_index int, stage string")
     return (
         all_stages.join(reached, "stage", "left")
         .select("stage_index", *reached.columns)

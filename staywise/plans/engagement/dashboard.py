@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.utc import hour_of_day, midnight, utc_day
 from staywise.operators.quantiles import exact_quantiles
-from staywise.operators.rows import stack
+from staywise.operators.rows import literal_table, stack
 from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events, run_clean_product_events
 from staywise.plans.engagement.merge import event_totals, subscriber_usage, subscribers, with_feature_flag
 from staywise.plans.engagement.segments import with_segment
@@ -161,7 +161,7 @@ def dashboard_filter_totals(segmented: DataFrame, subscriptions: DataFrame, plan
             F.bool_or("used_feature_x").alias("used_feature_x"),
         )
     )
-    grand_total = segmented.sparkSession.range(1, numPartitions=1).select(F.lit(7).alias("level"))
+    grand_total = literal_table(segmented.sparkSession, [(7,)], "level int")
     return (
         stack([per_customer, grand_total])
         .groupBy("level", *FILTER_DIMENSIONS)

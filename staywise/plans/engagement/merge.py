@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero
 from staywise.functions.parsing import whole_number
+from staywise.operators.rows import literal_table
 from staywise.operators.skew import balanced_join, join_back
 from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events
 from staywise.sources.scratch import materialize
@@ -110,7 +111,7 @@ def event_key_match_audit(customers: DataFrame, subscriptions: DataFrame, cleane
         .when(F.col("is_subscribed").isNull(), "no_subscription")
         .otherwise("repairable")
     )
-    all_outcomes = cleaned.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(KEY_OUTCOMES)).alias("outcome"))
+    all_outcomes = literal_table(cleaned.sparkSession, [(name,) for name in KEY_OUTCOMES], "outcome string")
     return (
         numbers.join(accounts, "number", "left")
         .select(outcome.alias("outcome"), "events", "distinct_keys")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staywise.operators.rows import literal_table
+
 VERSION = "row_version"
 REMOVED = "row_removed"
 
@@ -76,7 +78,7 @@ class BatchTable:
         """The rows of the given batches, or of all complete ones."""
         batches = self.batches() if batches is None else batches
         if not batches:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch}" for batch in batches))
 
     def read_before(self, batch: int) -> DataFrame:
