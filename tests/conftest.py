@@ -14,7 +14,7 @@ from tests.support import write_snapshot
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
