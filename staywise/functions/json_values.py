@@ -1,38 +1,57 @@
 """Typed readers for JSON documents whose fields come in several types.
 
-A document is a map from field name to variant. A reader gives null for an absent field, an explicit
-null and any value that it does not accept, so one odd field never costs the whole document.
+Fields are parsed as variants. A reader gives null for an absent field, an explicit null and any value
+that it does not accept, so one odd field never costs the whole document.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from staywise.functions import ColumnOrName
+from staywise.functions import ColumnOrName, as_column
 from staywise.functions.parsing import DECIMAL_NUMBER, INTEGER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(line: ColumnOrName) -> Column:
-    """The fields of a line that is exactly one JSON object, otherwise null.
+def is_document(line: ColumnOrName) -> Column:
+    """Whether a line is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. The line is therefore parsed as the first
     element of an array whose second element holds the line's hash: only if that comes right after the
     object was there nothing else on the line.
     """
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = F.from_json(sealed, "array<map<string,variant>>", _STRICT_JSON)
-    intact = F.filter(F.array(parsed), lambda objects: F.map_contains_key(F.get(objects, 1), seal))
-    return F.get(F.get(intact, 0), 0)
+    sealed = F.concat(F.lit("["), line, F.lit(',{"line_hash":'), seal, F.lit("}]"))
+    objects = F.from_json(sealed, "array<struct<line_hash:string>>", _STRICT_JSON)
+    return as_column(line).rlike(r"\A\s*\{") & F.get(objects, 1)["line_hash"].eqNullSafe(seal)
+
+
+def declared_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
+    """A struct of the named fields, whose case matters; null unless the line is a document."""
+    schema = StructType([StructField(name, VariantType()) for name in names])
+    return F.when(is_document(line), F.from_json(line, schema))
+
+
+def all_fields(line: ColumnOrName) -> Column:
+    """A document as a map from each top-level name to its value."""
+    return F.from_json(line, "map<string,variant>")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
-    lookup = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(lookup[kind], F.lit("number")))
+def variant_kind(value: Column) -> Column:
+    """The name of a value's outermost type in Spark: 'STRING', 'OBJECT', 'DECIMAL(3,1)' and so on."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(kind: Column) -> Column:
+    """A :func:`variant_kind` as JSON names it: 'string', 'number', 'boolean', 'object', 'array' or 'null'."""
+    return (
+        F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .when(kind == "VOID", "null")
+        .otherwise("number")
+    )
 
 
 def nested(value: Column, name: str) -> Column:
@@ -48,21 +67,20 @@ def as_string(value: Column) -> Column:
 def as_identifier(value: Column) -> Column:
     """A string unchanged, or a whole-valued number as plain digits: 7, 7.0 and 7e0 all give '7'."""
     kind, text, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
-    return (
-        F.when(kind == "STRING", text)
-        .when(text.rlike(INTEGER), text)
-        .when((kind == "DOUBLE") & (number % 1 == 0), F.format_string("%.0f", number + 0.0))
+    return F.when((kind == "STRING") | text.rlike(INTEGER), text).when(
+        (kind == "DOUBLE") & (number % 1 == 0), F.format_string("%.0f", number + 0.0)
     )
 
 
 def as_integer(value: Column) -> Column:
     """A whole-valued number, or a string that spells an integer, within 64 bits."""
-    return F.regexp_substr(as_identifier(value), F.lit(INTEGER)).try_cast("long")
+    spelled = F.regexp_extract(as_identifier(value), INTEGER, 0).try_cast("long")
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long")).otherwise(spelled)
 
 
 def as_number(value: Column) -> Column:
     """A number, or a string that spells a decimal number."""
-    is_number = value.try_cast("string").rlike(DECIMAL_NUMBER) | (F.schema_of_variant(value) == "DOUBLE")
+    is_number = F.schema_of_variant(value).isin("BIGINT", "DOUBLE") | value.try_cast("string").rlike(DECIMAL_NUMBER)
     return F.when(is_number, value.try_cast("double"))
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.operators.rows import stack
+from staywise.operators.rows import row_counts
 from staywise.plans.accounts.duplicates import duplicate_accounts
 from staywise.plans.accounts.integrity import integrity_summary, integrity_violations
 from staywise.plans.activity.estimates import approx_rolling_active_users, daily_user_sketches
@@ -43,13 +43,6 @@ def store_reports(
     return dict(zip(reports, concurrently(spark, writes), strict=True))
 
 
-def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """``report, row_count`` for each table, also an empty one."""
-    return stack(
-        table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, table in stored.items()
-    )
-
-
 def first_days_of_features(retention: DataFrame, features: int = 3, days: int = 3) -> DataFrame:
     """A preview of the retention report: the first days of the alphabetically first features."""
     chosen = retention.select("feature").distinct().orderBy("feature").limit(features)
@@ -70,7 +63,7 @@ def run_subscription_report_job(
         "subscription_growth_and_churn": lambda: subscription_growth_and_churn(subscriptions, plans, customers),
         "duplicate_accounts": lambda: duplicate_accounts(customers, members),
     }
-    return row_counts(store_reports(spark, output_dir, reports))
+    return row_counts(store_reports(spark, output_dir, reports), "report")
 
 
 def run_activity_report_job(
@@ -88,7 +81,7 @@ def run_activity_report_job(
     if preview:
         stored["weekly_sessions"].orderBy("customer_id", "year", "week").limit(5).show()
         first_days_of_features(stored["feature_retention_7d"]).show()
-    return row_counts(stored)
+    return row_counts(stored, "report")
 
 
 def run_dashboard_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +98,7 @@ def run_dashboard_refresh_job(spark: SparkSession, data_dir: str, output_dir: st
         "duration_by_segment": lambda: dashboard.duration_by_segment(cleaned, segmented),
         "dashboard_filter_totals": lambda: dashboard.dashboard_filter_totals(segmented, subscriptions, plans),
     }
-    return row_counts(store_reports(spark, output_dir, reports))
+    return row_counts(store_reports(spark, output_dir, reports), "report")
 
 
 def run_account_integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,24 +1,25 @@
 """Jobs that keep a stored table current by writing only what changed."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.utc import midnight, utc_day
-from staywise.operators.rows import literal_table
-from staywise.operators.skew import by_key_size, join_back
+from staywise.operators.increments import stored_matches
+from staywise.operators.rows import literal_table, stack
+from staywise.operators.skew import by_key_size
 from staywise.plans.activity.log import with_customer
 from staywise.plans.activity.sessions import session_weeks, summarize_weeks
 from staywise.plans.engagement.cleaning import clean_events
 from staywise.plans.engagement.segments import engagement_segments, segment_movements
 from staywise.plans.subscriptions.history import DELETE, subscription_status_history
 from staywise.session import concurrently
-from staywise.sources.batch_tables import REMOVED, VERSION, BatchTable, KeyedTable, near_dates
+from staywise.sources.batch_tables import REMOVED, VERSION, BatchTable, KeyedTable
 from staywise.sources.files import write_table
 from staywise.sources.schemas import TABLES, ddl
-from staywise.sources.scratch import output_folder
+from staywise.sources.scratch import cached, output_folder
 from staywise.sources.snapshot import read_checked_tables
 from staywise.vocabulary import DEFAULT_AS_OF
 
@@ -47,11 +48,10 @@ class WeeklySessionsTable:
     def load(self, name: str, logs: DataFrame) -> None:
         """Add log rows under a name. Loading a name again, with the same rows or more, replaces it."""
         added = self._sessions.write(name, session_weeks(with_customer(logs)).sortWithinPartitions("monday"))
-        reached = added.select("customer_id", "monday").distinct()
-        in_weeks = self._sessions.read().where(near_dates(added, "monday"))
-        affected = join_back(in_weeks, reached, reached.columns, "left_semi")
+        other_loads = self._sessions.read([load for load in self._sessions.batches() if load != name])
         batch = self._weeks.next_batch()
-        self._weeks.upsert(batch, by_key_size(summarize_weeks, "customer_id", affected))
+        with cached(stored_matches(other_loads, added, ["customer_id", "monday"], "monday")) as earlier:
+            self._weeks.upsert(batch, by_key_size(summarize_weeks, "customer_id", stack([earlier, added])))
         self._receipts.write(name, literal_table(logs.sparkSession, [(name, batch)], self._receipts.schema))
 
     def read(self) -> DataFrame:
@@ -142,7 +142,8 @@ def run_subscriptions_upsert(
 
 def run_subscription_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each subscription's plan and status over time."""
-    history = subscription_status_history(*read_checked_tables(spark, data_dir, "subscriptions", "subscription_changes"))
+    subscriptions, changes = read_checked_tables(spark, data_dir, "subscriptions", "subscription_changes")
+    history = subscription_status_history(subscriptions, changes)
     return write_table(history, f"{output_folder(spark, output_dir)}/subscription_status_history")
 
 
@@ -164,7 +165,8 @@ def run_engagement_segments_refresh(
             opening = as_of.replace(day=1)
             earlier_subscriptions = subscriptions.where(F.col("created_at") < midnight(opening))
             earlier_events = clean_events(events.where(F.col("received_at") < midnight(opening)))
-            table.refresh(opening - date.resolution, engagement_segments(customers, earlier_subscriptions, earlier_events))
+            earlier = engagement_segments(customers, earlier_subscriptions, earlier_events)
+            table.refresh(opening - timedelta(days=1), earlier)
 
     current, _ = concurrently(
         spark, [lambda: engagement_segments(customers, subscriptions, clean_events(events)), store_opening_state]

@@ -5,10 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.functions.arithmetic import or_zero
 from staywise.operators.rows import stack
 from staywise.plans.engagement.churn_tests import feature_churn_test
 from staywise.plans.engagement.cleaning import clean_events
-from staywise.plans.engagement.merge import merge_customer_events, subscriber_usage
+from staywise.plans.engagement.merge import (
+    ACCOUNT_SCHEMA,
+    account_rows,
+    event_totals,
+    merge_customer_events,
+    subscription_counts,
+    with_usage,
+)
 from staywise.plans.engagement.segments import SEGMENT_COLUMNS, with_segment
 from staywise.session import concurrently
 from staywise.sources.files import write_csv, write_table
@@ -21,37 +29,47 @@ log = logging.getLogger(__name__)
 _SEGMENT_COUNTS = dict(zip(("low_customers", "medium_customers", "high_customers"), SEGMENTS, strict=True))
 
 
-def run_customer_wrangling_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the merged rows and the customer segments as CSV, and return a one-row account of the run.
+def wrangle(accounts: DataFrame, events: DataFrame, folder: str) -> DataFrame:
+    """Write ``merged_customer_data`` and ``customer_segments`` as CSV, and return a one-row summary.
 
-    The account gives the rows after loading, cleaning and merging, the segment sizes and the outcome of
+    The summary gives the rows after loading, cleaning and merging, the segment sizes and the outcome of
     the churn test. It counts the outputs as they were written, and is stored as ``run_summary``.
     """
-    customers, subscriptions, events = read_checked_tables(
-        spark, data_dir, "customers", "subscriptions", "product_events"
-    )
-    folder = output_folder(spark, output_dir)
-    cleaned = materialize(clean_events(events))
-
-    def write_merged() -> DataFrame:
-        return write_csv(merge_customer_events(customers, subscriptions, cleaned), f"{folder}/merged_customer_data")
-
-    def write_segments() -> tuple[DataFrame, DataFrame]:
-        usage = with_segment(subscriber_usage(customers, subscriptions, cleaned))
-        return usage, write_csv(usage.select(*SEGMENT_COLUMNS), f"{folder}/customer_segments")
-
-    merged, (usage, segments) = concurrently(spark, [write_merged, write_segments])
-    figures = stack(
-        [
-            usage.agg(F.coalesce(F.sum("subscriptions"), F.lit(0)).alias("account_rows")),
-            events.agg(F.count("*").alias("event_rows")),
-            cleaned.agg(F.count("*").alias("cleaned_rows")),
-            merged.agg(F.count("*").alias("merged_rows")),
-            segments.agg(*(F.count_if(F.col("segment") == label).alias(name) for name, label in _SEGMENT_COUNTS.items())),
+
+    def write_merged() -> list[DataFrame]:
+        merged = write_csv(merge_customer_events(accounts, events), f"{folder}/merged_customer_data")
+        return [events.agg(F.count("*").alias("event_rows")), merged.agg(F.count("*").alias("merged_rows"))]
+
+    def write_segments() -> list[DataFrame]:
+        totals = materialize(event_totals(clean_events(events)))
+        usage = with_segment(with_usage(subscription_counts(accounts), totals))
+        segments = write_csv(usage.select(*SEGMENT_COLUMNS), f"{folder}/customer_segments")
+        sizes = (F.count_if(F.col("segment") == label).alias(name) for name, label in _SEGMENT_COUNTS.items())
+        return [
+            usage.agg(or_zero(F.sum("subscriptions")).alias("account_rows")),
+            totals.agg(or_zero(F.sum("events")).alias("cleaned_rows")),
+            segments.agg(*sizes),
             feature_churn_test(usage).select("p_value", "verdict"),
         ]
-    )
-    summary = write_table(figures.agg(*(F.max(name).alias(name) for name in figures.columns)), f"{folder}/run_summary")
-    if log.isEnabledFor(logging.INFO):
-        log.info("wrote %s: %s", folder, summary.first().asDict())
+
+    of_merge, of_segments = concurrently(accounts.sparkSession, [write_merged, write_segments])
+    names = ["account_rows", "event_rows", "cleaned_rows", "merged_rows", *_SEGMENT_COUNTS, "p_value", "verdict"]
+    side_by_side = stack(of_merge + of_segments).agg(*(F.max(name).alias(name) for name in names))
+    summary = write_table(side_by_side, f"{folder}/run_summary")
+    log.info("wrote %s: %s", folder, summary.first().asDict())
     return summary
+
+
+def run_customer_wrangling_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, account_extract: str | None = None
+) -> DataFrame:
+    """Clean, merge, test and segment; write the merged rows and the segments as CSV.
+
+    The accounts are the snapshot's, unless the table that ``extract_accounts`` stored is given.
+    """
+    if account_extract:
+        accounts = spark.read.schema(ACCOUNT_SCHEMA).parquet(account_extract)
+    else:
+        accounts = account_rows(*read_checked_tables(spark, data_dir, "customers", "subscriptions"))
+    (events,) = read_checked_tables(spark, data_dir, "product_events")
+    return wrangle(accounts, events, output_folder(spark, output_dir))

@@ -3,11 +3,11 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.arithmetic import ratio
 from staywise.models import features
 from staywise.models.logistic import fit_logistic
 from staywise.models.training import fit, log_scaled, report, stored
@@ -28,6 +28,7 @@ PREDICTORS = (
     "billed_90d",
     "tickets",
     "recent_tickets",
+    "ticket_rate",
     "sessions",
     "recent_sessions",
     "feature_sessions",
@@ -35,6 +36,7 @@ PREDICTORS = (
     "idle_days",
 )
 
+# Later digits depend on the order in which tasks finish.
 _PROBABILITY_DIGITS = 6
 
 
@@ -57,9 +59,14 @@ def churn_prediction(
         features.with_price(features.customers_at_risk(customers, subscriptions, cutoffs), plans),
         features.billing_features(subscriptions, invoices, cutoffs),
         features.ticket_features(tickets, cutoffs),
+        features.ticket_history(tickets, cutoffs),
         features.usage_features(with_time(with_customer(logs)), cutoffs),
     ).withColumns(
-        {"used_feature_x": F.signum("feature_sessions"), "idle_days": features.WINDOW_DAYS - F.col("freshness")}
+        {
+            "ticket_rate": F.col("all_tickets") / (1 + F.col("tenure_days") / features.WINDOW_DAYS),
+            "used_feature_x": F.signum("feature_sessions"),
+            "idle_days": features.WINDOW_DAYS - F.col("freshness"),
+        }
     )
     examples = materialize(log_scaled(facts, PREDICTORS).select(*features.KEYS, "churned", *PREDICTORS))
     estimator = LogisticRegression(family="binomial", regParam=0.01)
@@ -72,17 +79,14 @@ def churn_prediction(
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row with the exact area under the ROC curve, and the predicted and the true share of churn.
 
-    Probabilities have six digits, so the window sees at most a million rows.
+    The area is null unless some customers churned and some stayed.
     """
-    levels = predictions.groupBy("churn_probability").agg(
-        F.count_if("churned").alias("left"), F.count_if(~F.col("churned")).alias("stayed")
-    )
-    outranked = F.sum("stayed").over(Window.orderBy("churn_probability")) - F.col("stayed") / 2
-    customers = F.col("left") + F.col("stayed")
-    return levels.withColumn("outranked", outranked).agg(
-        ratio(F.sum(F.col("outranked") * F.col("left")), F.sum("left").cast("double") * F.sum("stayed")).alias("auc"),
-        ratio(F.sum(F.col("churn_probability") * customers), F.sum(customers)).alias("predicted_share"),
-        ratio(F.sum("left"), F.sum(customers)).alias("churned_share"),
+    labelled = predictions.withColumn("label", F.col("churned").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", numBins=0).evaluate(labelled)
+    return labelled.agg(
+        F.when(F.min("label") < F.max("label"), auc).alias("auc"),
+        F.avg("churn_probability").alias("predicted_share"),
+        F.avg("label").alias("churned_share"),
     )
 
 
@@ -114,9 +118,8 @@ def run_churn_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Train, store and apply a model of churn within 90 days, and report its area under the ROC curve."""
-    tables = read_checked_tables(
-        spark, data_dir, "customers", "subscriptions", "plans", "billing_invoices", "support_tickets", "user_activity_logs"
-    )
+    names = ["customers", "subscriptions", "plans", "billing_invoices", "support_tickets", "user_activity_logs"]
+    tables = read_checked_tables(spark, data_dir, *names)
     folder = output_folder(spark, output_dir)
     predictions = write_table(churn_prediction(*tables, cutoff, f"{folder}/churn_model"), f"{folder}/churn_prediction")
     report(prediction_quality(predictions), f"{folder}/churn_model_quality")

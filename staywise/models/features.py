@@ -59,6 +59,11 @@ def ticket_features(tickets: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
+def ticket_history(tickets: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """``all_tickets`` that a customer has ever filed."""
+    return _looking_back(tickets, utc_day("created_at"), cutoffs).groupBy(*KEYS).agg(F.count("*").alias("all_tickets"))
+
+
 def usage_features(events: DataFrame, cutoffs: Sequence[date], count_late_rows: bool = False) -> DataFrame:
     """Use of the product in the last 90 days, from rows with a numeric customer and an ``event_date``.
 

@@ -14,9 +14,9 @@ from staywise.functions.arithmetic import or_zero, ratio
 from staywise.operators.components import link_by_keys
 from staywise.operators.pairs import numbered
 from staywise.operators.rows import stack
-from staywise.operators.skew import join_back
+from staywise.operators.skew import join_back, rows_sharing
 from staywise.operators.windows import with_position
-from staywise.plans.accounts.duplicates import folded_identities, member_addresses, similar_company_names
+from staywise.plans.accounts.duplicates import folded_identities, member_addresses, similar_company_names, team_sizes
 from staywise.session import concurrently
 from staywise.sources.files import write_table
 from staywise.sources.scratch import materialize, output_folder
@@ -26,6 +26,7 @@ from staywise.sources.snapshot import read_checked_tables
 SIGNALS = ["name_agreement", "domain_agreement", "team_agreement"]
 UNKNOWN = -1
 
+_PAIR = ["customer_id_1", "customer_id_2"]
 _TYPO_EDITS = 2
 _STRONG_OVERLAP = 0.25
 
@@ -37,14 +38,13 @@ _PRIOR_PAIRS = np.array([[1.0, 2.0, 7.0], [7.0, 2.0, 1.0]]) / 5
 _ITERATIONS = 200
 
 
-def candidate_pairs(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def candidate_pairs(identities: DataFrame, shared_seats: DataFrame, similar_names: DataFrame) -> DataFrame:
     """``customer_id_1 < customer_id_2`` for the accounts that are worth comparing.
 
     For every combination of name, domain and member address, an account is paired with the oldest one
     that shares it, and besides with the closest name on its domain. So any two accounts that agree in
     some signals are connected by pairs that agree in the same, without listing every pair of a group.
     """
-    seats = folded_identities(customers).join(addresses, "customer_id", "left")
     fields = ("name", "domain", "address")
     blocks = (
         F.when(
@@ -54,31 +54,26 @@ def candidate_pairs(customers: DataFrame, addresses: DataFrame) -> DataFrame:
         for size in (1, 2, 3)
         for shared in itertools.combinations(fields, size)
     )
-    blocked = seats.select("customer_id", F.inline(F.array_compact(F.array(*blocks))))
-    typos = similar_company_names(customers).selectExpr("customer_id AS a", "match_id AS b")
+    blocked = stack([identities, shared_seats]).select("customer_id", F.inline(F.array_compact(F.array(*blocks))))
+    typos = similar_names.selectExpr("customer_id AS a", "match_id AS b")
     links = stack([link_by_keys(blocked, fields, "customer_id"), typos]).where("a != b")
     return links.selectExpr("least(a, b) AS customer_id_1", "greatest(a, b) AS customer_id_2").distinct()
 
 
 def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
     """The candidate pairs with their names, their ``shared_members`` and the three :data:`SIGNALS`."""
-    addresses = materialize(member_addresses(customers, members).distinct())
-    pairs, profiles = concurrently(
+    identities, addresses = folded_identities(customers), member_addresses(members).distinct()
+    profiles, shared_seats, similar_names = concurrently(
         customers.sparkSession,
-        [lambda: candidate_pairs(customers, addresses), lambda: materialize(_profiles(customers, addresses))],
+        [
+            lambda: materialize(_profiles(identities, addresses)),
+            lambda: materialize(rows_sharing(addresses, ["address"]).join(identities, "customer_id")),
+            lambda: similar_company_names(customers),
+        ],
     )
+    pairs = candidate_pairs(identities, shared_seats, similar_names)
     pairs = materialize(pairs.join(numbered(profiles, 1), "customer_id_1").join(numbered(profiles, 2), "customer_id_2"))
 
-    # Only the smaller team is looked up in the larger, so a huge account costs no more than its partners.
-    ids = ["customer_id_1", "customer_id_2"]
-    shared = (
-        pairs.selectExpr(*ids, "if(team_1 <= team_2, customer_id_1, customer_id_2) AS customer_id")
-        .join(addresses, "customer_id")
-        .withColumn("customer_id", F.expr("if(customer_id = customer_id_1, customer_id_2, customer_id_1)"))
-        .join(addresses, ["customer_id", "address"], "left_semi")
-        .groupBy(*ids)
-        .count()
-    )
     edits = F.levenshtein("name_1", "name_2", _TYPO_EDITS)
     overlap = ratio(or_zero("count"), F.col("team_1") + F.col("team_2") - or_zero("count"))
     same_domain = F.col("domain_1") == F.col("domain_2")
@@ -87,7 +82,7 @@ def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
         "domain_agreement": (same_domain, same_domain & (F.col("on_domain_1") <= _COMPANY_DOMAIN_ACCOUNTS)),
         "team_agreement": (overlap > 0, overlap >= _STRONG_OVERLAP),
     }
-    return pairs.join(shared, ids, "left").select(
+    return pairs.join(_shared_members(pairs, shared_seats), _PAIR, "left").select(
         F.col("customer_id_1").alias("customer_1"),
         F.col("customer_id_2").alias("customer_2"),
         "name_1",
@@ -100,16 +95,28 @@ def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    identities = folded_identities(customers)
+def _profiles(identities: DataFrame, addresses: DataFrame) -> DataFrame:
     domains = identities.groupBy("domain").agg(F.count("*").alias("on_domain"))
-    teams = addresses.groupBy("customer_id").agg(F.count("*").alias("team"))
-    return join_back(identities, domains, ["domain"]).join(teams, "customer_id", "left")
+    return join_back(identities, domains, ["domain"]).join(team_sizes(addresses), "customer_id", "left")
+
+
+def _shared_members(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """Only the smaller team is looked up in the larger, so a huge account costs no more than its partners."""
+    return (
+        pairs.dropna(subset=["team_1", "team_2"])
+        .selectExpr(*_PAIR, "if(team_1 <= team_2, customer_id_1, customer_id_2) AS customer_id")
+        .join(seats, "customer_id")
+        .withColumn("customer_id", F.expr("if(customer_id = customer_id_1, customer_id_2, customer_id_1)"))
+        .join(seats, ["customer_id", "address"], "left_semi")
+        .groupBy(*_PAIR)
+        .count()
+    )
 
 
 def fit_match_model(compared: DataFrame) -> DataFrame:
     """One row per pattern of signals that occurs, with its ``pairs`` and their ``match_probability``."""
-    patterns = compared.groupBy(*SIGNALS).agg(F.count("*").alias("pairs")).toArrow().sort_by([(s, "ascending") for s in SIGNALS])
+    counted = compared.groupBy(*SIGNALS).agg(F.count("*").alias("pairs"))
+    patterns = counted.toArrow().sort_by([(signal, "ascending") for signal in SIGNALS])
     pairs = patterns["pairs"].to_numpy()
     # shows[pattern, signal, level]; an unknown signal shows no level and so weighs nothing.
     shows = np.column_stack([patterns[signal] for signal in SIGNALS])[:, :, None] == np.arange(3)

@@ -51,7 +51,8 @@ def rank_unused_features(history: DataFrame, affinities: DataFrame) -> DataFrame
 
     ``position`` ranks them by that score and ``popular_position``, the baseline, by their customers.
     """
-    per_customer = Window.partitionBy("customer_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("popularity"), "candidate")
+    popular_first = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "candidate")
     return (
         history.repartition("customer_id")
         .join(affinities, "feature")
@@ -60,10 +61,10 @@ def rank_unused_features(history: DataFrame, affinities: DataFrame) -> DataFrame
         .where("NOT is_used")
         .select(
             "customer_id",
-            F.row_number().over(per_customer.orderBy(F.desc("score"), F.desc("popularity"), "candidate")).alias("position"),
+            F.row_number().over(best_first).alias("position"),
             F.col("candidate").alias("feature"),
             "score",
-            F.row_number().over(per_customer.orderBy(F.desc("popularity"), "candidate")).alias("popular_position"),
+            F.row_number().over(popular_first).alias("popular_position"),
         )
     )
 
@@ -75,7 +76,8 @@ def run_feature_recommendations(
     use = materialize(feature_use(*read_checked_tables(spark, data_dir, "user_activity_logs"), cutoff))
     history = use.where("used_before").select("customer_id", "feature")
     advised, popular = F.col("position") <= count, F.col("popular_position") <= count
-    ranked = materialize(rank_unused_features(history, materialize(feature_affinities(history))).where(advised | popular))
+    affinities = materialize(feature_affinities(history))
+    ranked = materialize(rank_unused_features(history, affinities).where(advised | popular))
     hits = ranked.join(use.where("used_after AND NOT used_before"), ["customer_id", "feature"], "left_semi").agg(
         F.count_if(advised).alias("hits"), F.count_if(popular).alias("hits_of_most_used")
     )

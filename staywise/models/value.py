@@ -117,7 +117,8 @@ def plan_lifetime_value(
         for next_plan_id, steps in state.moves:
             system[row, index[next_plan_id]] -= discount * steps / state.customer_months
     values = np.linalg.solve(system, np.array([state.price for state in states]))
-    solution = literal_table(plans.sparkSession, zip(index, values, strict=True), "plan_id bigint, expected_value double")
+    solved = zip(index, values, strict=True)
+    solution = literal_table(plans.sparkSession, solved, "plan_id bigint, expected_value double")
     return chain.join(solution, "plan_id").drop("price", "moves")
 
 

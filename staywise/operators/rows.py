@@ -23,6 +23,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Each table's name, in a column ``label``, and its ``row_count``; also for an empty one."""
+    return stack(table.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, table in tables.items())
+
+
 def ensure_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns in the given types. Absent columns and unconvertible values are null."""
     present = set(df.columns)

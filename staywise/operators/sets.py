@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staywise.operators.pairs import numbered
 from staywise.operators.rows import stack
+from staywise.sources.scratch import materialize
 
 _BLOCK_BITS = 6
 _ROSTER_BLOCK = -1
@@ -20,7 +21,7 @@ def set_overlaps(df: DataFrame, label: str, member: str) -> DataFrame:
     """
     bit = F.expr(f"shiftleft(1L, int({member} & {2**_BLOCK_BITS - 1}))")
     block = F.shiftrightunsigned(member, _BLOCK_BITS)
-    bitmaps = df.groupBy(label, block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    bitmaps = materialize(df.groupBy(label, block.alias("block")).agg(F.bit_or(bit).alias("bits")))
     roster = bitmaps.groupBy(label).agg(
         F.lit(_ROSTER_BLOCK).alias("block"), F.lit(0).alias("bits"), F.sum(F.bit_count("bits")).alias("size")
     )

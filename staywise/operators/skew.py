@@ -19,6 +19,12 @@ from staywise.session import shuffle_width
 HOT_KEY_FLOOR = "spark.staywise.hotKeyFloor"
 _DEFAULT_FLOOR = 50_000
 
+# A hot key is cut finer than the limit asks for, because several of its pieces may hash to one task.
+_PIECES_PER_TASK = 4
+
+# With up to this many matches per row, the size of a join's input still tells the size of its output.
+_HARMLESS_MATCHES = 16
+
 
 def _hot_keys(workloads: DataFrame) -> tuple[list[Row], float]:
     """The hot rows of a table with one row and a ``work`` column per key, and the limit they exceed."""
@@ -53,34 +59,32 @@ def colocate(df: DataFrame, key: str, spread: bool) -> DataFrame:
     return df if spread else df.repartition(key)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join that salts the keys with the most input or output rows.
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: DataFrame | None = None
+) -> DataFrame:
+    """An inner equi-join that salts the keys with the most input or output rows.
 
     Adaptive execution splits large inputs, but cannot foresee a key whose matches multiply. Here the
     larger side of each hot key is dealt out to several tasks by a hash of its rows, which a retried
-    task repeats exactly, and the smaller side is copied to each. Both inputs are read twice.
+    task repeats exactly, and the smaller side is copied to each. Both inputs are read twice; where
+    ``right`` is costly, ``right_keys`` names a cheaper table with about the same keys to count instead.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    right = right.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     fingerprint = F.xxhash64(*keys)
-    hot, limit = _hot_keys(_join_workloads(left, right, fingerprint))
+    hot, limit = _hot_keys(_join_workloads(left, right if right_keys is None else right_keys, fingerprint))
     if not hot:
-        return left.join(right, keys, how)
+        return left.join(right, keys)
 
-    pieces = 4 * math.ceil(hot[0].work / limit)
+    pieces = _PIECES_PER_TASK * math.ceil(hot[0].work / limit)
     deal_left = fingerprint.isin([row.key for row in hot if row.left_rows >= row.right_rows])
     deal_right = fingerprint.isin([row.key for row in hot if row.left_rows < row.right_rows])
-    salted_left = _salt(left, pieces, dealt=deal_left, copied=deal_right)
-    salted_right = _salt(right, pieces, dealt=deal_right, copied=deal_left).withColumn("_matched", F.lit(True))
-    if any(min(row.left_rows, row.right_rows) > 1 for row in hot):
+    sides = [_salt(left, pieces, deal_left, deal_right), _salt(right, pieces, deal_right, deal_left)]
+    if any(min(row.left_rows, row.right_rows) > _HARMLESS_MATCHES for row in hot):
         # A fixed width stops Spark from merging partitions that are small now and large once joined.
-        salted_left = salted_left.repartition(shuffle_width(left.sparkSession), *keys, "_salt")
-    joined = salted_left.join(salted_right, [*keys, "_salt"], how)
-    return joined.where(F.col("_matched").isNotNull() | ~deal_right).drop("_salt", "_matched")
+        sides = [side.repartition(shuffle_width(left.sparkSession), *keys, "_salt") for side in sides]
+    return sides[0].join(sides[1], [*keys, "_salt"]).drop("_salt")
 
 
 def _join_workloads(left: DataFrame, right: DataFrame, fingerprint: Column) -> DataFrame:
@@ -111,3 +115,8 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     aggregate on the join keys does not. Rebalancing the aggregate restores that.
     """
     return join_null_safe(rows, summary.hint("rebalance"), keys, how)
+
+
+def rows_sharing(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur more than once, found without a window over the group."""
+    return join_back(df, df.groupBy(*keys).count().where("count > 1"), keys, "left_semi")

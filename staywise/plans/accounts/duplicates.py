@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import ratio
 from staywise.functions.text import email_domain, folded
 from staywise.operators.edit_distance import nearest_texts
-from staywise.operators.pairs import matching_pairs, numbered
+from staywise.operators.pairs import matching_pairs
 from staywise.operators.rows import repeat_rows, stack
-from staywise.operators.skew import join_back
+from staywise.operators.skew import join_back, rows_sharing
 from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_table, read_tables
 
@@ -28,10 +28,11 @@ def duplicate_evidence(customers: DataFrame, members: DataFrame) -> DataFrame:
         F.lower("company_name").alias("name"),
         email_domain("contact_email").alias("domain"),
     )
-    shared = accounts.groupBy("name", "domain").count().where("count > 1")
+    # Spark splits a huge team's part of the join only if the next step does not rely on its partitioning.
     return (
         members.dropna(subset=["email"])
-        .join(join_back(accounts, shared, ["name", "domain"], "left_semi"), "customer_id")
+        .join(rows_sharing(accounts, ["name", "domain"]), "customer_id")
+        .hint("rebalance")
         .groupBy("customer_id", "company_name", *DUPLICATE_SIGNALS)
         .agg(F.count("*").alias("seats"))
     )
@@ -58,30 +59,34 @@ def folded_identities(customers: DataFrame) -> DataFrame:
     )
 
 
-def member_addresses(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """``customer_id, address`` for each seat of a known account, trimmed and in lower case."""
-    seats = members.select("customer_id", folded("email").alias("address")).dropna(subset=["address"])
-    return seats.join(customers, "customer_id", "left_semi")
+def member_addresses(members: DataFrame) -> DataFrame:
+    """``customer_id, address`` for each seat that has both, trimmed and in lower case."""
+    return members.select("customer_id", folded("email").alias("address")).dropna()
+
+
+def team_sizes(addresses: DataFrame) -> DataFrame:
+    """``customer_id, team``: the number of rows that each account has among the distinct ``addresses``."""
+    return addresses.groupBy("customer_id").agg(F.count("*").alias("team"))
 
 
 def shared_member_pairs(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of accounts that share member addresses, with the overlap and whether the rest agrees too."""
-    addresses = materialize(member_addresses(customers, members).distinct())
-    profiles = folded_identities(customers).join(addresses.groupBy("customer_id").count(), "customer_id")
-    pairs = (
-        matching_pairs(addresses, ["address"], "customer_id")
-        .groupBy("customer_id_1", "customer_id_2")
-        .agg(F.count("*").alias("shared_members"))
-    )
-    for side in (1, 2):
-        pairs = join_back(pairs, numbered(profiles, side), [f"customer_id_{side}"])
-    return pairs.select(
-        F.col("customer_id_1").alias("customer_1"),
-        F.col("customer_id_2").alias("customer_2"),
-        "shared_members",
-        ratio("shared_members", F.expr("count_1 + count_2 - shared_members")).alias("jaccard"),
-        F.expr("(name_1 = name_2) IS TRUE").alias("same_name"),
-        F.expr("(domain_1 = domain_2) IS TRUE").alias("same_domain"),
+    """Pairs of accounts that share member addresses, with the overlap and whether the rest agrees too.
+
+    An address in n accounts gives n(n - 1)/2 rows. ``shared_member_networks`` groups the same accounts
+    in linear size.
+    """
+    addresses = member_addresses(members).distinct()
+    profiles = folded_identities(customers).join(team_sizes(addresses), "customer_id")
+    shared_seats = materialize(join_back(rows_sharing(addresses, ["address"]), profiles, ["customer_id"]))
+    return (
+        matching_pairs(shared_seats, ["address"], "customer_id")
+        .groupBy(F.col("customer_id_1").alias("customer_1"), F.col("customer_id_2").alias("customer_2"))
+        .agg(
+            F.count("*").alias("shared_members"),
+            ratio(F.count("*"), F.expr("max(team_1 + team_2) - count(*)")).alias("jaccard"),
+            F.bool_or(F.expr("(name_1 = name_2) IS TRUE")).alias("same_name"),
+            F.bool_or(F.expr("(domain_1 = domain_2) IS TRUE")).alias("same_domain"),
+        )
     )
 
 

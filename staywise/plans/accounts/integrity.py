@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero
 from staywise.operators.rows import stack
-from staywise.operators.skew import join_back
+from staywise.operators.skew import rows_sharing
 
 # The checks that are made on each kind of row.
 CHECKS = {
@@ -33,7 +33,6 @@ def integrity_violations(
 ) -> DataFrame:
     """``check_name, row_id`` for every failed check. A null id points at nothing, like an unknown one."""
     instant = ["customer_id", "created_at"]
-    shared_instants = subscriptions.dropna(subset=instant).groupBy(*instant).count().where("count > 1")
     subscribers = subscriptions.select("customer_id").distinct()
     invoiced = invoices.select("subscription_id").distinct()
     failing = {
@@ -42,7 +41,7 @@ def integrity_violations(
         "subscription_without_plan": subscriptions.join(plans, "plan_id", "left_anti"),
         "subscription_without_invoice": subscriptions.join(invoiced, "subscription_id", "left_anti"),
         "subscription_ends_before_start": subscriptions.where("end_date < start_date"),
-        "subscription_with_twin": join_back(subscriptions, shared_instants, instant, "left_semi"),
+        "subscription_with_twin": rows_sharing(subscriptions.dropna(subset=instant), instant),
         "invoice_without_subscription": invoices.join(subscriptions, "subscription_id", "left_anti"),
         "ticket_without_customer": tickets.join(customers, "customer_id", "left_anti"),
         "member_without_customer": members.join(customers, "customer_id", "left_anti"),

@@ -34,8 +34,8 @@ def duplicate_account_groups(
 
 def shared_member_networks(customers: DataFrame, members: DataFrame) -> DataFrame:
     """Each account that shares a member with another, with the size and churn of its whole network."""
-    links = link_by_keys(member_addresses(customers, members), ["address"], "customer_id")
-    linked = _linked_accounts(links)
+    seats = member_addresses(members).join(customers, "customer_id", "left_semi")
+    linked = _linked_accounts(link_by_keys(seats, ["address"], "customer_id"))
     networks = (
         linked.join(customers, "customer_id")
         .groupBy("component")

@@ -6,27 +6,39 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import ratio
 from staywise.functions.text import non_empty
 from staywise.operators.sets import set_overlaps
-from staywise.plans.activity.log import active_periods, with_customer, with_feature, with_time, with_user
+from staywise.plans.activity.log import with_customer, with_feature, with_time, with_user
 from staywise.sources.snapshot import read_table
 
 
 def feature_adoption_trend(logs: DataFrame) -> DataFrame:
-    """Customers who use each feature per month: all, new, cumulative and as a share of the active ones."""
-    # Each row also counts under a null feature, which yields the active customers in the same pass.
-    feature_and_any = F.explode(F.array(non_empty("event_type"), F.lit(None)))
-    uses = with_time(with_customer(logs)).withColumn("feature", feature_and_any)
+    """Customers who use each feature per month: all, new, cumulative and as a share of the active ones.
+
+    A row without a feature still makes its customer active.
+    """
+    uses = with_time(with_customer(logs)).select(
+        "customer_id", non_empty("event_type").alias("feature"), F.trunc("event_date", "month").alias("month")
+    )
+    # Once repeats are gone, a customer has no more rows than the report, so one task can take it.
+    first_use = F.row_number().over(Window.partitionBy("customer_id", "feature").orderBy("month")) == 1
+    first_in_month = F.row_number().over(Window.partitionBy("customer_id", "month").orderBy("feature")) == 1
     monthly = (
-        active_periods(uses, ["feature", "customer_id"], F.trunc("event_date", "month"))
-        .select("feature", F.posexplode("periods").alias("earlier_months", "month"))
+        uses.distinct()
+        .repartition("customer_id")
+        .withColumns({"first_use": first_use, "first_in_month": first_in_month})
         .groupBy("feature", "month")
-        .agg(F.count("*").alias("using_customers"), F.count_if(F.col("earlier_months") == 0).alias("new_adopters"))
+        .agg(
+            F.count("*").alias("using_customers"),
+            F.count_if("first_use").alias("new_adopters"),
+            F.count_if("first_in_month").alias("active_customers"),
+        )
     )
-    active_customers = F.max("using_customers").over(Window.partitionBy("month"))
-    return monthly.withColumns(
-        {
-            "cumulative_adopters": F.sum("new_adopters").over(Window.partitionBy("feature").orderBy("month")),
-            "adoption_rate": ratio("using_customers", active_customers),
-        }
+    return monthly.select(
+        "feature",
+        "month",
+        "using_customers",
+        "new_adopters",
+        F.sum("new_adopters").over(Window.partitionBy("feature").orderBy("month")).alias("cumulative_adopters"),
+        ratio("using_customers", F.sum("active_customers").over(Window.partitionBy("month"))).alias("adoption_rate"),
     ).where("feature IS NOT NULL")
 
 

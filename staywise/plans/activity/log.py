@@ -1,7 +1,8 @@
 """Who did what and when, read from the log's raw fields.
 
 Older clients send ``customerid`` and ``userid`` instead of ``customer_id`` and ``member_id``. Each
-analysis asks only for the fields it needs, so a row that one leaves out can count in another.
+analysis asks only for the fields it needs, so a row that one leaves out can count in another. They
+all accept the result of :func:`normalize_activity` in place of the raw log, and then parse nothing.
 """
 
 from collections.abc import Sequence
@@ -26,12 +27,15 @@ def log_user() -> Column:
 
 def with_customer(logs: DataFrame) -> DataFrame:
     """The rows that name an account, with ``customer_id`` as a number."""
+    if _is_normalized(logs):
+        return logs.where("customer_id IS NOT NULL")
     return with_required(logs, "customer_id", log_customer())
 
 
 def with_user(logs: DataFrame) -> DataFrame:
     """The rows that name a user, with ``user_id``."""
-    return logs.withColumn("user_id", log_user()).where("user_id IS NOT NULL")
+    named = logs if _is_normalized(logs) else logs.withColumn("user_id", log_user())
+    return named.where("user_id IS NOT NULL")
 
 
 def with_feature(logs: DataFrame) -> DataFrame:
@@ -41,6 +45,8 @@ def with_feature(logs: DataFrame) -> DataFrame:
 
 def with_time(logs: DataFrame) -> DataFrame:
     """The rows with a readable time, with ``event_time`` and its UTC ``event_date``."""
+    if _is_normalized(logs):
+        return logs.where("event_date IS NOT NULL")
     timed = with_required(logs, "event_time", event_time("raw_timestamp"))
     return timed.withColumn("event_date", utc_day("event_time"))
 
@@ -53,15 +59,6 @@ def active_periods(rows: DataFrame, keys: Sequence[str], period: Column) -> Data
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_set(period)).alias("periods"))
 
 
-def visits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and active ``event_date``, with the ``gap`` in days to its next; null after the last."""
-    days = active_periods(rows, keys, F.col("event_date"))
-    shifted = days.withColumn("next", F.slice("periods", 2, F.size("periods")))
-    return shifted.select(*keys, F.inline(F.arrays_zip("periods", "next"))).select(
-        *keys, F.col("periods").alias("event_date"), F.datediff("next", "periods").alias("gap")
-    )
-
-
 def normalize_activity(logs: DataFrame) -> DataFrame:
     """Every log row with its ids and time resolved, and the first ``problem`` that it has, if any."""
     resolved = logs.withColumns(
@@ -85,5 +82,9 @@ def problem_rows(logs: DataFrame) -> DataFrame:
     return with_required(logs, "problem", _first_problem(event_time("raw_timestamp"), log_customer(), log_user()))
 
 
+def _is_normalized(logs: DataFrame) -> bool:
+    return {"event_time", "problem"} <= set(logs.columns)
+
+
 def _first_problem(time: Column, customer: Column, user: Column) -> Column:
     return F.when(time.isNull(), "no_time").when(customer.isNull(), "no_customer").when(user.isNull(), "no_user")

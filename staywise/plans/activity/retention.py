@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import ratio
 from staywise.functions.utc import week_start
-from staywise.plans.activity.log import active_periods, visits, with_feature, with_time, with_user
+from staywise.plans.activity.log import active_periods, with_feature, with_time, with_user
 from staywise.sources.snapshot import read_table
 from staywise.vocabulary import DEFAULT_AS_OF
 
@@ -17,6 +17,9 @@ RETENTION_DAYS = 7
 # The length in days of each trailing period over which active users are counted.
 ACTIVE_USER_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
+MASK_KEYS = ["feature", "user_id", "first_day"]
+_MASK_DAYS = 64
+
 
 def feature_uses(logs: DataFrame) -> DataFrame:
     """``feature, user_id, event_date`` of each row that has all three."""
@@ -24,16 +27,39 @@ def feature_uses(logs: DataFrame) -> DataFrame:
 
 
 def feature_retention(logs: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
-    """Each feature's users per day, and how many of them use it again within ``days``.
+    """Each feature's users per day, and how many of them use it again within ``days``, at most 63.
+
+    The latest days are reported too, although their horizon is incomplete.
+    """
+    return count_returners(day_masks(feature_uses(logs), days), days)
+
+
+def day_masks(uses: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
+    """``feature, user_id, first_day, mask``: bit i tells whether the user was active i days after ``first_day``.
 
-    Only a user's next visit matters, so days are never compared in pairs. The latest days are reported
-    too, although their horizon is incomplete.
+    Consecutive masks overlap by ``days``, so a day and its whole horizon lie in one of them. Repeats
+    vanish in the OR before the shuffle, nothing is sorted, and days are never compared in pairs.
     """
+    if not 0 < days < _MASK_DAYS:
+        raise ValueError(f"the retention horizon must be 1 to {_MASK_DAYS - 1} days, not {days}")
+    stride, day = _MASK_DAYS - days, F.unix_date("event_date")
+    starts = F.sequence(day - days - F.pmod(day - days, stride), day, F.lit(stride))
+    return (
+        uses.withColumn("start", F.explode(starts))
+        .groupBy("feature", "user_id", F.date_from_unix_date("start").alias("first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(event_date) - start))").alias("mask"))
+    )
+
+
+def count_returners(masks: DataFrame, days: int = RETENTION_DAYS, weight: Column | int = 1) -> DataFrame:
+    """The retention report of :func:`day_masks`, in which each mask counts ``weight`` times."""
+    returns = F.expr(f"shiftrightunsigned(mask, bit + 1) & {2**days - 1} != 0")
     return (
-        visits(feature_uses(logs), ["feature", "user_id"])
-        .groupBy("feature", "event_date")
-        .agg(F.count("*").alias("dau"), F.count_if(F.col("gap") <= days).alias(f"retention_{days}d"))
-        .select("feature", F.col("event_date").cast("string").alias("date"), "dau", f"retention_{days}d")
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_DAYS - days - 1))))
+        .where(F.bit_get("mask", "bit") == 1)
+        .groupBy("feature", F.date_add("first_day", "bit").alias("date"))
+        .agg(F.sum(F.lit(weight)).alias("dau"), F.sum(returns.cast("int") * weight).alias(f"retention_{days}d"))
+        .withColumn("date", F.col("date").cast("string"))
     )
 
 
@@ -84,9 +110,11 @@ def rolling_active_users(logs: DataFrame) -> DataFrame:
     for span, days in ACTIVE_USER_SPANS.items():
         steps.append(step(span, F.col("event_date"), 1))
         steps.append(step(span, F.date_add("event_date", F.least("gap", F.lit(days))), -1))
+    days_to_next = F.datediff(F.get("periods", F.col("visit") + 1), "event_date")
     changes = (
-        visits(with_time(with_user(logs)), ["user_id"])
-        .groupBy("event_date", F.least("gap", F.lit(max(ACTIVE_USER_SPANS.values()))).alias("gap"))
+        active_periods(with_time(with_user(logs)), ["user_id"], F.col("event_date"))
+        .select("periods", F.posexplode("periods").alias("visit", "event_date"))
+        .groupBy("event_date", F.least(days_to_next, F.lit(max(ACTIVE_USER_SPANS.values()))).alias("gap"))
         .count()
         .select(F.inline(F.array(*steps)))
         .groupBy("event_date")

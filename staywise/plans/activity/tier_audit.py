@@ -15,9 +15,11 @@ def event_tier_audit(logs: DataFrame, subscriptions: DataFrame, plans: DataFrame
     def count_per_customer(logs: DataFrame, subscriptions: DataFrame, spread: bool) -> DataFrame:
         events = with_time(logs).selectExpr("log_id", "customer_id", "event_time", "plan_tier AS event_tier")
         versions = subscriptions.select("customer_id", "created_at", "subscription_id", "plan_id")
+        on_plan = asof_join(
+            events, versions, "customer_id", "event_time", "created_at", ties=["subscription_id"], spread=spread
+        )
         return (
-            asof_join(events, versions, "customer_id", "event_time", "created_at", ties=["subscription_id"], spread=spread)
-            .join(plans, "plan_id", "left")
+            on_plan.join(plans, "plan_id", "left")
             .groupBy("customer_id", "event_tier", F.col("plan_tier").alias("held_tier"))
             .count()
         )

@@ -1,12 +1,13 @@
 """Finding out what undeclared documents contain."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import ratio
-from staywise.functions.json_values import as_integer, json_type
+from staywise.functions.json_values import all_fields, is_document, json_type, variant_kind
 from staywise.operators.skew import join_back
-from staywise.plans.documents.fields import documents
 from staywise.sources.exports import read_export_lines
 from staywise.sources.scratch import materialize
 
@@ -15,15 +16,17 @@ MAX_INFERRED_COLUMNS = 2_000
 
 _ORIGIN_COLUMNS = ["collection_name", "file_name", "line_no"]
 
+# In a variant's schema: a field name with its colon, or else a type that a column cannot have.
+_NAME_OR_VARIANT_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT<>|OBJECT|VARIANT|VOID)")
+_COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+
 
 def document_field_profile(lines: DataFrame) -> DataFrame:
     """How many of a collection's documents have each top-level field in each type, or lack it."""
-    # An entry without a name stands for the document itself, so that one pass counts both.
-    names = F.explode(F.array_append(_field_names(), F.lit(None).cast("string")))
     counts = materialize(
-        documents(lines)
-        .withColumn("field_name", names)
-        .groupBy("collection_name", "field_name", json_type(_field_value()).alias("json_type"))
+        _field_values(lines)
+        .withColumn("kind", variant_kind(F.col("value")))
+        .groupBy("collection_name", "field_name", json_type(F.col("kind")).alias("json_type"))
         .agg(F.count("*").alias("documents"))
     )
     sizes = counts.where("field_name IS NULL").selectExpr("collection_name", "documents AS all_documents")
@@ -39,40 +42,36 @@ def document_field_profile(lines: DataFrame) -> DataFrame:
 def infer_document_table(lines: DataFrame) -> DataFrame:
     """One row per document, with its origin and a column for every top-level field that any has.
 
-    All documents are examined, so a rare field is not missed. A field that holds only booleans, whole
-    numbers or numbers gets that type; any other becomes text, with objects and arrays as JSON. A name
+    All documents are examined, so a rare field is not missed. Objects become structs and arrays stay
+    arrays. Where values have no common type they become text, with objects and arrays as JSON. A name
     that is already taken, in any case, gets a numbered suffix.
     """
-    value, kind = _field_value(), F.col("kind")
-    fields = (
-        documents(lines)
-        .withColumn("field_name", F.explode(_field_names()))
-        .withColumn("kind", F.nullif(json_type(value), F.lit("null")))
-        .groupBy("field_name")
-        .agg(
-            F.when(F.every(kind == "boolean"), "boolean")
-            .when(F.every(F.when(kind.isNotNull(), (kind == "number") & as_integer(value).isNotNull())), "bigint")
-            .when(F.every(kind == "number"), "double")
-            .otherwise("string")
-        )
-        .take(MAX_INFERRED_COLUMNS + 1)
-    )
+    schemas = _field_values(lines).where("field_name IS NOT NULL").groupBy("field_name")
+    fields = schemas.agg(F.schema_of_variant_agg("value")).take(MAX_INFERRED_COLUMNS + 1)
     if len(fields) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"the documents have over {MAX_INFERRED_COLUMNS} fields; use document_field_profile instead")
 
     taken = set(_ORIGIN_COLUMNS)
     columns = [
-        F.col("document")[name].try_cast(sql_type).alias(_claim_name(name, taken)) for name, sql_type in sorted(fields)
+        F.col("fields")[name].try_cast(_column_type(schema)).alias(_claim_name(name, taken))
+        for name, schema in sorted(fields)
     ]
-    return documents(lines).select(*_ORIGIN_COLUMNS, *columns)
+    return _with_fields(lines).select(*_ORIGIN_COLUMNS, *columns)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.where(is_document("line_text")).withColumn("fields", all_fields("line_text"))
 
 
-def _field_names() -> Column:
-    return F.array_distinct(F.map_keys("document"))
+def _field_values(lines: DataFrame) -> DataFrame:
+    """One row per document and ``field_name``, and one with a null name that stands for the document."""
+    names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
+    named = _with_fields(lines).withColumn("field_name", F.explode(names))
+    return named.select("collection_name", "field_name", F.col("fields")[F.col("field_name")].alias("value"))
 
 
-def _field_value() -> Column:
-    return F.col("document")[F.col("field_name")]
+def _column_type(variant_schema: str) -> str:
+    return _NAME_OR_VARIANT_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), variant_schema)
 
 
 def _claim_name(name: str, taken: set[str]) -> str:

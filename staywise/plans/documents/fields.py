@@ -13,9 +13,9 @@ from staywise.functions.json_values import (
     as_object_id,
     as_string,
     as_time_text,
-    parse_document,
+    declared_fields,
+    nested,
 )
-from staywise.operators.rows import with_required
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "collection_name", "line_text"]
 
@@ -27,6 +27,10 @@ class Field(NamedTuple):
     read: Callable[[Column], Column]
 
 
+def _as_client_info(value: Column) -> Column:
+    return F.struct(*(as_string(nested(value, name)).alias(name) for name in ("device", "page_path")))
+
+
 COLLECTIONS: Mapping[str, Mapping[str, Field]] = {
     "user_activity_logs": {
         "doc_id": Field("_id", as_object_id),
@@ -45,22 +49,20 @@ COLLECTIONS: Mapping[str, Mapping[str, Field]] = {
         "event_type": Field("event_type", as_string),
         "raw_timestamp": Field("timestamp", as_time_text),
         "session_duration": Field("session_duration", as_number),
+        "client_info": Field("client_info", _as_client_info),
     },
 }
 
 
-def documents(lines: DataFrame) -> DataFrame:
-    """The lines that are one JSON object, with their fields as the map ``document``."""
-    return with_required(lines, "document", parse_document("line_text"))
-
-
 def typed_lines(lines: DataFrame, collection: str) -> DataFrame:
     """Each line of a collection with its declared columns. Only an unreadable line keeps its text.
 
     So one pass of parsing yields both the documents and the quarantine.
     """
     fields = COLLECTIONS[collection]
-    parsed = lines.where(F.col("collection_name") == collection).withColumn("document", parse_document("line_text"))
+    parsed = lines.where(F.col("collection_name") == collection).withColumn(
+        "document", declared_fields("line_text", (field.name for field in fields.values()))
+    )
     document = F.col("document")
     values = parsed.select(
         "file_name",

@@ -23,10 +23,14 @@ def clean_events(events: DataFrame, max_seconds: float = MAX_SESSION_SECONDS) ->
     """Distinct events in five columns, with parsed times, 0 for missing durations and no outliers.
 
     Events that differ only in a dropped field or in the spelling of their time become one. Absent
-    input columns count as null. Unreadable times and negative durations stay. Works on streams too.
+    input columns count as null. Unreadable times and negative durations stay.
     """
-    conformed = _conform(events).select(*CLEAN_COLUMNS)
-    return conformed.where(F.col("session_duration") < max_seconds).dropDuplicates()
+    return plausible_events(events, max_seconds).dropDuplicates()
+
+
+def plausible_events(events: DataFrame, max_seconds: float = MAX_SESSION_SECONDS) -> DataFrame:
+    """The part of :func:`clean_events` that needs no shuffle: repeats are still there."""
+    return _conform(events).select(*CLEAN_COLUMNS).where(F.col("session_duration") < max_seconds)
 
 
 def event_cleaning_audit(events: DataFrame, max_seconds: float = MAX_SESSION_SECONDS) -> DataFrame:
@@ -55,8 +59,7 @@ def _conform(events: DataFrame) -> DataFrame:
         "customer_id",
         "event_type",
         event_time("raw_timestamp").alias("timestamp"),
-        # Adding zero turns -0.0 into 0.0, which a stream's state would otherwise keep apart.
-        F.when(missing, 0.0).otherwise(duration + 0.0).alias("session_duration"),
+        F.when(missing, 0.0).otherwise(duration).alias("session_duration"),
         missing.alias("was_filled"),
     )
 

@@ -15,7 +15,6 @@ from staywise.operators.rows import literal_table, stack
 from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events, run_clean_product_events
 from staywise.plans.engagement.merge import event_totals, subscriber_usage, subscribers, with_feature_flag
 from staywise.plans.engagement.segments import with_segment
-from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_table
 from staywise.vocabulary import ACTIVE_STATUS, QUARTILES, SEGMENTS
 
@@ -180,7 +179,6 @@ def _read_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_events_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customers, subscriptions, cleaned = read_accounts_and_events(spark, data_dir)
-    cleaned = materialize(cleaned)
     return cleaned, with_segment(subscriber_usage(customers, subscriptions, cleaned))
 
 

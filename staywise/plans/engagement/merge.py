@@ -5,34 +5,42 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.arithmetic import or_zero
+from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.parsing import whole_number
-from staywise.operators.rows import literal_table
+from staywise.operators.rows import literal_table, stack
 from staywise.operators.skew import balanced_join, join_back
-from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events
+from staywise.plans.engagement.cleaning import clean_events, customer_text, plausible_events, read_accounts_and_events
 from staywise.sources.scratch import materialize
+from staywise.sources.snapshot import read_tables
 from staywise.vocabulary import KEY_FEATURE
 
 ACCOUNT_COLUMNS = ["customer_id", "company_name", "contact_email", "plan_id", "status", "start_date", "end_date"]
+ACCOUNT_SCHEMA = (
+    "customer_id bigint, company_name string, contact_email string,"
+    " plan_id bigint, status string, start_date date, end_date date"
+)
 
 KEY_OUTCOMES = ["matched", "missing", "malformed", "unknown_customer", "no_subscription", "repairable"]
 
 
 def account_rows(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per subscription of a known customer, with the customer's name and address."""
-    return subscriptions.join(customers, "customer_id").select(*ACCOUNT_COLUMNS)
+    """One row per subscription of a known customer, with the columns of both."""
+    return subscriptions.join(customers, "customer_id")
+
+
+def subscription_counts(subscriptions: DataFrame) -> DataFrame:
+    """Per customer, keyed as text: its ``subscriptions``, and as ``ended`` those with an end date."""
+    return subscriptions.groupBy(customer_text()).agg(
+        F.count("*").alias("subscriptions"), F.count("end_date").alias("ended")
+    )
 
 
 def subscribers(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each known customer with a subscription, keyed as text.
+    """The :func:`subscription_counts` of the known customers, with their ``churned_at``.
 
-    ``subscriptions`` counts them and ``ended`` those with an end date. That is one notion of churn;
-    ``churned_at``, the customer's own mark, is the other.
+    An ended subscription is one notion of churn; the customer's own mark is the other.
     """
-    held = subscriptions.groupBy(customer_text()).agg(
-        F.count("*").alias("subscriptions"), F.count("end_date").alias("ended")
-    )
-    return held.join(customers.select(customer_text(), "churned_at"), "customer_id")
+    return subscription_counts(subscriptions).join(customers.select(customer_text(), "churned_at"), "customer_id")
 
 
 def event_totals(cleaned: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
@@ -46,6 +54,29 @@ def event_totals(cleaned: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
     )
 
 
+def combine_totals(*totals: DataFrame) -> DataFrame:
+    """The :func:`event_totals` of several disjoint sets of events, as if they had been one."""
+    duration = F.sum(F.col("avg_session_duration") * F.col("events"))
+    return (
+        stack(totals)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("typed_events").alias("typed_events"),
+            ratio(duration, F.sum("events")).alias("avg_session_duration"),
+            F.bool_or("used_feature_x").alias("used_feature_x"),
+            F.max("last_event_at").alias("last_event_at"),
+        )
+    )
+
+
+def with_usage(accounts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the :func:`event_totals` to a table with one row per customer; 0 events where there are none."""
+    return accounts.join(totals, "customer_id", "left").fillna(
+        {"events": 0, "typed_events": 0, "used_feature_x": False}
+    )
+
+
 def subscriber_usage(
     customers: DataFrame, subscriptions: DataFrame, cleaned: DataFrame, feature: str = KEY_FEATURE
 ) -> DataFrame:
@@ -54,35 +85,37 @@ def subscriber_usage(
     Any count over :func:`merge_customer_events` is a product of these columns, so the analyses that
     rest on the merged rows never have to build them.
     """
-    usage = subscribers(customers, subscriptions).join(event_totals(cleaned, feature), "customer_id", "left")
-    return usage.fillna({"events": 0, "typed_events": 0, "used_feature_x": False})
+    return with_usage(subscribers(customers, subscriptions), event_totals(cleaned, feature))
 
 
 def with_feature_flag(accounts: DataFrame, cleaned: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
-    """Add ``used_feature_x``: whether the row's customer has any event of the feature."""
-    users = cleaned.where(F.col("event_type") == feature).groupBy("customer_id").agg(F.lit(True).alias("used_feature_x"))
-    return join_back(accounts, users, ["customer_id"], "left").fillna({"used_feature_x": False})
+    """Add only ``used_feature_x`` to one row per customer, which takes no other events than the feature's."""
+    uses = cleaned.where(F.col("event_type") == feature)
+    users = uses.groupBy("customer_id").agg(F.lit(True).alias("used_feature_x"))
+    return accounts.join(users, "customer_id", "left").fillna({"used_feature_x": False})
 
 
-def merge_customer_events(
-    customers: DataFrame, subscriptions: DataFrame, cleaned: DataFrame, feature: str = KEY_FEATURE
-) -> DataFrame:
-    """One row per subscription and event of its customer, or a single row where there is no event.
+def merge_customer_events(accounts: DataFrame, events: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
+    """One row per subscription and clean event of its customer, or a single row where there is no event.
 
-    ``churned`` means that the subscription has an end date. ``cleaned`` is read several times and is
-    best given as a stored table.
+    ``accounts`` are :func:`account_rows` and ``events`` are raw. ``churned`` means that the subscription
+    has an end date.
     """
-    flagged = with_feature_flag(customers.select(customer_text(), "company_name", "contact_email"), cleaned, feature)
-    held = subscriptions.select(customer_text(), "subscription_id", "plan_id", "status", "start_date", "end_date")
-    accounts = materialize(join_back(held, flagged, ["customer_id"]))
-    return balanced_join(accounts, cleaned, ["customer_id"], "left").select(
+    cleaned = clean_events(events)
+    # Repeats cannot change the flag, so Spark works it out from three columns without removing them.
+    flags = event_totals(cleaned, feature).select("customer_id", "used_feature_x")
+    keyed_as_text = accounts.withColumn("customer_id", customer_text())
+    flagged = materialize(join_back(keyed_as_text, flags, ["customer_id"], "left"))
+    has_events = F.col("used_feature_x").isNotNull()
+    matched = balanced_join(flagged.where(has_events), cleaned, ["customer_id"], right_keys=plausible_events(events))
+    return stack([matched, flagged.where(~has_events)]).select(
         *ACCOUNT_COLUMNS,
         "user_id",
         "event_type",
         "timestamp",
         "session_duration",
         F.col("end_date").isNotNull().alias("churned"),
-        "used_feature_x",
+        F.coalesce("used_feature_x", F.lit(False)).alias("used_feature_x"),
     )
 
 
@@ -92,11 +125,12 @@ def event_key_match_audit(customers: DataFrame, subscriptions: DataFrame, cleane
     A key is 'repairable' if it names a subscriber in another spelling, such as '7.0' or '007'.
     """
     text = F.col("customer_id")
+    is_exact = text == F.col("number").cast("string")
     numbers = (
         cleaned.groupBy("customer_id")
         .count()
         .withColumn("number", whole_number(text))
-        .groupBy("number", text.isNull().alias("is_missing"), (text == F.col("number").cast("string")).alias("is_exact"))
+        .groupBy("number", text.isNull().alias("is_missing"), is_exact.alias("is_exact"))
         .agg(F.sum("count").alias("events"), F.count(text).alias("distinct_keys"))
     )
     subscribed = subscriptions.groupBy("customer_id").agg(F.lit(True).alias("is_subscribed"))
@@ -123,8 +157,8 @@ def event_key_match_audit(customers: DataFrame, subscriptions: DataFrame, cleane
 
 def run_merge_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscription with its customer's clean events, and churn and feature-use flags."""
-    customers, subscriptions, cleaned = read_accounts_and_events(spark, data_dir)
-    return merge_customer_events(customers, subscriptions, materialize(cleaned))
+    customers, subscriptions, events = read_tables(spark, data_dir, "customers", "subscriptions", "product_events")
+    return merge_customer_events(account_rows(customers, subscriptions), events)
 
 
 def run_event_key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ def subscription_status_history(subscriptions: DataFrame, changes: DataFrame) ->
     """
     key, order = ["subscription_id"], [F.asc_nulls_first("change_id")]
     state = F.struct("plan_id", "status")
+    state_after_change = F.when(F.col("change_kind") != DELETE, state)
 
     def versions(subscriptions: DataFrame, changes: DataFrame, spread: bool) -> DataFrame:
         initial = subscriptions.select(*key, state.alias("state"))
-        changed = changes.select(*key, "change_id", "changed_at", F.when(F.col("change_kind") != DELETE, state).alias("state"))
+        changed = changes.select(*key, "change_id", "changed_at", state_after_change.alias("state"))
         states = colocate(stack([initial, changed]), "subscription_id", spread).distinct()
         compared = over_groups(states, key, order, {"state_before": previous("state")}, spread=spread)
         run_starts = compared.where("NOT state <=> state_before")

@@ -6,6 +6,8 @@ nothing, so the shared folder should have an expiry rule.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors while a block writes it out. A lost part is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -16,13 +16,14 @@ class SchemaError(ValueError):
     """An input table is missing or does not have the declared columns."""
 
 
-def _location(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
+    """Where a snapshot keeps a table."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(ddl(table)).parquet(_location(data_dir, table))
+    return spark.read.schema(ddl(table)).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -33,16 +34,21 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def read_checked_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Like :func:`read_tables`, but first raise one :class:`SchemaError` that lists every mismatch."""
     found = concurrently(spark, [lambda table=table: _mismatches(spark, data_dir, table) for table in tables])
-    problems = [problem for mismatches in found for problem in mismatches]
+    _reject(data_dir, [problem for mismatches in found for problem in mismatches])
+    return read_tables(spark, data_dir, *tables)
+
+
+def _reject(data_dir: str, problems: list[str]) -> None:
     if problems:
         raise SchemaError(f"the snapshot in {data_dir} cannot be used: " + "; ".join(problems))
-    return read_tables(spark, data_dir, *tables)
 
 
-def _mismatches(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+def _mismatches(spark: SparkSession, data_dir: str, table: str, needs_files: bool = True) -> list[str]:
     try:
-        stored = spark.read.parquet(_location(data_dir, table))
+        stored = spark.read.parquet(table_path(data_dir, table))
     except AnalysisException as error:
+        if not needs_files and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
         return [f"table {table} is unreadable ({error.getCondition()})"]
     types = {column.lower(): kind for column, kind in stored.dtypes}
     problems = []
@@ -58,7 +64,11 @@ def _mismatches(spark: SparkSession, data_dir: str, table: str) -> list[str]:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read a table as a stream that picks up each of its files once, including those added later."""
+    """Read a table as a stream that picks up each of its files once, including those added later.
+
+    The table's folder may still be empty, but a missing one, or a mismatch, is a :class:`SchemaError`.
+    """
+    _reject(data_dir, _mismatches(spark, data_dir, table, needs_files=False))
     # The file source accepts a table that is a single file only through a pattern.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every result equals its batch counterpart, whatever the order of arrival, the batch sizes and the
-restarts. A row may be any amount late, so no job uses a watermark, and state is kept in RocksDB.
+restarts. A row may be any amount late, so no job uses a watermark. Plain counters are streaming
+aggregations. Where a late row can change what earlier rows mean, the job stores those rows as a table,
+and each batch reads back only the part that it can affect.
 """

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.functions.parsing import event_time
 from staywise.functions.utc import HOUR_SECONDS, hour_start
+from staywise.operators.increments import stored_matches
 from staywise.operators.rows import stack
-from staywise.operators.skew import join_back
 from staywise.plans.activity.funnel import onboarding_progress, stage_events
 from staywise.plans.activity.leaders import engagement_scores, highest_scores
 from staywise.plans.activity.log import with_time
-from staywise.plans.activity.retention import RETENTION_DAYS, feature_uses
-from staywise.sources.batch_tables import BatchTable, KeyedTable, near_dates
+from staywise.plans.activity.retention import MASK_KEYS, count_returners, day_masks, feature_uses
+from staywise.sources.batch_tables import BatchTable, KeyedTable
 from staywise.sources.schemas import ddl
 from staywise.sources.snapshot import stream_table
 from staywise.streaming.job import StreamJob
@@ -53,25 +53,33 @@ class HourlyActivity(StreamJob):
 class FeatureRetention(StreamJob):
     """Keeps each feature's daily users and seven-day returners current.
 
-    The stream yields each user's day with a feature once. Only that user's stored days within a week
-    of it can be affected, so a batch reads those and adds the difference to the stored counts.
+    Each batch's day masks are stored. Where a batch adds days to a mask, the counts lose what the old
+    mask gave and gain what the new one gives, which also makes a late row count on earlier days.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._days = BatchTable(spark, f"{self.folder}/feature_days", "feature string, user_id bigint, event_date date")
+        mask_schema = "feature string, user_id bigint, first_day date, mask bigint"
+        self._masks = BatchTable(spark, f"{self.folder}/day_masks", mask_schema)
         schema = "feature string, date string, dau bigint, retention_7d bigint"
         self._counts = KeyedTable(spark, f"{self.folder}/feature_retention", schema, keys=["feature", "date"])
 
     def sinks(self, logs: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"feature_retention": feature_uses(logs).dropDuplicates().writeStream.foreachBatch(self._add_days)}
-
-    def _add_days(self, days: DataFrame, batch: int) -> None:
-        new = self._days.write(batch, days.sortWithinPartitions("event_date"))
-        nearby = self._days.read_before(batch).where(near_dates(new, "event_date", RETENTION_DAYS))
-        gains = _retention_gains(nearby.join(new, ["feature", "user_id"], "left_semi"), new)
+        return {"feature_retention": feature_uses(logs).writeStream.foreachBatch(self._add_uses)}
+
+    def _add_uses(self, uses: DataFrame, batch: int) -> None:
+        new = self._masks.write(batch, day_masks(uses).sortWithinPartitions("first_day"))
+        earlier = stored_matches(self._masks.read_before(batch), new, MASK_KEYS, "first_day")
+        corrections = (
+            new.join(earlier.groupBy(*MASK_KEYS).agg(F.bit_or("mask").alias("old")), MASK_KEYS, "left")
+            .selectExpr(*MASK_KEYS, "stack(2, old, -1, mask | coalesce(old, 0), 1) AS (mask, sign)")
+            .where("mask IS NOT NULL")
+        )
+        gains = count_returners(corrections, weight=F.col("sign")).withColumn(
+            "changed", F.expr("dau > 0 OR retention_7d > 0")
+        )
         totals = (
-            stack([gains.withColumn("changed", F.lit(True)), self._counts.read(before=batch)])
+            stack([gains, self._counts.read(before=batch)])
             .groupBy("feature", "date")
             .agg(*(F.sum(name).alias(name) for name in ("dau", "retention_7d")), F.bool_or("changed").alias("changed"))
         )
@@ -81,24 +89,6 @@ class FeatureRetention(StreamJob):
         return self._counts.read()
 
 
-def _retention_gains(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The users and returners that each feature-day gains when ``new`` days join the ``known`` ones."""
-    is_new = F.col("is_new")
-
-    def returns(*scope: str) -> Column:
-        next_day = F.lead("event_date").over(Window.partitionBy("feature", "user_id", *scope).orderBy("event_date"))
-        return F.coalesce(F.datediff(next_day, "event_date") <= RETENTION_DAYS, F.lit(False))
-
-    return (
-        stack([known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-        .withColumn("returns", returns())
-        .withColumn("was_counted", ~is_new & returns("is_new"))
-        .groupBy("feature", F.col("event_date").cast("string").alias("date"))
-        .agg(F.count_if(is_new).alias("dau"), F.count_if(F.expr("returns AND NOT was_counted")).alias("retention_7d"))
-        .where("dau > 0 OR retention_7d > 0")
-    )
-
-
 class OnboardingProgress(StreamJob):
     """Keeps each signed-up user's furthest onboarding stage current.
 
@@ -108,7 +98,8 @@ class OnboardingProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._events = BatchTable(spark, f"{self.folder}/stage_events", "user_id bigint, micros bigint, stage_index int")
+        event_schema = "user_id bigint, micros bigint, stage_index int"
+        self._events = BatchTable(spark, f"{self.folder}/stage_events", event_schema)
         schema = "user_id bigint, signup_at timestamp, stage_index int, stage string, reached_at timestamp"
         self._users = KeyedTable(spark, f"{self.folder}/onboarding_progress", schema, keys=["user_id"])
 
@@ -117,7 +108,7 @@ class OnboardingProgress(StreamJob):
 
     def _add_events(self, events: DataFrame, batch: int) -> None:
         new = self._events.write(batch, events)
-        known = join_back(self._events.read_before(batch), new.select("user_id").distinct(), ["user_id"], "left_semi")
+        known = stored_matches(self._events.read_before(batch), new, ["user_id"])
         self._users.upsert(batch, onboarding_progress(stack([known, new])))
 
     def read(self) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staywise.operators.increments import stored_matches
 from staywise.operators.rows import stack
-from staywise.operators.skew import join_back
 from staywise.plans.subscriptions.changes import downgrade_alerts
 from staywise.sources.batch_tables import BatchTable, KeyedTable
-from staywise.sources.scratch import materialize
-from staywise.sources.snapshot import read_table, stream_table
+from staywise.sources.scratch import cached
+from staywise.sources.snapshot import read_checked_tables, stream_table
 from staywise.streaming.job import StreamJob
 
 
@@ -37,11 +38,12 @@ class DowngradeAlerts(StreamJob):
         return {"downgrade_alerts": feed.foreachBatch(lambda rows, batch: self._reassess(rows, plans, batch))}
 
     def _reassess(self, rows: DataFrame, plans: DataFrame, batch: int) -> None:
-        customers = self._history.write(batch, rows).select("customer_id").distinct()
-        history = materialize(join_back(self._history.read(), customers, ["customer_id"], "left_semi"))
-        subscriptions, tickets = history.where("subscription_id IS NOT NULL"), history.where("subscription_id IS NULL")
-        raised = join_back(self._alerts.read(before=batch), customers, ["customer_id"], "left_semi")
-        self._alerts.replace(batch, raised, downgrade_alerts(subscriptions, plans, tickets))
+        new = self._history.write(batch, rows)
+        raised = stored_matches(self._alerts.read(before=batch), new, ["customer_id"])
+        with cached(stored_matches(self._history.read_before(batch), new, ["customer_id"])) as earlier:
+            history, is_ticket = stack([earlier, new]), F.col("subscription_id").isNull()
+            due = downgrade_alerts(history.where(~is_ticket), plans, history.where(is_ticket))
+            self._alerts.replace(batch, raised, due)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -52,4 +54,4 @@ def run_stream_downgrade_alerts(
 ) -> DataFrame:
     """Alert as soon as the feeds show a downgrade after more than three tickets."""
     feeds = [stream_table(spark, data_dir, table) for table in ("subscriptions", "support_tickets")]
-    return DowngradeAlerts(spark, output_dir).run(*feeds, read_table(spark, data_dir, "plans"), every=every)
+    return DowngradeAlerts(spark, output_dir).run(*feeds, *read_checked_tables(spark, data_dir, "plans"), every=every)

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from staywise.plans.engagement.cleaning import clean_events
-from staywise.plans.engagement.merge import event_totals, subscribers
+from staywise.functions.utc import utc_day
+from staywise.operators.increments import stored_matches, unseen_rows
+from staywise.plans.engagement.cleaning import CLEAN_COLUMNS, plausible_events
+from staywise.plans.engagement.merge import combine_totals, event_totals, subscribers
 from staywise.plans.engagement.segments import session_count
 from staywise.sources.batch_tables import BatchTable, KeyedTable
 from staywise.sources.scratch import materialize
-from staywise.sources.snapshot import read_tables, stream_table
+from staywise.sources.snapshot import read_checked_tables, stream_table
 from staywise.streaming.job import StreamJob
 
 
@@ -19,43 +21,55 @@ class CleanEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = "user_id bigint, customer_id string, event_type string, timestamp timestamp, session_duration double"
+        schema = (
+            "user_id bigint, customer_id string, event_type string, timestamp timestamp,"
+            " session_duration double, event_date date"
+        )
         self._events = BatchTable(spark, f"{self.folder}/clean_event_batches", schema)
 
     def sinks(self, events: DataFrame) -> Mapping[str, DataStreamWriter]:
-        writer = clean_events(events).writeStream
-        return {"clean_events": writer.foreachBatch(lambda rows, batch: self._events.write(batch, rows))}
+        return {"clean_events": plausible_events(events).writeStream.foreachBatch(self.append)}
+
+    def append(self, events: DataFrame, batch: int) -> DataFrame:
+        """Store those of a batch's ``plausible_events`` that are new, and return them."""
+        dated = events.withColumn("event_date", utc_day("timestamp"))
+        with unseen_rows(dated, self._events.read_before(batch), dated.columns, "event_date") as new:
+            return self._events.write(batch, new.sortWithinPartitions("event_date"))
 
     def read(self) -> DataFrame:
-        return self._events.read()
+        return self._events.read().select(*CLEAN_COLUMNS)
 
 
 class CustomerEngagement(StreamJob):
-    """Keeps each subscriber's session count, mean duration, feature flag and last event current.
+    """Keeps the session count, mean duration, feature flag and last event of a fixed set of subscribers.
 
-    Events are totalled under their key before the join, so only changed customers are looked up.
+    A batch totals its new events and adds them to the stored totals of just those customers.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         schema = (
-            "customer_id string, session_count bigint, avg_session_duration double,"
-            " used_feature_x boolean, last_event_at timestamp"
+            "customer_id string, session_count bigint, avg_session_duration double, used_feature_x boolean,"
+            " last_event_at timestamp, events bigint, typed_events bigint"
         )
         self._customers = KeyedTable(spark, f"{self.folder}/customer_engagement", schema, keys=["customer_id"])
+        self._counted = CleanEvents(spark, f"{self.folder}/counted_events")
 
-    def sinks(self, events: DataFrame, customers: DataFrame, subscriptions: DataFrame) -> Mapping[str, DataStreamWriter]:
+    def sinks(
+        self, events: DataFrame, customers: DataFrame, subscriptions: DataFrame
+    ) -> Mapping[str, DataStreamWriter]:
         accounts = materialize(subscribers(customers, subscriptions).select("customer_id", "subscriptions"))
+        feed = plausible_events(events).writeStream
+        return {"customer_engagement": feed.foreachBatch(lambda rows, batch: self._add(rows, accounts, batch))}
 
-        def store(changed: DataFrame, batch: int) -> None:
-            matched = materialize(changed).join(accounts, "customer_id")
-            self._customers.upsert(batch, matched.withColumn("session_count", session_count()))
-
-        totals = event_totals(clean_events(events))
-        return {"customer_engagement": totals.writeStream.outputMode("update").foreachBatch(store)}
+    def _add(self, events: DataFrame, accounts: DataFrame, batch: int) -> None:
+        new = self._counted.append(events, batch)
+        earlier = stored_matches(self._customers.read(before=batch), new, ["customer_id"])
+        changed = combine_totals(earlier, event_totals(new)).join(accounts, "customer_id")
+        self._customers.upsert(batch, changed.withColumn("session_count", session_count()))
 
     def read(self) -> DataFrame:
-        return self._customers.read()
+        return self._customers.read().drop("events", "typed_events")
 
 
 def run_stream_clean_events(
@@ -70,5 +84,5 @@ def run_stream_customer_engagement(
 ) -> DataFrame:
     """Keep each account's engagement figures current as product events arrive."""
     events = stream_table(spark, data_dir, "product_events")
-    accounts = read_tables(spark, data_dir, "customers", "subscriptions")
+    accounts = read_checked_tables(spark, data_dir, "customers", "subscriptions")
     return CustomerEngagement(spark, output_dir).run(events, *accounts, every=every)

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.functions.arithmetic import or_zero
-from staywise.functions.json_values import parse_document
-from staywise.operators.rows import stack
+from staywise.functions.json_values import as_time_text, declared_fields
+from staywise.functions.parsing import event_time
+from staywise.functions.utc import utc_day
+from staywise.operators.increments import unseen_rows
+from staywise.operators.rows import literal_table, stack
 from staywise.sources.batch_tables import BatchTable
 from staywise.sources.schemas import ddl
+from staywise.sources.scratch import cached
 from staywise.sources.snapshot import stream_table
 from staywise.streaming.job import StreamJob
 
+_DOCUMENT_SCHEMA = f"{ddl('document_exports')}, event_date date, batch bigint"
+
+# The date follows from the text. It is part of the key so that a copy is looked for on that day only.
+_DOCUMENT_KEY = ["collection_name", "event_date", "line_text"]
+
 
 class DocumentIngest(StreamJob):
-    """Stores each distinct document once under its collection, and every other line in a quarantine.
+    """Stores each distinct document once, and every other line in a quarantine.
 
-    The state holds a SHA-256 digest per document instead of its text.
+    A collection's table is the folder ``documents/collection_name=<name>``.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -27,35 +36,45 @@ class DocumentIngest(StreamJob):
         self._arrivals = BatchTable(spark, f"{self.folder}/line_counts", "collection_name string, lines bigint")
 
     def sinks(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
-        is_document = parse_document("line_text").isNotNull()
-
-        def account_for(batch_lines: DataFrame, batch: int) -> None:
-            self.quarantine.write(batch, batch_lines.where(~is_document))
-            self._arrivals.write(batch, batch_lines.groupBy("collection_name").agg(F.count("*").alias("lines")))
-
-        new_documents = (
-            lines.where(is_document)
-            .withColumn("digest", F.unhex(F.sha2("line_text", 256)))
-            .dropDuplicates(["collection_name", "digest"])
-            .drop("digest")
+        examined = (
+            lines.withColumn("document", declared_fields("line_text", ["timestamp"]))
+            .withColumn("sent", as_time_text(F.col("document.timestamp")))
+            .select(
+                *lines.columns,
+                F.col("document").isNotNull().alias("is_document"),
+                utc_day(event_time("sent")).alias("event_date"),
+            )
         )
-        by_collection = new_documents.writeStream.format("parquet").partitionBy("collection_name")
-        return {
-            "documents": by_collection.option("path", f"{self.folder}/documents"),
-            "quarantined_lines": lines.writeStream.foreachBatch(account_for),
-        }
+        return {"documents": examined.writeStream.foreachBatch(self._route)}
+
+    def _route(self, lines: DataFrame, batch: int) -> None:
+        with cached(lines):
+            self.quarantine.write(batch, lines.where("NOT is_document"))
+            documents = lines.where("is_document").drop("is_document")
+            with unseen_rows(documents, self.documents(before=batch), _DOCUMENT_KEY, "event_date") as new:
+                by_day = new.withColumn("batch", F.lit(batch)).sortWithinPartitions("collection_name", "event_date")
+                writer = by_day.write.partitionBy("collection_name", "batch").mode("overwrite")
+                writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/documents")
+            # The line counts come last, because they mark the batch as complete.
+            self._arrivals.write(batch, lines.groupBy("collection_name").agg(F.count("*").alias("lines")))
 
-    def documents(self) -> DataFrame:
-        """The stored documents, each with the file and line of the copy that was kept."""
-        return self.spark.read.schema(ddl("document_exports")).parquet(f"{self.folder}/documents")
+    def documents(self, before: int | None = None) -> DataFrame:
+        """The documents of the complete batches, each with the file and line of the copy that was kept."""
+        complete = self._arrivals.numbered_batches(before)
+        if not complete:
+            return literal_table(self.spark, [], _DOCUMENT_SCHEMA)
+        stored = self.spark.read.schema(_DOCUMENT_SCHEMA).parquet(f"{self.folder}/documents")
+        # Spark reads an empty partition value back as null.
+        return stored.where(F.col("batch") <= complete[-1]).fillna({"collection_name": ""})
 
     def read(self) -> DataFrame:
         """What has become of each collection's lines."""
+        complete = self._arrivals.numbered_batches()
         tallies = stack(
             [
-                self._arrivals.read(),
+                self._arrivals.read(complete),
                 self.documents().select("collection_name", F.lit(1).alias("stored_documents")),
-                self.quarantine.read().select("collection_name", F.lit(1).alias("quarantined_lines")),
+                self.quarantine.read(complete).select("collection_name", F.lit(1).alias("quarantined_lines")),
             ]
         )
         return (

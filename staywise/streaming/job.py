@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staywise.sources.scratch import output_folder
 
-# State grows with history, so it lives on disk and only its changes are checkpointed.
+# State grows with the number of keys, so it lives on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
