@@ -13,8 +13,17 @@ from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.driver.memory": "2g",
+            # Many short queries finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        },
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,12 +6,15 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from staywise.sources.batch_tables import BatchTable
 from staywise.sources.schemas import TABLES
 from staywise.sql_text import load_sql
 
@@ -65,6 +68,25 @@ def write_snapshot(folder: Path, records: Mapping[str, Iterable[Mapping]]) -> st
     return str(folder)
 
 
+class Crash(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def crash_after_writing(folder_name: str) -> Iterator[None]:
+    """Expect a block to die right after it has stored a batch of the table whose path has this part."""
+    write = BatchTable.write
+
+    def write_then_crash(self: BatchTable, batch: str | int, rows: DataFrame) -> DataFrame:
+        stored = write(self, batch, rows)
+        if folder_name in Path(self.path).parts:
+            raise Crash("killed for the test")
+        return stored
+
+    with patch.object(BatchTable, "write", write_then_crash), pytest.raises(Exception, match="killed for the test"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -114,20 +136,21 @@ def assert_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Ite
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_table(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Assert the same column names, column types and rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, wanted)
 
 
 def _columns(arrow: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in arrow.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in arrow.schema]
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)]
-    return list(map(str, exact)), [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    values = [value.normalize() if isinstance(value, Decimal) else value for value in row]
+    exact = [str(value) for value in values if not isinstance(value, float)]
+    return exact, [value for value in values if isinstance(value, float) and not math.isnan(value)]
 
 
 def _same(got: object, want: object) -> bool:
