@@ -1,5 +1,8 @@
 """Engagement groups learned from the volume, regularity and breadth of use."""
 
+from operator import attrgetter
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,23 +36,27 @@ def fit_clusters(measures: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
 
     The centres are in order of rising mean sessions. Customers with equal measures are one weighted point.
     """
-    spark = measures.sparkSession
     moments = measures.agg(
         F.array(*(F.avg(F.log1p(name)) for name in MEASURES)).alias("means"),
         F.array(*(F.stddev_pop(F.log1p(name)) for name in MEASURES)).alias("deviations"),
     ).first()
     scaling = {name: F.lit(values).cast("array<double>") for name, values in moments.asDict().items()}
-    centres = []
-    if None not in moments.means:
-        points = materialize(measures.groupBy(*MEASURES).count()).withColumns(scaling)
-        kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, featuresCol="point", weightCol="count")
-        points = points.withColumn("point", array_to_vector(_standardised()))
-        model = kmeans.fit(points)
-        mean_sessions = F.sum(F.col("sessions") * F.col("count")) / F.sum("count")
-        sizes = model.transform(points).groupBy("prediction").agg(mean_sessions.alias("sessions")).collect()
-        centres = [model.clusterCenters()[size.prediction].tolist() for size in sorted(sizes, key=lambda s: s.sessions)]
-    ordered = F.array(*map(F.lit, centres)).cast("array<array<double>>")
-    return spark.range(1, numPartitions=1).withColumns({**scaling, "centres": ordered}).drop("id")
+    distinct = measures.groupBy(*MEASURES).count().withColumns(scaling)
+    centres = _centres(materialize(distinct.withColumn("point", array_to_vector(_standardised()))), k, seed)
+    ordered = F.array(*(F.lit(centre.tolist()) for centre in centres)).cast("array<array<double>>")
+    return measures.sparkSession.range(1, numPartitions=1).withColumns({**scaling, "centres": ordered}).drop("id")
+
+
+def _centres(points: DataFrame, k: int, seed: int) -> list[np.ndarray]:
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return [row.point.toArray() for row in sorted(few, key=attrgetter("sessions"))]
+    # The default start favours outliers, and would give one huge customer a cluster of its own.
+    kmeans = KMeans(k=k, seed=seed, initMode="random", maxIter=100, tol=1e-3, featuresCol="point", weightCol="count")
+    model = kmeans.fit(points)
+    mean_sessions = F.sum(F.col("sessions") * F.col("count")) / F.sum("count")
+    clusters = model.transform(points).groupBy("prediction").agg(mean_sessions.alias("sessions")).collect()
+    return [model.clusterCenters()[row.prediction] for row in sorted(clusters, key=attrgetter("sessions"))]
 
 
 def label_customers(measures: DataFrame, model: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.arithmetic import MONEY
+from staywise.functions.arithmetic import MONEY, ratio
 from staywise.functions.utc import month_index, month_start
 from staywise.operators.temporal import fill_periods
 from staywise.sources.snapshot import read_tables
@@ -58,6 +58,49 @@ def recurring_revenue_movements(subscriptions: DataFrame, plans: DataFrame, as_o
     )
 
 
+def net_revenue_retention(subscriptions: DataFrame, plans: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+    """What the customers who were paying ``months`` earlier pay in each month, as a share of that amount.
+
+    Net retention includes their upgrades. Gross retention counts each of them at most in full. A
+    customer's part changes only when its revenue does and ``months`` later, so only those steps are summed.
+    """
+    then, now = F.col("then"), F.col("now")
+    parts = {"customers": F.lit(1), "starting": then, "net": now, "gross": F.least(then, now)}
+    own_months = Window.partitionBy("customer_id").orderBy("period")
+
+    def step(part: Column) -> Column:
+        counted = F.when(then > 0, part).otherwise(0)
+        return counted - F.lag(counted, default=0).over(own_months)
+
+    steps = (
+        revenue_changes(subscriptions, plans)
+        .withColumn("delay", F.explode(F.lit([0, months])))
+        .withColumn("period", F.col("month") + F.col("delay"))
+        .withColumn("now", F.sum(F.when(F.col("delay") == 0, F.col("change"))).over(own_months))
+        .withColumn("then", F.sum(F.when(F.col("delay") > 0, F.col("change"))).over(own_months))
+        .select("period", *(step(part).alias(name) for name, part in parts.items()))
+        .groupBy("period")
+        .agg(*(F.sum(name).alias(name) for name in parts))
+    )
+    return (
+        fill_periods(steps, [], "period", through=month_index(as_of))
+        .withColumns({name: F.sum(name).over(Window.orderBy("period")) for name in parts})
+        .where("customers > 0")
+        .select(
+            month_start("period").alias("month"),
+            "customers",
+            F.col("starting").cast(MONEY).alias("starting_revenue"),
+            ratio("net", "starting").alias("net_retention"),
+            ratio("gross", "starting").alias("gross_retention"),
+        )
+    )
+
+
 def run_recurring_revenue_movements(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly recurring revenue and the new, lost, expanded and contracted business behind it."""
     return recurring_revenue_movements(*read_tables(spark, data_dir, "subscriptions", "plans"), as_of)
+
+
+def run_net_revenue_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How much of the recurring revenue of a year earlier is still there, with and without upgrades."""
+    return net_revenue_retention(*read_tables(spark, data_dir, "subscriptions", "plans"), as_of)
