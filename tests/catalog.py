@@ -11,6 +11,7 @@ _NAMED_OTHERWISE = {
     "dashboard_refresh_job": "dashboard_table_counts",
     "customer_wrangling_job": "wrangling_summary",
     "load_activity_documents": "activity_documents",
+    "import_documents": "imported_document_counts",
     "normalize_activity_logs": "normalized_activity",
     "weekly_sessions_upsert": "weekly_sessions",
     "subscriptions_upsert": "updated_subscriptions",
