@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from staywise.operators.rows import row_counts
 from staywise.plans.accounts.duplicates import duplicate_accounts
 from staywise.plans.accounts.integrity import integrity_summary, integrity_violations
-from staywise.plans.activity.estimates import approx_rolling_active_users, daily_user_sketches
 from staywise.plans.activity.funnel import onboarding_funnel
 from staywise.plans.activity.leaders import top_engaged_customers
 from staywise.plans.activity.retention import feature_retention
@@ -106,10 +105,3 @@ def run_account_integrity_audit(spark: SparkSession, data_dir: str, output_dir:
     plans, *tables = read_checked_tables(spark, data_dir, *BUSINESS_TABLES)
     path = f"{output_folder(spark, output_dir)}/integrity_violations"
     return integrity_summary(write_table(integrity_violations(plans, *tables), path), *tables)
-
-
-def run_approx_rolling_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a small summary of each day's users and estimate rolling active users from those alone."""
-    (logs,) = read_checked_tables(spark, data_dir, "user_activity_logs")
-    path = f"{output_folder(spark, output_dir)}/daily_user_sketches"
-    return approx_rolling_active_users(write_table(daily_user_sketches(logs), path))

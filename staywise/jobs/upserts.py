@@ -10,8 +10,9 @@ from staywise.functions.utc import midnight, utc_day
 from staywise.operators.increments import stored_matches
 from staywise.operators.rows import literal_table, stack
 from staywise.operators.skew import by_key_size
+from staywise.plans.activity.estimates import approx_rolling_active_users, daily_user_sketches
 from staywise.plans.activity.log import with_customer
-from staywise.plans.activity.sessions import session_weeks, summarize_weeks
+from staywise.plans.activity.sessions import WEEK_KEYS, session_weeks, summarize_weeks
 from staywise.plans.engagement.cleaning import clean_events
 from staywise.plans.engagement.segments import engagement_segments, segment_movements
 from staywise.plans.subscriptions.history import DELETE, subscription_status_history
@@ -50,8 +51,9 @@ class WeeklySessionsTable:
         added = self._sessions.write(name, session_weeks(with_customer(logs)).sortWithinPartitions("monday"))
         other_loads = self._sessions.read([load for load in self._sessions.batches() if load != name])
         batch = self._weeks.next_batch()
-        with cached(stored_matches(other_loads, added, ["customer_id", "monday"], "monday")) as earlier:
-            self._weeks.upsert(batch, by_key_size(summarize_weeks, "customer_id", stack([earlier, added])))
+        with cached(stored_matches(other_loads, added, WEEK_KEYS, "monday")) as earlier:
+            affected = stack([earlier, added]).withColumn("week_hash", F.xxhash64(*WEEK_KEYS))
+            self._weeks.upsert(batch, by_key_size(summarize_weeks, "week_hash", affected))
         self._receipts.write(name, literal_table(logs.sparkSession, [(name, batch)], self._receipts.schema))
 
     def read(self) -> DataFrame:
@@ -59,6 +61,35 @@ class WeeklySessionsTable:
         return self._weeks.read()
 
 
+class UserSketchesTable:
+    """One summary of at most 16 KB for each day's users, from which any span of days can be estimated."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "event_date date, users binary, received_at timestamp"
+        self._days = KeyedTable(spark, f"{folder}/daily_user_sketches", schema, keys=["event_date"])
+
+    def update(self, logs: DataFrame) -> None:
+        """Merge in the rows received since the last update. Meeting a user again changes no summary."""
+        stored = self._days.read()
+        if self._days.batches():
+            (last_seen,) = stored.agg(F.unix_micros(F.max("received_at"))).first()
+            logs = logs if last_seen is None else logs.where(f"received_at >= timestamp_micros({last_seen})")
+        merged = (
+            stack([stored, daily_user_sketches(logs).withColumn("reached", F.lit(True))])
+            .groupBy("event_date")
+            .agg(
+                F.hll_union_agg("users").alias("users"),
+                F.max("received_at").alias("received_at"),
+                F.bool_or("reached").alias("reached"),
+            )
+        )
+        self._days.upsert(self._days.next_batch(), merged.where("reached"))
+
+    def read(self) -> DataFrame:
+        """The summaries of all days so far."""
+        return self._days.read()
+
+
 class SubscriptionsTable:
     """The subscriptions, kept current from their change feed.
 
@@ -125,6 +156,13 @@ def run_weekly_sessions_upsert(spark: SparkSession, data_dir: str, output_dir: s
     return table.read()
 
 
+def run_approx_rolling_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update a small stored summary of each day's users and estimate rolling active users from those alone."""
+    table = UserSketchesTable(spark, output_folder(spark, output_dir))
+    table.update(*read_checked_tables(spark, data_dir, "user_activity_logs"))
+    return approx_rolling_active_users(table.read())
+
+
 def run_subscriptions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero
@@ -35,19 +35,22 @@ def wrangle(accounts: DataFrame, events: DataFrame, folder: str) -> DataFrame:
     The summary gives the rows after loading, cleaning and merging, the segment sizes and the outcome of
     the churn test. It counts the outputs as they were written, and is stored as ``run_summary``.
     """
+    cleaned = materialize(clean_events(events))
 
     def write_merged() -> list[DataFrame]:
-        merged = write_csv(merge_customer_events(accounts, events), f"{folder}/merged_customer_data")
-        return [events.agg(F.count("*").alias("event_rows")), merged.agg(F.count("*").alias("merged_rows"))]
+        written = Observation()
+        merged = merge_customer_events(accounts, cleaned).observe(written, F.count("*").alias("rows"))
+        write_csv(merged, f"{folder}/merged_customer_data")
+        merged_rows = F.lit(written.get["rows"]).cast("long")
+        return [events.agg(F.count("*").alias("event_rows"), merged_rows.alias("merged_rows"))]
 
     def write_segments() -> list[DataFrame]:
-        totals = materialize(event_totals(clean_events(events)))
-        usage = with_segment(with_usage(subscription_counts(accounts), totals))
+        usage = with_segment(with_usage(subscription_counts(accounts), event_totals(cleaned)))
         segments = write_csv(usage.select(*SEGMENT_COLUMNS), f"{folder}/customer_segments")
         sizes = (F.count_if(F.col("segment") == label).alias(name) for name, label in _SEGMENT_COUNTS.items())
         return [
             usage.agg(or_zero(F.sum("subscriptions")).alias("account_rows")),
-            totals.agg(or_zero(F.sum("events")).alias("cleaned_rows")),
+            cleaned.agg(F.count("*").alias("cleaned_rows")),
             segments.agg(*sizes),
             feature_churn_test(usage).select("p_value", "verdict"),
         ]

@@ -69,7 +69,8 @@ def usage_features(events: DataFrame, cutoffs: Sequence[date], count_late_rows:
 
     A row that was received only after the cut-off counts only with ``count_late_rows``.
     """
-    observed = _looking_back(events, F.col("event_date"), cutoffs, WINDOW_DAYS)
+    in_reach = events.where(F.col("event_date").between(min(cutoffs) - timedelta(days=WINDOW_DAYS), max(cutoffs)))
+    observed = _looking_back(in_reach, F.col("event_date"), cutoffs, WINDOW_DAYS)
     if not count_late_rows:
         received = F.col("received_at")
         observed = observed.where((received < midnight(max(cutoffs))) & (received < midnight("cutoff")))

@@ -10,7 +10,7 @@ from staywise.models.training import report
 from staywise.operators.rows import stack
 from staywise.operators.sets import set_overlaps
 from staywise.plans.activity.log import with_customer, with_feature, with_time
-from staywise.session import concurrently
+from staywise.session import concurrently, shuffle_width
 from staywise.sources.files import write_table
 from staywise.sources.scratch import materialize, output_folder
 from staywise.sources.snapshot import read_checked_tables
@@ -53,8 +53,9 @@ def rank_unused_features(history: DataFrame, affinities: DataFrame) -> DataFrame
     """
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("popularity"), "candidate")
     popular_first = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "candidate")
+    # The join multiplies the rows, so Spark must not merge partitions for being small before it.
     return (
-        history.repartition("customer_id")
+        history.repartition(shuffle_width(history.sparkSession), "customer_id")
         .join(affinities, "feature")
         .groupBy("customer_id", "candidate", "popularity")
         .agg(F.avg("affinity").cast("double").alias("score"), F.bool_or(F.expr("feature = candidate")).alias("is_used"))

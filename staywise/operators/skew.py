@@ -1,9 +1,9 @@
 """Finding the keys that are too large for one task, and spreading their work.
 
-A key is hot if its work exceeds both a floor and half of what an average shuffle task does. So there
-are fewer than twice as many hot keys as shuffle partitions, whatever the size of the data, and no
-other key can hold up a stage. Finding them takes one pass over the key columns, which runs when the
-operator is called. Hot keys only choose the route that rows take: results never depend on them.
+A key is hot if its work exceeds both a floor and what an average shuffle task does. So there are fewer
+hot keys than shuffle partitions, whatever the size of the data, and no other key can hold up a stage
+for long. Finding them takes one pass over the key columns, which runs when the operator is called.
+Hot keys only choose the route that rows take: results never depend on them.
 """
 
 import math
@@ -20,7 +20,7 @@ HOT_KEY_FLOOR = "spark.staywise.hotKeyFloor"
 _DEFAULT_FLOOR = 50_000
 
 # A hot key is cut finer than the limit asks for, because several of its pieces may hash to one task.
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
 
 # With up to this many matches per row, the size of a join's input still tells the size of its output.
 _HARMLESS_MATCHES = 16
@@ -30,11 +30,11 @@ def _hot_keys(workloads: DataFrame) -> tuple[list[Row], float]:
     """The hot rows of a table with one row and a ``work`` column per key, and the limit they exceed."""
     spark = workloads.sparkSession
     floor = int(spark.conf.get(HOT_KEY_FLOOR, str(_DEFAULT_FLOOR)))
-    shares = 2 * shuffle_width(spark)
+    tasks = shuffle_width(spark)
     overall = Observation()
     observed = workloads.observe(overall, F.sum("work").alias("work"))
-    largest = observed.where(F.col("work") > floor).orderBy(F.desc("work")).take(shares)
-    limit = max(floor, overall.get["work"] / shares) if largest else floor
+    largest = observed.where(F.col("work") > floor).orderBy(F.desc("work")).take(tasks)
+    limit = max(floor, overall.get["work"] / tasks) if largest else floor
     return [row for row in largest if row.work > limit], limit
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staywise.functions import ColumnOrName, as_column
 from staywise.functions.arithmetic import or_zero
 from staywise.operators.rows import join_null_safe
+from staywise.session import shuffle_width
 from staywise.sources.scratch import materialize
 
 
@@ -108,12 +109,17 @@ def over_groups(
         rows = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({name: c.merge(c.inside(rows), F.lit(None)) for name, c in columns.items()})
 
-    # The hash lets a cut fall between tied rows.
-    ranged = df.repartitionByRange(*keys, *order, F.xxhash64(*df.columns))
+    # The hash lets a cut fall between tied rows. Placing the ranges by number gives each a task of its
+    # own, where the window's own shuffle would put several into one.
+    ranged = (
+        df.repartitionByRange(*keys, *order, F.xxhash64(*df.columns))
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_width(df.sparkSession), "_range")
+    )
     rows = Window.partitionBy(*keys, "_range").orderBy(*order)
     opens_range = F.row_number().over(rows) == 1
     evaluated = materialize(
-        ranged.withColumn("_range", F.spark_partition_id()).select(
+        ranged.select(
             "*",
             opens_range.alias("_opens_range"),
             *(c.inside(rows).alias(name) for name, c in columns.items()),

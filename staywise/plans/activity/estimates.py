@@ -29,8 +29,12 @@ def approx_feature_active_users(logs: DataFrame) -> DataFrame:
 
 
 def daily_user_sketches(logs: DataFrame) -> DataFrame:
-    """``event_date, users``: one mergeable summary of each day's users."""
-    return with_time(with_user(logs)).groupBy("event_date").agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
+    """``event_date, users``: a mergeable summary of each day's users, and when its last row was received."""
+    return (
+        with_time(with_user(logs))
+        .groupBy("event_date")
+        .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"), F.max("received_at").alias("received_at"))
+    )
 
 
 def approx_rolling_active_users(sketches: DataFrame) -> DataFrame:

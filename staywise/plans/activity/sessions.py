@@ -11,6 +11,8 @@ from staywise.plans.activity.log import with_customer, with_time, with_user
 from staywise.sources.snapshot import read_table
 from staywise.vocabulary import QUARTILES
 
+WEEK_KEYS = ["customer_id", "monday"]
+
 
 def weekly_sessions(logs: DataFrame) -> DataFrame:
     """Sessions and exact duration quartiles per customer and week; quartiles are 0 without durations."""
@@ -28,7 +30,7 @@ def session_weeks(customer_rows: DataFrame) -> DataFrame:
 
 def summarize_weeks(sessions: DataFrame, spread: bool) -> DataFrame:
     """The weekly summary of the rows of :func:`session_weeks`."""
-    return exact_quantiles(sessions, ["customer_id", "monday"], "duration", QUARTILES, spread=spread).select(
+    return exact_quantiles(sessions, WEEK_KEYS, "duration", QUARTILES, spread=spread).select(
         "customer_id",
         *iso_year_and_week("monday"),
         F.col("rows").alias("sessions"),

@@ -9,7 +9,7 @@ from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.parsing import whole_number
 from staywise.operators.rows import literal_table, stack
 from staywise.operators.skew import balanced_join, join_back
-from staywise.plans.engagement.cleaning import clean_events, customer_text, plausible_events, read_accounts_and_events
+from staywise.plans.engagement.cleaning import clean_events, customer_text, read_accounts_and_events
 from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_tables
 from staywise.vocabulary import KEY_FEATURE
@@ -95,19 +95,20 @@ def with_feature_flag(accounts: DataFrame, cleaned: DataFrame, feature: str = KE
     return accounts.join(users, "customer_id", "left").fillna({"used_feature_x": False})
 
 
-def merge_customer_events(accounts: DataFrame, events: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
+def merge_customer_events(
+    accounts: DataFrame, cleaned: DataFrame, feature: str = KEY_FEATURE, raw_events: DataFrame | None = None
+) -> DataFrame:
     """One row per subscription and clean event of its customer, or a single row where there is no event.
 
-    ``accounts`` are :func:`account_rows` and ``events`` are raw. ``churned`` means that the subscription
-    has an end date.
+    ``accounts`` are :func:`account_rows`, and ``churned`` means that the subscription has an end date.
+    Unless ``cleaned`` is a stored table, pass its ``raw_events``: hot customers are cheaper to find there.
     """
-    cleaned = clean_events(events)
     # Repeats cannot change the flag, so Spark works it out from three columns without removing them.
     flags = event_totals(cleaned, feature).select("customer_id", "used_feature_x")
     keyed_as_text = accounts.withColumn("customer_id", customer_text())
     flagged = materialize(join_back(keyed_as_text, flags, ["customer_id"], "left"))
     has_events = F.col("used_feature_x").isNotNull()
-    matched = balanced_join(flagged.where(has_events), cleaned, ["customer_id"], right_keys=plausible_events(events))
+    matched = balanced_join(flagged.where(has_events), cleaned, ["customer_id"], right_keys=raw_events)
     return stack([matched, flagged.where(~has_events)]).select(
         *ACCOUNT_COLUMNS,
         "user_id",
@@ -158,7 +159,7 @@ def event_key_match_audit(customers: DataFrame, subscriptions: DataFrame, cleane
 def run_merge_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscription with its customer's clean events, and churn and feature-use flags."""
     customers, subscriptions, events = read_tables(spark, data_dir, "customers", "subscriptions", "product_events")
-    return merge_customer_events(account_rows(customers, subscriptions), events)
+    return merge_customer_events(account_rows(customers, subscriptions), clean_events(events), raw_events=events)
 
 
 def run_event_key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

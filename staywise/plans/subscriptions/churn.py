@@ -32,7 +32,8 @@ def subscription_growth_and_churn(
     )
     left = customers.groupBy(utc_month_index("churned_at").alias("month")).agg(F.count("*").alias("churned"))
     in_tier = Window.partitionBy("plan_tier").orderBy(F.asc_nulls_last("month"))
-    recent = Window.orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("plan_tier")).rowsBetween(1 - window_rows, 0)
+    report_order = [F.asc_nulls_last("month"), F.asc_nulls_last("plan_tier")]
+    recent = Window.orderBy(*report_order).rowsBetween(1 - window_rows, 0)
     unusual = F.col("churned") * F.count("*").over(recent) > F.sum("churned").over(recent) * factor
     return (
         started.join(left, "month", "left")
@@ -48,6 +49,7 @@ def subscription_growth_and_churn(
             F.col("rolling").alias("rolling_3_month_churn"),
             F.when(F.col("unusual"), CHURN_ALERT).otherwise(CHURN_NORMAL).alias("churn_flag"),
         )
+        .orderBy(*report_order)
     )
 
 

@@ -2,14 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
-from staywise.plans.activity.estimates import approx_top_engaged_customers
+from staywise.jobs.upserts import UserSketchesTable
+from staywise.plans.activity.estimates import approx_rolling_active_users, approx_top_engaged_customers
 from staywise.sql_text import load_sql
 from staywise.vocabulary import QUARTILES, SEGMENTS
 from tests.catalog import COMMANDS
-from tests.support import expected, rows_of, run_sql
+from tests.support import assert_rows, expected, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
@@ -42,6 +44,17 @@ def test_rolling_users_come_from_the_stored_summaries(spark, data_dir, tmp_path)
         assert estimate[0] == exact[0] and all(map(is_close_count, estimate[1:], exact[1:]))
 
 
+def test_an_update_of_the_summaries_skips_rows_that_were_received_earlier(spark, tmp_path):
+    stored, columns = UserSketchesTable(spark, str(tmp_path)), "member_id raw_timestamp received_at"
+    stored.update(table(spark, "user_activity_logs"))
+    first_load = [(1, "2025-01-01", "2025-01-01"), (1, "2025-01-02", "2025-01-02")]
+    stored.update(table(spark, "user_activity_logs", columns, *first_load))
+
+    late, never_read = (2, "2025-01-01", "2025-01-09"), (3, "2025-01-01", "2025-01-01")
+    stored.update(table(spark, "user_activity_logs", columns, *first_load, late, never_read))
+    assert_rows(approx_rolling_active_users(stored.read()), [(date(2025, 1, 1), 2, 2, 2), (date(2025, 1, 2), 1, 2, 2)])
+
+
 def test_duration_quartiles(spark, data_dir):
     sql = f"""SELECT segment, list(session_duration) FROM ({load_sql("clean_product_events")})
               JOIN ({load_sql("engagement_segments")}) USING (customer_id) GROUP BY segment"""

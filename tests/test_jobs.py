@@ -15,7 +15,7 @@ from staywise.sources.snapshot import read_table, read_tables
 from staywise.sql_text import load_sql
 from tests.catalog import COMMANDS
 from tests.messy_data import messy_records
-from tests.support import assert_rows, assert_table, crash_after_writing, expected, rows_of, run_sql
+from tests.support import assert_rows, assert_table, crash_after_writing, expected, rows_of, run_sql, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,27 @@ def test_the_normalized_log_stands_in_for_the_raw_one(spark, messy_dir, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/activity_problems"), raw_problems)
 
 
+def test_the_integrity_audit_lists_the_failing_rows(spark, tmp_path):
+    records = {
+        "plans": [{}],
+        "customers": [{}, {}],
+        "subscriptions": [{"customer_id": 1, "plan_id": 1}, {"customer_id": 1, "plan_id": 9}],
+        "billing_invoices": [{"subscription_id": 1}, {"subscription_id": 2}, {}],
+    }
+    COMMANDS["account_integrity_audit"](spark, write_snapshot(tmp_path, records), str(tmp_path))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/integrity_violations"),
+        [("customer_without_subscription", 2), ("subscription_without_plan", 2), ("invoice_without_subscription", 3)],
+    )
+
+
+def test_the_key_audit_warns_when_no_event_finds_its_account(spark, tmp_path):
+    records = {"customers": [{}], "subscriptions": [{"customer_id": 1}], "product_events": [{"customer_id": "1.0"}]}
+    with pytest.warns(UserWarning, match="no event matches"):
+        audit = COMMANDS["event_key_match_audit"](spark, write_snapshot(tmp_path, records))
+    assert_rows(audit.where("events > 0"), [("repairable", 1, 1)])
+
+
 def test_weekly_sessions_are_right_after_every_load(spark, messy_dir, tmp_path):
     logs, stored = read_table(spark, messy_dir, "user_activity_logs"), WeeklySessionsTable(spark, str(tmp_path))
     for name, first, last in (("a", 1, 900), ("b", 901, 910), ("b", 901, 910), ("c", 911, 1_500)):

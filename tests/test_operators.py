@@ -60,6 +60,12 @@ def test_window_calculations(strained, dice, spread):
     assert_rows(windows.over_groups(df, ["key"], ["place"], columns, spread=spread), wanted)
 
 
+def test_a_spread_group_is_shared_evenly_among_tasks(strained):
+    summed = windows.over_groups(strained.range(5_000), [], ["id"], {"n": windows.running_sum("id")}, spread=True)
+    sizes = [strained.read.parquet(file).count() for file in summed.inputFiles()]
+    assert len(sizes) == 5 and max(sizes) < 1_400
+
+
 def test_rank_survives_a_tie_that_spans_several_tasks(strained, dice):
     rows = [(number, some_key(dice), dice.choice([5, 5, 5, 5, 5, 1, 9])) for number in range(200)]
     df = literal_table(strained, rows, "id bigint, key bigint, score bigint")

@@ -1,5 +1,6 @@
 """Reading and writing: nothing is lost, changed or left over."""
 
+import csv
 import gzip
 from datetime import date
 from pathlib import Path
@@ -52,6 +53,13 @@ def test_csv_has_a_header_and_empty_fields_for_null(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("out/*.csv")] == ["customer_id,mean\n1,\n"]
 
 
+def test_another_csv_reader_gets_the_same_text(spark, tmp_path):
+    texts = [" padded ", "a,b", '"', "back\\slash\\", '\\"', "x\ny", "x\ry", "x\r\ny", "工房"]
+    write_csv(literal_table(spark, enumerate(texts), "id int, text string").coalesce(1), str(tmp_path / "out"))
+    with next(tmp_path.glob("out/*.csv")).open(encoding="utf-8", newline="") as file:
+        assert [record["text"] for record in csv.DictReader(file)] == texts
+
+
 def test_a_partitioned_table_is_replaced_as_a_whole(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for rows in ([(1, date(2025, 1, 1))], [(2, None)]):

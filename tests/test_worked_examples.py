@@ -161,7 +161,7 @@ def test_the_merge_has_a_row_per_subscription_and_event(spark):
     sent = [("1", KEY_FEATURE), ("1", "search"), ("1", "login"), ("2.0", "login"), ("3", "login")]
     events = table(spark, "product_events", "customer_id event_type", *sent)
 
-    merged = merge_customer_events(account_rows(customers, subscriptions), events)
+    merged = merge_customer_events(account_rows(customers, subscriptions), clean_events(events))
     flags = merged.groupBy("customer_id", "churned", "used_feature_x").count()
     assert_rows(flags, [("1", False, True, 3), ("1", True, True, 3), ("2", False, False, 1)])
     segments = engagement_segments(customers, subscriptions, clean_events(events))
