@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from staywise.functions import ColumnOrName
 
+# Words that end a company's name without telling it apart from others.
+LEGAL_FORMS = ("ag", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc", "sa")
+
+# What people type instead of a company name, without its punctuation.
+PLACEHOLDER_NAMES = ("company", "demo", "my company", "n a", "na", "none", "null", "test", "unknown")
+
 
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
@@ -19,3 +25,10 @@ def folded(text: ColumnOrName) -> Column:
 def email_domain(address: ColumnOrName) -> Column:
     """The text between the first '@' and the next '@' or the end; empty without an '@'."""
     return F.split_part(address, F.lit("@"), F.lit(2))
+
+
+def core_name(company: ColumnOrName) -> Column:
+    """A company's name without case, bracketed notes, punctuation and legal form; null for a placeholder."""
+    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(company), r"\([^()]*\)", ""), r"[^\p{L}\p{M}\p{N}]+", " "))
+    name = F.regexp_replace(words, f"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,3}}$", "")
+    return F.when(~name.isin("", *PLACEHOLDER_NAMES), name)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero, ratio
+from staywise.functions.text import core_name, email_domain, folded
 from staywise.operators.components import link_by_keys
 from staywise.operators.pairs import numbered
 from staywise.operators.rows import stack
 from staywise.operators.skew import join_back, rows_sharing
 from staywise.operators.windows import with_position
-from staywise.plans.accounts.duplicates import folded_identities, member_addresses, similar_company_names, team_sizes
+from staywise.plans.accounts.duplicates import member_addresses, similar_company_names, team_sizes
 from staywise.session import concurrently
 from staywise.sources.files import write_table
 from staywise.sources.scratch import materialize, output_folder
@@ -28,10 +29,12 @@ UNKNOWN = -1
 
 _PAIR = ["customer_id_1", "customer_id_2"]
 _TYPO_EDITS = 2
+
+# One shared member may be an adviser, and is weak evidence unless it makes up this share of the teams.
 _STRONG_OVERLAP = 0.25
 
-# A domain with more accounts than this is taken for a mail provider's, and sharing it is weak evidence.
-_COMPANY_DOMAIN_ACCOUNTS = 10
+# A domain with more company names than this is taken for a mail provider's, and sharing it is weak evidence.
+_COMPANY_DOMAIN_NAMES = 10
 
 # Imaginary pairs at each level among matches and non-matches. They start the fit and steady small ones.
 _PRIOR_PAIRS = np.array([[1.0, 2.0, 7.0], [7.0, 2.0, 1.0]]) / 5
@@ -61,33 +64,36 @@ def candidate_pairs(identities: DataFrame, shared_seats: DataFrame, similar_name
 
 
 def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """The candidate pairs with their names, their ``shared_members`` and the three :data:`SIGNALS`."""
-    identities, addresses = folded_identities(customers), member_addresses(members).distinct()
+    """The candidate pairs with their names, domains, ``shared_members`` and the three :data:`SIGNALS`."""
+    identities = materialize(
+        customers.withColumns({"name": core_name("company_name"), "domain": folded(email_domain("contact_email"))})
+    )
+    addresses = member_addresses(members).distinct()
     profiles, shared_seats, similar_names = concurrently(
         customers.sparkSession,
         [
             lambda: materialize(_profiles(identities, addresses)),
             lambda: materialize(rows_sharing(addresses, ["address"]).join(identities, "customer_id")),
-            lambda: similar_company_names(customers),
+            lambda: similar_company_names(identities.withColumn("company_name", F.col("name"))),
         ],
     )
     pairs = candidate_pairs(identities, shared_seats, similar_names)
     pairs = materialize(pairs.join(numbered(profiles, 1), "customer_id_1").join(numbered(profiles, 2), "customer_id_2"))
 
     edits = F.levenshtein("name_1", "name_2", _TYPO_EDITS)
-    overlap = ratio(or_zero("count"), F.col("team_1") + F.col("team_2") - or_zero("count"))
+    shared = or_zero("count")
+    overlap = ratio(shared, F.col("team_1") + F.col("team_2") - shared)
     same_domain = F.col("domain_1") == F.col("domain_2")
     agreements = {
         "name_agreement": (edits >= 0, edits == 0),
-        "domain_agreement": (same_domain, same_domain & (F.col("on_domain_1") <= _COMPANY_DOMAIN_ACCOUNTS)),
-        "team_agreement": (overlap > 0, overlap >= _STRONG_OVERLAP),
+        "domain_agreement": (same_domain, same_domain & (F.col("names_on_domain_1") <= _COMPANY_DOMAIN_NAMES)),
+        "team_agreement": (overlap > 0, (overlap >= _STRONG_OVERLAP) | (shared > 1)),
     }
     return pairs.join(_shared_members(pairs, shared_seats), _PAIR, "left").select(
         F.col("customer_id_1").alias("customer_1"),
         F.col("customer_id_2").alias("customer_2"),
-        "name_1",
-        "name_2",
-        or_zero("count").alias("shared_members"),
+        *(f"{shown}_{side}" for shown in ("company_name", "domain") for side in (1, 2)),
+        shared.alias("shared_members"),
         *(
             F.coalesce(weak.cast("long") + strong.cast("long"), F.lit(UNKNOWN)).alias(signal)
             for signal, (weak, strong) in agreements.items()
@@ -96,7 +102,7 @@ def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _profiles(identities: DataFrame, addresses: DataFrame) -> DataFrame:
-    domains = identities.groupBy("domain").agg(F.count("*").alias("on_domain"))
+    domains = identities.groupBy("domain").agg(F.count_distinct("name").alias("names_on_domain"))
     return join_back(identities, domains, ["domain"]).join(team_sizes(addresses), "customer_id", "left")
 
 

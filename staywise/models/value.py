@@ -113,10 +113,11 @@ def plan_lifetime_value(
 
     index = {state.plan_id: number for number, state in enumerate(states)}
     system = np.eye(len(states))
-    for row, state in enumerate(states):
+    for column, state in enumerate(states):
         for next_plan_id, steps in state.moves:
-            system[row, index[next_plan_id]] -= discount * steps / state.customer_months
-    values = np.linalg.solve(system, np.array([state.price for state in states]))
+            system[index[next_plan_id], column] -= discount * steps / state.customer_months
+    # With a column per plan the inversion needs no pivoting, so a plan that never earns is worth exactly 0.
+    values = np.array([state.price for state in states]) @ np.linalg.inv(system)
     solved = zip(index, values, strict=True)
     solution = literal_table(plans.sparkSession, solved, "plan_id bigint, expected_value double")
     return chain.join(solution, "plan_id").drop("price", "moves")

@@ -14,7 +14,7 @@ from staywise.functions import json_values, utc
 from staywise.functions.arithmetic import finite, percent_change
 from staywise.functions.parsing import event_time, whole_number
 from staywise.functions.statistics import chi_square_p_value
-from staywise.functions.text import email_domain, folded
+from staywise.functions.text import core_name, email_domain, folded
 from staywise.operators.rows import literal_table
 from tests.support import at, rows_of
 
@@ -59,6 +59,13 @@ def test_email_domain_and_folding(spark):
     assert evaluate(spark, folded, names) == names
 
 
+def test_core_name(spark):
+    # The companies are made up for the test.
+    names = dict.fromkeys(['Acme "Q" Labs, Inc.', " ACME q-labs & Co GmbH  (new)"], "acme q labs")
+    names |= {"Büro 工房 Ltd": "büro 工房", "Zinc": "zinc"} | dict.fromkeys(["N/A", "Test Ltd", "(old)", "", None])
+    assert evaluate(spark, core_name, names) == names
+
+
 def test_finite_keeps_only_ordinary_numbers(spark):
     kept = evaluate(spark, finite, [-1.5, 1e308, math.inf, -math.inf, math.nan, None], "double")
     assert {value for value in kept.values() if value is not None} == {-1.5, 1e308}

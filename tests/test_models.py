@@ -105,6 +105,13 @@ def test_the_churn_coefficients_are_the_optimum(spark, data_root, messy_dir, sna
     assert np.allclose(fitted["odds_ratio"], np.exp(weights))
 
 
+def test_a_plan_that_never_earns_is_worth_exactly_nothing(spark, data_root):
+    values = COMMANDS["plan_lifetime_value"](spark, f"{data_root}/sf0.001").where("expected_value = 0")
+    worthless = [row for row in rows_of(expected(f"{data_root}/sf0.001", "plan_lifetime_value")) if row[-1] == 0]
+    assert worthless
+    assert_rows(values, worthless)
+
+
 def test_the_logistic_fit_copes_with_separable_and_constant_inputs(spark):
     examples = spark.range(200).selectExpr("(id - 99.5D) * 10 AS x", "3D AS fixed", "id >= 100 AS label")
     fitted = fit_logistic(examples, ["x", "fixed"], "label")
@@ -185,13 +192,17 @@ def test_planted_repeat_signups_rank_above_chance_links(spark, tmp_path):
     for number in range(300):
         name = "".join(dice.choices("abcdefghijklmnop", k=12))
         domain = "mail.example" if number % 5 == 0 else f"{name}.example"
-        spellings = {number: name} | ({1_000 + number: dice.choice([name.upper(), name[1:]])} if number < 60 else {})
+        respelled = dice.choice([name.upper(), name[1:], f"{name} Ltd (new)"])
+        spellings = {number: name} | ({1_000 + number: respelled} if number < 60 else {})
         for account, spelling in spellings.items():
             customers.append({"customer_id": account, "company_name": spelling, "contact_email": f"owner@{domain}"})
             team = [f"{name}.{seat}@{domain}" for seat in dice.sample(range(4), 3)]
             team += [f"adviser{dice.randrange(20)}@advice.example"] * (dice.random() < 0.3)
             members += [{"customer_id": account, "email": email} for email in team]
-    customers += [{"customer_id": 2_000}, {"customer_id": 2_001, "company_name": "", "contact_email": "nobody"}]
+    customers += [
+        {"customer_id": 5_000 + number, "company_name": name, "contact_email": "someone@mail.example"}
+        for number, name in enumerate([None, "", "Test", "test", "Test"])
+    ]
     data_dir = write_snapshot(tmp_path, {"customers": customers, "team_members": [*members, {}]})
 
     pairs = COMMANDS["duplicate_account_scoring"](spark, data_dir).toPandas().sort_values("review_rank")
