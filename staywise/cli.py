@@ -18,6 +18,16 @@ from staywise.sources.snapshot import SchemaError
 
 _COMMAND_PACKAGES = ("plans", "jobs", "streaming", "models")
 
+_OPTION_HELP = {
+    "data_dir": "the snapshot folder",
+    "output_dir": "where the job keeps its tables, instead of a new scratch folder",
+    "as_of": "the day on which the report is drawn up",
+    "cutoff": "only facts from before this day are used as inputs",
+    "every": "keep running and look for new files at this interval, such as '10 minutes'",
+    "json_lines": "read data_dir as a folder of JSON-lines files",
+    "namespace": "the database schema that holds the tables",
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """All commands by name."""
@@ -49,8 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    meaning = _OPTION_HELP.get(parameter.name, "")
     if parameter.default is inspect.Parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=meaning)
         return
     kind = parameter.annotation
     if isinstance(kind, UnionType):
@@ -66,7 +77,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         reading = {"type": kind}
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    command.add_argument(flag, default=parameter.default, help=f"{meaning} (default: %(default)s)", **reading)
 
 
 def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A cell's first digit tells the row, its second the column; 1 stands for true.
-CELLS = ("n00", "n01", "n10", "n11")
+# The column of each cell, with the values of the two flags that it counts.
+CELLS = {"n00": (False, False), "n01": (False, True), "n10": (True, False), "n11": (True, True)}
 
 _SMALLEST_P_VALUE = 1e-300
 
@@ -29,8 +29,4 @@ def chi_square_p_value(statistic: Column) -> Column:
 
 def verdict(p_value: Column, alpha: float) -> Column:
     """What becomes of the hypothesis that the two flags are independent."""
-    return (
-        F.when(p_value.isNull(), "insufficient_data")
-        .when(p_value < alpha, "reject")
-        .otherwise("fail_to_reject")
-    )
+    return F.when(p_value.isNull(), "insufficient_data").when(p_value < alpha, "reject").otherwise("fail_to_reject")

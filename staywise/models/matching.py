@@ -37,7 +37,8 @@ _STRONG_OVERLAP = 0.25
 _COMPANY_DOMAIN_NAMES = 10
 
 # Imaginary pairs at each level among matches and non-matches. They start the fit and steady small ones.
-_PRIOR_PAIRS = np.array([[1.0, 2.0, 7.0], [7.0, 2.0, 1.0]]) / 5
+_PRIOR_MATCHES = np.array([0.2, 0.4, 1.4])
+_PRIOR_OTHERS = np.array([1.4, 0.4, 0.2])
 _ITERATIONS = 200
 
 
@@ -123,17 +124,27 @@ def fit_match_model(compared: DataFrame) -> DataFrame:
     """One row per pattern of signals that occurs, with its ``pairs`` and their ``match_probability``."""
     counted = compared.groupBy(*SIGNALS).agg(F.count("*").alias("pairs"))
     patterns = counted.toArrow().sort_by([(signal, "ascending") for signal in SIGNALS])
-    pairs = patterns["pairs"].to_numpy()
+    levels = np.column_stack([patterns[signal] for signal in SIGNALS])
+    probabilities = _match_probabilities(levels, patterns["pairs"].to_numpy())
+    return compared.sparkSession.createDataFrame(patterns.append_column("match_probability", [probabilities]))
+
+
+def _match_probabilities(levels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Split each pattern's pairs into matches and others, refit both classes on that split, and repeat."""
     # shows[pattern, signal, level]; an unknown signal shows no level and so weighs nothing.
-    shows = np.column_stack([patterns[signal] for signal in SIGNALS])[:, :, None] == np.arange(3)
+    shows = levels[:, :, None] == np.arange(3)
+
+    def likelihood(members: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        counts = np.tensordot(members, shows, axes=1) + prior
+        chances = counts / counts.sum(axis=1, keepdims=True)
+        return (members.sum() + 1) * np.where(shows, chances, 1).prod(axis=(1, 2))
 
-    expected = np.zeros((2, len(pairs)))
+    matches = others = np.zeros(len(pairs))
     for _ in range(_ITERATIONS):
-        levels = np.einsum("cp,psl->csl", expected, shows) + _PRIOR_PAIRS[:, None, :]
-        log_chances = np.log(levels / levels.sum(axis=2, keepdims=True))
-        joint = (expected.sum(axis=1, keepdims=True) + 1) * np.exp(np.einsum("csl,psl->cp", log_chances, shows))
-        expected = pairs * joint / joint.sum(axis=0)
-    return compared.sparkSession.createDataFrame(patterns.append_column("match_probability", [expected[0] / pairs]))
+        as_match, as_other = likelihood(matches, _PRIOR_MATCHES), likelihood(others, _PRIOR_OTHERS)
+        matches = pairs * as_match / (as_match + as_other)
+        others = pairs - matches
+    return matches / pairs
 
 
 def rank_for_review(compared: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Does using a feature go with churn? Cross tables and chi-square tests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.statistics import CELLS, chi_square_p_value, verdict, yates_chi_square
-from staywise.operators.skew import join_back
 from staywise.plans.engagement.cleaning import read_accounts_and_events
 from staywise.plans.engagement.merge import subscriber_usage, subscribers
 
@@ -17,15 +16,13 @@ def merged_row_cells(usage: DataFrame) -> DataFrame:
 
     A subscription stands for one merged row per event of its customer, and for one without events.
     """
-    rows_per_subscription = F.greatest("events", F.lit(1))
-    subscriptions = {"0": F.col("subscriptions") - F.col("ended"), "1": F.col("ended")}
-    used = {"0": ~F.col("used_feature_x"), "1": F.col("used_feature_x")}
-    return usage.agg(
-        *(
-            or_zero(F.sum(F.when(used[row], subscriptions[column] * rows_per_subscription))).alias(f"n{row}{column}")
-            for _, row, column in CELLS
-        )
-    )
+
+    def merged_rows(used: bool, churned: bool) -> Column:
+        subscriptions = F.col("ended") if churned else F.col("subscriptions") - F.col("ended")
+        rows = subscriptions * F.greatest("events", F.lit(1))
+        return or_zero(F.sum(F.when(F.col("used_feature_x") == used, rows)))
+
+    return usage.agg(*(merged_rows(*flags).alias(cell) for cell, flags in CELLS.items()))
 
 
 def with_chi_square(cells: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
@@ -48,22 +45,21 @@ def feature_churn_test(usage: DataFrame, alpha: float = SIGNIFICANCE) -> DataFra
 
 def feature_churn_contingency(usage: DataFrame) -> DataFrame:
     """The cross table behind :func:`feature_churn_test`, with the counts that independence would give."""
-    table = F.array(
+    cells = F.array(
         *(
-            F.struct(
-                F.lit(row == "1").alias("used_feature_x"),
-                F.lit(column == "1").alias("churned"),
-                F.col(f"n{row}{column}").alias("observed"),
-                F.expr(f"double(n{row}0 + n{row}1) * (n0{column} + n1{column})").alias("margins"),
-            )
-            for _, row, column in CELLS
+            F.struct(F.lit(used).alias("used_feature_x"), F.lit(churned).alias("churned"), F.col(n).alias("observed"))
+            for n, (used, churned) in CELLS.items()
         )
     )
+
+    def total(*flags: str) -> Column:
+        return F.sum("observed").over(Window.partitionBy(*flags)).cast("double")
+
     return (
         merged_row_cells(usage)
-        .select(F.inline(table), F.expr(" + ".join(CELLS)).alias("total"))
-        .where("margins > 0")
-        .select("used_feature_x", "churned", "observed", ratio("margins", "total").alias("expected"))
+        .select(F.inline(cells))
+        .withColumn("expected", ratio(total("used_feature_x") * total("churned"), total()))
+        .where("expected > 0")
     )
 
 
@@ -73,9 +69,9 @@ def feature_churn_screen(
     """One chi-square test per feature against ``churned_at``, with each subscriber counted once."""
     accounts = subscribers(customers, subscriptions).select("customer_id", "churned_at")
     stayed, left = F.count_if(F.col("churned_at").isNull()), F.count("churned_at")
-    uses = cleaned.where("event_type != ''").groupBy("customer_id", F.col("event_type").alias("feature")).agg({})
+    uses = cleaned.where("event_type != ''").selectExpr("customer_id", "event_type AS feature").distinct()
     cells = (
-        join_back(uses, accounts, ["customer_id"])
+        uses.join(accounts, "customer_id")
         .groupBy("feature")
         .agg(stayed.alias("n10"), left.alias("n11"))
         .withColumn("all", accounts.agg(F.struct(stayed.alias("stayed"), left.alias("left"))).scalar())

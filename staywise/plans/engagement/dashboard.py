@@ -12,6 +12,7 @@ from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.utc import hour_of_day, midnight, utc_day
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.rows import literal_table, stack
+from staywise.operators.skew import balanced_join
 from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events, run_clean_product_events
 from staywise.plans.engagement.merge import event_totals, subscriber_usage, subscribers, with_feature_flag
 from staywise.plans.engagement.segments import with_segment
@@ -90,7 +91,7 @@ def activity_by_weekday_and_hour(cleaned: DataFrame) -> DataFrame:
 
 def duration_by_segment(cleaned: DataFrame, segmented: DataFrame) -> DataFrame:
     """Mean and exact quartiles of session duration per segment. Each event counts once."""
-    durations = cleaned.join(segmented.select("customer_id", "segment"), "customer_id")
+    durations = _events_with_segment(cleaned, segmented)
     statistics = exact_quantiles(durations, ["segment"], "session_duration", QUARTILES, spread=True)
     return statistics.withColumnsRenamed({"rows": "events", "mean": "avg_duration"})
 
@@ -99,12 +100,16 @@ def approx_duration_by_segment(cleaned: DataFrame, segmented: DataFrame, accurac
     """Duration quartiles per segment with a rank error of ``1 / accuracy``, without sorting the events."""
     estimates = F.percentile_approx("session_duration", list(QUARTILES.values()), accuracy)
     return (
-        cleaned.join(segmented.select("customer_id", "segment"), "customer_id")
+        _events_with_segment(cleaned, segmented)
         .groupBy("segment")
         .agg(F.count("*").alias("events"), *(estimates[i].alias(name) for i, name in enumerate(QUARTILES)))
     )
 
 
+def _events_with_segment(cleaned: DataFrame, segmented: DataFrame) -> DataFrame:
+    return balanced_join(cleaned, segmented.select("customer_id", "segment"), ["customer_id"])
+
+
 def dashboard_slice(
     segmented: DataFrame, subscriptions: DataFrame, plans: DataFrame, cleaned: DataFrame, filters: Filters
 ) -> DataFrame:

@@ -71,5 +71,6 @@ def stream_table(
     _reject(data_dir, _mismatches(spark, data_dir, table, needs_files=False))
     # The file source accepts a table that is a single file only through a pattern.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", max_bytes_per_batch)
+    # By default it would also pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(ddl(table)).options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
     return reader.parquet(f"{literal_dir}/{{{table}.parquet}}")

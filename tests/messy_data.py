@@ -1,4 +1,4 @@
-"""A small snapshot that is as awkward as possible. All names and addresses are made up for the tests.
+"""A small snapshot that is as awkward as possible. Its names, addresses and broken lines are made up.
 
 Values come from short lists, so that ties, twins and boundary instants are common, and one customer,
 user, subscription, domain and member address each hold about a third of their table.

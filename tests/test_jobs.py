@@ -31,6 +31,7 @@ def export_folder(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", ["subscription_report_job", "activity_report_job", "dashboard_refresh_job"])
 def test_a_report_job_stores_each_report_over_the_remains_of_a_stopped_run(spark, messy_dir, empty_dir, tmp_path, job):
+    # The damaged file is made up for the test.
     for report, _ in rows_of(COMMANDS[job](spark, empty_dir, str(tmp_path))):
         (tmp_path / report / "part-99999.parquet").write_text("half a file")
     (tmp_path / "notes.txt").write_text("not the job's")

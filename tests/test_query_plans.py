@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from staywise.operators.skew import rows_sharing
+from staywise.plans.accounts.duplicates import duplicate_evidence
 from staywise.plans.activity.log import with_time
 from staywise.sources.snapshot import read_table
 from tests.catalog import COMMANDS
+from tests.support import settings
 
 
 @pytest.fixture
@@ -19,6 +22,18 @@ def plan_of(spark, messy_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def splitting(strained):
+    """A session in which a few kilobytes make a skewed partition."""
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(strained, limits):
+        yield strained
+
+
 @pytest.mark.parametrize(
     ("name", "condition"),
     [
@@ -58,3 +73,23 @@ def test_a_time_is_parsed_once_however_often_it_is_filtered_on(spark, messy_dir,
 
 def test_a_tier_is_cut_to_its_leaders_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("top_engaged_users_per_tier")
+
+
+def test_spark_can_split_a_hot_group_that_is_joined_back(splitting, plan_of):
+    rows = splitting.range(30_000, numPartitions=10).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    assert splits_a_join(rows_sharing(rows, ["key"]), plan_of)
+
+
+def test_spark_can_split_a_huge_team_among_the_duplicates(splitting, plan_of):
+    customers = splitting.range(1_000).selectExpr(
+        "id AS customer_id", "string(id div 2) AS company_name", "'' AS contact_email"
+    )
+    members = splitting.range(30_000, numPartitions=10).selectExpr(
+        "if(id % 3 = 0, 7, id % 1000) AS customer_id", "md5(string(id)) AS email"
+    )
+    assert splits_a_join(duplicate_evidence(customers, members), plan_of)
+
+
+def splits_a_join(df, plan_of) -> bool:
+    df.collect()
+    return "skew=true" in plan_of(df)

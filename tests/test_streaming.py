@@ -1,12 +1,15 @@
 """Streams end up with the batch result, whatever the order of arrival, the batches and the stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from staywise.sources.snapshot import stream_table
-from staywise.streaming.activity import HourlyActivity
+from staywise.streaming.activity import HourlyActivity, TopEngagedCustomers
 from staywise.streaming.alerts import run_stream_downgrade_alerts
 from staywise.streaming.ingest import DocumentIngest
 from tests.catalog import COMMANDS, STATEMENTS
@@ -71,7 +74,33 @@ def test_untimed_rows_are_quarantined_across_small_batches(spark, messy_dir, tmp
     assert_rows(job.quarantine.read().select("log_id"), [(log_id,) for log_id, time in times if time is None])
 
 
+def test_a_running_stream_picks_up_a_file_with_an_old_date(spark, tmp_path):
+    rows = arrow_table("user_activity_logs", [{"customer_id": "7", "plan_tier": "free"}])
+    deliver(tmp_path, "user_activity_logs", rows)
+    job = TopEngagedCustomers(spark)
+
+    def wait_for_score(score):
+        deadline = time.monotonic() + 120
+        while rows_of(job.read()) != [("7", score)]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stream_table(spark, str(tmp_path), "user_activity_logs"), every="0 seconds")
+        try:
+            wait_for_score(1)
+            pq.write_table(rows, tmp_path / "old.parquet")
+            os.utime(tmp_path / "old.parquet", (1e9, 1e9))
+            (tmp_path / "user_activity_logs.parquet" / "old.parquet").hardlink_to(tmp_path / "old.parquet")
+            wait_for_score(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result(), [("7", 2)])
+
+
 def test_documents_are_routed_by_collection(spark, tmp_path):
+    # The broken lines and the odd collection names are made up for the test.
     lines = [("orders", "{}"), ("orders", "{}"), ("../a=b", "{}"), ("", "{}"), ("orders", "{"), ("orders", "{")]
     records = [{"file_name": "f", "collection_name": collection, "line_text": text} for collection, text in lines]
     deliver(tmp_path, "document_exports", arrow_table("document_exports", records))
