@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT max(as_integer) FILTER (key = 'user_id') AS user_id,
            max(as_identifier) FILTER (key = 'customer_id') AS customer_id,
-           max(as_string) FILTER (key = 'event_type') AS event_type, max(as_time_text) FILTER (key = 'timestamp') AS sent,
+           max(as_string) FILTER (key = 'event_type') AS event_type,
+           max(as_time_text) FILTER (key = 'timestamp') AS sent,
            coalesce(max(as_number) FILTER (key = 'session_duration'), 0) AS session_duration
     FROM export_documents d LEFT JOIN document_values USING (file_name, line_no)
     WHERE d.collection_name = 'product_events'

@@ -1,7 +1,7 @@
 -- uses: engagement_segments, utc_subscriptions
 WITH earlier_events AS (
     SELECT DISTINCT user_id, customer_id AS id_text, event_type, event_time,
-           if(NOT isnan(session_duration), session_duration, 0) AS duration
+           if(isfinite(session_duration) OR isinf(session_duration), session_duration, 0) AS duration
     FROM product_events LEFT JOIN event_times USING (raw_timestamp)
     WHERE received_at < TIMESTAMPTZ '2025-03-01 00:00:00+00' AND duration < 86400
 ), earlier AS (

@@ -1,7 +1,8 @@
 -- uses: folded_identities
 -- DuckDB counts edits in bytes, so each pair of names is respelled with one byte per code point.
 WITH spelled AS (
-    SELECT customer_id, domain, regexp_extract_all(name, '(?s).') AS letters FROM folded_identities WHERE name IS NOT NULL
+    SELECT customer_id, domain, regexp_extract_all(name, '(?s).') AS letters
+    FROM folded_identities WHERE name IS NOT NULL
 ), pairs AS (
     SELECT a.customer_id, b.customer_id AS match_id, a.letters AS own, b.letters AS other,
            list_distinct(a.letters || b.letters) AS alphabet

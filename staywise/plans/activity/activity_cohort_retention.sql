@@ -7,6 +7,7 @@ WITH weeks AS (
 SELECT cohort_week, CAST((monday - cohort_week) // 7 AS INTEGER) AS age_weeks,
        (SELECT count(DISTINCT user_id) FROM weeks o WHERE o.cohort_week = w.cohort_week) AS cohort_size,
        count(DISTINCT user_id) AS active_users,
-       active_users / (SELECT count(DISTINCT user_id) FROM weeks o WHERE o.cohort_week = w.cohort_week) AS retention_rate
+       active_users / (SELECT count(DISTINCT user_id) FROM weeks o WHERE o.cohort_week = w.cohort_week)
+           AS retention_rate
 FROM weeks w
 GROUP BY cohort_week, monday

@@ -9,7 +9,8 @@ SELECT *, if(type = 'VARCHAR', text, NULL) AS as_string,
             WHEN type = 'DOUBLE' AND TRY_CAST(text AS DOUBLE) % 1 = 0
             THEN CAST(TRY_CAST(TRY_CAST(text AS DOUBLE) AS HUGEINT) AS VARCHAR) END AS as_identifier,
        TRY_CAST(regexp_extract(as_identifier, '^-?[0-9]+$') AS BIGINT) AS as_integer,
-       if(type = 'DOUBLE' OR regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?'), TRY_CAST(text AS DOUBLE), NULL) AS as_number,
+       if(type = 'DOUBLE' OR regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?'),
+          TRY_CAST(text AS DOUBLE), NULL) AS as_number,
        if(json_type(value, '$."$date"') = 'VARCHAR', value ->> '$."$date"', as_identifier) AS as_time_text,
        if(json_type(value, '$."$oid"') = 'VARCHAR', value ->> '$."$oid"', NULL) AS as_object_id
 FROM entries

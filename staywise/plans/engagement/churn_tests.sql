@@ -26,5 +26,6 @@ WITH accounts AS (
     FROM statistics
 )
 SELECT * EXCLUDE (tail), if(chi2 IS NULL, NULL, 1) AS dof, if(tail < 1e-300, 0, tail) AS p_value,
-       CASE WHEN chi2 IS NULL THEN 'insufficient_data' WHEN tail < 0.05 THEN 'reject' ELSE 'fail_to_reject' END AS verdict
+       CASE WHEN chi2 IS NULL THEN 'insufficient_data'
+            WHEN tail < 0.05 THEN 'reject' ELSE 'fail_to_reject' END AS verdict
 FROM tails

@@ -11,6 +11,7 @@ WITH judged AS (
           FROM clean_product_events)
 )
 SELECT outcome, count(one) AS events, count(DISTINCT customer_id) AS distinct_keys
-FROM (SELECT unnest(['matched', 'missing', 'malformed', 'unknown_customer', 'no_subscription', 'repairable']) AS outcome)
+FROM (SELECT unnest(['matched', 'missing', 'malformed', 'unknown_customer',
+                     'no_subscription', 'repairable']) AS outcome)
 LEFT JOIN judged USING (outcome)
 GROUP BY outcome

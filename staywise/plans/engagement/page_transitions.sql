@@ -7,7 +7,8 @@ WITH views AS (
 SELECT device, from_page, to_page, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY device, from_page) AS share
 FROM (SELECT device, page AS from_page,
-             lead(page) OVER (PARTITION BY user_id, device, CAST(event_time AS DATE) ORDER BY event_time, page) AS to_page
+             lead(page) OVER (PARTITION BY user_id, device, CAST(event_time AS DATE)
+                              ORDER BY event_time, page) AS to_page
       FROM views)
 WHERE to_page IS NOT NULL
 GROUP BY device, from_page, to_page

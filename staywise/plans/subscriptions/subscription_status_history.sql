@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT subscription_id, NULL AS change_id, NULL AS changed_at, struct_pack(plan_id, status) AS state FROM subscriptions
+    SELECT subscription_id, NULL AS change_id, NULL AS changed_at, struct_pack(plan_id, status) AS state
+    FROM subscriptions
     UNION
     SELECT subscription_id, change_id, make_timestamp(epoch_us(changed_at)),
            if(change_kind = 'delete', NULL, struct_pack(plan_id, status))
