@@ -7,139 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.utc import midnight, utc_day
-from staywise.operators.increments import stored_matches
-from staywise.operators.rows import literal_table, stack
-from staywise.operators.skew import by_key_size
-from staywise.plans.activity.estimates import approx_rolling_active_users, daily_user_sketches
-from staywise.plans.activity.log import with_customer
-from staywise.plans.activity.sessions import WEEK_KEYS, session_weeks, summarize_weeks
-from staywise.plans.engagement.cleaning import clean_events
-from staywise.plans.engagement.segments import engagement_segments, segment_movements
-from staywise.plans.subscriptions.history import DELETE, subscription_status_history
-from staywise.session import concurrently
-from staywise.sources.batch_tables import REMOVED, VERSION, BatchTable, KeyedTable
+from staywise.jobs.tables import SegmentsTable, SubscriptionsTable, UserSketchesTable, WeeklySessionsTable
+from staywise.plans.activity.estimates import approx_rolling_active_users
+from staywise.plans.engagement.segments import segment_movements
+from staywise.plans.subscriptions.history import subscription_status_history
 from staywise.sources.files import write_table
-from staywise.sources.schemas import TABLES, ddl
-from staywise.sources.scratch import cached, output_folder
+from staywise.sources.scratch import output_folder
 from staywise.sources.snapshot import read_checked_tables
 from staywise.vocabulary import DEFAULT_AS_OF
 
 
-class WeeklySessionsTable:
-    """The weekly sessions report, kept exact while the activity log is loaded piece by piece.
-
-    Exact quartiles cannot be merged, so the durations of each load are stored too. A load recomputes
-    just the customer-weeks that it reaches, however old they are.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._sessions = BatchTable(spark, f"{folder}/sessions", "customer_id bigint, monday date, duration double")
-        self._receipts = BatchTable(spark, f"{folder}/loads", "load string, batch bigint")
-        self._weeks = KeyedTable(
-            spark,
-            f"{folder}/weekly_sessions",
-            "customer_id bigint, year int, week int, sessions bigint, p25 double, p50 double, p75 double",
-            keys=["customer_id", "year", "week"],
-        )
-
-    def loaded(self) -> list[str]:
-        """The names of the loads that have been completed."""
-        return self._receipts.batches()
-
-    def load(self, name: str, logs: DataFrame) -> None:
-        """Add log rows under a name. Loading a name again, with the same rows or more, replaces it."""
-        added = self._sessions.write(name, session_weeks(with_customer(logs)).sortWithinPartitions("monday"))
-        other_loads = self._sessions.read([load for load in self._sessions.batches() if load != name])
-        batch = self._weeks.next_batch()
-        with cached(stored_matches(other_loads, added, WEEK_KEYS, "monday")) as earlier:
-            affected = stack([earlier, added]).withColumn("week_hash", F.xxhash64(*WEEK_KEYS))
-            self._weeks.upsert(batch, by_key_size(summarize_weeks, "week_hash", affected))
-        self._receipts.write(name, literal_table(logs.sparkSession, [(name, batch)], self._receipts.schema))
-
-    def read(self) -> DataFrame:
-        """The report over everything loaded so far."""
-        return self._weeks.read()
-
-
-class UserSketchesTable:
-    """One summary of at most 16 KB for each day's users, from which any span of days can be estimated."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = "event_date date, users binary, received_at timestamp"
-        self._days = KeyedTable(spark, f"{folder}/daily_user_sketches", schema, keys=["event_date"])
-
-    def update(self, logs: DataFrame) -> None:
-        """Merge in the rows received since the last update. Meeting a user again changes no summary."""
-        stored = self._days.read()
-        if self._days.batches():
-            (last_seen,) = stored.agg(F.unix_micros(F.max("received_at"))).first()
-            logs = logs if last_seen is None else logs.where(f"received_at >= timestamp_micros({last_seen})")
-        merged = (
-            stack([stored, daily_user_sketches(logs).withColumn("reached", F.lit(True))])
-            .groupBy("event_date")
-            .agg(
-                F.hll_union_agg("users").alias("users"),
-                F.max("received_at").alias("received_at"),
-                F.bool_or("reached").alias("reached"),
-            )
-        )
-        self._days.upsert(self._days.next_batch(), merged.where("reached"))
-
-    def read(self) -> DataFrame:
-        """The summaries of all days so far."""
-        return self._days.read()
-
-
-class SubscriptionsTable:
-    """The subscriptions, kept current from their change feed.
-
-    The change with the highest id decides and deletes leave a marker, so changes may come late, twice
-    or divided into any batches.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._rows = KeyedTable(spark, f"{folder}/subscriptions", ddl("subscriptions"), keys=["subscription_id"])
-
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Store the snapshot that the feed follows, unless the table already exists."""
-        if not self._rows.batches():
-            self._rows.upsert(0, snapshot.withColumn(VERSION, F.lit(None).cast("long")))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Apply one batch of the feed."""
-        row = F.struct(*TABLES["subscriptions"], (F.col("change_kind") == DELETE).alias(REMOVED))
-        decisive = changes.groupBy("subscription_id").agg(
-            F.max_by(row, "change_id").alias("row"), F.max("change_id").alias(VERSION)
-        )
-        self._rows.upsert(self._rows.next_batch(), decisive.select("row.*", VERSION))
-
-    def read(self) -> DataFrame:
-        """The subscriptions that exist now."""
-        return self._rows.read()
-
-
-class SegmentsTable:
-    """The engagement segments, with one state for each day on which they were refreshed."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = "customer_id string, session_count bigint, avg_session_duration double, segment string"
-        self._rows = KeyedTable(spark, f"{folder}/customer_segments", schema, keys=["customer_id"])
-
-    def has_state_before(self, day: date) -> bool:
-        """Whether the table was refreshed on an earlier day."""
-        return any(batch < day.toordinal() for batch in self._rows.batches())
-
-    def refresh(self, day: date, segments: DataFrame) -> None:
-        """Make ``segments`` the state of a day, writing only the customers that differ from the state before."""
-        if self._rows.next_batch() > day.toordinal() + 1:
-            raise ValueError(f"the segments have already been refreshed for a day after {day}")
-        self._rows.replace(day.toordinal(), self.read(before=day), segments)
-
-    def read(self, before: date | None = None) -> DataFrame:
-        """The current segments, or the last ones from before a day."""
-        return self._rows.read(before.toordinal() if before else None)
-
-
 def run_weekly_sessions_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the activity log into the stored weekly sessions, one quarter of arrival at a time.
 
@@ -190,24 +67,16 @@ def run_engagement_segments_refresh(
 ) -> DataFrame:
     """Bring the stored segments up to date and show who moved since the refresh before.
 
-    A table without an earlier state first gets that of the start of the month. Segments are relative and
-    a new event can repeat an old one, so all customers are ranked again, but only changes are written.
+    A table without an earlier state first gets that of the start of the month.
     """
     customers, subscriptions, events = read_checked_tables(
         spark, data_dir, "customers", "subscriptions", "product_events"
     )
     table = SegmentsTable(spark, output_folder(spark, output_dir))
-
-    def store_opening_state() -> None:
-        if not table.has_state_before(as_of):
-            opening = as_of.replace(day=1)
-            earlier_subscriptions = subscriptions.where(F.col("created_at") < midnight(opening))
-            earlier_events = clean_events(events.where(F.col("received_at") < midnight(opening)))
-            earlier = engagement_segments(customers, earlier_subscriptions, earlier_events)
-            table.refresh(opening - timedelta(days=1), earlier)
-
-    current, _ = concurrently(
-        spark, [lambda: engagement_segments(customers, subscriptions, clean_events(events)), store_opening_state]
-    )
-    table.refresh(as_of, current)
+    if not table.refreshed_on():
+        opening = as_of.replace(day=1)
+        earlier_subscriptions = subscriptions.where(F.col("created_at") < midnight(opening))
+        earlier_events = events.where(F.col("received_at") < midnight(opening))
+        table.refresh(opening - timedelta(days=1), customers, earlier_subscriptions, earlier_events)
+    table.refresh(as_of, customers, subscriptions, events)
     return segment_movements(table.read(before=as_of), table.read())

@@ -19,6 +19,10 @@ ACCOUNT_SCHEMA = (
     "customer_id bigint, company_name string, contact_email string,"
     " plan_id bigint, status string, start_date date, end_date date"
 )
+TOTALS_SCHEMA = (
+    "customer_id string, events bigint, typed_events bigint, avg_session_duration double,"
+    " used_feature_x boolean, last_event_at timestamp"
+)
 
 KEY_OUTCOMES = ["matched", "missing", "malformed", "unknown_customer", "no_subscription", "repairable"]
 
@@ -54,19 +58,15 @@ def event_totals(cleaned: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
     )
 
 
-def combine_totals(*totals: DataFrame) -> DataFrame:
-    """The :func:`event_totals` of several disjoint sets of events, as if they had been one."""
+def combine_totals(totals: DataFrame) -> DataFrame:
+    """Merge the :func:`event_totals` of several disjoint sets of events into one row per customer."""
     duration = F.sum(F.col("avg_session_duration") * F.col("events"))
-    return (
-        stack(totals)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("typed_events").alias("typed_events"),
-            ratio(duration, F.sum("events")).alias("avg_session_duration"),
-            F.bool_or("used_feature_x").alias("used_feature_x"),
-            F.max("last_event_at").alias("last_event_at"),
-        )
+    return totals.groupBy("customer_id").agg(
+        F.sum("events").alias("events"),
+        F.sum("typed_events").alias("typed_events"),
+        ratio(duration, F.sum("events")).alias("avg_session_duration"),
+        F.bool_or("used_feature_x").alias("used_feature_x"),
+        F.max("last_event_at").alias("last_event_at"),
     )
 
 

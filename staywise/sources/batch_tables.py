@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staywise.operators.rows import literal_table
+from staywise.operators.rows import join_null_safe, literal_table, stack
 
 VERSION = "row_version"
 REMOVED = "row_removed"
@@ -117,10 +117,15 @@ class KeyedTable:
 
     def _latest_versions(self, before: int | None) -> DataFrame:
         base, changes = self._live_folders(before)
-        rows = self._changes.read(changes)
-        if base:
-            rows = rows.unionByName(self._bases.read(base))
-        if len(base) + len(changes) <= 1:
-            return rows
+        oldest = self._bases.read(base) if base else self._changes.read(changes[:1])
+        later = changes if base else changes[1:]
+        if not later:
+            return oldest
+        # Only changed keys are ranked. While they are few enough to broadcast, the rest is not shuffled.
+        changed = self._changes.read(later)
+        kept, contested = (
+            join_null_safe(oldest, changed.select(*self._keys), self._keys, how) for how in ("left_anti", "left_semi")
+        )
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc_nulls_last(VERSION))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        ranked = stack([contested, changed]).withColumn("_age", F.row_number().over(newest_first))
+        return stack([kept, ranked.where("_age = 1").drop("_age")])

@@ -5,39 +5,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from staywise.functions.utc import utc_day
-from staywise.operators.increments import stored_matches, unseen_rows
-from staywise.plans.engagement.cleaning import CLEAN_COLUMNS, plausible_events
-from staywise.plans.engagement.merge import combine_totals, event_totals, subscribers
+from staywise.jobs.tables import CleanEventsTable
+from staywise.operators.increments import stored_matches
+from staywise.operators.rows import stack
+from staywise.plans.engagement.cleaning import plausible_events
+from staywise.plans.engagement.merge import TOTALS_SCHEMA, combine_totals, event_totals, subscribers
 from staywise.plans.engagement.segments import session_count
-from staywise.sources.batch_tables import BatchTable, KeyedTable
+from staywise.sources.batch_tables import KeyedTable
 from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_checked_tables, stream_table
 from staywise.streaming.job import StreamJob
 
 
 class CleanEvents(StreamJob):
-    """Appends each clean event the first time that it is seen, however long ago that was."""
+    """Appends each clean event once. A repeat is recognised however long after the original it arrives."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = (
-            "user_id bigint, customer_id string, event_type string, timestamp timestamp,"
-            " session_duration double, event_date date"
-        )
-        self._events = BatchTable(spark, f"{self.folder}/clean_event_batches", schema)
+        self._events = CleanEventsTable(spark, f"{self.folder}/clean_event_batches")
 
     def sinks(self, events: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"clean_events": plausible_events(events).writeStream.foreachBatch(self.append)}
-
-    def append(self, events: DataFrame, batch: int) -> DataFrame:
-        """Store those of a batch's ``plausible_events`` that are new, and return them."""
-        dated = events.withColumn("event_date", utc_day("timestamp"))
-        with unseen_rows(dated, self._events.read_before(batch), dated.columns, "event_date") as new:
-            return self._events.write(batch, new.sortWithinPartitions("event_date"))
+        return {"clean_events": plausible_events(events).writeStream.foreachBatch(self._events.append)}
 
     def read(self) -> DataFrame:
-        return self._events.read().select(*CLEAN_COLUMNS)
+        return self._events.read()
 
 
 class CustomerEngagement(StreamJob):
@@ -48,12 +39,9 @@ class CustomerEngagement(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = (
-            "customer_id string, session_count bigint, avg_session_duration double, used_feature_x boolean,"
-            " last_event_at timestamp, events bigint, typed_events bigint"
-        )
+        schema = f"{TOTALS_SCHEMA}, session_count bigint"
         self._customers = KeyedTable(spark, f"{self.folder}/customer_engagement", schema, keys=["customer_id"])
-        self._counted = CleanEvents(spark, f"{self.folder}/counted_events")
+        self._counted = CleanEventsTable(spark, f"{self.folder}/counted_events")
 
     def sinks(
         self, events: DataFrame, customers: DataFrame, subscriptions: DataFrame
@@ -65,11 +53,13 @@ class CustomerEngagement(StreamJob):
     def _add(self, events: DataFrame, accounts: DataFrame, batch: int) -> None:
         new = self._counted.append(events, batch)
         earlier = stored_matches(self._customers.read(before=batch), new, ["customer_id"])
-        changed = combine_totals(earlier, event_totals(new)).join(accounts, "customer_id")
+        changed = combine_totals(stack([earlier, event_totals(new)])).join(accounts, "customer_id")
         self._customers.upsert(batch, changed.withColumn("session_count", session_count()))
 
     def read(self) -> DataFrame:
-        return self._customers.read().drop("events", "typed_events")
+        return self._customers.read().select(
+            "customer_id", "session_count", "avg_session_duration", "used_feature_x", "last_event_at"
+        )
 
 
 def run_stream_clean_events(

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from staywise.jobs.upserts import UserSketchesTable
+from staywise.jobs.tables import UserSketchesTable
 from staywise.plans.activity.estimates import approx_rolling_active_users, approx_top_engaged_customers
 from staywise.sql_text import load_sql
 from staywise.vocabulary import QUARTILES, SEGMENTS

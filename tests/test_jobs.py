@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from staywise.jobs.upserts import SegmentsTable, SubscriptionsTable, WeeklySessionsTable
+from staywise.jobs.tables import SegmentsTable, SubscriptionsTable, WeeklySessionsTable
 from staywise.plans.activity.features import feature_adoption_trend
 from staywise.plans.activity.retention import feature_retention
 from staywise.plans.activity.sessions import weekly_sessions
@@ -15,7 +15,16 @@ from staywise.sources.snapshot import read_table, read_tables
 from staywise.sql_text import load_sql
 from tests.catalog import COMMANDS
 from tests.messy_data import messy_records
-from tests.support import assert_rows, assert_table, crash_after_writing, expected, rows_of, run_sql, write_snapshot
+from tests.support import (
+    assert_rows,
+    assert_table,
+    crash_after_writing,
+    expected,
+    rows_of,
+    run_sql,
+    table,
+    write_snapshot,
+)
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +135,8 @@ def test_weekly_sessions_are_right_after_every_load(spark, messy_dir, tmp_path):
         ("weekly_sessions_upsert", "weekly_sessions", "sessions"),
         ("weekly_sessions_upsert", "weekly_sessions", "weekly_sessions"),
         ("subscriptions_upsert", "updated_subscriptions", "subscriptions"),
-        ("engagement_segments_refresh", "segment_movements", "customer_segments"),
+        ("engagement_segments_refresh", "segment_movements", "segmented_events"),
+        ("engagement_segments_refresh", "segment_movements", "engagement_segments"),
     ],
 )
 def test_an_upsert_resumes_after_a_stop_and_can_be_repeated(
@@ -147,14 +157,18 @@ def test_old_changes_that_arrive_last_undo_nothing(spark, messy_dir, tmp_path):
     assert_table(stored.read(), expected(messy_dir, "updated_subscriptions"))
 
 
-def test_a_refresh_stores_only_differences_and_never_goes_back(spark, tmp_path):
+def test_a_refresh_reads_only_new_events_stores_only_differences_and_never_goes_back(spark, tmp_path):
+    accounts = [table(spark, name, "customer_id", *zip(range(1, 6))) for name in ("customers", "subscriptions")]
     stored = SegmentsTable(spark, str(tmp_path))
-    segments = spark.range(5).selectExpr(
-        "string(id) AS customer_id", "id AS session_count", "1D AS avg_session_duration", "'low' AS segment"
-    )
-    stored.refresh(date(2025, 1, 31), segments)
-    stored.refresh(date(2025, 2, 28), segments.replace(4, 40))
-    assert_rows(stored.read(), segments.replace(4, 40))
-    assert spark.read.parquet(f"{tmp_path}/customer_segments/changes/*").count() == 5 + 1
+
+    def refresh(day, *events):
+        stored.refresh(day, *accounts, table(spark, "product_events", "customer_id event_type received_at", *events))
+
+    refresh(date(2025, 1, 31), ("5", "login", "2025-01-10"))
+    repeat, new, never_read = ("5", "login", "2025-02-10"), ("5", "search", "2025-02-10"), ("1", "login", "2025-01-10")
+    refresh(date(2025, 2, 28), repeat, new, never_read)
+
+    assert_rows(stored.read().where("session_count > 0"), [("5", 2, 0.0, "High Engagement")])
+    assert spark.read.parquet(f"{tmp_path}/engagement_segments/changes/*").count() == 5 + 1
     with pytest.raises(ValueError, match="already been refreshed"):
-        stored.refresh(date(2025, 2, 1), segments)
+        refresh(date(2025, 2, 1))
