@@ -15,6 +15,9 @@ from staywise.functions.parsing import DECIMAL_NUMBER, INTEGER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's names of the variant types, and JSON's. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
 
 def is_document(line: ColumnOrName) -> Column:
     """Whether a line is exactly one JSON object.
@@ -40,18 +43,10 @@ def all_fields(line: ColumnOrName) -> Column:
     return F.from_json(line, "map<string,variant>")
 
 
-def variant_kind(value: Column) -> Column:
-    """The name of a value's outermost type in Spark: 'STRING', 'OBJECT', 'DECIMAL(3,1)' and so on."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
-
-
-def json_type(kind: Column) -> Column:
-    """A :func:`variant_kind` as JSON names it: 'string', 'number', 'boolean', 'object', 'array' or 'null'."""
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-        .when(kind == "VOID", "null")
-        .otherwise("number")
-    )
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def nested(value: Column, name: str) -> Column:

@@ -50,6 +50,7 @@ def rank_unused_features(history: DataFrame, affinities: DataFrame) -> DataFrame
     """Each customer's unused features with a ``score``, their mean affinity to the ones it uses.
 
     ``position`` ranks them by that score and ``popular_position``, the baseline, by their customers.
+    The work per customer is bounded by the feature catalogue, and none of it is shuffled.
     """
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("popularity"), "candidate")
     popular_first = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "candidate")

@@ -34,8 +34,8 @@ def user_journeys(events: DataFrame) -> DataFrame:
     """``user_id, journey``: the events at which each signed-up user reaches stage 1, 2, and so on.
 
     A stage is reached at its earliest event at or after reaching the one before. Within five minutes
-    only the events on such a chain can matter, whichever stage the user is waiting for. Those few are
-    picked first, so a user with any number of events is never gathered whole.
+    only the events on such a chain can matter, whichever stage the user is waiting for. Those, at most
+    15 for five stages, are picked first, so what is gathered per user is bounded by the calendar.
     """
     in_slices = events.groupBy("user_id", F.floor(F.col("micros") / _SLICE_MICROS)).agg(
         F.sort_array(F.collect_set(F.struct("micros", "stage_index"))).alias("events")

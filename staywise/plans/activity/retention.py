@@ -120,6 +120,7 @@ def rolling_active_users(logs: DataFrame) -> DataFrame:
         .groupBy("event_date")
         .agg(*(F.sum(F.when(F.col("span") == span, F.col("step"))).alias(span) for span in ACTIVE_USER_SPANS))
     )
+    # From here on there is one row per day.
     so_far = Window.orderBy("event_date")
     return (
         changes.select("event_date", *(F.sum(span).over(so_far).alias(span) for span in ACTIVE_USER_SPANS))

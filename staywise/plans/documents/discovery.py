@@ -4,9 +4,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from staywise.functions.arithmetic import ratio
-from staywise.functions.json_values import all_fields, is_document, json_type, variant_kind
+from staywise.functions.json_values import all_fields, is_document, json_type
 from staywise.operators.skew import join_back
 from staywise.sources.exports import read_export_lines
 from staywise.sources.scratch import materialize
@@ -25,8 +26,7 @@ def document_field_profile(lines: DataFrame) -> DataFrame:
     """How many of a collection's documents have each top-level field in each type, or lack it."""
     counts = materialize(
         _field_values(lines)
-        .withColumn("kind", variant_kind(F.col("value")))
-        .groupBy("collection_name", "field_name", json_type(F.col("kind")).alias("json_type"))
+        .groupBy("collection_name", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("documents"))
     )
     sizes = counts.where("field_name IS NULL").selectExpr("collection_name", "documents AS all_documents")
@@ -51,36 +51,36 @@ def infer_document_table(lines: DataFrame) -> DataFrame:
     if len(fields) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"the documents have over {MAX_INFERRED_COLUMNS} fields; use document_field_profile instead")
 
-    taken = set(_ORIGIN_COLUMNS)
-    columns = [
-        F.col("fields")[name].try_cast(_column_type(schema)).alias(_claim_name(name, taken))
-        for name, schema in sorted(fields)
-    ]
-    return _with_fields(lines).select(*_ORIGIN_COLUMNS, *columns)
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.where(is_document("line_text")).withColumn("fields", all_fields("line_text"))
+    schema = StructType([StructField(name, _column_type(found)) for name, found in sorted(fields)])
+    parsed = lines.where(is_document("line_text")).withColumn("document", F.from_json("line_text", schema))
+    return parsed.select(*_ORIGIN_COLUMNS, "document.*").toDF(*_unique_names(_ORIGIN_COLUMNS + schema.names))
 
 
 def _field_values(lines: DataFrame) -> DataFrame:
     """One row per document and ``field_name``, and one with a null name that stands for the document."""
     names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
-    named = _with_fields(lines).withColumn("field_name", F.explode(names))
-    return named.select("collection_name", "field_name", F.col("fields")[F.col("field_name")].alias("value"))
+    return (
+        lines.where(is_document("line_text"))
+        .withColumn("fields", all_fields("line_text"))
+        .withColumn("field_name", F.explode(names))
+        .select("collection_name", "field_name", F.col("fields")[F.col("field_name")].alias("value"))
+    )
 
 
-def _column_type(variant_schema: str) -> str:
-    return _NAME_OR_VARIANT_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), variant_schema)
+def _column_type(variant_schema: str) -> DataType:
+    ddl = _NAME_OR_VARIANT_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), variant_schema)
+    return DataType.fromDDL(ddl)
 
 
-def _claim_name(name: str, taken: set[str]) -> str:
-    candidate, attempt = name, 1
-    while candidate.lower() in taken:
-        attempt += 1
-        candidate = f"{name}_{attempt}"
-    taken.add(candidate.lower())
-    return candidate
+def _unique_names(names: list[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        candidate, attempt = name, 1
+        while candidate.lower() in taken:
+            attempt += 1
+            candidate = f"{name}_{attempt}"
+        taken[candidate.lower()] = candidate
+    return list(taken.values())
 
 
 def run_document_field_profile(spark: SparkSession, data_dir: str, json_lines: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Monthly recurring revenue at list price."""
+"""Monthly recurring revenue at list price. A window without a partition here sees one row per month."""
 
 from datetime import date
 

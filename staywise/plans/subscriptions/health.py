@@ -73,6 +73,7 @@ def support_ticket_trend(tickets: DataFrame, customers: DataFrame, subscriptions
         .groupBy("month")
         .agg(*(F.sum(name).alias(name) for name in ("tickets", "ticketing_customers", "gained")))
     )
+    # From here on there is one row per month.
     by_month = Window.orderBy("month")
     all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ticket_month = F.when(F.col("tickets") > 0, F.col("month"))

@@ -119,6 +119,12 @@ def test_the_logistic_fit_copes_with_separable_and_constant_inputs(spark):
     assert fit_logistic(examples.where("label"), ["x"], "label") == {}
 
 
+def test_messy_customers_are_all_clustered(strained, messy_dir):
+    labelled = COMMANDS["engagement_clusters"](strained, messy_dir)
+    assert_rows(labelled.drop("cluster"), expected(messy_dir, "usage_measures"))
+    assert_rows(labelled.select("cluster").distinct(), zip([1, 2, 3]))
+
+
 def test_clusters_are_tight_ordered_and_reusable(spark, data_root, tmp_path):
     labelled = COMMANDS["engagement_clusters"](spark, f"{data_root}/sf0.01", str(tmp_path))
     assert_rows(labelled.drop("cluster"), expected(f"{data_root}/sf0.01", "usage_measures"))
@@ -164,6 +170,16 @@ def test_recommendations_are_unused_features_and_beat_the_most_used(spark, data_
     assert spark.read.parquet(f"{tmp_path}/recommendation_quality").first().hits == hits
 
 
+def test_a_feature_used_together_beats_a_more_popular_one(strained, tmp_path):
+    past = {"1": "a b", "2": "a b", "3.0": "a a signup", "4": "c", "5": "c", "6": "c", "7": "a b c", "unknown": "d"}
+    uses = [(customer, feature, "2024-12-31 23:59:59") for customer, used in past.items() for feature in used.split()]
+    uses += [("3", "c", "2025-01-01"), ("8", "e", "2025-01-01"), ("3", "f", "soon"), ("3", "", "0"), ("3", None, "0")]
+    logs = [dict(zip(("customer_id", "event_type", "raw_timestamp"), use, strict=True)) for use in uses]
+
+    advice = COMMANDS["feature_recommendations"](strained, write_snapshot(tmp_path, {"user_activity_logs": logs}))
+    assert_rows(advice.where("customer_id IN (3, 7, 8)"), [(3, 1, "b", 0.75), (3, 2, "c", 0.25)])
+
+
 def test_weighting_recovers_a_planted_effect_that_a_plain_comparison_overstates(spark):
     dice = np.random.default_rng(1)
     activity = dice.uniform(-2, 2, 40_000)
@@ -211,3 +227,10 @@ def test_planted_repeat_signups_rank_above_chance_links(spark, tmp_path):
     assert pairs["match_probability"].is_monotonic_decreasing
     assert planted.sum() == 60 < (~planted).sum()
     assert ((pairs["match_probability"] > 0.5) == planted).all()
+
+
+def test_scored_pairs_of_messy_accounts_have_their_true_member_overlap(spark, messy_dir):
+    overlaps = {row[:2]: row[2] for row in rows_of(expected(messy_dir, "shared_member_pairs"))}
+    pairs = COMMANDS["duplicate_account_scoring"](spark, messy_dir).collect()
+    assert len({pair[:2] for pair in pairs}) == len(pairs) > 0
+    assert all(pair.shared_members == overlaps.get(pair[:2], 0) and 0 <= pair.match_probability <= 1 for pair in pairs)

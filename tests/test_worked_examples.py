@@ -231,6 +231,11 @@ def test_the_history_tells_the_status_at_any_moment(spark):
         assert_rows(valid_at(history, at(f"2025-04-{day}")).select("status"), zip(statuses))
 
 
+def test_without_documents_an_inferred_table_has_only_its_origin(spark):
+    inferred = infer_document_table(table(spark, "document_exports", "line_text", ("",), ("[]",)))
+    assert inferred.columns == ["collection_name", "file_name", "line_no"] and inferred.isEmpty()
+
+
 def test_an_inferred_table_has_a_column_for_every_field(spark):
     texts = [
         '{"id": 1, "mixed": 1, "nested": {"OBJECT: `": true, "VOID": null}, "tags": ["a"], "blank": {}}',
