@@ -32,15 +32,14 @@ def is_document(line: ColumnOrName) -> Column:
     return as_column(line).rlike(r"\A\s*\{") & F.get(objects, 1)["line_hash"].eqNullSafe(seal)
 
 
-def declared_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
-    """A struct of the named fields, whose case matters; null unless the line is a document."""
-    schema = StructType([StructField(name, VariantType()) for name in names])
+def parse_document(line: ColumnOrName, schema: StructType | str) -> Column:
+    """A line read into a struct or a map; null unless it is a document."""
     return F.when(is_document(line), F.from_json(line, schema))
 
 
-def all_fields(line: ColumnOrName) -> Column:
-    """A document as a map from each top-level name to its value."""
-    return F.from_json(line, "map<string,variant>")
+def declared_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
+    """A document as a struct of the named fields, whose case matters."""
+    return parse_document(line, StructType([StructField(name, VariantType()) for name in names]))
 
 
 def json_type(value: Column) -> Column:

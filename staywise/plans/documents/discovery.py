@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from staywise.functions.arithmetic import ratio
-from staywise.functions.json_values import all_fields, is_document, json_type
+from staywise.functions.json_values import json_type, parse_document
+from staywise.operators.rows import with_required
 from staywise.operators.skew import join_back
 from staywise.sources.exports import read_export_lines
 from staywise.sources.scratch import materialize
@@ -52,7 +53,7 @@ def infer_document_table(lines: DataFrame) -> DataFrame:
         raise ValueError(f"the documents have over {MAX_INFERRED_COLUMNS} fields; use document_field_profile instead")
 
     schema = StructType([StructField(name, _column_type(found)) for name, found in sorted(fields)])
-    parsed = lines.where(is_document("line_text")).withColumn("document", F.from_json("line_text", schema))
+    parsed = with_required(lines, "document", parse_document("line_text", schema))
     return parsed.select(*_ORIGIN_COLUMNS, "document.*").toDF(*_unique_names(_ORIGIN_COLUMNS + schema.names))
 
 
@@ -60,8 +61,7 @@ def _field_values(lines: DataFrame) -> DataFrame:
     """One row per document and ``field_name``, and one with a null name that stands for the document."""
     names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
     return (
-        lines.where(is_document("line_text"))
-        .withColumn("fields", all_fields("line_text"))
+        lines.withColumn("fields", parse_document("line_text", "map<string,variant>"))
         .withColumn("field_name", F.explode(names))
         .select("collection_name", "field_name", F.col("fields")[F.col("field_name")].alias("value"))
     )

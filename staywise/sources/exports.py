@@ -39,7 +39,11 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, data_dir: str, json_lines: bool = False) -> DataFrame:
-    """Export lines from a folder of JSON-lines files, or else from a snapshot's ``document_exports``."""
-    if json_lines:
-        return read_export_folder(spark, data_dir)
-    return read_table(spark, data_dir, "document_exports")
+    """Export lines from a folder of JSON-lines files, or else from a snapshot's ``document_exports``.
+
+    Parsing a line costs far more than moving it, and a file may be impossible to split. So where there
+    are fewer files than cores, and only there, the lines are dealt out to all of them.
+    """
+    lines = read_export_folder(spark, data_dir) if json_lines else read_table(spark, data_dir, "document_exports")
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_no") if len(lines.inputFiles()) < cores else lines
