@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from staywise.operators.rows import join_null_safe, stack
+from staywise.operators.rows import join_null_safe, literal_table, stack
 from staywise.session import shuffle_width
 
 # Session setting for the floor, in rows that a key brings to a task or produces there.
@@ -26,16 +26,15 @@ _PIECES_PER_TASK = 8
 _HARMLESS_MATCHES = 16
 
 
-def _hot_keys(workloads: DataFrame) -> tuple[list[Row], float]:
-    """The hot rows of a table with one row and a ``work`` column per key, and the limit they exceed."""
+def _largest_keys(workloads: DataFrame) -> tuple[list[Row], float]:
+    """The keys with the most ``work`` above the floor, at most one per task, and the work that makes one hot."""
     spark = workloads.sparkSession
     floor = int(spark.conf.get(HOT_KEY_FLOOR, str(_DEFAULT_FLOOR)))
     tasks = shuffle_width(spark)
     overall = Observation()
     observed = workloads.observe(overall, F.sum("work").alias("work"))
     largest = observed.where(F.col("work") > floor).orderBy(F.desc("work")).take(tasks)
-    limit = max(floor, overall.get["work"] / tasks) if largest else floor
-    return [row for row in largest if row.work > limit], limit
+    return largest, max(floor, overall.get["work"] / tasks) if largest else floor
 
 
 def by_key_size(analysis: Callable[..., DataFrame], key: str, *tables: DataFrame) -> DataFrame:
@@ -46,10 +45,11 @@ def by_key_size(analysis: Callable[..., DataFrame], key: str, *tables: DataFrame
     """
     tables = tuple(table.where(F.col(key).isNotNull()) for table in tables)
     workloads = stack(table.select(key) for table in tables).groupBy(key).agg(F.count("*").alias("work"))
-    hot, _ = _hot_keys(workloads)
+    largest, limit = _largest_keys(workloads)
+    hot = [row[key] for row in largest if row.work > limit]
     if not hot:
         return analysis(*tables, spread=False)
-    is_hot = F.col(key).isin([row[key] for row in hot])
+    is_hot = F.col(key).isin(hot)
     ordinary = analysis(*(table.where(~is_hot) for table in tables), spread=False)
     return ordinary.unionByName(analysis(*(table.where(is_hot) for table in tables), spread=True))
 
@@ -73,18 +73,22 @@ def balanced_join(
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
     fingerprint = F.xxhash64(*keys)
-    hot, limit = _hot_keys(_join_workloads(left, right if right_keys is None else right_keys, fingerprint))
-    if not hot:
-        return left.join(right, keys)
-
-    pieces = _PIECES_PER_TASK * math.ceil(hot[0].work / limit)
-    deal_left = fingerprint.isin([row.key for row in hot if row.left_rows >= row.right_rows])
-    deal_right = fingerprint.isin([row.key for row in hot if row.left_rows < row.right_rows])
-    sides = [_salt(left, pieces, deal_left, deal_right), _salt(right, pieces, deal_right, deal_left)]
-    if any(min(row.left_rows, row.right_rows) > _HARMLESS_MATCHES for row in hot):
+    largest, limit = _largest_keys(_join_workloads(left, right if right_keys is None else right_keys, fingerprint))
+
+    hot = [row for row in largest if row.work > limit]
+    if hot:
+        cuts = literal_table(
+            left.sparkSession,
+            [(row.key, math.ceil(_PIECES_PER_TASK * row.work / limit), row.left_rows >= row.right_rows) for row in hot],
+            "_key bigint, _pieces int, _deal_left boolean",
+        )
+        left = _salt(left, fingerprint, cuts, is_dealt=F.col("_deal_left"))
+        right = _salt(right, fingerprint, cuts, is_dealt=~F.col("_deal_left"))
+        keys.append("_salt")
+    if any(min(row.left_rows, row.right_rows) > _HARMLESS_MATCHES for row in largest):
         # A fixed width stops Spark from merging partitions that are small now and large once joined.
-        sides = [side.repartition(shuffle_width(left.sparkSession), *keys, "_salt") for side in sides]
-    return sides[0].join(sides[1], [*keys, "_salt"]).drop("_salt")
+        left, right = (side.repartition(shuffle_width(side.sparkSession), *keys) for side in (left, right))
+    return left.join(right, keys).drop("_salt")
 
 
 def _join_workloads(left: DataFrame, right: DataFrame, fingerprint: Column) -> DataFrame:
@@ -99,13 +103,14 @@ def _join_workloads(left: DataFrame, right: DataFrame, fingerprint: Column) -> D
     return sizes.withColumn("work", F.greatest(matches, "left_rows", "right_rows"))
 
 
-def _salt(side: DataFrame, pieces: int, dealt: Column, copied: Column) -> DataFrame:
+def _salt(side: DataFrame, fingerprint: Column, cuts: DataFrame, is_dealt: Column) -> DataFrame:
     salts = (
-        F.when(dealt, F.array(F.pmod(F.xxhash64(*side.columns), pieces).cast("int")))
-        .when(copied, F.sequence(F.lit(0), F.lit(pieces - 1)))
-        .otherwise(F.array(F.lit(0)))
+        F.when(F.col("_pieces").isNull(), F.array(F.lit(0)))
+        .when(is_dealt, F.array(F.pmod(F.xxhash64(*side.columns), "_pieces").cast("int")))
+        .otherwise(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
-    return side.withColumn("_salt", F.explode(salts))
+    marked = side.join(F.broadcast(cuts), fingerprint == F.col("_key"), "left")
+    return marked.select(*side.columns, F.explode(salts).alias("_salt"))
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

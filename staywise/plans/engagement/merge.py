@@ -89,7 +89,7 @@ def subscriber_usage(
 
 
 def with_feature_flag(accounts: DataFrame, cleaned: DataFrame, feature: str = KEY_FEATURE) -> DataFrame:
-    """Add only ``used_feature_x`` to one row per customer, which takes no other events than the feature's."""
+    """Add ``used_feature_x`` to a table with one row per customer, reading only the feature's events."""
     uses = cleaned.where(F.col("event_type") == feature)
     users = uses.groupBy("customer_id").agg(F.lit(True).alias("used_feature_x"))
     return accounts.join(users, "customer_id", "left").fillna({"used_feature_x": False})

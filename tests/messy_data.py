@@ -125,7 +125,7 @@ def messy_records(seed: int = 1) -> dict[str, list[dict]]:
             **dice.subscription(),
             "plan_id": dice.choice([1, 1, 1, None]),
         }
-        for number in range(-5, 150)
+        for number in range(-5, 500)
     ]
     return {
         "plans": [dict(zip(("plan_name", "plan_tier", "monthly_price_usd"), plan, strict=True)) for plan in plans],

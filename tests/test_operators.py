@@ -17,7 +17,7 @@ from staywise.operators.pairs import matching_pairs
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.rows import literal_table, repeat_rows
 from staywise.operators.sets import set_overlaps
-from staywise.operators.skew import balanced_join, by_key_size, rows_sharing
+from staywise.operators.skew import HOT_KEY_FLOOR, balanced_join, by_key_size, rows_sharing
 from staywise.operators.temporal import asof_join, fill_periods, with_trailing_count
 from tests.support import assert_rows, at, rows_of, settings
 
@@ -148,6 +148,12 @@ def test_the_pairs_of_one_key_are_shared_among_tasks(strained):
     assert largest_task_share(pairs) < 0.4
 
 
+def test_the_pairs_of_many_large_keys_are_shared_among_tasks(spark):
+    members = spark.range(4_000, numPartitions=1).withColumn("key", F.col("id") % 100)
+    with settings(spark, {HOT_KEY_FLOOR: 1_000}):
+        assert largest_task_share(matching_pairs(members, ["key"], "id")) < 0.25
+
+
 def test_rows_sharing_counts_null_as_a_key(spark):
     df = literal_table(spark, zip([1, 1, 2, None, None]), "key bigint")
     assert_rows(rows_sharing(df, ["key"]), zip([1, 1, None, None]))
