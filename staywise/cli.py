@@ -23,6 +23,7 @@ _OPTION_HELP = {
     "output_dir": "where the job keeps its tables, instead of a new scratch folder",
     "as_of": "the day on which the report is drawn up",
     "cutoff": "only facts from before this day are used as inputs",
+    "model_dir": "a stored model to apply instead of training one",
     "every": "keep running and look for new files at this interval, such as '10 minutes'",
     "json_lines": "read data_dir as a folder of JSON-lines files",
     "namespace": "the database schema that holds the tables",

@@ -1,7 +1,9 @@
 """Who will churn, and what goes with it."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staywise.models import features
 from staywise.models.logistic import fit_logistic
-from staywise.models.training import fit, log_scaled, report, stored
+from staywise.models.training import fit, log_scaled, report
 from staywise.operators.rows import literal_table
 from staywise.plans.activity.log import with_customer, with_time
 from staywise.sources.files import write_table
@@ -40,21 +42,16 @@ PREDICTORS = (
 _PROBABILITY_DIGITS = 6
 
 
-def churn_prediction(
+def churn_examples(
     customers: DataFrame,
     subscriptions: DataFrame,
     plans: DataFrame,
     invoices: DataFrame,
     tickets: DataFrame,
     logs: DataFrame,
-    cutoff: date,
-    model_path: str,
+    cutoffs: Sequence[date],
 ) -> DataFrame:
-    """Each current customer's probability of leaving within 90 days of ``cutoff``, and whether it did.
-
-    A logistic regression learns from the cut-off 90 days earlier, whose outcomes are all known by then.
-    """
-    cutoffs = [cutoff - timedelta(days=features.WINDOW_DAYS), cutoff]
+    """The :data:`PREDICTORS` of each customer at risk at each cut-off, and whether it then ``churned``."""
     facts = features.assemble(
         features.with_price(features.customers_at_risk(customers, subscriptions, cutoffs), plans),
         features.billing_features(subscriptions, invoices, cutoffs),
@@ -68,12 +65,18 @@ def churn_prediction(
             "idle_days": features.WINDOW_DAYS - F.col("freshness"),
         }
     )
-    examples = materialize(log_scaled(facts, PREDICTORS).select(*features.KEYS, "churned", *PREDICTORS))
-    estimator = LogisticRegression(family="binomial", regParam=0.01)
-    model = stored(fit(estimator, examples.where(F.col("cutoff") < cutoff), PREDICTORS, "churned"), model_path)
+    return log_scaled(facts, PREDICTORS).select(*features.KEYS, "churned", *PREDICTORS)
+
+
+def train_churn_model(examples: DataFrame) -> PipelineModel:
+    """A logistic regression on :func:`churn_examples` whose outcomes are known."""
+    return fit(LogisticRegression(family="binomial", regParam=0.01), examples, PREDICTORS, "churned")
+
+
+def predict_churn(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Each customer's probability of leaving within 90 days, and whether it is known to have."""
     probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    scored = model.transform(examples.where(F.col("cutoff") == cutoff))
-    return scored.select("customer_id", probability.alias("churn_probability"), "churned")
+    return model.transform(examples).select("customer_id", probability.alias("churn_probability"), "churned")
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
@@ -115,13 +118,26 @@ def churn_drivers(
 
 
 def run_churn_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train, store and apply a model of churn within 90 days, and report its area under the ROC curve."""
+    """Train, store and apply a model of churn within 90 days, and report its area under the ROC curve.
+
+    It learns from the cut-off 90 days earlier, whose outcomes are all known by this one. With
+    ``model_dir`` a model that an earlier run stored is applied instead.
+    """
     names = ["customers", "subscriptions", "plans", "billing_invoices", "support_tickets", "user_activity_logs"]
-    tables = read_checked_tables(spark, data_dir, *names)
+    cutoffs = [cutoff] if model_dir else [cutoff - timedelta(days=features.WINDOW_DAYS), cutoff]
+    examples = materialize(churn_examples(*read_checked_tables(spark, data_dir, *names), cutoffs))
     folder = output_folder(spark, output_dir)
-    predictions = write_table(churn_prediction(*tables, cutoff, f"{folder}/churn_model"), f"{folder}/churn_prediction")
+    if not model_dir:
+        model_dir = f"{folder}/churn_model"
+        train_churn_model(examples.where(F.col("cutoff") < cutoff)).write().overwrite().save(model_dir)
+    scored = predict_churn(PipelineModel.load(model_dir), examples.where(F.col("cutoff") == cutoff))
+    predictions = write_table(scored, f"{folder}/churn_prediction")
     report(prediction_quality(predictions), f"{folder}/churn_model_quality")
     return predictions
 

@@ -28,12 +28,6 @@ def fit(estimator: Estimator, examples: DataFrame, inputs: Sequence[str], label:
     return Pipeline(stages=[assembler, estimator]).fit(examples)
 
 
-def stored(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model and load it again, so that what scores today is what can be reused tomorrow."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
-
-
 def report(metrics: DataFrame, path: str) -> None:
     """Store and log a model's one row of quality figures."""
     log.info("%s: %s", path, write_table(metrics, path).first().asDict())

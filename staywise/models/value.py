@@ -1,16 +1,18 @@
 """What customers and plans will be worth."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
 from dateutil.relativedelta import relativedelta
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import money, or_zero, ratio
 from staywise.models import features
-from staywise.models.training import fit, report, stored
+from staywise.models.training import fit, report
 from staywise.operators.rows import literal_table
 from staywise.plans.subscriptions.lifetimes import plan_spells
 from staywise.sources.files import write_table
@@ -32,31 +34,35 @@ MONTHLY_DISCOUNT = 0.99
 MAX_PLANS = 5_000
 
 
-def lifetime_value_prediction(
+def value_examples(
     customers: DataFrame,
     subscriptions: DataFrame,
     plans: DataFrame,
     invoices: DataFrame,
     tickets: DataFrame,
-    cutoff: date,
-    model_path: str,
+    cutoffs: Sequence[date],
 ) -> DataFrame:
-    """Each current customer's invoices of the six months before and after ``cutoff``, and a forecast of the latter.
-
-    A linear model learns from the cut-off six months earlier. Its inputs are all amounts of money, so
-    it carries over to customers larger than any it has seen.
-    """
-    cutoffs = [cutoff - relativedelta(months=HORIZON_MONTHS), cutoff]
+    """The :data:`PREDICTORS` of each customer at risk at each cut-off, and its invoices around that day."""
     facts = features.assemble(
         features.with_price(features.customers_at_risk(customers, subscriptions, cutoffs), plans),
         features.billing_features(subscriptions, invoices, cutoffs),
         features.ticket_features(tickets, cutoffs),
         features.invoiced_values(subscriptions, invoices, cutoffs, HORIZON_MONTHS),
     )
-    examples = materialize(facts.withColumn("charge_under_strain", F.log1p("recent_tickets") * F.col("last_charge")))
-    estimator = LinearRegression(solver="normal", regParam=1e-3)
-    model = stored(fit(estimator, examples.where(F.col("cutoff") < cutoff), PREDICTORS, "known_value"), model_path)
-    return model.transform(examples.where(F.col("cutoff") == cutoff)).select(
+    return facts.withColumn("charge_under_strain", F.log1p("recent_tickets") * F.col("last_charge"))
+
+
+def train_value_model(examples: DataFrame) -> PipelineModel:
+    """A linear model of :func:`value_examples` whose outcomes are known.
+
+    Its inputs are all amounts of money, so it carries over to customers larger than any it has seen.
+    """
+    return fit(LinearRegression(solver="normal", regParam=1e-3), examples, PREDICTORS, "known_value")
+
+
+def predict_value(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Each customer's invoices of the six months before and after the cut-off, and a forecast of the latter."""
+    return model.transform(examples).select(
         "customer_id",
         money("past_value").alias("past_value"),
         money("actual_value").alias("actual_value"),
@@ -124,14 +130,25 @@ def plan_lifetime_value(
 
 
 def run_lifetime_value_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train, store and apply a forecast of six months of invoices, and report its error."""
-    tables = read_checked_tables(
-        spark, data_dir, "customers", "subscriptions", "plans", "billing_invoices", "support_tickets"
-    )
+    """Train, store and apply a forecast of six months of invoices, and report its error.
+
+    It learns from the cut-off six months earlier, whose outcomes are all known by this one. With
+    ``model_dir`` a model that an earlier run stored is applied instead.
+    """
+    names = ["customers", "subscriptions", "plans", "billing_invoices", "support_tickets"]
+    cutoffs = [cutoff] if model_dir else [cutoff - relativedelta(months=HORIZON_MONTHS), cutoff]
+    examples = materialize(value_examples(*read_checked_tables(spark, data_dir, *names), cutoffs))
     folder = output_folder(spark, output_dir)
-    forecast = lifetime_value_prediction(*tables, cutoff, f"{folder}/value_model")
+    if not model_dir:
+        model_dir = f"{folder}/value_model"
+        train_value_model(examples.where(F.col("cutoff") < cutoff)).write().overwrite().save(model_dir)
+    forecast = predict_value(PipelineModel.load(model_dir), examples.where(F.col("cutoff") == cutoff))
     predictions = write_table(forecast, f"{folder}/lifetime_value_prediction")
     report(forecast_quality(predictions), f"{folder}/value_model_quality")
     return predictions

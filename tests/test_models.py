@@ -81,6 +81,9 @@ def test_churn_prediction_ranks_and_is_calibrated(spark, data_root, tmp_path):
     assert 1 / 1.5 < scored["churn_probability"].mean() / scored["churned"].mean() < 1.5
     assert spark.read.parquet(f"{tmp_path}/churn_model_quality").first().auc == pytest.approx(auc)
 
+    rescored = COMMANDS["churn_prediction"](spark, f"{data_root}/sf0.1", model_dir=f"{tmp_path}/churn_model")
+    assert_rows(rescored, predictions)
+
 
 def test_the_value_forecast_beats_repeating_the_past(spark, data_root, tmp_path):
     predictions = COMMANDS["lifetime_value_prediction"](spark, f"{data_root}/sf0.1", str(tmp_path))
@@ -92,6 +95,9 @@ def test_the_value_forecast_beats_repeating_the_past(spark, data_root, tmp_path)
     reported = spark.read.parquet(f"{tmp_path}/value_model_quality").first()
     assert reported.rmse == pytest.approx(errors["predicted_value"])
 
+    rescored = COMMANDS["lifetime_value_prediction"](spark, f"{data_root}/sf0.1", model_dir=f"{tmp_path}/value_model")
+    assert_rows(rescored, predictions)
+
 
 @pytest.mark.parametrize("snapshot", ["sample", "messy"])
 def test_the_churn_coefficients_are_the_optimum(spark, data_root, messy_dir, snapshot):
