@@ -84,20 +84,22 @@ def usage_features(events: DataFrame, cutoffs: Sequence[date], count_late_rows:
 
 def billing_features(subscriptions: DataFrame, invoices: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The amounts invoiced in the last 30, 90 and 180 days, and the latest charge in that time."""
+    spans = {f"billed_{days}d": days for days in (_RECENT_DAYS, WINDOW_DAYS, _BILLING_DAYS)}
     dated = F.col("invoice_date").between(min(cutoffs) - timedelta(days=_BILLING_DAYS), max(cutoffs))
-    billed = invoices.where(dated).join(subscriptions, "subscription_id")
     amount = F.col("total_usd")
+    per_subscription = (
+        _looking_back(invoices.where(dated), F.col("invoice_date"), cutoffs, _BILLING_DAYS)
+        .groupBy("subscription_id", "cutoff")
+        .agg(
+            F.max(F.when(amount >= 0, F.struct("invoice_date", "invoice_id", amount))).alias("charge"),
+            *(F.sum(F.when(F.col("age") <= days, amount)).alias(name) for name, days in spans.items()),
+        )
+    )
     return (
-        _looking_back(billed, F.col("invoice_date"), cutoffs, _BILLING_DAYS)
+        per_subscription.join(subscriptions, "subscription_id")
         .where(F.col("created_at") < midnight("cutoff"))
         .groupBy(*KEYS)
-        .agg(
-            F.max_by(amount, F.when(amount >= 0, F.struct("invoice_date", "invoice_id"))).alias("last_charge"),
-            *(
-                F.sum(F.when(F.col("age") <= days, amount)).alias(f"billed_{days}d")
-                for days in (_RECENT_DAYS, WINDOW_DAYS, _BILLING_DAYS)
-            ),
-        )
+        .agg(F.max("charge")["total_usd"].alias("last_charge"), *(F.sum(name).alias(name) for name in spans))
     )
 
 
@@ -109,14 +111,19 @@ def invoiced_values(subscriptions: DataFrame, invoices: DataFrame, cutoffs: Sequ
     day, amount = F.col("invoice_date"), F.col("total_usd")
     later = day >= F.col("cutoff")
     in_reach = invoices.where(day >= F.add_months(F.lit(min(cutoffs)), -months))
-    return (
-        _per_cutoff(in_reach.join(subscriptions, "subscription_id"), cutoffs)
+    per_subscription = (
+        _per_cutoff(in_reach, cutoffs)
         .where((day >= F.add_months("cutoff", -months)) & (day < F.add_months("cutoff", months)))
+        .groupBy("subscription_id", "cutoff")
+        .agg(F.sum(F.when(~later, amount)).alias("before"), F.sum(F.when(later, amount)).alias("after"))
+    )
+    return (
+        per_subscription.join(subscriptions, "subscription_id")
         .groupBy(*KEYS)
         .agg(
-            F.sum(F.when(~later, amount)).alias("past_value"),
-            F.sum(F.when(later, amount)).alias("actual_value"),
-            F.sum(F.when(later & (F.col("created_at") < midnight(max(cutoffs))), amount)).alias("known_value"),
+            F.sum("before").alias("past_value"),
+            F.sum("after").alias("actual_value"),
+            F.sum(F.when(F.col("created_at") < midnight(max(cutoffs)), F.col("after"))).alias("known_value"),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.operators.rows import stack
-from staywise.operators.skew import join_back, rows_sharing
+from staywise.operators.skew import join_back
 from staywise.sources.scratch import materialize
 
 # A block is refined while comparing its texts would take more than this many comparisons per text.
@@ -25,7 +25,8 @@ def nearest_texts(texts: DataFrame, max_edits: int, max_comparisons: int = MAX_C
     has the fewest edits, then the lowest id. The search widens one edit at a time and only for texts
     without a match so far, which keeps dense families such as numbered names cheap.
     """
-    unmatched = texts = materialize(rows_sharing(texts, ["scope"]))
+    alone = texts.groupBy("scope").agg(F.min("id").alias("id"), F.count("*").alias("texts")).where("texts = 1")
+    unmatched = texts = materialize(texts.join(alone, "id", "left_anti"))
     found = []
     for edits in range(1, max_edits + 1):
         pairs = _close_pairs(unmatched, texts, edits, max_comparisons)

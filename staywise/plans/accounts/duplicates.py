@@ -8,7 +8,7 @@ from staywise.functions.text import email_domain, folded
 from staywise.operators.edit_distance import nearest_texts
 from staywise.operators.pairs import matching_pairs
 from staywise.operators.rows import repeat_rows, stack
-from staywise.operators.skew import join_back, rows_sharing
+from staywise.operators.skew import balanced_join, join_back, rows_sharing
 from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_table, read_tables
 
@@ -28,11 +28,10 @@ def duplicate_evidence(customers: DataFrame, members: DataFrame) -> DataFrame:
         F.lower("company_name").alias("name"),
         email_domain("contact_email").alias("domain"),
     )
-    # Spark splits a huge team's part of the join only if the next step does not rely on its partitioning.
+    namesakes = rows_sharing(accounts, ["name", "domain"])
     return (
-        members.dropna(subset=["email"])
-        .join(rows_sharing(accounts, ["name", "domain"]), "customer_id")
-        .hint("rebalance")
+        balanced_join(members, namesakes, ["customer_id"], right_keys=customers)
+        .where("email IS NOT NULL")
         .groupBy("customer_id", "company_name", *DUPLICATE_SIGNALS)
         .agg(F.count("*").alias("seats"))
     )

@@ -7,7 +7,7 @@ import pytest
 from staywise.operators.skew import rows_sharing
 from staywise.plans.accounts.duplicates import duplicate_evidence
 from staywise.plans.activity.log import with_time
-from staywise.sources.snapshot import read_table
+from staywise.sources.snapshot import read_table, read_tables
 from tests.catalog import COMMANDS
 from tests.support import settings
 
@@ -77,19 +77,11 @@ def test_a_tier_is_cut_to_its_leaders_before_the_shuffle(plan_of):
 
 def test_spark_can_split_a_hot_group_that_is_joined_back(splitting, plan_of):
     rows = splitting.range(30_000, numPartitions=10).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
-    assert splits_a_join(rows_sharing(rows, ["key"]), plan_of)
+    sharing = rows_sharing(rows, ["key"])
+    assert len(sharing.collect()) == 10_001
+    assert "skew=true" in plan_of(sharing)
 
 
-def test_spark_can_split_a_huge_team_among_the_duplicates(splitting, plan_of):
-    customers = splitting.range(1_000).selectExpr(
-        "id AS customer_id", "string(id div 2) AS company_name", "'' AS contact_email"
-    )
-    members = splitting.range(30_000, numPartitions=10).selectExpr(
-        "if(id % 3 = 0, 7, id % 1000) AS customer_id", "md5(string(id)) AS email"
-    )
-    assert splits_a_join(duplicate_evidence(customers, members), plan_of)
-
-
-def splits_a_join(df, plan_of) -> bool:
-    df.collect()
-    return "skew=true" in plan_of(df)
+def test_a_huge_team_is_salted_when_looking_for_duplicates(strained, messy_dir, plan_of):
+    evidence = duplicate_evidence(*read_tables(strained, messy_dir, "customers", "team_members"))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, _salt#", plan_of(evidence))
