@@ -61,24 +61,24 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the evidence of each gain, and the logistic weights of 1, evidence and length."""
+    """Dictionaries, the evidence of each gain, and the intercept and slope from evidence to log odds."""
 
     dictionaries: Dictionaries
     evidence_of_gain: tuple[float, ...]
-    weights: tuple[float, float, float]
+    weights: tuple[float, float]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and ``predicted``, 1 from a score of 0.5.
 
     All windows count, so a toxic passage at the end of a very long text is found. Only the text decides,
-    and equal texts score the same. A null or empty text has no evidence and gets the low score of a short
-    clean one. Columns of these two names are replaced, all others kept; an empty table stays empty.
+    and equal texts score the same. A null or empty text has no evidence and gets the low score of any
+    text without. Columns of these two names are replaced, all others kept; an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        inputs = _inputs(*_worst_passages(model.dictionaries.gains(texts), model.evidence_of_gain))
-        return pa.array(_sigmoid(inputs @ np.array(model.weights)))
+        evidence = _worst_passages(model.dictionaries.gains(texts), model.evidence_of_gain)
+        return pa.array(_sigmoid(model.weights[0] + model.weights[1] * evidence))
 
     # Spark does not copy such a function into a later filter, which would score every text twice.
     scored = documents.withColumn("score", F.arrow_udf(score, "double").asNondeterministic()("text"))
@@ -204,41 +204,39 @@ def _calibrate_windows(judged: DataFrame) -> tuple[float, ...]:
     return tuple(np.concatenate([below, np.maximum.accumulate(ratios[_LARGEST_GAIN:])]).tolist())
 
 
-def _worst_passages(gains: pa.ListArray, evidence_of_gain: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the logarithms of the most evidence in consecutive windows and of its window count."""
+def _worst_passages(gains: pa.ListArray, evidence_of_gain: Sequence[float]) -> np.ndarray:
+    """For each text, the most evidence in consecutive windows, on a scale that flattens large values.
+
+    By chance alone that grows with the logarithm of the length, which is therefore taken off.
+    """
     counts = pc.list_value_length(gains).to_numpy()
     evidence = np.array(evidence_of_gain)[gains.flatten().to_numpy() + _LARGEST_GAIN]
     most = np.zeros(len(gains))
     for text, (start, stop) in enumerate(pairwise(offsets_of(counts).tolist())):
         running = np.cumsum(evidence[start:stop])
         most[text] = (running - np.minimum.accumulate(np.minimum(running, 0))).max(initial=0)
-    return np.log1p(most), np.log1p(counts)
-
-
-def _inputs(evidence: np.ndarray, length: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), evidence, length])
+    return np.arcsinh(most - np.log1p(counts))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _calibrate_documents(judged: DataFrame, evidence_of_gain: Sequence[float]) -> tuple[float, float, float]:
-    """A logistic fit over all labelled documents, counted in cells of a twentieth on both logarithmic axes."""
+def _calibrate_documents(judged: DataFrame, evidence_of_gain: Sequence[float]) -> tuple[float, float]:
+    """A logistic fit over all labelled documents, counted by hundredths of their evidence."""
 
-    def cell(gains: pa.Array) -> pa.Array:
-        axes = [np.round(20 * axis) / 20 for axis in _worst_passages(gains, evidence_of_gain)]
-        return pa.StructArray.from_arrays(axes, ["evidence", "length"])
+    def rounded_evidence(gains: pa.Array) -> pa.Array:
+        return pa.array(_worst_passages(gains, evidence_of_gain).round(2))
 
-    placed = judged.select(F.arrow_udf(cell, "evidence double, length double")("gains").alias("cell"), "label")
+    placed = judged.select(F.arrow_udf(rounded_evidence, "double")("gains").alias("evidence"), "label")
     # One clean, empty text is always counted, so that a model without examples finds nothing toxic.
-    cells = [(0, 0, 0, 1), *sorted(placed.groupBy("cell.evidence", "cell.length", "label").count().collect())]
-    evidence, length, label, count = np.array(cells, float).T
-    inputs, weights = _inputs(evidence, length), np.zeros(3)
+    cells = [(0, 0, 1), *sorted(placed.groupBy("evidence", "label").count().collect())]
+    evidence, label, count = np.array(cells, float).T
+    inputs, weights = np.column_stack([np.ones(len(cells)), evidence]), np.zeros(2)
     for _ in range(50):
         predicted = _sigmoid(inputs @ weights)
         slope = inputs.T @ (count * (label - predicted)) - _RIDGE * weights
-        curvature = inputs.T * (count * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(3)
+        curvature = inputs.T * (count * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(2)
         weights += np.linalg.solve(curvature, slope)
     return tuple(weights.tolist())
 
