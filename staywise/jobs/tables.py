@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.utc import midnight, utc_day
-from staywise.operators.increments import stored_matches, unseen_rows
-from staywise.operators.rows import literal_table, stack
+from staywise.functions.utc import utc_day
+from staywise.operators.increments import stored_matches
+from staywise.operators.rows import stack
 from staywise.operators.skew import by_key_size
 from staywise.plans.activity.estimates import daily_user_sketches
 from staywise.plans.activity.log import with_customer
@@ -17,6 +17,7 @@ from staywise.plans.engagement.merge import TOTALS_SCHEMA, combine_totals, event
 from staywise.plans.engagement.segments import with_segment
 from staywise.plans.subscriptions.history import DELETE
 from staywise.sources.batch_tables import REMOVED, VERSION, BatchTable, KeyedTable
+from staywise.sources.history import History, by_week
 from staywise.sources.schemas import TABLES, ddl
 from staywise.sources.scratch import cached
 
@@ -29,19 +30,24 @@ class CleanEventsTable:
             "user_id bigint, customer_id string, event_type string, timestamp timestamp,"
             " session_duration double, event_date date"
         )
-        self._events = BatchTable(spark, path, schema)
+        self._events = History(spark, path, schema, by_week("event_date", "user_id", "customer_id"))
 
     def append(self, events: DataFrame, batch: int) -> DataFrame:
         """Store those of a batch's ``plausible_events`` that no earlier batch has, and return them."""
         dated = events.withColumn("event_date", utc_day("timestamp"))
-        with unseen_rows(dated, self._events.read_before(batch), dated.columns, "event_date") as new:
-            return self._events.write(batch, new.sortWithinPartitions("event_date"))
+        with self._events.unseen(batch, dated, dated.columns) as new:
+            return self._events.write(batch, new)
 
     def read(self) -> DataFrame:
         """All events so far."""
         return self._events.read().select(*CLEAN_COLUMNS)
 
 
+def load_checksum() -> Column:
+    """An aggregate over log rows that changes when a row is added."""
+    return F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("log_id"))).alias("checksum")
+
+
 class WeeklySessionsTable:
     """The weekly sessions report, kept exact while the activity log is loaded piece by piece.
 
@@ -51,7 +57,7 @@ class WeeklySessionsTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._sessions = BatchTable(spark, f"{folder}/sessions", "customer_id bigint, monday date, duration double")
-        self._receipts = BatchTable(spark, f"{folder}/loads", "load string, batch bigint")
+        self._receipts = BatchTable(spark, f"{folder}/loads", "load string, checksum bigint")
         self._weeks = KeyedTable(
             spark,
             f"{folder}/weekly_sessions",
@@ -63,6 +69,10 @@ class WeeklySessionsTable:
         """The names of the loads that have been completed."""
         return self._receipts.batches()
 
+    def checksums(self) -> dict[str, int]:
+        """The :func:`load_checksum` of each completed load."""
+        return dict(self._receipts.read().collect())
+
     def load(self, name: str, logs: DataFrame) -> None:
         """Add log rows under a name. Loading a name again, with the same rows or more, replaces it."""
         added = self._sessions.write(name, session_weeks(with_customer(logs)).sortWithinPartitions("monday"))
@@ -71,7 +81,7 @@ class WeeklySessionsTable:
         with cached(stored_matches(other_loads, added, WEEK_KEYS, "monday")) as earlier:
             affected = stack([earlier, added]).withColumn("week_hash", F.xxhash64(*WEEK_KEYS))
             self._weeks.upsert(batch, by_key_size(summarize_weeks, "week_hash", affected))
-        self._receipts.write(name, literal_table(logs.sparkSession, [(name, batch)], self._receipts.schema))
+        self._receipts.write(name, logs.agg(F.lit(name).alias("load"), load_checksum()))
 
     def read(self) -> DataFrame:
         """The report over everything loaded so far."""
@@ -82,23 +92,15 @@ class UserSketchesTable:
     """One summary of at most 16 KB for each day's users, from which any span of days can be estimated."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "event_date date, users binary, received_at timestamp"
+        schema = "event_date date, users binary"
         self._days = KeyedTable(spark, f"{folder}/daily_user_sketches", schema, keys=["event_date"])
 
     def update(self, logs: DataFrame) -> None:
-        """Merge in the rows received since the last update. Meeting a user again changes no summary."""
-        stored = self._days.read()
-        if self._days.batches():
-            (last_seen,) = stored.agg(F.unix_micros(F.max("received_at"))).first()
-            logs = logs if last_seen is None else logs.where(f"received_at >= timestamp_micros({last_seen})")
+        """Merge in log rows of any date. Meeting a user again changes no summary."""
         merged = (
-            stack([stored, daily_user_sketches(logs).withColumn("reached", F.lit(True))])
+            stack([self._days.read(), daily_user_sketches(logs).withColumn("reached", F.lit(True))])
             .groupBy("event_date")
-            .agg(
-                F.hll_union_agg("users").alias("users"),
-                F.max("received_at").alias("received_at"),
-                F.bool_or("reached").alias("reached"),
-            )
+            .agg(F.hll_union_agg("users").alias("users"), F.bool_or("reached").alias("reached"))
         )
         self._days.upsert(self._days.next_batch(), merged.where("reached"))
 
@@ -138,8 +140,8 @@ class SubscriptionsTable:
 class SegmentsTable:
     """The engagement segments, with one state for each day on which they were refreshed.
 
-    A refresh cleans only the events received since the one before, and adds their totals to the stored
-    ones. Segments are relative, so all customers are then ranked again, but only changes are written.
+    A refresh cleans only the events that it is given, and adds the totals of the new ones to those
+    stored. Segments are relative, so all customers are then ranked again, but only changes are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -153,13 +155,10 @@ class SegmentsTable:
         return [date.fromordinal(batch) for batch in self._rows.batches()]
 
     def refresh(self, day: date, customers: DataFrame, subscriptions: DataFrame, events: DataFrame) -> None:
-        """Store the state of a day, or replace it. ``events`` must hold all that was received before it."""
-        last_refresh = max(self.refreshed_on(), default=None)
-        if last_refresh:
-            if last_refresh > day:
-                raise ValueError(f"the segments have already been refreshed for a day after {day}")
-            events = events.where(F.col("received_at").isNull() | (F.col("received_at") >= midnight(last_refresh)))
-        load = len(self._totals.batches())
+        """Store the state of a day, or replace it. ``events`` holds what no refresh has seen, and may hold more."""
+        if self._rows.next_batch() - 1 > day.toordinal():
+            raise ValueError(f"the segments have already been refreshed for a day after {day}")
+        load = self._totals.next_batch()
         self._totals.write(load, event_totals(self._events.append(plausible_events(events), load)))
         usage = with_usage(subscribers(customers, subscriptions), combine_totals(self._totals.read()))
         self._rows.replace(day.toordinal(), self.read(before=day), with_segment(usage))

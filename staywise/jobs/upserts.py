@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.utc import midnight, utc_day
-from staywise.jobs.tables import SegmentsTable, SubscriptionsTable, UserSketchesTable, WeeklySessionsTable
+from staywise.jobs.tables import (
+    SegmentsTable,
+    SubscriptionsTable,
+    UserSketchesTable,
+    WeeklySessionsTable,
+    load_checksum,
+)
 from staywise.plans.activity.estimates import approx_rolling_active_users
 from staywise.plans.engagement.segments import segment_movements
 from staywise.plans.subscriptions.history import subscription_status_history
+from staywise.sources.arrivals import FileLedger
 from staywise.sources.files import write_table
 from staywise.sources.scratch import output_folder
 from staywise.sources.snapshot import read_checked_tables
@@ -20,14 +27,14 @@ from staywise.vocabulary import DEFAULT_AS_OF
 def run_weekly_sessions_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the activity log into the stored weekly sessions, one quarter of arrival at a time.
 
-    A later run skips the quarters already loaded, except the newest, which may have grown since.
+    A later run loads only the quarters that have gained rows since, however old they are.
     """
     (logs,) = read_checked_tables(spark, data_dir, "user_activity_logs")
     table = WeeklySessionsTable(spark, output_folder(spark, output_dir))
-    closed = table.loaded()[:-1]
-    quarters = logs.select(F.trunc(utc_day("received_at"), "quarter").alias("start")).distinct().collect()
-    for start in sorted(quarter.start for quarter in quarters):
-        if start.isoformat() not in closed:
+    loaded = table.checksums()
+    quarters = logs.groupBy(F.trunc(utc_day("received_at"), "quarter")).agg(load_checksum())
+    for start, checksum in sorted(quarters.collect()):
+        if loaded.get(start.isoformat()) != checksum:
             arrival, end = F.col("received_at"), F.add_months(F.lit(start), 3)
             table.load(start.isoformat(), logs.where((arrival >= midnight(start)) & (arrival < midnight(end))))
     return table.read()
@@ -35,8 +42,10 @@ def run_weekly_sessions_upsert(spark: SparkSession, data_dir: str, output_dir: s
 
 def run_approx_rolling_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update a small stored summary of each day's users and estimate rolling active users from those alone."""
-    table = UserSketchesTable(spark, output_folder(spark, output_dir))
-    table.update(*read_checked_tables(spark, data_dir, "user_activity_logs"))
+    folder = output_folder(spark, output_dir)
+    table = UserSketchesTable(spark, folder)
+    with FileLedger(spark, f"{folder}/sketched_files").new_rows(data_dir, "user_activity_logs") as logs:
+        table.update(logs)
     return approx_rolling_active_users(table.read())
 
 
@@ -67,16 +76,17 @@ def run_engagement_segments_refresh(
 ) -> DataFrame:
     """Bring the stored segments up to date and show who moved since the refresh before.
 
-    A table without an earlier state first gets that of the start of the month.
+    A table without an earlier state first gets that of the start of the month. A later run reads only
+    the event files that are new or have changed.
     """
-    customers, subscriptions, events = read_checked_tables(
-        spark, data_dir, "customers", "subscriptions", "product_events"
-    )
-    table = SegmentsTable(spark, output_folder(spark, output_dir))
-    if not table.refreshed_on():
-        opening = as_of.replace(day=1)
-        earlier_subscriptions = subscriptions.where(F.col("created_at") < midnight(opening))
-        earlier_events = events.where(F.col("received_at") < midnight(opening))
-        table.refresh(opening - timedelta(days=1), customers, earlier_subscriptions, earlier_events)
-    table.refresh(as_of, customers, subscriptions, events)
+    customers, subscriptions = read_checked_tables(spark, data_dir, "customers", "subscriptions")
+    folder = output_folder(spark, output_dir)
+    table = SegmentsTable(spark, folder)
+    with FileLedger(spark, f"{folder}/segmented_files").new_rows(data_dir, "product_events") as events:
+        if not table.refreshed_on():
+            opening = as_of.replace(day=1)
+            earlier_subscriptions = subscriptions.where(F.col("created_at") < midnight(opening))
+            earlier_events = events.where(F.col("received_at") < midnight(opening))
+            table.refresh(opening - timedelta(days=1), customers, earlier_subscriptions, earlier_events)
+        table.refresh(as_of, customers, subscriptions, events)
     return segment_movements(table.read(before=as_of), table.read())

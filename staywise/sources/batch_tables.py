@@ -5,29 +5,21 @@ is written again replaces itself, so a job that stopped anywhere can simply be r
 costs as much as the batch, however large the table is. One job writes to a table at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staywise.operators.rows import join_null_safe, literal_table, stack
+from staywise.sources.files import exists, names_in, partitioned_writer
 
 VERSION = "row_version"
 REMOVED = "row_removed"
 
 
-def _complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path
-    files = path(parent).getFileSystem(context._jsc.hadoopConfiguration())
-    if not files.exists(path(parent)):
-        return []
-    folders = [status.getPath() for status in files.listStatus(path(parent))]
-    return sorted(folder.getName() for folder in folders if files.exists(path(folder, "_SUCCESS")))
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose rows are those of all its batches."""
@@ -35,18 +27,32 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: str | None = None
+
+    def has(self, batch: str | int) -> bool:
+        """Whether a batch is complete."""
+        return exists(self.spark, f"{self.path}/{batch}/_SUCCESS")
 
     def batches(self) -> list[str]:
         """The names of the complete batches."""
-        return _complete_folders(self.spark, self.path)
+        return sorted(filter(self.has, names_in(self.spark, self.path)))
+
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """For a table whose batches are numbered: the complete ones, each checked only when it is reached."""
+        numbers = sorted((int(name) for name in names_in(self.spark, self.path) if name.isdigit()), reverse=True)
+        return (number for number in numbers if (before is None or number < before) and self.has(number))
 
     def numbered_batches(self, before: int | None = None) -> list[int]:
-        """For a table whose batches are numbered: their numbers in rising order."""
-        return sorted(number for number in map(int, self.batches()) if before is None or number < before)
+        """The numbers of the complete batches in rising order."""
+        return sorted(self.newest_first(before))
+
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return next(self.newest_first(), -1) + 1
 
     def write(self, batch: str | int, rows: DataFrame) -> DataFrame:
         """Add or replace a batch and return it as stored."""
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        writer = partitioned_writer(rows.select(*StructType.fromDDL(self.schema).names), self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{batch}", mode="overwrite")
         return self.read([batch])
@@ -56,11 +62,9 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch}" for batch in batches))
-
-    def read_before(self, batch: int) -> DataFrame:
-        """The rows of the numbered batches before one. An earlier attempt at that batch is not among them."""
-        return self.read(self.numbered_batches(batch))
+        reader, folders = self.spark.read.schema(self.schema), [f"{self.path}/{batch}" for batch in batches]
+        # Spark finds partitions below one folder at a time.
+        return stack(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
 
 
 class KeyedTable:
@@ -83,7 +87,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last applied batch."""
-        return max(self.batches(), default=-1) + 1
+        return self._changes.next_batch()
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Apply the next batch, or the last one again. It has at most one row per key.
@@ -112,8 +116,8 @@ class KeyedTable:
         return self._latest_versions(before).where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
     def _live_folders(self, before: int | None) -> tuple[list[int], list[int]]:
-        base = self._bases.numbered_batches(before)[-1:]
-        return base, [batch for batch in self._changes.numbered_batches(before) if not base or batch > base[0]]
+        base = list(islice(self._bases.newest_first(before), 1))
+        return base, sorted(takewhile(lambda batch: not base or batch > base[0], self._changes.newest_first(before)))
 
     def _latest_versions(self, before: int | None) -> DataFrame:
         base, changes = self._live_folders(before)

@@ -1,6 +1,6 @@
 """Parquet and CSV outputs. A write replaces whatever an earlier or interrupted run left of that table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 with UTC instants. Null is an empty field and empty text is "".
@@ -18,14 +18,33 @@ _CSV_FORMAT = {
 _UNUSED_NULL_MARKER = "\uffff\u0000"
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path of any store that Spark reads."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    store, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in store.listStatus(location)] if store.exists(location) else []
+
+
+def partitioned_writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """A writer with a folder for each value of a column, if one is named. Overwriting replaces them all."""
+    # Rebalancing gives few files per value, yet lets several tasks share a very frequent value.
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    return writer.option("partitionOverwriteMode", "static")
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    if partition_by:
-        # Rebalancing gives few files per value, yet lets several tasks share a very frequent value.
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = df.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    partitioned_writer(df, partition_by).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

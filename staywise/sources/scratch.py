@@ -34,14 +34,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a result once and continue from the written table.
 
     Like ``checkpoint()`` this cuts the lineage. As the table is Parquet, later steps also read only
     the columns they need, and Spark chooses their joins from its true size.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Live views of the activity log."""
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.functions.parsing import event_time
 from staywise.functions.utc import HOUR_SECONDS, hour_start
-from staywise.operators.increments import stored_matches
 from staywise.operators.rows import stack
 from staywise.plans.activity.funnel import onboarding_progress, stage_events
 from staywise.plans.activity.leaders import engagement_scores, highest_scores
 from staywise.plans.activity.log import with_time
 from staywise.plans.activity.retention import MASK_KEYS, count_returners, day_masks, feature_uses
 from staywise.sources.batch_tables import BatchTable, KeyedTable
+from staywise.sources.history import History, by_hash, by_week
 from staywise.sources.schemas import ddl
 from staywise.sources.snapshot import stream_table
 from staywise.streaming.job import StreamJob
@@ -60,7 +61,7 @@ class FeatureRetention(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         mask_schema = "feature string, user_id bigint, first_day date, mask bigint"
-        self._masks = BatchTable(spark, f"{self.folder}/day_masks", mask_schema)
+        self._masks = History(spark, f"{self.folder}/day_masks", mask_schema, by_week("first_day"))
         schema = "feature string, date string, dau bigint, retention_7d bigint"
         self._counts = KeyedTable(spark, f"{self.folder}/feature_retention", schema, keys=["feature", "date"])
 
@@ -68,8 +69,8 @@ class FeatureRetention(StreamJob):
         return {"feature_retention": feature_uses(logs).writeStream.foreachBatch(self._add_uses)}
 
     def _add_uses(self, uses: DataFrame, batch: int) -> None:
-        new = self._masks.write(batch, day_masks(uses).sortWithinPartitions("first_day"))
-        earlier = stored_matches(self._masks.read_before(batch), new, MASK_KEYS, "first_day")
+        new = self._masks.write(batch, day_masks(uses))
+        earlier = self._masks.matches(batch, new, MASK_KEYS)
         corrections = (
             new.join(earlier.groupBy(*MASK_KEYS).agg(F.bit_or("mask").alias("old")), MASK_KEYS, "left")
             .selectExpr(*MASK_KEYS, "stack(2, old, -1, mask | coalesce(old, 0), 1) AS (mask, sign)")
@@ -99,7 +100,7 @@ class OnboardingProgress(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         event_schema = "user_id bigint, micros bigint, stage_index int"
-        self._events = BatchTable(spark, f"{self.folder}/stage_events", event_schema)
+        self._events = History(spark, f"{self.folder}/stage_events", event_schema, by_hash("user_id"))
         schema = "user_id bigint, signup_at timestamp, stage_index int, stage string, reached_at timestamp"
         self._users = KeyedTable(spark, f"{self.folder}/onboarding_progress", schema, keys=["user_id"])
 
@@ -108,7 +109,7 @@ class OnboardingProgress(StreamJob):
 
     def _add_events(self, events: DataFrame, batch: int) -> None:
         new = self._events.write(batch, events)
-        known = stored_matches(self._events.read_before(batch), new, ["user_id"])
+        known = self._events.matches(batch, new, ["user_id"])
         self._users.upsert(batch, onboarding_progress(stack([known, new])))
 
     def read(self) -> DataFrame:
@@ -134,7 +135,7 @@ class TopEngagedCustomers(StreamJob):
         self._lists.write(batch, highest_scores(scores))
 
     def _list_before(self, batch: int | None) -> DataFrame:
-        return self._lists.read(self._lists.numbered_batches(batch)[-1:])
+        return self._lists.read(list(islice(self._lists.newest_first(batch), 1)))
 
     def read(self) -> DataFrame:
         return highest_scores(self._list_before(None))

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from staywise.operators.increments import stored_matches
 from staywise.operators.rows import stack
 from staywise.plans.subscriptions.changes import downgrade_alerts
-from staywise.sources.batch_tables import BatchTable, KeyedTable
+from staywise.sources.batch_tables import KeyedTable
+from staywise.sources.history import History, by_hash
 from staywise.sources.scratch import cached
 from staywise.sources.snapshot import read_checked_tables, stream_table
 from staywise.streaming.job import StreamJob
@@ -24,10 +25,11 @@ class DowngradeAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._history = BatchTable(
+        self._history = History(
             spark,
             f"{self.folder}/account_history",
             "customer_id bigint, created_at timestamp, subscription_id bigint, plan_id bigint",
+            by_hash("customer_id"),
         )
         schema = "subscription_id bigint, customer_id bigint, downgraded_at timestamp, tickets bigint"
         self._alerts = KeyedTable(spark, f"{self.folder}/downgrade_alerts", schema, keys=["subscription_id"])
@@ -40,7 +42,7 @@ class DowngradeAlerts(StreamJob):
     def _reassess(self, rows: DataFrame, plans: DataFrame, batch: int) -> None:
         new = self._history.write(batch, rows)
         raised = stored_matches(self._alerts.read(before=batch), new, ["customer_id"])
-        with cached(stored_matches(self._history.read_before(batch), new, ["customer_id"])) as earlier:
+        with cached(self._history.matches(batch, new, ["customer_id"])) as earlier:
             history, is_ticket = stack([earlier, new]), F.col("subscription_id").isNull()
             due = downgrade_alerts(history.where(~is_ticket), plans, history.where(is_ticket))
             self._alerts.replace(batch, raised, due)

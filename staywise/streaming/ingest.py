@@ -10,9 +10,9 @@ from staywise.functions.arithmetic import or_zero
 from staywise.functions.json_values import as_time_text, declared_fields
 from staywise.functions.parsing import event_time
 from staywise.functions.utc import utc_day
-from staywise.operators.increments import unseen_rows
 from staywise.operators.rows import literal_table, stack
 from staywise.sources.batch_tables import BatchTable
+from staywise.sources.history import History, by_week
 from staywise.sources.schemas import ddl
 from staywise.sources.scratch import cached
 from staywise.sources.snapshot import stream_table
@@ -20,8 +20,9 @@ from staywise.streaming.job import StreamJob
 
 _DOCUMENT_SCHEMA = f"{ddl('document_exports')}, event_date date, batch bigint"
 
-# The date follows from the text. It is part of the key so that a copy is looked for on that day only.
-_DOCUMENT_KEY = ["collection_name", "event_date", "line_text"]
+# The date follows from the text. It is part of the key so that a copy is looked for in that week only.
+_KEY = ["collection_name", "event_date", "digest"]
+_KEY_SCHEMA = "collection_name string, event_date date, digest binary"
 
 
 class DocumentIngest(StreamJob):
@@ -34,6 +35,7 @@ class DocumentIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantined_lines", ddl("document_exports"))
         self._arrivals = BatchTable(spark, f"{self.folder}/line_counts", "collection_name string, lines bigint")
+        self._seen = History(spark, f"{self.folder}/document_digests", _KEY_SCHEMA, by_week("event_date", "digest"))
 
     def sinks(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
         examined = (
@@ -50,22 +52,24 @@ class DocumentIngest(StreamJob):
     def _route(self, lines: DataFrame, batch: int) -> None:
         with cached(lines):
             self.quarantine.write(batch, lines.where("NOT is_document"))
-            documents = lines.where("is_document").drop("is_document")
-            with unseen_rows(documents, self.documents(before=batch), _DOCUMENT_KEY, "event_date") as new:
-                by_day = new.withColumn("batch", F.lit(batch)).sortWithinPartitions("collection_name", "event_date")
+            documents = lines.where("is_document").withColumn("digest", F.unhex(F.sha2("line_text", 256)))
+            with self._seen.unseen(batch, documents, _KEY) as unseen, cached(unseen) as new:
+                self._seen.write(batch, new)
+                stored = new.drop("is_document", "digest").withColumn("batch", F.lit(batch))
+                by_day = stored.sortWithinPartitions("collection_name", "event_date")
                 writer = by_day.write.partitionBy("collection_name", "batch").mode("overwrite")
                 writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/documents")
             # The line counts come last, because they mark the batch as complete.
             self._arrivals.write(batch, lines.groupBy("collection_name").agg(F.count("*").alias("lines")))
 
-    def documents(self, before: int | None = None) -> DataFrame:
+    def documents(self) -> DataFrame:
         """The documents of the complete batches, each with the file and line of the copy that was kept."""
-        complete = self._arrivals.numbered_batches(before)
+        complete = self._arrivals.next_batch()
         if not complete:
             return literal_table(self.spark, [], _DOCUMENT_SCHEMA)
         stored = self.spark.read.schema(_DOCUMENT_SCHEMA).parquet(f"{self.folder}/documents")
         # Spark reads an empty partition value back as null.
-        return stored.where(F.col("batch") <= complete[-1]).fillna({"collection_name": ""})
+        return stored.where(F.col("batch") < complete).fillna({"collection_name": ""})
 
     def read(self) -> DataFrame:
         """What has become of each collection's lines."""

@@ -68,6 +68,13 @@ def write_snapshot(folder: Path, records: Mapping[str, Iterable[Mapping]]) -> st
     return str(folder)
 
 
+def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
+    """Add a file to a table of a growing snapshot."""
+    folder = inbox / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 class Crash(Exception):
     """Stands for a job being killed."""
 

@@ -1,5 +1,6 @@
 """Reading and writing: nothing is lost, changed or left over."""
 
+import os
 import csv
 import gzip
 from datetime import date
@@ -11,12 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from staywise.operators.rows import literal_table
+from staywise.sources.arrivals import FileLedger
 from staywise.sources.batch_tables import BatchTable, KeyedTable
 from staywise.sources.exports import read_export_folder
 from staywise.sources.files import write_csv, write_table
+from staywise.sources.history import History, by_week
 from staywise.sources.scratch import materialize, scratch_folder
 from staywise.sources.snapshot import SchemaError, read_checked_tables, stream_table
-from tests.support import assert_rows, at, settings, write_snapshot
+from tests.support import Crash, arrow_table, assert_rows, at, deliver, settings, write_snapshot
 
 
 def test_one_error_names_every_mismatch(spark, tmp_path):
@@ -97,7 +100,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     write_snapshot(tmp_path / "11", {"plans": [{}]})
     assert stored.numbered_batches() == [2, 10]
     assert_rows(stored.read(), zip([0, 1, 10, 11]))
-    assert_rows(stored.read_before(10), zip([0, 1]))
+    assert_rows(stored.read(stored.numbered_batches(before=10)), zip([0, 1]))
 
 
 def test_a_keyed_table_follows_its_changes_through_merges(spark, tmp_path):
@@ -109,3 +112,51 @@ def test_a_keyed_table_follows_its_changes_through_merges(spark, tmp_path):
     for batch, state in enumerate(states):
         assert_rows(stored.read(before=batch + 1), state.items())
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
+def test_a_batch_reads_only_the_partitions_of_a_long_history_that_it_reaches(spark, tmp_path):
+    schema, days = "day date, value int", [date(2025, 1, 1), date(2025, 6, 1), None]
+    history = History(spark, str(tmp_path), schema, by_week("day"))
+    assert_rows(history.read(), [])
+    for batch in [*range(40), 39, 40]:
+        history.write(batch, literal_table(spark, [(days[batch % 3], batch)], schema))
+    assert_rows(history.read(), [(days[batch % 3], batch) for batch in range(41)])
+    assert len({Path(file).parents[1] for file in history.read().inputFiles()}) == 5 + 1
+
+    # The damage to all other weeks is made up for the test: reading one of them would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if pq.read_table(file)["day"][0].as_py() != days[1]:
+            file.write_text("not Parquet")
+    arrivals = literal_table(spark, [(days[1], 4), (days[1], 5), (days[1], 40)], schema)
+    assert_rows(history.matches(41, arrivals, ["day", "value"]), [(days[1], 4), (days[1], 40)])
+
+
+def test_unseen_rows_treat_nulls_as_equal(spark, tmp_path):
+    schema, day = "day date, value int", date(2025, 1, 1)
+    history = History(spark, str(tmp_path), schema, by_week("day", "value"))
+    history.write(0, literal_table(spark, [(day, None), (None, 1), (None, None)], schema))
+    arrivals = literal_table(spark, [(day, None), (None, 1), (None, None), (None, 2), (None, 2), (day, 1)], schema)
+    with history.unseen(1, arrivals, ["day", "value"]) as new:
+        assert_rows(new, [(None, 2), (day, 1)])
+
+
+def test_a_file_is_offered_until_it_was_consumed_and_then_never_opened(spark, tmp_path):
+    ledger, inbox = FileLedger(spark, str(tmp_path / "ledger")), tmp_path / "in box"
+
+    def expect(*ticket_ids):
+        with ledger.new_rows(str(inbox), "support_tickets") as rows:
+            assert_rows(rows.select("ticket_id"), zip(ticket_ids))
+
+    deliver(inbox, "support_tickets", arrow_table("support_tickets", [{"ticket_id": 1}]))
+    with pytest.raises(Crash), ledger.new_rows(str(inbox), "support_tickets"):
+        raise Crash
+    expect(1)
+    expect()
+
+    # The damage is made up for the test, and leaves the file's size and date as they were.
+    first = inbox / "support_tickets.parquet" / "0.parquet"
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    pq.write_table(arrow_table("support_tickets", [{"ticket_id": 2}]), first.with_name("0-late.parquet"))
+    expect(2)

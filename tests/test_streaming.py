@@ -14,7 +14,7 @@ from staywise.streaming.alerts import run_stream_downgrade_alerts
 from staywise.streaming.ingest import DocumentIngest
 from tests.catalog import COMMANDS, STATEMENTS
 from tests.messy_data import messy_records
-from tests.support import arrow_table, assert_rows, assert_table, at, crash_after_writing, expected, rows_of
+from tests.support import arrow_table, assert_rows, assert_table, at, crash_after_writing, deliver, expected, rows_of
 
 # For each stream: its feeds, and the table after whose write it is killed.
 STREAMS = {
@@ -29,12 +29,6 @@ STREAMS = {
 }
 
 
-def deliver(inbox, name, rows):
-    folder = inbox / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 def shuffled_thirds(rows):
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
     return [rows.take(order[start::3]) for start in range(3)]
