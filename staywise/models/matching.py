@@ -1,10 +1,12 @@
 """The probability that two accounts are one company, learned without labels.
 
 This is the record-linkage model of Fellegi and Sunter (1969), fitted by expectation-maximisation.
-Spark finds and compares the pairs; the fit needs only the count of each of the 64 possible patterns.
+Spark finds and compares the pairs; the fit needs only the count of each of the 64 possible patterns,
+and how often any two accounts agree by chance.
 """
 
-import itertools
+import math
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +14,17 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.text import core_name, email_domain, folded
-from staywise.operators.components import link_by_keys
-from staywise.operators.pairs import numbered
-from staywise.operators.rows import stack
+from staywise.operators.pairs import matching_pairs, numbered
+from staywise.operators.rows import literal_table, stack
 from staywise.operators.skew import join_back, rows_sharing
-from staywise.operators.windows import with_position
-from staywise.plans.accounts.duplicates import member_addresses, similar_company_names, team_sizes
+from staywise.operators.windows import over_groups, previous, with_position
+from staywise.plans.accounts.duplicates import (
+    DUPLICATE_SIGNALS,
+    duplicate_evidence,
+    member_addresses,
+    similar_company_names,
+    team_sizes,
+)
 from staywise.session import concurrently
 from staywise.sources.files import write_table
 from staywise.sources.scratch import materialize, output_folder
@@ -36,58 +43,67 @@ _STRONG_OVERLAP = 0.25
 # A domain with more company names than this is taken for a mail provider's, and sharing it is weak evidence.
 _COMPANY_DOMAIN_NAMES = 10
 
-# Imaginary pairs at each level among matches and non-matches. They start the fit and steady small ones.
+# Imaginary matches at each level of agreement. They start the fit and steady a small one.
 _PRIOR_MATCHES = np.array([0.2, 0.4, 1.4])
-_PRIOR_OTHERS = np.array([1.4, 0.4, 0.2])
 _ITERATIONS = 200
 
-
-def candidate_pairs(identities: DataFrame, shared_seats: DataFrame, similar_names: DataFrame) -> DataFrame:
-    """``customer_id_1 < customer_id_2`` for the accounts that are worth comparing.
-
-    For every combination of name, domain and member address, an account is paired with the oldest one
-    that shares it, and besides with the closest name on its domain. So any two accounts that agree in
-    some signals are connected by pairs that agree in the same, without listing every pair of a group.
-    """
-    fields = ("name", "domain", "address")
-    blocks = (
-        F.when(
-            F.expr(" AND ".join(f"{field} IS NOT NULL" for field in shared)),
-            F.struct(*(F.col(field) if field in shared else F.lit("").alias(field) for field in fields)),
-        )
-        for size in (1, 2, 3)
-        for shared in itertools.combinations(fields, size)
-    )
-    blocked = stack([identities, shared_seats]).select("customer_id", F.inline(F.array_compact(F.array(*blocks))))
-    typos = similar_names.selectExpr("customer_id AS a", "match_id AS b")
-    links = stack([link_by_keys(blocked, fields, "customer_id"), typos]).where("a != b")
-    return links.selectExpr("least(a, b) AS customer_id_1", "greatest(a, b) AS customer_id_2").distinct()
+_FIELDS = ("name", "domain", "address")
 
 
-def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """The candidate pairs with their names, domains, ``shared_members`` and the three :data:`SIGNALS`."""
+def account_profiles(customers: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account's comparable ``name``, ``domain`` and ``team`` size, and its seats with a shared ``address``."""
     identities = materialize(
         customers.withColumns({"name": core_name("company_name"), "domain": folded(email_domain("contact_email"))})
     )
     addresses = member_addresses(members).distinct()
-    profiles, shared_seats, similar_names = concurrently(
-        customers.sparkSession,
-        [
-            lambda: materialize(_profiles(identities, addresses)),
-            lambda: materialize(rows_sharing(addresses, ["address"]).join(identities, "customer_id")),
-            lambda: similar_company_names(identities.withColumn("company_name", F.col("name"))),
-        ],
-    )
-    pairs = candidate_pairs(identities, shared_seats, similar_names)
-    pairs = materialize(pairs.join(numbered(profiles, 1), "customer_id_1").join(numbered(profiles, 2), "customer_id_2"))
+    domains = identities.groupBy("domain").agg((F.count_distinct("name") > _COMPANY_DOMAIN_NAMES).alias("on_provider"))
+    profiles = join_back(identities, domains, ["domain"]).join(team_sizes(addresses), "customer_id", "left")
+    return materialize(profiles), materialize(rows_sharing(addresses, ["address"]).join(identities, "customer_id"))
 
+
+def candidate_pairs(profiles: DataFrame, shared_seats: DataFrame, members: DataFrame) -> DataFrame:
+    """``customer_id_1 < customer_id_2`` for the accounts that are worth comparing.
+
+    These are all pairs that share name, domain and a member, whether as written or as compared here,
+    and each account with the closest name on its domain. Accounts that share only one or two of the three
+    are paired in a chain, so that all are connected without every pair of a large group being listed.
+    """
+    as_written = duplicate_evidence(profiles, members)
+    finders = [
+        lambda: matching_pairs(shared_seats, _FIELDS, "customer_id").select(*_PAIR),
+        lambda: matching_pairs(materialize(as_written), DUPLICATE_SIGNALS, "customer_id").select(*_PAIR),
+        lambda: similar_company_names(profiles.withColumn("company_name", F.col("name"))).drop("edits"),
+        lambda: _chains(profiles, shared_seats),
+    ]
+    links = stack(found.toDF("a", "b") for found in concurrently(profiles.sparkSession, finders)).where("a != b")
+    return links.select(F.least("a", "b"), F.greatest("a", "b")).toDF(*_PAIR).distinct()
+
+
+def _chains(profiles: DataFrame, shared_seats: DataFrame) -> DataFrame:
+    """Each account with the next older one of every group. A mail provider's domain alone makes no group."""
+    groups = [
+        (profiles, ["name"]),
+        (profiles.where("NOT on_provider"), ["domain"]),
+        (profiles, ["name", "domain"]),
+        (shared_seats, ["address"]),
+        (shared_seats, ["name", "address"]),
+        (shared_seats, ["domain", "address"]),
+    ]
+    grouped = stack(rows.select("customer_id", *shared).dropna() for rows, shared in groups)
+    chained = over_groups(grouped, _FIELDS, ["customer_id"], {"older": previous("customer_id")}, spread=True)
+    return chained.select("older", "customer_id")
+
+
+def compare_accounts(pairs: DataFrame, profiles: DataFrame, shared_seats: DataFrame) -> DataFrame:
+    """The pairs with their names, domains, ``shared_members`` and the three :data:`SIGNALS`."""
+    pairs = materialize(pairs.join(numbered(profiles, 1), "customer_id_1").join(numbered(profiles, 2), "customer_id_2"))
     edits = F.levenshtein("name_1", "name_2", _TYPO_EDITS)
     shared = or_zero("count")
     overlap = ratio(shared, F.col("team_1") + F.col("team_2") - shared)
     same_domain = F.col("domain_1") == F.col("domain_2")
     agreements = {
         "name_agreement": (edits >= 0, edits == 0),
-        "domain_agreement": (same_domain, same_domain & (F.col("names_on_domain_1") <= _COMPANY_DOMAIN_NAMES)),
+        "domain_agreement": (same_domain, same_domain & ~F.col("on_provider_1")),
         "team_agreement": (overlap > 0, (overlap >= _STRONG_OVERLAP) | (shared > 1)),
     }
     return pairs.join(_shared_members(pairs, shared_seats), _PAIR, "left").select(
@@ -102,11 +118,6 @@ def compare_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(identities: DataFrame, addresses: DataFrame) -> DataFrame:
-    domains = identities.groupBy("domain").agg(F.count_distinct("name").alias("names_on_domain"))
-    return join_back(identities, domains, ["domain"]).join(team_sizes(addresses), "customer_id", "left")
-
-
 def _shared_members(pairs: DataFrame, seats: DataFrame) -> DataFrame:
     """Only the smaller team is looked up in the larger, so a huge account costs no more than its partners."""
     return (
@@ -120,31 +131,53 @@ def _shared_members(pairs: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
-def fit_match_model(compared: DataFrame) -> DataFrame:
-    """One row per pattern of signals that occurs, with its ``pairs`` and their ``match_probability``."""
-    counted = compared.groupBy(*SIGNALS).agg(F.count("*").alias("pairs"))
-    patterns = counted.toArrow().sort_by([(signal, "ascending") for signal in SIGNALS])
-    levels = np.column_stack([patterns[signal] for signal in SIGNALS])
-    probabilities = _match_probabilities(levels, patterns["pairs"].to_numpy())
-    return compared.sparkSession.createDataFrame(patterns.append_column("match_probability", [probabilities]))
+def chance_agreement(profiles: DataFrame, shared_seats: DataFrame, compared: DataFrame) -> np.ndarray:
+    """For each signal and level, the share of all pairs of accounts that agree so far.
 
+    Equal values are counted from their frequencies over all accounts, since the compared pairs agree in
+    something by construction. Only typos and strong overlaps, which have no such frequency, are counted there.
+    """
 
-def _match_probabilities(levels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Split each pattern's pairs into matches and others, refit both classes on that split, and repeat."""
+    def pairs_within(rows: DataFrame, *keys: str) -> float:
+        return rows.select(*keys).dropna().groupBy(*keys).count().selectExpr("sum(count / 2 * (count - 1))").first()[0]
+
+    counts = [
+        lambda: compared.where("name_agreement = 1").count(),
+        lambda: pairs_within(profiles, "name"),
+        lambda: pairs_within(profiles.where("on_provider"), "domain"),
+        lambda: pairs_within(profiles.where("NOT on_provider"), "domain"),
+        lambda: pairs_within(shared_seats, "address"),
+        lambda: compared.where("team_agreement = 2").count(),
+    ]
+    agreeing = np.reshape([count or 0 for count in concurrently(profiles.sparkSession, counts)], (len(SIGNALS), 2))
+    levels = np.column_stack([np.maximum(math.comb(profiles.count(), 2) - agreeing.sum(axis=1), 0), agreeing]) + 1
+    return levels / levels.sum(axis=1, keepdims=True)
+
+
+def fit_match_model(compared: DataFrame, by_chance: np.ndarray, all_pairs: float) -> DataFrame:
+    """One row per possible pattern of signals, with the ``pairs`` that show it and their ``match_probability``."""
+    seen = {tuple(row[:-1]): row[-1] for row in compared.groupBy(*SIGNALS).count().collect()}
+    patterns = list(product(range(UNKNOWN, 3), repeat=len(SIGNALS)))
+    pairs = [seen.get(pattern, 0) for pattern in patterns]
+    probabilities = _match_probabilities(np.array(patterns), np.array(pairs), by_chance, all_pairs).tolist()
+    rows = [(*pattern, *found) for pattern, *found in zip(patterns, pairs, probabilities, strict=True)]
+    schema = ", ".join(f"{name} bigint" for name in [*SIGNALS, "pairs"])
+    return literal_table(compared.sparkSession, rows, f"{schema}, match_probability double")
+
+
+def _match_probabilities(levels: np.ndarray, pairs: np.ndarray, by_chance: np.ndarray, all_pairs: float) -> np.ndarray:
+    """Take the likely matches from each pattern's pairs, refit how matches agree on those, and repeat."""
     # shows[pattern, signal, level]; an unknown signal shows no level and so weighs nothing.
     shows = levels[:, :, None] == np.arange(3)
-
-    def likelihood(members: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        counts = np.tensordot(members, shows, axes=1) + prior
-        chances = counts / counts.sum(axis=1, keepdims=True)
-        return (members.sum() + 1) * np.where(shows, chances, 1).prod(axis=(1, 2))
-
-    matches = others = np.zeros(len(pairs))
+    probabilities = ((levels > 0).sum(axis=1) > 1).astype(float)
     for _ in range(_ITERATIONS):
-        as_match, as_other = likelihood(matches, _PRIOR_MATCHES), likelihood(others, _PRIOR_OTHERS)
-        matches = pairs * as_match / (as_match + as_other)
-        others = pairs - matches
-    return matches / pairs
+        matches = pairs * probabilities
+        counts = np.tensordot(matches, shows, axes=1) + _PRIOR_MATCHES
+        # Stronger agreement never counts for less than weaker agreement.
+        evidence = np.maximum.accumulate(counts / counts.sum(axis=1, keepdims=True) / by_chance, axis=1)
+        odds = (matches.sum() + 1) / (all_pairs - matches.sum() + 1) * np.where(shows, evidence, 1).prod(axis=(1, 2))
+        probabilities = 1 - 1 / (1 + odds)
+    return probabilities
 
 
 def rank_for_review(compared: DataFrame, model: DataFrame) -> DataFrame:
@@ -156,6 +189,10 @@ def rank_for_review(compared: DataFrame, model: DataFrame) -> DataFrame:
 
 def run_duplicate_account_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store a match probability for account pairs, and rank the pairs for review."""
-    compared = materialize(compare_accounts(*read_checked_tables(spark, data_dir, "customers", "team_members")))
-    model = write_table(fit_match_model(compared), f"{output_folder(spark, output_dir)}/match_model")
+    customers, members = read_checked_tables(spark, data_dir, "customers", "team_members")
+    profiles, shared_seats = account_profiles(customers, members)
+    compared = materialize(compare_accounts(candidate_pairs(profiles, shared_seats, members), profiles, shared_seats))
+    by_chance = chance_agreement(profiles, shared_seats, compared)
+    fitted = fit_match_model(compared, by_chance, all_pairs=math.comb(profiles.count(), 2))
+    model = write_table(fitted, f"{output_folder(spark, output_dir)}/match_model")
     return rank_for_review(compared, model)

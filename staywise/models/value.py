@@ -1,5 +1,6 @@
 """What customers and plans will be worth."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -30,9 +31,6 @@ PREDICTORS = ("price", "last_charge", "billed_30d", "billed_90d", "billed_180d",
 # Revenue a month from now is worth this much of revenue today.
 MONTHLY_DISCOUNT = 0.99
 
-# The plan-by-plan matrix is solved in memory, where this many plans take 200 MB.
-MAX_PLANS = 5_000
-
 
 def value_examples(
     customers: DataFrame,
@@ -102,7 +100,10 @@ def plan_lifetime_value(
     """The expected discounted revenue of a customer on each plan, with plan changes as a Markov chain.
 
     Spark reduces all history to one row per plan; the values solve ``V = price + discount * P V``.
+    Only the plan changes that occur are held, so the price list may be of any length.
     """
+    if not 0 < discount < 1:
+        raise ValueError("the discount must be between 0 and 1")
     stays = F.col("next_plan_id").isNotNull()
     chain = materialize(
         plans.join(plan_transitions(customers, subscriptions, plans, as_of), "plan_id", "left")
@@ -113,17 +114,18 @@ def plan_lifetime_value(
             F.collect_list(F.when(stays, F.struct("next_plan_id", "steps"))).alias("moves"),
         )
     )
-    states = chain.take(MAX_PLANS + 1)
-    if len(states) > MAX_PLANS:
-        raise ValueError(f"the price list has over {MAX_PLANS} plans; group them before valuing them")
-
+    states = chain.collect()
     index = {state.plan_id: number for number, state in enumerate(states)}
-    system = np.eye(len(states))
-    for column, state in enumerate(states):
-        for next_plan_id, steps in state.moves:
-            system[index[next_plan_id], column] -= discount * steps / state.customer_months
-    # With a column per plan the inversion needs no pivoting, so a plan that never earns is worth exactly 0.
-    values = np.array([state.price for state in states]) @ np.linalg.inv(system)
+    moves = [
+        (source, index[next_plan_id], discount * steps / state.customer_months)
+        for source, state in enumerate(states)
+        for next_plan_id, steps in state.moves
+    ]
+    moves = np.array(moves, [("source", int), ("target", int), ("weight", float)])
+    values = prices = np.array([state.price for state in states])
+    # Each pass looks one month further ahead, until what is left out is below the precision of a double.
+    for _ in range(math.ceil(math.log(np.finfo(float).eps, discount))):
+        values = prices + np.bincount(moves["source"], moves["weight"] * values[moves["target"]], len(states))
     solved = zip(index, values, strict=True)
     solution = literal_table(plans.sparkSession, solved, "plan_id bigint, expected_value double")
     return chain.join(solution, "plan_id").drop("price", "moves")

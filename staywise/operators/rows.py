@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COPIES_PER_STEP = 10_000
+from staywise.session import shuffle_width
+
+_COPIES_PER_STEP = 1_000
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -49,10 +51,12 @@ def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times, at least once. Two steps keep the arrays short for any count."""
+    """Each row ``copies`` times, at least once. The copies of one row are made in steps that all tasks share."""
     steps = df.withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_STEP))))
+    # A fixed width stops Spark from merging partitions that are small now and large once copied.
+    dealt = steps.repartition(shuffle_width(df.sparkSession), *steps.columns)
     in_step = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_STEP)))
-    return steps.withColumn("_copy", F.explode(in_step)).drop("_left", "_copy")
+    return dealt.withColumn("_copy", F.explode(in_step)).drop("_left", "_copy")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -240,3 +240,22 @@ def test_scored_pairs_of_messy_accounts_have_their_true_member_overlap(spark, me
     pairs = COMMANDS["duplicate_account_scoring"](spark, messy_dir).collect()
     assert len({pair[:2] for pair in pairs}) == len(pairs) > 0
     assert all(pair.shared_members == overlaps.get(pair[:2], 0) and 0 <= pair.match_probability <= 1 for pair in pairs)
+
+
+def test_every_exact_duplicate_is_scored_and_stronger_agreement_never_lowers_a_score(spark, messy_dir, tmp_path):
+    scored = {pair[:2] for pair in COMMANDS["duplicate_account_scoring"](spark, messy_dir, str(tmp_path)).collect()}
+    duplicates = {row[:2] for row in rows_of(expected(messy_dir, "duplicate_accounts"))}
+    assert duplicates and duplicates <= scored
+    model = sorted(rows_of(spark.read.parquet(f"{tmp_path}/match_model")))
+    known_levels = np.reshape([row[-1] for row in model], (4, 4, 4))[1:, 1:, 1:]
+    assert all((np.diff(known_levels, axis=signal) >= 0).all() for signal in range(3))
+
+
+def test_a_price_list_of_any_length_is_valued(spark, tmp_path):
+    records = {
+        "plans": [{"monthly_price_usd": 10}] * 6_000,
+        "customers": [{}],
+        "subscriptions": [{"customer_id": 1, "plan_id": 6_000, "created_at": "2024-01-01"}],
+    }
+    values = COMMANDS["plan_lifetime_value"](spark, write_snapshot(tmp_path, records))
+    assert_rows(values.groupBy("expected_value").count(), [(10.0, 5_999), (1_000.0, 1)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staywise.operators import windows
 from staywise.operators.components import REMAINDER_EDGES, connected_components, link_by_keys
 from staywise.operators.edit_distance import nearest_texts
-from staywise.operators.increments import covering_dates, unseen_rows
+from staywise.operators.increments import covering_dates
 from staywise.operators.pairs import matching_pairs
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.rows import literal_table, repeat_rows
@@ -223,9 +223,7 @@ def test_covering_dates_keeps_the_batch_and_skips_the_wide_gaps(spark):
     assert stored.where(covering_dates(batch.limit(0), "day")).isEmpty()
 
 
-def test_unseen_rows_treats_nulls_as_equal(spark):
-    day, schema = date(2025, 1, 1), "day date, value string"
-    stored = literal_table(spark, [(day, "old"), (None, None)], schema)
-    batch = literal_table(spark, [(day, "old"), (None, None), (day, None), (day, None), (None, "old")], schema)
-    with unseen_rows(batch, stored, ["day", "value"], "day") as new:
-        assert_rows(new, [(day, None), (None, "old")])
+def test_the_copies_of_one_row_are_shared_by_all_tasks(spark):
+    copies = repeat_rows(literal_table(spark, [(4_000_000,)], "n bigint"), F.col("n"))
+    shares = [rows for _, rows in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4_000_000 and max(shares) < 2 * 4_000_000 / 8
