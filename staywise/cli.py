@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -27,13 +27,20 @@ _OPTION_HELP = {
     "every": "keep running and look for new files at this interval, such as '10 minutes'",
     "json_lines": "read data_dir as a folder of JSON-lines files",
     "namespace": "the database schema that holds the tables",
+    "normalized_log": "the table that normalize_activity_logs stored, to read instead of the raw log",
+    "percentiles": "the duration percentiles, as fractions",
+    "stages": "the event types of the funnel, in order",
+    "tier": "the plan tier written on the events",
+    "length": "how many leaders to list",
+    "feature": "the event type of the key feature",
+    "alpha": "the significance level of the test",
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All commands by name."""
+def commands(packages: Sequence[str] = _COMMAND_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """All commands of some subpackages by name."""
     found = {}
-    for name in _COMMAND_PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"staywise.{name}")
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for function_name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
@@ -42,11 +49,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _COMMAND_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per command."""
     parser = argparse.ArgumentParser(prog="staywise", description="Subscription, usage and churn analytics on Spark.")
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(packages).items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -64,23 +71,26 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, help=meaning)
         return
-    kind = parameter.annotation
-    if isinstance(kind, UnionType):
-        kind = get_args(kind)[0]
+    is_optional = isinstance(parameter.annotation, UnionType)
+    kind = get_args(parameter.annotation)[0] if is_optional else parameter.annotation
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
-        reading = {"type": _or_all(lambda text: text.split(",")), "metavar": "A,B|all"}
+        reading = {"type": lambda text: list(map(get_args(kind)[0], text.split(","))), "metavar": "A,B"}
     elif kind is date:
-        reading = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-        if isinstance(parameter.annotation, UnionType):
-            reading = {"type": _or_all(date.fromisoformat), "metavar": "YYYY-MM-DD|all"}
+        reading = {"type": _day, "metavar": "YYYY-MM-DD|today"}
     else:
         reading = {"type": kind}
+    if is_optional and "metavar" in reading:
+        reading = {"type": _or_all(reading["type"]), "metavar": reading["metavar"] + "|all"}
     flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, default=parameter.default, help=f"{meaning} (default: %(default)s)", **reading)
 
 
+def _day(text: str) -> date:
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:
     def filter_value(text: str) -> object:
         return None if text == "all" else read(text)
@@ -88,9 +98,9 @@ def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:
     return filter_value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = _COMMAND_PACKAGES) -> None:
     """Run one command."""
-    parser = build_parser()
+    parser = build_parser(packages)
     options = vars(parser.parse_args(argv))
     name, function, rows, parquet, csv = (options.pop(key) for key in ("name", "function", "show", "parquet", "csv"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -15,8 +15,11 @@ from staywise.functions.parsing import DECIMAL_NUMBER, INTEGER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark's names of the variant types, and JSON's. All others are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+# The content and closing quote of a JSON string.
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+
+# JSON's types by the first character of a marked value. All others are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def is_document(line: ColumnOrName) -> Column:
@@ -42,10 +45,25 @@ def declared_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
     return parse_document(line, StructType([StructField(name, VariantType()) for name in names]))
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
+def marked_fields(line: ColumnOrName) -> Column:
+    """A document as a map from names to the text of their values; null unless the line is a document.
+
+    Every name and string begins with an added 's', which tells "7" from 7 once the quotes are gone.
+    Unlike a variant, this also holds an object that repeats a name.
+    """
+    marked = F.regexp_replace(line, f'"{_REST_OF_STRING}', '"s$1')
+    return F.when(is_document(line), F.from_json(marked, "map<string,string>"))
+
+
+def json_type(marked: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null', for a value of :func:`marked_fields`."""
     names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
-    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+    return F.when(marked.isNull(), "null").otherwise(F.coalesce(names[F.left(marked, F.lit(1))], F.lit("number")))
+
+
+def unmarked(marked: Column) -> Column:
+    """The JSON text of a value of :func:`marked_fields` that is not a string."""
+    return F.regexp_replace(marked, f'"s{_REST_OF_STRING}', '"$1')
 
 
 def nested(value: Column, name: str) -> Column:

@@ -1,7 +1,7 @@
 """Jobs that build a set of reports from one snapshot and store a table for each."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,9 +11,10 @@ from staywise.operators.rows import row_counts
 from staywise.plans.accounts.duplicates import duplicate_accounts
 from staywise.plans.accounts.integrity import integrity_summary, integrity_violations
 from staywise.plans.activity.funnel import onboarding_funnel
-from staywise.plans.activity.leaders import top_engaged_customers
+from staywise.plans.activity.leaders import LIST_LENGTH, top_engaged_customers
+from staywise.plans.activity.log import normalize_activity, read_activity
 from staywise.plans.activity.retention import feature_retention
-from staywise.plans.activity.sessions import weekly_sessions
+from staywise.plans.activity.sessions import PERCENTILES, weekly_sessions
 from staywise.plans.engagement import dashboard
 from staywise.plans.engagement.cleaning import clean_events
 from staywise.plans.engagement.merge import subscriber_usage
@@ -27,7 +28,7 @@ from staywise.sources.files import write_table
 from staywise.sources.schemas import BUSINESS_TABLES
 from staywise.sources.scratch import materialize, output_folder
 from staywise.sources.snapshot import read_checked_tables
-from staywise.vocabulary import DEFAULT_AS_OF
+from staywise.vocabulary import DEFAULT_AS_OF, FREE_TIER, ONBOARDING_STAGES
 
 log = logging.getLogger(__name__)
 
@@ -66,15 +67,27 @@ def run_subscription_report_job(
 
 
 def run_activity_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, preview: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preview: bool = True,
+    percentiles: Sequence[float] = PERCENTILES,
+    stages: Sequence[str] = ONBOARDING_STAGES,
+    tier: str = FREE_TIER,
+    length: int = LIST_LENGTH,
+    normalized_log: str | None = None,
 ) -> DataFrame:
-    """Store the four usage reports, print short previews and return the row counts."""
-    (logs,) = read_checked_tables(spark, data_dir, "user_activity_logs")
+    """Store the four usage reports from one parse of the log, print short previews and return the row counts."""
+    if normalized_log:
+        logs = read_activity(spark, data_dir, normalized_log)
+    else:
+        parsed = normalize_activity(*read_checked_tables(spark, data_dir, "user_activity_logs"))
+        logs = materialize(parsed.drop("log_id", "received_at"))
     reports = {
-        "weekly_sessions": lambda: weekly_sessions(logs),
+        "weekly_sessions": lambda: weekly_sessions(logs, percentiles),
         "feature_retention_7d": lambda: feature_retention(logs),
-        "onboarding_funnel": lambda: onboarding_funnel(logs),
-        "top_engaged_free_customers": lambda: top_engaged_customers(logs),
+        "onboarding_funnel": lambda: onboarding_funnel(logs, stages),
+        "top_engaged_free_customers": lambda: top_engaged_customers(logs, tier, length),
     }
     stored = store_reports(spark, output_dir, reports)
     if preview:
@@ -94,7 +107,7 @@ def run_dashboard_refresh_job(spark: SparkSession, data_dir: str, output_dir: st
         "segment_summary": lambda: dashboard.segment_summary(segmented),
         "churn_by_feature_use": lambda: dashboard.churn_by_feature_use(segmented),
         "daily_activity_patterns": lambda: dashboard.daily_activity_patterns(cleaned),
-        "duration_by_segment": lambda: dashboard.duration_by_segment(cleaned, segmented),
+        "duration_by_segment": lambda: dashboard.duration_by_segment(dashboard.duration_counts(cleaned), segmented),
         "dashboard_filter_totals": lambda: dashboard.dashboard_filter_totals(segmented, subscriptions, plans),
     }
     return row_counts(store_reports(spark, output_dir, reports), "report")

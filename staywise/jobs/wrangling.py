@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import or_zero
 from staywise.operators.rows import stack
-from staywise.plans.engagement.churn_tests import feature_churn_test
+from staywise.plans.engagement.churn_tests import SIGNIFICANCE, feature_churn_test
 from staywise.plans.engagement.cleaning import clean_events
 from staywise.plans.engagement.merge import (
     ACCOUNT_SCHEMA,
@@ -22,14 +22,16 @@ from staywise.session import concurrently
 from staywise.sources.files import write_csv, write_table
 from staywise.sources.scratch import materialize, output_folder
 from staywise.sources.snapshot import read_checked_tables
-from staywise.vocabulary import SEGMENTS
+from staywise.vocabulary import KEY_FEATURE, SEGMENTS
 
 log = logging.getLogger(__name__)
 
 _SEGMENT_COUNTS = dict(zip(("low_customers", "medium_customers", "high_customers"), SEGMENTS, strict=True))
 
 
-def wrangle(accounts: DataFrame, events: DataFrame, folder: str) -> DataFrame:
+def wrangle(
+    accounts: DataFrame, events: DataFrame, folder: str, feature: str = KEY_FEATURE, alpha: float = SIGNIFICANCE
+) -> DataFrame:
     """Write ``merged_customer_data`` and ``customer_segments`` as CSV, and return a one-row summary.
 
     The summary gives the rows after loading, cleaning and merging, the segment sizes and the outcome of
@@ -39,20 +41,20 @@ def wrangle(accounts: DataFrame, events: DataFrame, folder: str) -> DataFrame:
 
     def write_merged() -> list[DataFrame]:
         written = Observation()
-        merged = merge_customer_events(accounts, cleaned).observe(written, F.count("*").alias("rows"))
+        merged = merge_customer_events(accounts, cleaned, feature).observe(written, F.count("*").alias("rows"))
         write_csv(merged, f"{folder}/merged_customer_data")
         merged_rows = F.lit(written.get["rows"]).cast("long")
         return [events.agg(F.count("*").alias("event_rows"), merged_rows.alias("merged_rows"))]
 
     def write_segments() -> list[DataFrame]:
-        usage = with_segment(with_usage(subscription_counts(accounts), event_totals(cleaned)))
+        usage = with_segment(with_usage(subscription_counts(accounts), event_totals(cleaned, feature)))
         segments = write_csv(usage.select(*SEGMENT_COLUMNS), f"{folder}/customer_segments")
         sizes = (F.count_if(F.col("segment") == label).alias(name) for name, label in _SEGMENT_COUNTS.items())
         return [
             usage.agg(or_zero(F.sum("subscriptions")).alias("account_rows")),
             cleaned.agg(F.count("*").alias("cleaned_rows")),
             segments.agg(*sizes),
-            feature_churn_test(usage).select("p_value", "verdict"),
+            feature_churn_test(usage, alpha).select("p_value", "verdict"),
         ]
 
     of_merge, of_segments = concurrently(accounts.sparkSession, [write_merged, write_segments])
@@ -64,7 +66,12 @@ def wrangle(accounts: DataFrame, events: DataFrame, folder: str) -> DataFrame:
 
 
 def run_customer_wrangling_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, account_extract: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    account_extract: str | None = None,
+    feature: str = KEY_FEATURE,
+    alpha: float = SIGNIFICANCE,
 ) -> DataFrame:
     """Clean, merge, test and segment; write the merged rows and the segments as CSV.
 
@@ -75,4 +82,4 @@ def run_customer_wrangling_job(
     else:
         accounts = account_rows(*read_checked_tables(spark, data_dir, "customers", "subscriptions"))
     (events,) = read_checked_tables(spark, data_dir, "product_events")
-    return wrangle(accounts, events, output_folder(spark, output_dir))
+    return wrangle(accounts, events, output_folder(spark, output_dir), feature, alpha)

@@ -10,23 +10,28 @@ from staywise.operators.windows import group_sum, over_groups, running_sum
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], *, spread: bool
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    *,
+    spread: bool,
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per group, with its number of ``rows``, its ``mean`` and a column per fraction.
 
     A quantile interpolates linearly between the n sorted values at position ``(n - 1) * fraction``.
     Null values count as rows only; a group without values has null statistics. With ``spread``, equal
-    values are counted before they are sorted and a group may span many tasks.
+    values are counted before they are sorted and a group may span many tasks. A row stands for as many
+    as the column ``copies`` says.
     """
+    rows = F.col(copies) if copies else F.lit(1)
     if spread:
-        weighted = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    else:
-        weighted = df.select(*keys, value)
-    rows = F.col("_rows") if spread else F.lit(1)
+        df, rows = df.groupBy(*keys, value).agg(F.sum(rows).alias("_rows")), F.col("_rows")
     values = F.when(F.col(value).isNotNull(), rows)
     counts = {"_up_to": running_sum(values), "_values": group_sum(values)}
     return (
-        over_groups(weighted, keys, [value], counts, spread=spread)
+        over_groups(df, keys, [value], counts, spread=spread)
         .groupBy(*keys)
         .agg(
             F.sum(rows).alias("rows"),
@@ -41,4 +46,4 @@ def _interpolate(value: str, fraction: float) -> Column:
     below = F.min(F.when(F.col("_up_to") > position, F.col(value)))
     above = F.min(F.when(F.col("_up_to") >= position + 1, F.col(value)))
     share = F.max(position) % 1
-    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+    return F.when((share == 0) | (below == above), below).otherwise(below * (1 - share) + above * share)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staywise.operators.rows import join_null_safe, literal_table, stack
 from staywise.session import shuffle_width
+from staywise.sources.scratch import materialize
 
 # Session setting for the floor, in rows that a key brings to a task or produces there.
 HOT_KEY_FLOOR = "spark.staywise.hotKeyFloor"
@@ -37,21 +38,30 @@ def _largest_keys(workloads: DataFrame) -> tuple[list[Row], float]:
     return largest, max(floor, overall.get["work"] / tasks) if largest else floor
 
 
-def by_key_size(analysis: Callable[..., DataFrame], key: str, *tables: DataFrame) -> DataFrame:
+def by_key_size(
+    analysis: Callable[..., DataFrame], key: str, *tables: DataFrame, counted_on: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Run a per-key analysis the cheap way for ordinary keys and the spread way for hot ones.
 
     ``analysis(*tables, spread=...)`` gets all rows of the keys on its route; it passes ``spread`` on
     to the ordered operators. Rows with a null key belong to no key and are left out.
+
+    Where the tables are costly to compute, ``counted_on`` names cheaper ones with about the same keys.
+    The tables themselves are then computed once, and stored by route if there are two.
     """
-    tables = tuple(table.where(F.col(key).isNotNull()) for table in tables)
-    workloads = stack(table.select(key) for table in tables).groupBy(key).agg(F.count("*").alias("work"))
-    largest, limit = _largest_keys(workloads)
+    workloads = stack(table.select(key).dropna() for table in counted_on or tables).groupBy(key)
+    largest, limit = _largest_keys(workloads.agg(F.count("*").alias("work")))
     hot = [row[key] for row in largest if row.work > limit]
+    keyed = [table.where(F.col(key).isNotNull()) for table in tables]
     if not hot:
-        return analysis(*tables, spread=False)
-    is_hot = F.col(key).isin(hot)
-    ordinary = analysis(*(table.where(~is_hot) for table in tables), spread=False)
-    return ordinary.unionByName(analysis(*(table.where(is_hot) for table in tables), spread=True))
+        return analysis(*keyed, spread=False)
+    routed = [table.withColumn("is_hot", F.col(key).isin(hot)) for table in keyed]
+    if counted_on:
+        routed = [materialize(table, partition_by="is_hot") for table in routed]
+    return stack(
+        analysis(*(table.where(F.col("is_hot") == spread).drop("is_hot") for table in routed), spread=spread)
+        for spread in (False, True)
+    )
 
 
 def colocate(df: DataFrame, key: str, spread: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import ratio
 from staywise.functions.utc import midnight
 from staywise.plans.activity.funnel import onboarding_progress, stage_events
-from staywise.plans.activity.log import with_customer, with_time, with_user
+from staywise.plans.activity.log import read_activity, with_customer, with_time, with_user
 from staywise.sources.snapshot import read_tables
 from staywise.vocabulary import DEFAULT_AS_OF, ONBOARDING_STAGES
 
@@ -87,16 +87,23 @@ def _current(customers: DataFrame, as_of: date) -> DataFrame:
     return customers.where(F.col("churned_at").isNull() | leaves_later).select("customer_id")
 
 
-def run_churn_by_onboarding_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_churn_by_onboarding_stage(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Churn of accounts by how far their members came through onboarding."""
-    return churn_by_onboarding_stage(*read_tables(spark, data_dir, "customers", "team_members", "user_activity_logs"))
+    logs = read_activity(spark, data_dir, normalized_log)
+    return churn_by_onboarding_stage(*read_tables(spark, data_dir, "customers", "team_members"), logs)
 
 
-def run_seat_utilization(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def run_seat_utilization(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, normalized_log: str | None = None
+) -> DataFrame:
     """The share of each current account's seats that were used in the last four weeks."""
-    return seat_utilization(*read_tables(spark, data_dir, "customers", "team_members", "user_activity_logs"), as_of)
+    logs = read_activity(spark, data_dir, normalized_log)
+    return seat_utilization(*read_tables(spark, data_dir, "customers", "team_members"), logs, as_of)
 
 
-def run_usage_drop_alerts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def run_usage_drop_alerts(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, normalized_log: str | None = None
+) -> DataFrame:
     """Current accounts whose use has fallen to under half of their usual."""
-    return usage_drop_alerts(*read_tables(spark, data_dir, "customers", "user_activity_logs"), as_of)
+    logs = read_activity(spark, data_dir, normalized_log)
+    return usage_drop_alerts(*read_tables(spark, data_dir, "customers"), logs, as_of)

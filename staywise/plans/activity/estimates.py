@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywise.plans.activity.leaders import LIST_LENGTH
-from staywise.plans.activity.log import with_customer, with_time, with_user
+from staywise.plans.activity.log import read_activity, with_customer, with_time, with_user
 from staywise.plans.activity.retention import ACTIVE_USER_SPANS, feature_uses
 from staywise.sources.scratch import materialize
-from staywise.sources.snapshot import read_table
 
 # HyperLogLog with 2^14 buckets takes at most 16 KB and has a standard error of 0.8%.
 HLL_BITS = 14
@@ -15,6 +14,12 @@ HLL_BITS = 14
 # With this many counters, the frequent-items sketch is off by less than 0.003% of the rows it has seen.
 TRACKED_CUSTOMERS = 90_000
 
+# A tier's customers are divided among this many sketches, so that several tasks share their merging.
+_SKETCHES_PER_TIER = 16
+
+# A full sketch may fail to report a customer with up to this many times its rows per counter.
+_BLIND_SPOT = 6
+
 
 def approx_feature_active_users(logs: DataFrame) -> DataFrame:
     """Exact events and estimated distinct users per feature and month."""
@@ -29,12 +34,8 @@ def approx_feature_active_users(logs: DataFrame) -> DataFrame:
 
 
 def daily_user_sketches(logs: DataFrame) -> DataFrame:
-    """``event_date, users``: a mergeable summary of each day's users, and when its last row was received."""
-    return (
-        with_time(with_user(logs))
-        .groupBy("event_date")
-        .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"), F.max("received_at").alias("received_at"))
-    )
+    """``event_date, users``: a mergeable summary of each day's users."""
+    return with_time(with_user(logs)).groupBy("event_date").agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
 
 
 def approx_rolling_active_users(sketches: DataFrame) -> DataFrame:
@@ -56,26 +57,29 @@ def approx_rolling_active_users(sketches: DataFrame) -> DataFrame:
 def approx_top_engaged_customers(logs: DataFrame, k: int = LIST_LENGTH, tracked: int = TRACKED_CUSTOMERS) -> DataFrame:
     """Each tier's ``k`` busiest customers, found with a fixed number of counters per tier.
 
-    The sketch reports only customers whose count exceeds its error. Where fewer than ``k`` do although
-    the tier is large enough to overflow the sketch, all others are level within that error, and the
-    list is filled up with the lowest ids.
+    A sketch reports only customers whose count exceeds its error. In a tier so level that fewer than
+    ``k`` stand out from that, the rows are counted per customer instead.
     """
     rows = with_customer(logs).where("plan_tier IS NOT NULL").select("plan_tier", "customer_id")
-    sketch = F.call_function("approx_top_k", F.col("customer_id"), F.lit(k), F.lit(tracked))
-    tiers = materialize(rows.groupBy("plan_tier").agg(sketch.alias("leaders"), F.count("*").alias("rows")))
-    listed = tiers.select("plan_tier", F.inline("leaders").alias("customer_id", "approx_events"))
+    sketches = materialize(
+        rows.groupBy("plan_tier", F.pmod(F.hash("customer_id"), F.lit(_SKETCHES_PER_TIER)).alias("sketch")).agg(
+            F.call_function("approx_top_k", F.col("customer_id"), F.lit(k), F.lit(tracked)).alias("leaders"),
+            F.when(F.count("*") > tracked, F.count("*") * _BLIND_SPOT / tracked).otherwise(0).alias("unnoticed"),
+        )
+    )
+    tier_blind_spot = F.max("unnoticed").over(Window.partitionBy("plan_tier"))
+    leaders = sketches.withColumn("unnoticed", tier_blind_spot).select(
+        "plan_tier", "unnoticed", F.inline_outer("leaders").alias("customer_id", "approx_events")
+    )
+    outstanding = F.count_if(F.col("approx_events") > F.col("unnoticed")).alias("outstanding")
+    level_tiers = leaders.where("unnoticed > 0").groupBy("plan_tier").agg(outstanding).where(F.col("outstanding") < k)
 
-    level_tiers = tiers.where((F.size("leaders") < k) & (F.col("rows") > tracked))
+    listed = leaders.drop("unnoticed")
     if not level_tiers.isEmpty():
-        lowest_first = Window.partitionBy("plan_tier").orderBy("customer_id")
-        fillers = (
-            rows.join(level_tiers, "plan_tier", "left_semi")
-            .withColumn("place", F.dense_rank().over(lowest_first))
-            .where(F.col("place") <= k)
-            .groupBy("plan_tier", "customer_id")
-            .agg(F.count("*").alias("approx_events"))
-        )
-        listed = listed.join(fillers, ["plan_tier", "customer_id"], "left_anti").unionByName(fillers)
+        level_tiers = materialize(level_tiers)
+        counts = rows.groupBy("plan_tier", "customer_id").agg(F.count("*").alias("approx_events"))
+        counted = counts.join(level_tiers, "plan_tier").drop("outstanding")
+        listed = listed.join(level_tiers, "plan_tier", "left_anti").unionByName(counted)
 
     busiest_first = Window.partitionBy("plan_tier").orderBy(F.desc("approx_events"), "customer_id")
     return listed.select(
@@ -83,11 +87,13 @@ def approx_top_engaged_customers(logs: DataFrame, k: int = LIST_LENGTH, tracked:
     ).where(F.col("position") <= k)
 
 
-def run_approx_feature_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_feature_active_users(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Estimated monthly active users per feature."""
-    return approx_feature_active_users(read_table(spark, data_dir, "user_activity_logs"))
+    return approx_feature_active_users(read_activity(spark, data_dir, normalized_log))
 
 
-def run_approx_top_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_top_engaged_customers(
+    spark: SparkSession, data_dir: str, normalized_log: str | None = None
+) -> DataFrame:
     """Each tier's 20 busiest customers, estimated in bounded memory."""
-    return approx_top_engaged_customers(read_table(spark, data_dir, "user_activity_logs"))
+    return approx_top_engaged_customers(read_activity(spark, data_dir, normalized_log))

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import ratio
 from staywise.functions.text import non_empty
 from staywise.operators.sets import set_overlaps
-from staywise.plans.activity.log import with_customer, with_feature, with_time, with_user
-from staywise.sources.snapshot import read_table
+from staywise.plans.activity.log import read_activity, with_customer, with_feature, with_time, with_user
 
 
 def feature_adoption_trend(logs: DataFrame) -> DataFrame:
@@ -52,11 +51,11 @@ def feature_audience_overlap(logs: DataFrame) -> DataFrame:
     )
 
 
-def run_feature_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_adoption_trend(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Monthly adoption of each feature among active customers."""
-    return feature_adoption_trend(read_table(spark, data_dir, "user_activity_logs"))
+    return feature_adoption_trend(read_activity(spark, data_dir, normalized_log))
 
 
-def run_feature_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_audience_overlap(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Shared and combined users for each pair of features."""
-    return feature_audience_overlap(read_table(spark, data_dir, "user_activity_logs"))
+    return feature_audience_overlap(read_activity(spark, data_dir, normalized_log))

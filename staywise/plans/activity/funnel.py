@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import drop_off_pct, or_zero
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.rows import literal_table
-from staywise.plans.activity.log import with_time, with_user
-from staywise.sources.snapshot import read_table
+from staywise.plans.activity.log import read_activity, with_time, with_user
 from staywise.vocabulary import ONBOARDING_STAGES
 
 _SLICE_MICROS = 300 * 1_000_000
@@ -95,11 +94,15 @@ def _with_drop_off(reached: DataFrame, stages: Sequence[str], count: str) -> Dat
     )
 
 
-def run_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_onboarding_funnel(
+    spark: SparkSession, data_dir: str, stages: Sequence[str] = ONBOARDING_STAGES, normalized_log: str | None = None
+) -> DataFrame:
     """Event count and drop-off at each onboarding stage."""
-    return onboarding_funnel(read_table(spark, data_dir, "user_activity_logs"))
+    return onboarding_funnel(read_activity(spark, data_dir, normalized_log), stages)
 
 
-def run_ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ordered_user_funnel(
+    spark: SparkSession, data_dir: str, stages: Sequence[str] = ONBOARDING_STAGES, normalized_log: str | None = None
+) -> DataFrame:
     """Users who pass the onboarding stages in order, and how long each step takes."""
-    return ordered_user_funnel(read_table(spark, data_dir, "user_activity_logs"))
+    return ordered_user_funnel(read_activity(spark, data_dir, normalized_log), stages)

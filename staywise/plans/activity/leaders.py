@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.plans.activity.log import with_user
-from staywise.sources.snapshot import read_table
+from staywise.plans.activity.log import read_activity, sent_customer, with_user
 from staywise.vocabulary import FREE_TIER
 
 LIST_LENGTH = 20
@@ -12,7 +11,8 @@ LIST_LENGTH = 20
 
 def engagement_scores(logs: DataFrame, tier: str = FREE_TIER) -> DataFrame:
     """Rows per ``customer_id`` as it was sent: '7' and '7.0' differ, and null is a group of its own."""
-    return logs.where(F.col("plan_tier") == tier).groupBy("customer_id").agg(F.count("*").alias("engagement_score"))
+    in_tier = logs.where(F.col("plan_tier") == tier)
+    return in_tier.groupBy(sent_customer(logs)).agg(F.count("*").alias("engagement_score"))
 
 
 def highest_scores(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -39,11 +39,19 @@ def top_engaged_users_per_tier(logs: DataFrame, k: int = LIST_LENGTH) -> DataFra
     )
 
 
-def run_top_engaged_free_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_engaged_free_customers(
+    spark: SparkSession,
+    data_dir: str,
+    tier: str = FREE_TIER,
+    length: int = LIST_LENGTH,
+    normalized_log: str | None = None,
+) -> DataFrame:
     """The 20 free-tier customers with the most events."""
-    return top_engaged_customers(read_table(spark, data_dir, "user_activity_logs"))
+    return top_engaged_customers(read_activity(spark, data_dir, normalized_log), tier, length)
 
 
-def run_top_engaged_users_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_engaged_users_per_tier(
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, normalized_log: str | None = None
+) -> DataFrame:
     """The 20 most active users of every tier."""
-    return top_engaged_users_per_tier(read_table(spark, data_dir, "user_activity_logs"))
+    return top_engaged_users_per_tier(read_activity(spark, data_dir, normalized_log), length)

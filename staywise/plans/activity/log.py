@@ -7,12 +7,33 @@ all accept the result of :func:`normalize_activity` in place of the raw log, and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.parsing import event_time, whole_number
 from staywise.functions.utc import utc_day
 from staywise.operators.rows import with_required
+from staywise.sources.snapshot import read_table
+
+# What the normalised log keeps of the raw one beyond its resolved fields.
+AS_SENT = ["sent_customer_id", "received_at"]
+
+_NORMALIZED_SCHEMA = (
+    "log_id bigint, customer_id bigint, user_id bigint, event_time timestamp, event_date date, event_type string,"
+    " session_duration_sec double, plan_tier string, problem string, sent_customer_id string, received_at timestamp"
+)
+
+
+def read_activity(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
+    """The stored result of :func:`normalize_activity` if its path is given, or else the snapshot's raw log."""
+    if normalized_log:
+        return spark.read.schema(_NORMALIZED_SCHEMA).parquet(normalized_log)
+    return read_table(spark, data_dir, "user_activity_logs")
+
+
+def sent_customer(logs: DataFrame) -> Column:
+    """The text of ``customer_id`` as the client sent it."""
+    return F.col("sent_customer_id" if _is_normalized(logs) else "customer_id").alias("customer_id")
 
 
 def log_customer() -> Column:
@@ -61,7 +82,7 @@ def active_periods(rows: DataFrame, keys: Sequence[str], period: Column) -> Data
 
 def normalize_activity(logs: DataFrame) -> DataFrame:
     """Every log row with its ids and time resolved, and the first ``problem`` that it has, if any."""
-    resolved = logs.withColumns(
+    resolved = logs.withColumn("sent_customer_id", F.col("customer_id")).withColumns(
         {"customer_id": log_customer(), "user_id": log_user(), "event_time": event_time("raw_timestamp")}
     )
     return resolved.select(
@@ -74,6 +95,7 @@ def normalize_activity(logs: DataFrame) -> DataFrame:
         "session_duration_sec",
         "plan_tier",
         _first_problem(F.col("event_time"), F.col("customer_id"), F.col("user_id")).alias("problem"),
+        *AS_SENT,
     )
 
 

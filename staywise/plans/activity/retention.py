@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.arithmetic import ratio
 from staywise.functions.utc import week_start
-from staywise.plans.activity.log import active_periods, with_feature, with_time, with_user
-from staywise.sources.snapshot import read_table
+from staywise.plans.activity.log import active_periods, read_activity, with_feature, with_time, with_user
 from staywise.vocabulary import DEFAULT_AS_OF
 
 # A user who comes back within this many days is retained.
@@ -129,21 +128,23 @@ def rolling_active_users(logs: DataFrame) -> DataFrame:
     )
 
 
-def run_feature_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_retention_7d(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Daily active users per feature and those of them who return within seven days."""
-    return feature_retention(read_table(spark, data_dir, "user_activity_logs"))
+    return feature_retention(read_activity(spark, data_dir, normalized_log))
 
 
-def run_first_use_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def run_first_use_retention(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, normalized_log: str | None = None
+) -> DataFrame:
     """The share of users who return to a feature within seven days of first trying it."""
-    return first_use_retention(read_table(spark, data_dir, "user_activity_logs"), as_of)
+    return first_use_retention(read_activity(spark, data_dir, normalized_log), as_of)
 
 
-def run_activity_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_activity_cohort_retention(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """The active share of each weekly cohort of users in every later week."""
-    return activity_cohort_retention(read_table(spark, data_dir, "user_activity_logs"))
+    return activity_cohort_retention(read_activity(spark, data_dir, normalized_log))
 
 
-def run_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rolling_active_users(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Exact daily, 7-day and 30-day active users, and stickiness."""
-    return rolling_active_users(read_table(spark, data_dir, "user_activity_logs"))
+    return rolling_active_users(read_activity(spark, data_dir, normalized_log))

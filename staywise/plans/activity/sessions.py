@@ -1,5 +1,8 @@
 """Sessions per ISO week."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +10,20 @@ from staywise.functions.arithmetic import finite, or_zero, ratio
 from staywise.functions.utc import iso_year_and_week, week_start
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.skew import by_key_size
-from staywise.plans.activity.log import with_customer, with_time, with_user
-from staywise.sources.snapshot import read_table
+from staywise.plans.activity.log import read_activity, with_customer, with_time, with_user
 from staywise.vocabulary import QUARTILES
 
 WEEK_KEYS = ["customer_id", "monday"]
+PERCENTILES = tuple(QUARTILES.values())
 
 
-def weekly_sessions(logs: DataFrame) -> DataFrame:
-    """Sessions and exact duration quartiles per customer and week; quartiles are 0 without durations."""
-    return by_key_size(
-        lambda rows, spread: summarize_weeks(session_weeks(rows), spread), "customer_id", with_customer(logs)
-    )
+def weekly_sessions(logs: DataFrame, percentiles: Sequence[float] = PERCENTILES) -> DataFrame:
+    """Sessions and exact duration percentiles per customer and week; 0 without durations.
+
+    A percentile is a fraction and names its column: 0.25 gives ``p25``, and 0.995 gives ``p99_5``.
+    """
+    rows, summarize = with_customer(logs), partial(summarize_weeks, percentiles=percentiles)
+    return by_key_size(summarize, "customer_id", session_weeks(rows), counted_on=[rows])
 
 
 def session_weeks(customer_rows: DataFrame) -> DataFrame:
@@ -28,13 +33,16 @@ def session_weeks(customer_rows: DataFrame) -> DataFrame:
     )
 
 
-def summarize_weeks(sessions: DataFrame, spread: bool) -> DataFrame:
+def summarize_weeks(sessions: DataFrame, spread: bool, percentiles: Sequence[float] = PERCENTILES) -> DataFrame:
     """The weekly summary of the rows of :func:`session_weeks`."""
-    return exact_quantiles(sessions, WEEK_KEYS, "duration", QUARTILES, spread=spread).select(
+    if not all(0 <= fraction <= 1 for fraction in percentiles):
+        raise ValueError("percentiles are fractions from 0 to 1")
+    fractions = {f"p{100 * fraction:g}".replace(".", "_"): fraction for fraction in percentiles}
+    return exact_quantiles(sessions, WEEK_KEYS, "duration", fractions, spread=spread).select(
         "customer_id",
         *iso_year_and_week("monday"),
         F.col("rows").alias("sessions"),
-        *(or_zero(quartile).alias(quartile) for quartile in QUARTILES),
+        *(or_zero(name).alias(name) for name in fractions),
     )
 
 
@@ -58,11 +66,13 @@ def weekly_sessions_per_user(logs: DataFrame) -> DataFrame:
     )
 
 
-def run_weekly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_weekly_sessions(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[float] = PERCENTILES, normalized_log: str | None = None
+) -> DataFrame:
     """Sessions and duration quartiles per customer and ISO week."""
-    return weekly_sessions(read_table(spark, data_dir, "user_activity_logs"))
+    return weekly_sessions(read_activity(spark, data_dir, normalized_log), percentiles)
 
 
-def run_weekly_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_weekly_sessions_per_user(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """Mean, median and highest sessions per active user in each ISO week."""
-    return weekly_sessions_per_user(read_table(spark, data_dir, "user_activity_logs"))
+    return weekly_sessions_per_user(read_activity(spark, data_dir, normalized_log))

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from staywise.operators.skew import by_key_size
 from staywise.operators.temporal import asof_join
-from staywise.plans.activity.log import with_customer, with_time
+from staywise.plans.activity.log import read_activity, with_customer, with_time
 from staywise.sources.snapshot import read_tables
 
 
 def event_tier_audit(logs: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Events and customers by the tier on the event and that of the latest subscription at the time."""
 
-    def count_per_customer(logs: DataFrame, subscriptions: DataFrame, spread: bool) -> DataFrame:
-        events = with_time(logs).selectExpr("log_id", "customer_id", "event_time", "plan_tier AS event_tier")
-        versions = subscriptions.select("customer_id", "created_at", "subscription_id", "plan_id")
+    def count_per_customer(events: DataFrame, versions: DataFrame, spread: bool) -> DataFrame:
         on_plan = asof_join(
             events, versions, "customer_id", "event_time", "created_at", ties=["subscription_id"], spread=spread
         )
@@ -24,13 +22,17 @@ def event_tier_audit(logs: DataFrame, subscriptions: DataFrame, plans: DataFrame
             .count()
         )
 
+    rows = with_customer(logs)
+    events = with_time(rows).selectExpr("log_id", "customer_id", "event_time", "plan_tier AS event_tier")
+    versions = subscriptions.select("customer_id", "created_at", "subscription_id", "plan_id")
     return (
-        by_key_size(count_per_customer, "customer_id", with_customer(logs), subscriptions)
+        by_key_size(count_per_customer, "customer_id", events, versions, counted_on=[rows, versions])
         .groupBy("event_tier", "held_tier")
         .agg(F.sum("count").alias("events"), F.count("*").alias("customers"))
     )
 
 
-def run_event_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_event_tier_audit(spark: SparkSession, data_dir: str, normalized_log: str | None = None) -> DataFrame:
     """The tier written on events against the tier that the customer held."""
-    return event_tier_audit(*read_tables(spark, data_dir, "user_activity_logs", "subscriptions", "plans"))
+    logs = read_activity(spark, data_dir, normalized_log)
+    return event_tier_audit(logs, *read_tables(spark, data_dir, "subscriptions", "plans"))

@@ -4,22 +4,26 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from staywise.functions.arithmetic import ratio
-from staywise.functions.json_values import json_type, parse_document
+from staywise.functions.json_values import json_type, marked_fields, parse_document, unmarked
 from staywise.operators.rows import with_required
 from staywise.operators.skew import join_back
 from staywise.sources.exports import read_export_lines
 from staywise.sources.scratch import materialize
 
-# Documents with more distinct field names than this use names as data and make no sensible table.
-MAX_INFERRED_COLUMNS = 2_000
+# A field with more distinct nested names than this uses names as data, and is kept as JSON text.
+_STRUCT_NAMES = 1_000
+
+# A whole number with more digits than a double is sure to keep.
+_LONG_INTEGER = r"(?:\A|[\[:,\s])-?\d{16}"
 
 _ORIGIN_COLUMNS = ["collection_name", "file_name", "line_no"]
 
-# In a variant's schema: a field name with its colon, or else a type that a column cannot have.
-_NAME_OR_VARIANT_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|(OBJECT<>|OBJECT|VARIANT|VOID)")
+# In a variant's schema: a field name with its colon, or else a type that a column may not keep.
+_NAME = r"(?:`(?:[^`]++|``)*+`|\w+):"
+_NAME_OR_VARIANT_TYPE = re.compile(rf"{_NAME}|(OBJECT<>|OBJECT|VARIANT|VOID|DOUBLE)")
 _COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
 
 
@@ -44,32 +48,49 @@ def infer_document_table(lines: DataFrame) -> DataFrame:
     """One row per document, with its origin and a column for every top-level field that any has.
 
     All documents are examined, so a rare field is not missed. Objects become structs and arrays stay
-    arrays. Where values have no common type they become text, with objects and arrays as JSON. A name
-    that is already taken, in any case, gets a numbered suffix.
+    arrays. Where values have no common type that holds them all exactly, they become text, with objects
+    and arrays as JSON. A name that is already taken, in any case, gets a numbered suffix.
     """
-    schemas = _field_values(lines).where("field_name IS NOT NULL").groupBy("field_name")
-    fields = schemas.agg(F.schema_of_variant_agg("value")).take(MAX_INFERRED_COLUMNS + 1)
-    if len(fields) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the documents have over {MAX_INFERRED_COLUMNS} fields; use document_field_profile instead")
-
-    schema = StructType([StructField(name, _column_type(found)) for name, found in sorted(fields)])
+    schema = _inferred_schema(lines)
     parsed = with_required(lines, "document", parse_document("line_text", schema))
     return parsed.select(*_ORIGIN_COLUMNS, "document.*").toDF(*_unique_names(_ORIGIN_COLUMNS + schema.names))
 
 
+def _inferred_schema(lines: DataFrame) -> StructType:
+    value = F.col("value")
+    text = F.when(json_type(value) == "string", '""').otherwise(F.coalesce(unmarked(value), F.lit("null")))
+    # A document that repeats a nested name has no variants. That field counts as a string, the others by their text.
+    example = F.coalesce("variant", F.try_parse_json("text"), F.parse_json(F.lit('""')))
+    shapes = materialize(
+        _field_values(lines)
+        .where("field_name IS NOT NULL")
+        .withColumn("text", text)
+        .groupBy("field_name", F.schema_of_variant(example).alias("shape"))
+        .agg(F.first(example).alias("example"), F.bool_or(F.col("text").rlike(_LONG_INTEGER)).alias("has_long_integer"))
+    )
+    names = shapes.select("field_name", F.explode(F.regexp_extract_all("shape", F.lit(_NAME), 0))).distinct()
+    keyed_by_data = [row[0] for row in names.groupBy("field_name").count().where(f"count > {_STRUCT_NAMES}").collect()]
+    merged = shapes.where(~F.col("field_name").isin(keyed_by_data)).groupBy("field_name")
+    found = merged.agg(F.schema_of_variant_agg("example"), F.bool_or("has_long_integer")).collect()
+    types = {name: _column_type(*facts) for name, *facts in found} | dict.fromkeys(keyed_by_data, StringType())
+    return StructType([StructField(name, types[name]) for name in sorted(types)])
+
+
 def _field_values(lines: DataFrame) -> DataFrame:
     """One row per document and ``field_name``, and one with a null name that stands for the document."""
     names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
     return (
-        lines.withColumn("fields", parse_document("line_text", "map<string,variant>"))
-        .withColumn("field_name", F.explode(names))
-        .select("collection_name", "field_name", F.col("fields")[F.col("field_name")].alias("value"))
+        lines.withColumn("fields", marked_fields("line_text"))
+        .withColumn("variants", F.from_json("line_text", "map<string,variant>"))
+        .withColumn("name", F.explode(names))
+        .withColumn("field_name", F.expr("substr(name, 2)"))
+        .selectExpr("collection_name", "field_name", "fields[name] AS value", "variants[field_name] AS variant")
     )
 
 
-def _column_type(variant_schema: str) -> DataType:
-    ddl = _NAME_OR_VARIANT_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), variant_schema)
-    return DataType.fromDDL(ddl)
+def _column_type(variant_schema: str, has_long_integer: bool) -> DataType:
+    types = _COLUMN_TYPES | ({"DOUBLE": "STRING"} if has_long_integer else {})
+    return DataType.fromDDL(_NAME_OR_VARIANT_TYPE.sub(lambda found: types.get(found[1], found[0]), variant_schema))
 
 
 def _unique_names(names: list[str]) -> list[str]:

@@ -7,6 +7,7 @@ from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.statistics import CELLS, chi_square_p_value, verdict, yates_chi_square
 from staywise.plans.engagement.cleaning import read_accounts_and_events
 from staywise.plans.engagement.merge import subscriber_usage, subscribers
+from staywise.vocabulary import KEY_FEATURE
 
 SIGNIFICANCE = 0.05
 
@@ -80,16 +81,18 @@ def feature_churn_screen(
     return with_chi_square(cells, alpha).drop("dof")
 
 
-def run_feature_churn_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_churn_test(
+    spark: SparkSession, data_dir: str, feature: str = KEY_FEATURE, alpha: float = SIGNIFICANCE
+) -> DataFrame:
     """The chi-square test of key-feature use against churn."""
-    return feature_churn_test(subscriber_usage(*read_accounts_and_events(spark, data_dir)))
+    return feature_churn_test(subscriber_usage(*read_accounts_and_events(spark, data_dir), feature), alpha)
 
 
-def run_feature_churn_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_churn_contingency(spark: SparkSession, data_dir: str, feature: str = KEY_FEATURE) -> DataFrame:
     """Observed and expected counts behind the churn test."""
-    return feature_churn_contingency(subscriber_usage(*read_accounts_and_events(spark, data_dir)))
+    return feature_churn_contingency(subscriber_usage(*read_accounts_and_events(spark, data_dir), feature))
 
 
-def run_feature_churn_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_churn_screen(spark: SparkSession, data_dir: str, alpha: float = SIGNIFICANCE) -> DataFrame:
     """Every feature tested against churn, with each customer counted once."""
-    return feature_churn_screen(*read_accounts_and_events(spark, data_dir))
+    return feature_churn_screen(*read_accounts_and_events(spark, data_dir), alpha)

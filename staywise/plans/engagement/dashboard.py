@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from staywise.functions.arithmetic import or_zero, ratio
 from staywise.functions.utc import hour_of_day, midnight, utc_day
 from staywise.operators.quantiles import exact_quantiles
-from staywise.operators.rows import literal_table, stack
+from staywise.operators.rows import literal_table, repeat_rows, stack
 from staywise.operators.skew import balanced_join
 from staywise.plans.engagement.cleaning import customer_text, read_accounts_and_events, run_clean_product_events
-from staywise.plans.engagement.merge import event_totals, subscriber_usage, subscribers, with_feature_flag
+from staywise.plans.engagement.merge import subscriber_usage, subscribers, with_feature_flag
 from staywise.plans.engagement.segments import with_segment
 from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import read_table
-from staywise.vocabulary import ACTIVE_STATUS, QUARTILES, SEGMENTS
+from staywise.vocabulary import ACTIVE_STATUS, KEY_FEATURE, QUARTILES, SEGMENTS
 
 FILTER_DIMENSIONS = ("plan_name", "status", "segment")
 
@@ -89,58 +89,79 @@ def activity_by_weekday_and_hour(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def duration_by_segment(cleaned: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Mean and exact quartiles of session duration per segment. Each event counts once."""
-    durations = _events_with_segment(cleaned, segmented)
-    statistics = exact_quantiles(durations, ["segment"], "session_duration", QUARTILES, spread=True)
+def duration_counts(cleaned: DataFrame) -> DataFrame:
+    """How many ``events`` of each duration a customer has, and how many of them have a type."""
+    return cleaned.groupBy("customer_id", "session_duration").agg(
+        F.count("*").alias("events"), F.count("event_type").alias("typed_events")
+    )
+
+
+def duration_by_segment(durations: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Mean and exact quartiles per segment of the :func:`duration_counts`. Each event counts once."""
+    placed = _durations_with_segment(durations, segmented)
+    statistics = exact_quantiles(placed, ["segment"], "session_duration", QUARTILES, spread=True, copies="events")
     return statistics.withColumnsRenamed({"rows": "events", "mean": "avg_duration"})
 
 
-def approx_duration_by_segment(cleaned: DataFrame, segmented: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Duration quartiles per segment with a rank error of ``1 / accuracy``, without sorting the events."""
+def approx_duration_by_segment(durations: DataFrame, segmented: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Quartiles per segment of the :func:`duration_counts`, with a rank error of ``1 / accuracy`` and no sort."""
     estimates = F.percentile_approx("session_duration", list(QUARTILES.values()), accuracy)
+    by_value = _durations_with_segment(durations, segmented).groupBy("segment", "session_duration")
     return (
-        _events_with_segment(cleaned, segmented)
+        repeat_rows(by_value.agg(F.sum("events").alias("events")), F.col("events"))
         .groupBy("segment")
         .agg(F.count("*").alias("events"), *(estimates[i].alias(name) for i, name in enumerate(QUARTILES)))
     )
 
 
-def _events_with_segment(cleaned: DataFrame, segmented: DataFrame) -> DataFrame:
-    return balanced_join(cleaned, segmented.select("customer_id", "segment"), ["customer_id"])
+def _durations_with_segment(durations: DataFrame, segmented: DataFrame) -> DataFrame:
+    return balanced_join(durations, segmented.select("customer_id", "segment"), ["customer_id"])
+
+
+def _segmented(customers: DataFrame, subscriptions: DataFrame, totals: DataFrame) -> DataFrame:
+    """The subscribers with their segment and the columns of ``totals``, which has their ``typed_events``."""
+    usage = subscribers(customers, subscriptions).select("customer_id", "subscriptions")
+    return with_segment(usage.join(totals, "customer_id", "left").fillna({"typed_events": 0}))
 
 
 def dashboard_slice(
-    segmented: DataFrame, subscriptions: DataFrame, plans: DataFrame, cleaned: DataFrame, filters: Filters
+    customers: DataFrame, subscriptions: DataFrame, cleaned: DataFrame, plans: DataFrame, filters: Filters
 ) -> DataFrame:
     """The dashboard's figures per segment under a viewer's filters.
 
     Segments stay those of the whole data. A customer passes if one and the same subscription has an
-    accepted tier and status; the days restrict only its events.
+    accepted tier and status; the days restrict only its events. One aggregate over the events serves both.
     """
+    is_shown = F.lit(True)
+    if filters.first_day is not None:
+        is_shown &= F.col("timestamp") >= midnight(filters.first_day)
+    if filters.last_day is not None:
+        is_shown &= F.col("timestamp") < midnight(filters.last_day + timedelta(days=1))
+    totals = cleaned.groupBy("customer_id").agg(
+        F.count("event_type").alias("typed_events"),
+        F.count_if(is_shown).alias("events"),
+        F.sum(F.when(is_shown, F.col("session_duration"))).alias("duration"),
+        F.bool_or(is_shown & (F.col("event_type") == KEY_FEATURE)).alias("used_feature_x"),
+    )
+    segmented = _segmented(customers, subscriptions, totals)
+
     if filters.tiers is not None:
         subscriptions = subscriptions.join(plans.where(F.col("plan_tier").isin(*filters.tiers)), "plan_id", "left_semi")
     if filters.statuses is not None:
         subscriptions = subscriptions.where(F.col("status").isin(*filters.statuses))
     if filters.segments is not None:
         segmented = segmented.where(F.col("segment").isin(*filters.segments))
-    if filters.first_day is not None:
-        cleaned = cleaned.where(F.col("timestamp") >= midnight(filters.first_day))
-    if filters.last_day is not None:
-        cleaned = cleaned.where(F.col("timestamp") < midnight(filters.last_day + timedelta(days=1)))
 
     passing = subscriptions.groupBy(customer_text()).agg(F.count("end_date").alias("ended"))
     return (
-        segmented.select("customer_id", "segment")
-        .join(passing, "customer_id")
-        .join(event_totals(cleaned), "customer_id", "left")
+        segmented.join(passing, "customer_id")
         .groupBy("segment")
         .agg(
             F.count("*").alias("customers"),
             F.count_if("used_feature_x").alias("feature_x_customers"),
             F.count_if(F.col("ended") > 0).alias("churned_customers"),
             or_zero(F.sum("events")).alias("events"),
-            ratio(F.sum(F.col("avg_session_duration") * F.col("events")), F.sum("events")).alias("avg_duration"),
+            ratio(F.sum("duration"), F.sum("events")).alias("avg_duration"),
         )
     )
 
@@ -183,10 +204,11 @@ def _read_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_segment(subscriber_usage(*read_accounts_and_events(spark, data_dir)))
 
 
-def _read_events_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _read_durations_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customers, subscriptions, cleaned = read_accounts_and_events(spark, data_dir)
-    cleaned = materialize(cleaned)
-    return cleaned, with_segment(subscriber_usage(customers, subscriptions, cleaned))
+    durations = materialize(duration_counts(cleaned))
+    totals = durations.groupBy("customer_id").agg(F.sum("typed_events").alias("typed_events"))
+    return durations, _segmented(customers, subscriptions, totals)
 
 
 def run_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +239,12 @@ def run_activity_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> Data
 
 def run_duration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact quartiles of session duration per engagement segment."""
-    return duration_by_segment(*_read_events_and_segments(spark, data_dir))
+    return duration_by_segment(*_read_durations_and_segments(spark, data_dir))
 
 
 def run_approx_duration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of session duration per engagement segment."""
-    return approx_duration_by_segment(*_read_events_and_segments(spark, data_dir))
+    return approx_duration_by_segment(*_read_durations_and_segments(spark, data_dir))
 
 
 def run_dashboard_slice(
@@ -235,10 +257,8 @@ def run_dashboard_slice(
     last_day: date | None = date(2025, 3, 31),
 ) -> DataFrame:
     """The dashboard's figures under filters; by default the engaged, active pro and enterprise accounts."""
-    cleaned, segmented = _read_events_and_segments(spark, data_dir)
-    subscriptions, plans = read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "plans")
     filters = Filters(tiers, statuses, segments, first_day, last_day)
-    return dashboard_slice(segmented, subscriptions, plans, cleaned, filters)
+    return dashboard_slice(*read_accounts_and_events(spark, data_dir), read_table(spark, data_dir, "plans"), filters)
 
 
 def run_dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:

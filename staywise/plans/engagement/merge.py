@@ -156,10 +156,10 @@ def event_key_match_audit(customers: DataFrame, subscriptions: DataFrame, cleane
     )
 
 
-def run_merge_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_customer_events(spark: SparkSession, data_dir: str, feature: str = KEY_FEATURE) -> DataFrame:
     """Every subscription with its customer's clean events, and churn and feature-use flags."""
     customers, subscriptions, events = read_tables(spark, data_dir, "customers", "subscriptions", "product_events")
-    return merge_customer_events(account_rows(customers, subscriptions), clean_events(events), raw_events=events)
+    return merge_customer_events(account_rows(customers, subscriptions), clean_events(events), feature, events)
 
 
 def run_event_key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

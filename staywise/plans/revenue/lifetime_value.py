@@ -80,10 +80,11 @@ def cohort_lifetime_value(subscriptions: DataFrame, invoices: DataFrame, as_of:
     """Each sign-up cohort's revenue per month of age, and how it builds up per customer."""
     cohorts = first_months(subscriptions)
     founded = cohorts.select("first_month", F.col("first_month").alias("month"), F.lit(1).alias("joined"))
+    invoiced = invoices.groupBy("subscription_id", month_index("invoice_date").alias("month"))
     billed = (
         join_back(subscriptions, cohorts, ["customer_id"])
-        .join(invoices, "subscription_id")
-        .select("first_month", month_index("invoice_date").alias("month"), "total_usd")
+        .join(invoiced.agg(F.sum("total_usd").alias("total_usd")), "subscription_id")
+        .select("first_month", "month", "total_usd")
         .where("month >= first_month")
     )
     monthly = (

@@ -1,11 +1,11 @@
 """The command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from staywise.cli import build_parser, main
-from tests.support import assert_table, expected
+from tests.support import assert_rows, assert_table, expected, write_snapshot
 
 
 def test_options_are_read_in_the_types_of_the_parameters():
@@ -15,6 +15,40 @@ def test_options_are_read_in_the_types_of_the_parameters():
     assert (options.first_day, options.last_day) == (date(2025, 2, 1), None)
 
 
+def test_today_is_the_current_utc_day():
+    before = datetime.now(UTC).date()
+    as_of = build_parser().parse_args(["plan_health", "folder", "--as-of", "today"]).as_of
+    assert before <= as_of <= datetime.now(UTC).date()
+
+
+@pytest.mark.parametrize(
+    ("arguments", "columns", "wanted"),
+    [
+        ("top_engaged_free_customers --tier pro --length 1", "customer_id engagement_score", [("1", 3)]),
+        ("onboarding_funnel --stages search,export", "stage event_count", [("search", 3), ("export", 1)]),
+        ("weekly_sessions --percentiles 0,0.995,1", "p0 p99_5 p100", [(0.0, 199.0, 200.0), (5.0, 5.0, 5.0)]),
+        ("feature_churn_test --feature search", "n11 verdict", [(3, "fail_to_reject")]),
+        ("feature_churn_test --feature search --alpha 0.2", "n11 verdict", [(3, "reject")]),
+    ],
+)
+def test_options_replace_the_constants_of_a_report(spark, tmp_path, arguments, columns, wanted):
+    sessions = [("1", "search", 0), ("1", "search", 100), ("1", "search", 200), ("2", "export", 5)]
+    logs = [dict(zip(("customer_id", "event_type", "session_duration_sec"), row, strict=True)) for row in sessions]
+    records = {
+        "customers": [{}, {}],
+        "subscriptions": [{"customer_id": 1, "end_date": "2025-01-01"}, {"customer_id": 2}],
+        "user_activity_logs": [row | {"plan_tier": "pro", "raw_timestamp": "2025-01-01"} for row in logs],
+        "product_events": [
+            {"customer_id": customer, "event_type": feature, "user_id": user}
+            for customer, feature in (("1", "search"), ("2", "export"))
+            for user in range(3)
+        ],
+    }
+    name, *options = arguments.split()
+    main([name, write_snapshot(tmp_path, records), *options, "--parquet", str(tmp_path)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet").select(*columns.split()), wanted)
+
+
 def test_a_result_can_be_stored(spark, messy_dir, tmp_path):
     main(["plan_health", messy_dir, "--as-of", "2025-03-31", "--parquet", str(tmp_path)])
     assert_table(spark.read.parquet(f"{tmp_path}/plan_health.parquet"), expected(messy_dir, "plan_health"))

@@ -44,15 +44,15 @@ def test_rolling_users_come_from_the_stored_summaries(spark, data_dir, tmp_path)
         assert estimate[0] == exact[0] and all(map(is_close_count, estimate[1:], exact[1:]))
 
 
-def test_an_update_of_the_summaries_skips_rows_that_were_received_earlier(spark, tmp_path):
+def test_an_update_of_the_summaries_takes_rows_however_early_they_were_received(spark, tmp_path):
     stored, columns = UserSketchesTable(spark, str(tmp_path)), "member_id raw_timestamp received_at"
     stored.update(table(spark, "user_activity_logs"))
     first_load = [(1, "2025-01-01", "2025-01-01"), (1, "2025-01-02", "2025-01-02")]
     stored.update(table(spark, "user_activity_logs", columns, *first_load))
 
-    late, never_read = (2, "2025-01-01", "2025-01-09"), (3, "2025-01-01", "2025-01-01")
-    stored.update(table(spark, "user_activity_logs", columns, *first_load, late, never_read))
-    assert_rows(approx_rolling_active_users(stored.read()), [(date(2025, 1, 1), 2, 2, 2), (date(2025, 1, 2), 1, 2, 2)])
+    late, delayed = (2, "2025-01-01", "2025-01-09"), (3, "2025-01-01", "2025-01-01")
+    stored.update(table(spark, "user_activity_logs", columns, *first_load, late, delayed))
+    assert_rows(approx_rolling_active_users(stored.read()), [(date(2025, 1, 1), 3, 3, 3), (date(2025, 1, 2), 1, 3, 3)])
 
 
 def test_duration_quartiles(spark, data_dir):
@@ -98,3 +98,12 @@ def test_the_list_is_full_even_when_the_sketch_overflows(spark):
     assert [position for position, _, _ in listed] == [1, 2, 3, 4, 5]
     assert len({customer for _, customer, _ in listed}) == 5
     assert listed[0][1:] == (7, pytest.approx(10_000, rel=0.05))
+
+
+def test_modest_leaders_of_a_long_tail_beat_the_lowest_ids(spark):
+    customer = "CASE WHEN id % 3 = 0 THEN 7 WHEN id < 60 THEN 900000 + id % 4 ELSE id END"
+    logs = spark.range(30_000).selectExpr(
+        f"string({customer}) AS customer_id", "string(NULL) AS customerid", "'free' AS plan_tier"
+    )
+    listed = approx_top_engaged_customers(logs, k=5, tracked=100).drop("plan_tier")
+    assert_rows(listed, [(1, 7, 10_000), *((2 + number, 900_000 + number, 10) for number in range(4))])

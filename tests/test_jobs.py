@@ -1,5 +1,6 @@
 """What the batch jobs store, also when they are run again or stopped halfway."""
 
+import inspect
 from collections import defaultdict
 from datetime import date
 
@@ -7,18 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywise.jobs.tables import SegmentsTable, SubscriptionsTable, WeeklySessionsTable
-from staywise.plans.activity.features import feature_adoption_trend
-from staywise.plans.activity.retention import feature_retention
 from staywise.plans.activity.sessions import weekly_sessions
+from staywise.session import concurrently
 from staywise.sources.files import read_csv
 from staywise.sources.snapshot import read_table, read_tables
 from staywise.sql_text import load_sql
-from tests.catalog import COMMANDS
+from tests.catalog import COMMANDS, STATEMENTS
 from tests.messy_data import messy_records
 from tests.support import (
+    arrow_table,
     assert_rows,
     assert_table,
     crash_after_writing,
+    deliver,
     expected,
     rows_of,
     run_sql,
@@ -88,12 +90,29 @@ def test_imported_documents_can_be_analysed_like_any_snapshot(spark, messy_dir,
     assert logs.select("log_id").distinct().count() == logs.count()
 
 
+def test_an_import_gives_the_same_rows_however_its_input_is_divided(spark, tmp_path):
+    lines = [{"file_name": name, "collection_name": "user_activity_logs", "line_text": "{}"} for name in "aabb"]
+    whole = arrow_table("document_exports", lines)
+    for inbox, parts in {"one": [whole], "two": [whole[3:], whole[:3]]}.items():
+        for part in parts:
+            deliver(tmp_path / inbox, "document_exports", part)
+        COMMANDS["import_documents"](spark, str(tmp_path / inbox), str(tmp_path / inbox))
+    assert_rows(*(read_table(spark, str(tmp_path / inbox), "user_activity_logs") for inbox in ("one", "two")))
+
+
 def test_the_normalized_log_stands_in_for_the_raw_one(spark, messy_dir, tmp_path):
     normalized = COMMANDS["normalize_activity_logs"](spark, messy_dir, str(tmp_path))
     assert (tmp_path / "activity" / "event_date=2024-12-20").is_dir()
-    assert_table(weekly_sessions(normalized), expected(messy_dir, "weekly_sessions"))
-    assert_table(feature_retention(normalized), expected(messy_dir, "feature_retention_7d"))
-    assert_table(feature_adoption_trend(normalized), expected(messy_dir, "feature_adoption_trend"))
+    without_log = write_snapshot(tmp_path / "accounts", {**messy_records(), "user_activity_logs": []})
+
+    def compare(name):
+        found = COMMANDS[name](spark, without_log, normalized_log=str(tmp_path / "activity"))
+        wanted = expected(messy_dir, STATEMENTS[name]) if name in STATEMENTS else COMMANDS[name](spark, messy_dir)
+        assert_rows(found, wanted)
+
+    names = [name for name, command in COMMANDS.items() if "normalized_log" in inspect.signature(command).parameters]
+    assert len(names) == 19
+    concurrently(spark, [lambda name=name: compare(name) for name in names])
 
     flagged = normalized.select("log_id", "problem").dropna()
     raw_problems = read_table(spark, messy_dir, "user_activity_logs").join(flagged, "log_id")
@@ -148,6 +167,29 @@ def test_an_upsert_resumes_after_a_stop_and_can_be_repeated(
         assert_table(COMMANDS[job](spark, messy_dir, str(tmp_path)), expected(messy_dir, statement))
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        ("weekly_sessions_upsert", "user_activity_logs"),
+        ("approx_rolling_active_users", "user_activity_logs"),
+        ("engagement_segments_refresh", "product_events"),
+    ],
+)
+def test_a_rerun_takes_in_late_files_whatever_their_times(spark, tmp_path, job, feed):
+    records = messy_records()
+    for name in ("customers", "subscriptions"):
+        deliver(tmp_path, name, arrow_table(name, records[name]))
+    thirds = [records[feed][start::3] for start in range(3)]
+    dated_ahead = [thirds[0][0] | {"received_at": "2025-08-01"}, *thirds[0][1:]]
+    later_that_month = [row | {"received_at": "2025-03-20"} for row in thirds[1]]
+    delayed = [row | {"received_at": "2024-07-01"} for row in thirds[2][::2]] + thirds[2][1::2]
+    for delivery in (dated_ahead, later_that_month, delayed):
+        deliver(tmp_path, feed, arrow_table(feed, delivery))
+        found = COMMANDS[job](spark, str(tmp_path), str(tmp_path / "out"))
+    at_once = COMMANDS[job](spark, str(tmp_path))
+    assert_rows(*(result.drop("previous_segment", "movement") for result in (found, at_once)))
+
+
 def test_old_changes_that_arrive_last_undo_nothing(spark, messy_dir, tmp_path):
     subscriptions, changes = read_tables(spark, messy_dir, "subscriptions", "subscription_changes")
     stored = SubscriptionsTable(spark, str(tmp_path))
@@ -157,7 +199,7 @@ def test_old_changes_that_arrive_last_undo_nothing(spark, messy_dir, tmp_path):
     assert_table(stored.read(), expected(messy_dir, "updated_subscriptions"))
 
 
-def test_a_refresh_reads_only_new_events_stores_only_differences_and_never_goes_back(spark, tmp_path):
+def test_a_refresh_counts_each_event_once_stores_only_differences_and_never_goes_back(spark, tmp_path):
     accounts = [table(spark, name, "customer_id", *zip(range(1, 6))) for name in ("customers", "subscriptions")]
     stored = SegmentsTable(spark, str(tmp_path))
 
@@ -165,10 +207,11 @@ def test_a_refresh_reads_only_new_events_stores_only_differences_and_never_goes_
         stored.refresh(day, *accounts, table(spark, "product_events", "customer_id event_type received_at", *events))
 
     refresh(date(2025, 1, 31), ("5", "login", "2025-01-10"))
-    repeat, new, never_read = ("5", "login", "2025-02-10"), ("5", "search", "2025-02-10"), ("1", "login", "2025-01-10")
-    refresh(date(2025, 2, 28), repeat, new, never_read)
+    repeat, new, delayed = ("5", "login", "2025-02-10"), ("5", "search", "2025-02-10"), ("1", "login", "2025-01-10")
+    refresh(date(2025, 2, 28), repeat, new, delayed)
 
-    assert_rows(stored.read().where("session_count > 0"), [("5", 2, 0.0, "High Engagement")])
-    assert spark.read.parquet(f"{tmp_path}/engagement_segments/changes/*").count() == 5 + 1
+    active = [("1", 1, 0.0, "High Engagement"), ("5", 2, 0.0, "High Engagement")]
+    assert_rows(stored.read().where("session_count > 0"), active)
+    assert spark.read.parquet(f"{tmp_path}/engagement_segments/changes/*").count() == 5 + 4
     with pytest.raises(ValueError, match="already been refreshed"):
         refresh(date(2025, 2, 1))

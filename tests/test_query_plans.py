@@ -85,3 +85,10 @@ def test_spark_can_split_a_hot_group_that_is_joined_back(splitting, plan_of):
 def test_a_huge_team_is_salted_when_looking_for_duplicates(strained, messy_dir, plan_of):
     evidence = duplicate_evidence(*read_tables(strained, messy_dir, "customers", "team_members"))
     assert re.search(r"hashpartitioning\(customer_id#\d+L, _salt#", plan_of(evidence))
+
+
+@pytest.mark.parametrize("name", ["weekly_sessions", "event_tier_audit"])
+def test_both_routes_of_a_hot_log_read_one_stored_parse(strained, messy_dir, plan_of, name):
+    with settings(strained, {"spark.sql.shuffle.partitions": 16}):
+        plan = plan_of(COMMANDS[name](strained, messy_dir))
+    assert "is_hot" in plan and "raw_timestamp" not in plan

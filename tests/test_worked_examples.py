@@ -17,7 +17,7 @@ from staywise.plans.activity.funnel import onboarding_funnel, ordered_user_funne
 from staywise.plans.activity.leaders import top_engaged_customers
 from staywise.plans.activity.retention import feature_retention, rolling_active_users
 from staywise.plans.activity.sessions import weekly_sessions
-from staywise.plans.documents.discovery import infer_document_table
+from staywise.plans.documents.discovery import document_field_profile, infer_document_table
 from staywise.plans.engagement.churn_tests import with_chi_square
 from staywise.plans.engagement.cleaning import clean_events
 from staywise.plans.engagement.dashboard import Filters, dashboard_slice
@@ -197,9 +197,9 @@ def test_without_events_segments_follow_the_ids_in_text_order(strained):
 @pytest.mark.parametrize(
     ("filters", "wanted"),
     [
-        (Filters(), [("any", 1, 1, 1, 2, 20.0)]),
-        (Filters(statuses=["active"], last_day=date(2025, 1, 1)), [("any", 1, 0, 0, 1, 10.0)]),
-        (Filters(tiers=["paid"], first_day=date(2026, 1, 1)), [("any", 1, 0, 1, 0, None)]),
+        (Filters(), [(SEGMENTS[0], 1, 1, 1, 2, 20.0)]),
+        (Filters(statuses=["active"], last_day=date(2025, 1, 1)), [(SEGMENTS[0], 1, 0, 0, 1, 10.0)]),
+        (Filters(tiers=["paid"], first_day=date(2026, 1, 1)), [(SEGMENTS[0], 1, 0, 1, 0, None)]),
         (Filters(tiers=["paid"], statuses=["active"]), []),
         (Filters(segments=[]), []),
     ],
@@ -209,8 +209,8 @@ def test_dashboard_filters_are_optional_and_apply_to_one_subscription(spark, pla
     subscriptions = table(spark, "subscriptions", "customer_id plan_id status end_date", *held)
     sent = [("1", "login", "2025-01-01 23:59:59", 10), ("1", KEY_FEATURE, "2025-01-02", 30)]
     events = table(spark, "product_events", "customer_id event_type raw_timestamp session_duration", *sent)
-    segmented = literal_table(spark, [("1", "any")], "customer_id string, segment string")
-    assert_rows(dashboard_slice(segmented, subscriptions, plans, clean_events(events), filters), wanted)
+    customers = table(spark, "customers", "customer_id", (1,))
+    assert_rows(dashboard_slice(customers, subscriptions, clean_events(events), plans, filters), wanted)
 
 
 def test_a_censored_customer_is_at_risk_until_the_as_of_date(spark, plans):
@@ -257,3 +257,26 @@ def test_an_inferred_table_has_a_column_for_every_field(spark):
         (1, None, None, "{}", 1, None, "1", {"OBJECT: `": True, "VOID": None}, ["a"]),
         (2, "other", None, None, 2, Decimal("2.5"), '{"a":1}', None, None),
     ]
+
+
+def test_a_document_that_repeats_a_nested_name_still_counts(spark):
+    texts = [r'{"client": {"x": 1, "x": 2}, "id": "7"}', r'{"client": "{\"s\\", "id": 7}', '{"client": null}']
+    lines = table(spark, "document_exports", "line_text", *zip(texts))
+    kinds = {"client": ["object", "string", "null"], "id": ["string", "number", "absent"]}
+    wanted = [(None, name, kind, 1, 1 / 3) for name in kinds for kind in kinds[name]]
+    assert_rows(document_field_profile(lines), wanted)
+    assert_rows(infer_document_table(lines).select("client"), zip(['{"x":1,"x":2}', '{"s\\', None]))
+
+
+def test_an_inferred_id_keeps_all_its_digits_beside_an_exponent(spark):
+    texts = ['{"id": 9007199254740993, "share": 0.12345678901234567}', '{"id": 1e2, "share": 1e-3}']
+    inferred = infer_document_table(table(spark, "document_exports", "line_text", *zip(texts)))
+    assert inferred.dtypes[3:] == [("id", "string"), ("share", "double")]
+    assert inferred.orderBy("line_no").first().id == "9007199254740993"
+
+
+def test_any_number_of_fields_is_inferred_and_an_object_keyed_by_data_stays_text(spark):
+    fields = ",".join(f'"f{number}":1' for number in range(2_100))
+    inferred = infer_document_table(table(spark, "document_exports", "line_text", (f'{{{fields},"by":{{{fields}}}}}',)))
+    assert len(inferred.columns) == 3 + 2_100 + 1
+    assert_rows(inferred.select("f2099", "by"), [(1, f"{{{fields}}}")])
