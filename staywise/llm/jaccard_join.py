@@ -3,13 +3,17 @@
 1. One pass counts all shingles in a fixed number of counters and digests each document's set. Of
    equal sets only one takes part from then on, as a *node*.
 2. A second pass indexes the prefixes (:mod:`staywise.llm.prefixes`) and keeps the shared signatures.
-3. Nodes that share signatures are verified in *tiles* of bounded size. Candidate pairs never become rows.
+3. Nodes that share signatures meet in *tiles* of bounded size, so candidate pairs never become rows. A
+   sketch of about a bit per shingle rules most pairs out (Sandes et al., "Bitmap filter", 2020), and only
+   the nodes that are left are verified on their texts.
 
 Classes need no verdict on pairs that are already connected. So the nodes of a crowded signature are first
 verified against its most central one, and a group of near copies of any size costs linear work.
 Shingles are compared by their length and a 54-bit hash.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -22,6 +26,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staywise.llm.batches import as_bytes, map_rows, text_slices
 from staywise.llm.corpus import IDENTITY, identity, read_corpus
@@ -34,9 +39,19 @@ from staywise.sources.scratch import materialize
 
 _STRIPES = 64
 
+# A row of the first pass describes either a document or a stripe of the counters.
+_PROFILE = pa.schema(
+    {"id": pa.int64(), "version": pa.int32(), "doc_id": pa.int64()}
+    | {"size": pa.int64(), "digest": pa.binary(), "sketch": pa.binary()}
+    | {"stripe": pa.int32(), "counts": pa.binary()}
+)
+
 # A node weighs this many shingles more than it has, which bounds the rows of a block too.
 _NODE_WEIGHT = 100
 
+# A signature has a list for each class of sizes, and the classes grow by at least this factor.
+_LEAST_SIZE_CLASS = 1.1
+
 
 class JaccardJoin:
     """The links between documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
@@ -71,15 +86,11 @@ class JaccardJoin:
         texts = documents.select(*identity(), "text", F.col("doc_id").cast("bigint"))
         self._rows, bands = self._profile(texts, counters)
         self._nodes = materialize(
-            self._rows.groupBy("digest", "size")
+            self._rows.groupBy("digest", "size", "sketch")
             .agg(F.min(F.struct(*IDENTITY)).alias("first"), F.min("doc_id").alias("lowest_id"))
-            .select("digest", "size", "first.*", "lowest_id", F.monotonically_increasing_id().alias("node"))
+            .select("digest", "size", "sketch", "first.*", "lowest_id", F.monotonically_increasing_id().alias("node"))
         )
         self._postings = self._index(texts.drop("doc_id"), bands)
-        candidates = self._nodes.join(self._postings.select("node").distinct(), "node").select(*IDENTITY, "node")
-        self._texts = materialize(
-            texts.join(materialize(candidates), IDENTITY).dropDuplicates(IDENTITY).select("node", "text")
-        )
 
     def classes(self) -> DataFrame:
         """For every row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach."""
@@ -103,8 +114,8 @@ class JaccardJoin:
 
         Unlike the classes, these grow with the square of a group of near copies.
         """
-        separate = self._postings.withColumn("component", F.col("node"))
-        links = self._verify(self._family_tiles(separate), every_link=True).distinct()
+        tiles = self._screen(self._family_tiles(self._postings.withColumn("component", F.col("node"))))
+        links = self._verify(tiles, self._texts_of(tiles), every_link=True).distinct()
         for end in ("a", "b"):
             sets = self._nodes.select(F.col("node").alias(end), F.struct(*IDENTITY, "lowest_id").alias(f"set_{end}"))
             links = links.join(sets, end)
@@ -112,9 +123,9 @@ class JaccardJoin:
         return links.select(earlier.alias("set_a"), later.alias("set_b"), "jaccard")
 
     def _profile(self, texts: DataFrame, counters: int) -> tuple[DataFrame, np.ndarray]:
-        """The size and digest of each row's set, and the frequency band of each counter."""
-        schema = "id bigint, version int, doc_id bigint, size bigint, digest binary, stripe int, counts binary"
-        profiled = materialize(texts.mapInArrow(partial(_profile_sets, width=self._width, counters=counters), schema))
+        """The size, digest and sketch of each row's set, and the frequency band of each counter."""
+        profile = partial(_profile_sets, width=self._width, threshold=self._threshold, counters=counters)
+        profiled = materialize(texts.mapInArrow(profile, from_arrow_schema(_PROFILE)))
         stripes = profiled.where(F.col("stripe").isNotNull()).select("stripe", "counts")
         totals = stripes.repartitionById(_STRIPES, "stripe").mapInArrow(_add_counts, "stripe int, counts binary")
         counts = np.zeros((_STRIPES, counters // _STRIPES), np.int64)
@@ -131,32 +142,36 @@ class JaccardJoin:
         # A partner that lacks `depth` of a node's shingles must be small to be similar all the same.
         room = (F.col("size") - F.col("depth")) * (threshold.numerator + threshold.denominator)
         largest_partner = F.floor(room / threshold.numerator) - F.col("size")
+        smallest_partner = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
+        # Two nodes meet in the size class of the smaller one.
+        growth = max(float(threshold**-2), _LEAST_SIZE_CLASS)
+        reach = (F.floor(F.log(growth, size)) for size in (smallest_partner, F.least("size", largest_partner)))
         postings = materialize(
             records_with_repeated_keys(texts, extract, ["depth"], expected)
             .join(self._nodes, IDENTITY)
-            .select("key", "node", "size", "depth", largest_partner.alias("largest_partner"))
-        )
-        lists = postings.groupBy("key").agg(
-            F.count("*").alias("nodes"),
-            F.min(F.struct("depth", "node"))["node"].alias("hub"),
-            F.min("size").alias("smallest"),
-            F.max("largest_partner").alias("largest"),
+            .withColumn("size_class", F.explode(F.sequence(*reach)))
+            .select(F.xxhash64("key", "size_class").alias("key"), "node", "size", "depth")
         )
-        shared = join_back(postings, lists.where("nodes > 1"), ["key"])
-        viable = shared.where("size <= largest AND smallest <= largest_partner")
-        return materialize(viable.select("key", "node", "size", "nodes", "hub"))
+        hub = F.min_by("node", F.shiftleft(F.col("depth").cast("bigint"), 32) + F.hash("node"))
+        lists = postings.groupBy("key").agg(F.count("*").alias("nodes"), hub.alias("hub"))
+        return materialize(join_back(postings, lists.where("nodes > 1"), ["key"]).drop("depth"))
 
     def _components(self) -> DataFrame:
         """The nodes, each with its ``component``."""
-        stars = materialize(self._verify(self._hub_tiles(), every_link=False).select("a", "b"))
-        postings = materialize(_with_component(self._postings.select("key", "node", "size"), stars))
-        others = self._verify(self._family_tiles(postings), every_link=False).select("a", "b")
-        return materialize(_with_component(self._nodes, stars.union(others)))
-
-    def _hub_tiles(self) -> DataFrame:
+        is_crowded = F.col("nodes") > self._crowded_nodes
+        crowded = self._postings.where(is_crowded)
+        others = self._postings.where(~is_crowded).withColumn("component", F.col("node"))
+        tiles = self._screen(self._hub_tiles(crowded).union(self._family_tiles(others)))
+        texts = self._texts_of(tiles.select("node").union(crowded.select("node")))
+        links = materialize(self._verify(tiles, texts, every_link=False))
+        if not crowded.isEmpty():
+            still_apart = self._family_tiles(materialize(_with_component(crowded, links)))
+            links = links.union(self._verify(self._screen(still_apart), texts, every_link=False))
+        return materialize(_with_component(self._nodes.drop("sketch"), links))
+
+    def _hub_tiles(self, crowded: DataFrame) -> DataFrame:
         """Each node of a crowded signature in one block, together with the hub that it meets most often."""
-        crowded = self._postings.where((F.col("nodes") > self._crowded_nodes) & (F.col("node") != F.col("hub")))
-        meetings = crowded.groupBy("node", "size", "hub").count()
+        meetings = crowded.where("node != hub").groupBy("node", "size", "hub").count()
         followers = meetings.groupBy("node", "size").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
         widths = followers.groupBy("hub").agg(self._blocks(F.lit(True)).alias("blocks"))
         tile = F.xxhash64("hub", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
@@ -180,7 +195,9 @@ class JaccardJoin:
             join_back(postings, families, ["key"]).select("family", "node", "size", "component").distinct()
         )
         inside = F.col("component") == F.col("family")
-        widths = members.groupBy("family").agg(self._blocks(~inside).alias("outer"), self._blocks(inside).alias("inner"))
+        widths = members.groupBy("family").agg(
+            self._blocks(~inside).alias("outer"), self._blocks(inside).alias("inner")
+        )
         outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
         placed = join_back(members, widths, ["family"]).select(
             "*",
@@ -194,8 +211,21 @@ class JaccardJoin:
         weight = F.sum(F.when(counted, F.least(F.col("size") + _NODE_WEIGHT, F.lit(self._block_shingles))))
         return F.greatest(F.ceil(weight / self._block_shingles), F.lit(1))
 
-    def _verify(self, tiles: DataFrame, every_link: bool) -> DataFrame:
-        filled = tiles.join(self._texts, "node").select("tile", "node", "component", F.col("text").cast("binary"))
+    def _screen(self, tiles: DataFrame) -> DataFrame:
+        """Smaller tiles of the nodes whose sketches leave a link possible."""
+        filled = tiles.join(self._nodes, "node").select("tile", "node", "component", "size", "sketch")
+        ordered = filled.repartition(shuffle_width(tiles.sparkSession), "tile")
+        screen = partial(_screen_tiles, threshold=self._threshold)
+        schema = "tile bigint, node bigint, component bigint"
+        return materialize(map_rows(ordered.sortWithinPartitions("tile", "size", "node"), screen, schema).distinct())
+
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        wanted = materialize(self._nodes.join(nodes, "node", "left_semi").select(*IDENTITY, "node"))
+        texts = self._documents.select(*identity(), "text").join(wanted, IDENTITY)
+        return materialize(texts.dropDuplicates(IDENTITY).select("node", F.col("text").cast("binary")))
+
+    def _verify(self, tiles: DataFrame, texts: DataFrame, every_link: bool) -> DataFrame:
+        filled = tiles.join(texts, "node").select("tile", "node", "component", "text")
         ordered = filled.repartition(shuffle_width(tiles.sparkSession), "tile").sortWithinPartitions("tile", "node")
         verify = partial(_verify_tiles, width=self._width, threshold=self._threshold, every_link=every_link)
         return map_rows(ordered, verify, "a bigint, b bigint, jaccard double")
@@ -206,14 +236,16 @@ def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _profile_sets(batches: Iterator[pa.RecordBatch], width: int, counters: int) -> Iterator[pa.RecordBatch]:
+def _profile_sets(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, counters: int
+) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end one for each stripe of this task's counters."""
-    kinds = {"id": pa.int64(), "version": pa.int32(), "doc_id": pa.int64(), "size": pa.int64()}
-    kinds |= {"digest": pa.binary(), "stripe": pa.int32(), "counts": pa.binary()}
 
     def filled(rows: int, **columns: object) -> pa.RecordBatch:
-        return pa.record_batch([columns.get(name, [None] * rows) for name in kinds], schema=pa.schema(kinds))
+        return pa.record_batch([columns.get(name, [None] * rows) for name in _PROFILE.names], schema=_PROFILE)
 
+    # The more two sets may differ, the more bits it takes to show that they differ by more.
+    bits_per_shingle = max(math.ceil(5 * (1 - threshold)), 1)
     counts = np.zeros(counters, np.uint32)
     for piece in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         sets = shingle_sets(as_bytes(piece["text"]), width)
@@ -224,12 +256,27 @@ def _profile_sets(batches: Iterator[pa.RecordBatch], width: int, counters: int)
             for at, tokens in enumerate(sets)
         ]
         keys = {name: piece[name] for name in [*IDENTITY, "doc_id"]}
-        yield filled(len(piece), **keys, size=[len(tokens) for tokens in sets], digest=digests)
+        sketches = [_sketch(tokens, bits_per_shingle) for tokens in sets]
+        yield filled(len(piece), **keys, size=[len(tokens) for tokens in sets], digest=digests, sketch=sketches)
     if counts.any():
         stripes = [stripe.T.tobytes() for stripe in counts.view(np.uint8).reshape(_STRIPES, -1, counts.itemsize)]
         yield filled(_STRIPES, stripe=list(range(_STRIPES)), counts=stripes)
 
 
+def _sketch(tokens: np.ndarray, bits_per_shingle: int) -> bytes:
+    """Each token flips one bit, so two sets differ in at least as many tokens as their sketches do in bits."""
+    bits = 1 << max(len(tokens) * bits_per_shingle, 63).bit_length()
+    return np.packbits(np.bincount(counter_of(tokens, bits), minlength=bits) & 1).tobytes()
+
+
+def _foldings(sketch: bytes) -> dict[int, int]:
+    """By their bytes, the sketch and the shorter ones that the same set would have."""
+    folded, size = {len(sketch): int.from_bytes(sketch)}, len(sketch)
+    while size := size // 2:
+        folded[size] = (folded[2 * size] >> 8 * size) ^ (folded[2 * size] & ((1 << 8 * size) - 1))
+    return folded
+
+
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -247,6 +294,30 @@ def _signatures(texts: list[bytes], width: int, bands: Broadcast, threshold: Fra
     return [owner, np.concatenate(keys), np.concatenate(depths)]
 
 
+def _screen_tiles(rows: Iterator[tuple], threshold: Fraction) -> Iterator[tuple]:
+    """The clusters that possible links form in each tile. Equal clusters of different tiles get one name."""
+    # Two similar sets differ in at most this share of their summed sizes.
+    part, whole = ((1 - threshold) / (1 + threshold)).as_integer_ratio()
+    for _, tile in groupby(rows, itemgetter(0)):
+        _, nodes, components, sizes, sketches = zip(*tile, strict=True)
+        folded = [_foldings(sketch) for sketch in sketches]
+        cluster_of = [[row] for row in range(len(nodes))]
+        for row, size in enumerate(sizes):
+            for other in range(bisect_left(sizes, math.ceil(threshold * size)), row):
+                if components[other] == components[row] or cluster_of[other] is cluster_of[row]:
+                    continue
+                length = len(sketches[other])
+                if (folded[row][length] ^ folded[other][length]).bit_count() * whole <= (size + sizes[other]) * part:
+                    smaller, larger = sorted((cluster_of[row], cluster_of[other]), key=len)
+                    larger += smaller
+                    for member in smaller:
+                        cluster_of[member] = larger
+        for row, cluster in enumerate(cluster_of):
+            if len(cluster) > 1 and cluster[0] == row:
+                name = xxhash.xxh3_64_intdigest(np.sort([nodes[member] for member in cluster])) >> 1
+                yield from ((name, nodes[member], components[member]) for member in cluster)
+
+
 def _verify_tiles(rows: Iterator[tuple], width: int, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
     """The links in each tile: all of them, or only enough to connect what they connect."""
     for _, tile in groupby(rows, itemgetter(0)):
