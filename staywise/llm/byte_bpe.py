@@ -10,7 +10,6 @@ import codecs
 import hashlib
 import os
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -22,25 +21,21 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from staywise.llm.batches import as_bytes, offsets_of, slices, text_slices
 from staywise.llm.corpus import read_corpus
+from staywise.llm.pre_tokens import pre_tokens
 
-# The pre-tokens of the public byte-level vocabularies: contractions, letters, digits, other signs, space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # Byte b is written as the letter U+0100 + b, none of which means anything to SentencePiece.
 _LETTERS = "".join(chr(0x100 + value) for value in range(256))
 _BYTE_OF_LETTER = {ord(letter): value for value, letter in enumerate(_LETTERS)}
 
-_SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
-_MAY_END_SPACE = np.isin(np.arange(256), [space[-1] for space in _SPACES])
-
 _SLICE_BYTES = 1 << 21
 _SLICE_TOKENS = 1 << 20
-_REMEMBERED_BYTES = 1 << 22
+_PARTS_PER_CALL = 16
+_REMEMBERED_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -100,44 +95,58 @@ def _varint(value: int) -> bytes:
 
 
 class _Encoder:
-    """Encodes each distinct *chunk*, a word with the space before it, once. No pre-token spans two chunks."""
+    """Passes each distinct pre-token through SentencePiece once, and remembers those that it met first."""
 
     def __init__(self, model: bytes) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        # This engine has the same Unicode classes as tiktoken; Python's regex package follows a newer version.
-        self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        raw = as_bytes(texts)
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        text_edges = offsets_of([len(text) for text in raw])
-        is_edge = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        is_edge[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
-        is_edge[text_edges] = True
-        edges = np.flatnonzero(is_edge)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
-
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.ListArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        split = [[part.encode() for part, _ in self._split(chunk.decode(errors="replace"))] for chunk in new]
-        # A pre-token splits into itself, so one table serves chunks and pre-tokens.
-        parts = list(set(chain.from_iterable(split)).difference(self._known))
-        merged = self._processor.encode([_letters(part) for part in parts], num_threads=1) if parts else []
-        self._known.update(zip(parts, (array("i", ids).tobytes() for ids in merged), strict=True))
-        self._known.update([(chunk, b"".join(map(self._known.get, own))) for chunk, own in zip(new, split, strict=True)])
-        self._known_bytes += sum(map(len, new))
-        encoded = list(map(self._known.get, chunks))
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        split = pre_tokens(as_bytes(texts))
+        coded = split.values.dictionary_encode()
+        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _encode_distinct(self, parts: pa.Array) -> pa.ListArray:
+        # Looking the known ones up among the parts builds the smaller hash table.
+        found = pc.index_in(self._known, parts).fill_null(-1).to_numpy()
+        row = np.full(len(parts), -1)
+        row[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = parts.filter(row < 0)
+        row[row < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._merge(new)])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(row)
+
+    def _merge(self, parts: pa.Array) -> pa.ListArray:
+        """Encode several pre-tokens per call. Each is closed by a sign that is no letter and so merges with none."""
+        written = [_letters(part) + "|" for part in parts.to_numpy(zero_copy_only=False)]
+        lines = ["".join(written[start : start + _PARTS_PER_CALL]) for start in range(0, len(written), _PARTS_PER_CALL)]
+        ids = np.fromiter(chain.from_iterable(map(self._processor.encode, lines)), np.int32)
+        closes = ids == self._processor.unk_id()
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(closes) - np.arange(len(parts))), ids[~closes])
+
+
+class _Decoder:
+    """Maps the letters of the model's pieces back to bytes."""
+
+    def __init__(self, model: bytes) -> None:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        self._tokens = pa.array([codecs.charmap_encode(piece, "strict", _BYTE_OF_LETTER)[0] for piece in pieces])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null where one is unknown."""
+        ids, offsets = lists.flatten(), offsets_of(_sizes(lists))
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=lists.is_null()), b"")
+
+
+def _sizes(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
 def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -154,7 +163,8 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
             yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)])
 
     # Spark does not copy such a function into each expression that uses it.
-    return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return documents.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -166,34 +176,38 @@ def decode_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary.model)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([codecs.charmap_encode(piece, "strict", _BYTE_OF_LETTER)[0] for piece in pieces])
+        decoder = _Decoder(model.value)
         for lists in batches:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            yield pa.concat_arrays([_join(tokens, lists[rows], sizes[rows]) for rows in slices(sizes, _SLICE_TOKENS)])
+            yield pa.concat_arrays([decoder.decode(lists[rows]) for rows in slices(_sizes(lists), _SLICE_TOKENS)])
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
-def _join(tokens: pa.Array, lists: pa.ListArray, sizes: np.ndarray) -> pa.Array:
-    ids = lists.flatten()
-    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), tokens.take(known), mask=lists.is_null()), b"")
+def round_trip_digests(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: each text encoded and decoded again, as an audit.
+
+    The ids are digested as little-endian 32-bit numbers. This is :func:`encode_texts` followed by
+    :func:`decode_tokens` in one worker, so that the tokens never have to leave it.
+    """
+    model = documents.sparkSession.sparkContext.broadcast(vocabulary.model)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digests(ids: pa.ListArray, decoder: _Decoder) -> pa.Array:
+        numbers = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(_sizes(ids))[:-1])
+        contents = numbers, as_bytes(decoder.decode(ids))
+        hashed = ([hashlib.sha256(content).hexdigest() for content in column] for column in contents)
+        return pa.StructArray.from_arrays([_sizes(ids), *hashed], names)
 
+    def audit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model.value), _Decoder(model.value)
+        for texts in batches:
+            encoded = (encoder.encode(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES))
+            yield pa.concat_arrays([digests(ids, decoder) for ids in encoded])
 
-def _id_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+    audited = F.arrow_udf(audit, "{} bigint, {} string, {} string".format(*names))(F.make_valid_utf8("text"))
+    return documents.select("doc_id", audited.alias("audit")).select("doc_id", "audit.*")
 
 
 def run_token_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count with digests of the ids and the bytes."""
-    vocabulary = ByteBpe.from_file(ranks_file)
-    encoded = encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return round_trip_digests(read_corpus(spark, data_dir, "documents"), ByteBpe.from_file(ranks_file))
