@@ -79,7 +79,9 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
-def format_chats(records: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, layouts: Layouts = LAYOUTS) -> DataFrame:
+def format_chats(
+    records: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, layouts: Layouts = LAYOUTS
+) -> DataFrame:
     """Add what :func:`canonical_turns` does, the ``formatted`` text, and its loss mask as ``segments``.
 
     Texts are never shortened, and a null text is an empty turn. A null, empty or unknown record is kept with

@@ -97,7 +97,8 @@ class PivotIndex:
         best = literal_table(spark, [], _RESULT)
         if not self._annuli:
             return best
-        cells = F.broadcast(literal_table(spark, [(row[0], row[3]) for row in self._annuli], "annulus int, cells bigint"))
+        cell_counts = [(annulus, cells) for annulus, _, _, cells in self._annuli]
+        cells = F.broadcast(literal_table(spark, cell_counts, "annulus int, cells bigint"))
         entries = self._entries.join(cells, "annulus").withColumn("part", F.pmod(F.xxhash64("vec_id"), "cells"))
         routes = materialize(self._routes(_usable(queries)))
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -162,7 +163,8 @@ def _fit(sample: np.ndarray, radius: float, count: int) -> _Geometry:
         clusters = [points[nearest == pivot] for pivot in np.unique(nearest)]
         pivots = np.array([cluster.mean(axis=0) for cluster in clusters])
     spreads = [np.linalg.norm(cluster - pivot, axis=1) for cluster, pivot in zip(clusters, pivots, strict=True)]
-    return _Geometry(radius, pivots, np.array([np.quantile(spread, np.arange(1, _RINGS) / _RINGS) for spread in spreads]))
+    ring_edges = np.array([np.quantile(spread, np.arange(1, _RINGS) / _RINGS) for spread in spreads])
+    return _Geometry(radius, pivots, ring_edges)
 
 
 def _locate(vectors: np.ndarray, geometry: _Geometry) -> pa.Array:

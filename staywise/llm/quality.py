@@ -85,7 +85,9 @@ def _fails_base_rules(counts: Column) -> Column:
 
 
 def _statistics(counts: Column) -> Column:
-    ratios = ((counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name) for name, (part, whole) in _RATIOS.items())
+    ratios = (
+        (counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name) for name, (part, whole) in _RATIOS.items()
+    )
     return F.struct(counts["n_words"].alias("n_words"), *ratios)
 
 

@@ -28,7 +28,8 @@ def records_with_repeated_keys(
     ``texts`` has the columns ``id, version, text``. A task sends one record of each key to that key's
     partition. Its other records are known to repeat and are dealt out evenly, so no key is hot.
     """
-    layout = np.dtype([("key", "<i8"), ("id", "<i8"), *((name, "<i4") for name in ["version", *fields]), ("known", "?")])
+    small_fields = ["version", *fields]
+    layout = np.dtype([("key", "<i8"), ("id", "<i8"), *((name, "<i4") for name in small_fields), ("known", "?")])
     partitions = max(shuffle_width(texts.sparkSession), int(expected_records // _RECORDS_PER_TASK) + 1)
 
     def records_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -56,7 +57,7 @@ def records_with_repeated_keys(
 
     # In a fixed order a retried task deals out its records exactly as the lost one did.
     blocks = texts.sortWithinPartitions(*IDENTITY).mapInArrow(deal, "target int, block binary")
-    schema = ", ".join(["key bigint", "id bigint", *(f"{name} int" for name in ["version", *fields])])
+    schema = ", ".join(["key bigint", "id bigint", *(f"{name} int" for name in small_fields)])
     return blocks.repartitionById(partitions, "target").mapInArrow(keep_repeated, schema)
 
 

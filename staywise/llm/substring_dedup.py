@@ -85,7 +85,8 @@ def _repeated_spans(rows: DataFrame, min_words: int, broadcast_bytes: int, crowd
 
     crowded = anchors.where(F.col("uses") > crowded_stretches).select("key", F.lit(1).alias("crowded"))
     mark = F.array("start", "windows", "key", F.coalesce("crowded", F.lit(0)))
-    marks = stretches.join(materialize(crowded), "key", "left").groupBy(*IDENTITY).agg(F.collect_set(mark).alias("marks"))
+    flagged = stretches.join(materialize(crowded), "key", "left")
+    marks = flagged.groupBy(*IDENTITY).agg(F.collect_set(mark).alias("marks"))
     # In corpus order, what a task has seen is earlier text, and a retried task repeats itself exactly.
     marked = rows.join(marks, IDENTITY).sortWithinPartitions(*IDENTITY)
     others = [name for name in rows.columns if name not in texts.columns]
@@ -139,7 +140,8 @@ def _reference_shards(texts: DataFrame, anchors: DataFrame, min_words: int, budg
             budget -= row.size
             chosen.append((row.id, row.version))
     wanted = F.broadcast(literal_table(texts.sparkSession, chosen, "id bigint, version int"))
-    reference = sorted(texts.join(wanted, IDENTITY).withColumn("text", F.col("text").cast("binary")).distinct().collect())
+    fetched = texts.join(wanted, IDENTITY).withColumn("text", F.col("text").cast("binary"))
+    reference = sorted(fetched.distinct().collect())
 
     shards = []
     for rows in slices(np.array([len(row.text) for row in reference]), _SHARD_BYTES):
@@ -241,7 +243,8 @@ def _cut(text: bytes | None, found: list[Span] | None) -> tuple:
     edges = [0, *(starts[word] for span in spans for word in span), len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True))
     n_words = len(starts) - 1
-    return kept.rstrip() if spans[-1][1] == n_words else kept, n_words, sum(stop - start for start, stop in spans), spans
+    n_removed = sum(stop - start for start, stop in spans)
+    return kept.rstrip() if spans[-1][1] == n_words else kept, n_words, n_removed, spans
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:

@@ -113,12 +113,14 @@ def _large_stars(edges: DataFrame) -> DataFrame:
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Hang each address and its smaller neighbours on the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("address")).otherwise(F.col("root"))
-    return join_back(edges, _lowest_neighbours(edges), ["address"]).select(moved, "lowest").toDF(*edges.columns).distinct()
+    hung = join_back(edges, _lowest_neighbours(edges), ["address"]).select(moved, "lowest")
+    return hung.toDF(*edges.columns).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "address")).alias("hangs", "end"))
-    return ends.groupBy("end").agg(F.max("hangs").alias("hangs"), F.count("*").alias("edges")).where("hangs = 1 AND edges > 1").isEmpty()
+    degrees = ends.groupBy("end").agg(F.max("hangs").alias("hangs"), F.count("*").alias("edges"))
+    return degrees.where("hangs = 1 AND edges > 1").isEmpty()
 
 
 def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
