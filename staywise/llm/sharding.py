@@ -2,7 +2,7 @@
 
 Each node is split at the weighted median of its widest dimension until the leaves have the target
 size. The medians of a whole level are found together and exactly, by histograms that zoom in on them.
-That sorts and shuffles no rows, and only the tree itself is ever collected.
+Those passes sort and shuffle no rows, and only the tree itself is ever collected.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.llm.corpus import read_corpus
+from staywise.llm.corpus import materialize_rows, read_corpus
 from staywise.operators.rows import literal_table
-from staywise.operators.skew import join_back
 from staywise.operators.windows import over_groups, running_sum
 from staywise.sources.files import write_table
 from staywise.sources.scratch import materialize
@@ -60,7 +59,9 @@ def assign_shards(
     )
     axes = range(len(dimensions))
     corner = F.array(*(F.min(F.col("point")[axis]) for axis in axes))
-    groups = materialize(rows.groupBy("group").agg(corner.alias("point"), F.sum("weight").alias("group_weight")))
+    row_count = df.count()
+    summed = rows.groupBy("group").agg(corner.alias("point"), F.sum("weight").alias("group_weight"))
+    groups = materialize_rows(summed, row_count)
     total, lows, highs = groups.agg(F.coalesce(F.sum("group_weight"), F.lit(0)), *_extent("point", axes)).first()
     shards = shards or max(-(-total // target_bytes), 1)
     if shards > MAX_SHARDS:
@@ -70,10 +71,9 @@ def assign_shards(
     inside_group = F.when(is_large, F.pmod("own", F.lit(1 << _ROW_BITS))).otherwise(0)
     tie = F.pmod("group", F.lit(1 << _TIE_BITS)).bitwiseXOR(inside_group)
     keys = (F.shiftleft(_scaled(F.col("point")[axis], lows[axis], highs[axis]), _TIE_BITS) + tie for axis in axes)
-    placed = join_back(rows.drop("point"), groups, ["group"]).select(
-        "row", "weight", F.array(*keys).alias("keys"), F.lit(0).alias("node")
-    )
-    for level in _grow_tree(materialize(placed.drop("row")), axes, shards):
+    located = rows.drop("point").join(groups, "group")
+    placed = located.select("row", "weight", F.array(*keys).alias("keys"), F.lit(0).alias("node"))
+    for level in _grow_tree(materialize_rows(placed.drop("row"), row_count), axes, shards):
         placed = _descend(placed, level)
     return placed.select(F.col("row").withField("shard", F.col("node")).alias("row")).select("row.*")
 
