@@ -72,8 +72,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and ``predicted``, 1 from a score of 0.5.
 
     All windows count, so a toxic passage at the end of a very long text is found. Only the text decides,
-    and equal texts score the same. A null or empty text has no evidence and gets the low score of any
-    text without. Columns of these two names are replaced, all others kept; an empty table stays empty.
+    and equal texts score the same. A null or empty text has no evidence, and so gets a low score.
+    Columns of these two names are replaced, all others kept; an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -195,13 +195,21 @@ def _calibrate_windows(judged: DataFrame) -> tuple[float, ...]:
     counts = np.zeros((2, 2 * _LARGEST_GAIN + 1))
     for label, gain, count in judged.select("label", F.explode("gains")).groupBy("label", "col").count().collect():
         counts[int(label), gain + _LARGEST_GAIN] = count
-    totals = counts.sum(axis=1, keepdims=True)
+    totals = counts.sum(axis=1)
     if not totals.all():
         return (0.0,) * counts.shape[1]
-    ordinary, toxic = np.log(counts / totals + 1 / totals.sum())
-    ratios = toxic - ordinary
-    below = np.minimum.accumulate(ratios[_LARGEST_GAIN::-1])[:0:-1]
-    return tuple(np.concatenate([below, np.maximum.accumulate(ratios[_LARGEST_GAIN:])]).tolist())
+
+    def log_ratio(start: int, stop: int) -> float:
+        ordinary, toxic = counts[:, start:stop].sum(axis=1) / totals + 1 / totals.sum()
+        return math.log(toxic / ordinary)
+
+    # Neighbouring steps that are out of order are pooled. What remains are the thresholds between the steps.
+    thresholds = [0]
+    for stop in range(1, counts.shape[1] + 1):
+        while len(thresholds) > 1 and log_ratio(*thresholds[-2:]) >= log_ratio(thresholds[-1], stop):
+            thresholds.pop()
+        thresholds.append(stop)
+    return tuple(log_ratio(start, stop) for start, stop in pairwise(thresholds) for _ in range(start, stop))
 
 
 def _worst_passages(gains: pa.ListArray, evidence_of_gain: Sequence[float]) -> np.ndarray:
