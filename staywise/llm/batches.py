@@ -1,6 +1,6 @@
 """Running Python over Arrow batches in pieces of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice, pairwise
 
 import numpy as np
@@ -43,12 +43,18 @@ def ramps(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
-def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Pass each partition through a generator of tuples, for work that carries state from row to row."""
+def map_rows(
+    df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, unread: Sequence[str] = ()
+) -> DataFrame:
+    """Pass each partition through a generator of tuples, for work that carries state from row to row.
+
+    The ``unread`` columns stay in Spark's plan but are left out of the tuples.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        read = (batch.drop_columns(list(unread)) for batch in batches)
+        pieces = (batch.slice(at, _ROWS_AT_ONCE) for batch in read for at in range(0, len(batch), _ROWS_AT_ONCE))
         results = function(row for piece in pieces for row in zip(*piece.to_pydict().values(), strict=True))
         while rows := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=fields)

@@ -94,6 +94,7 @@ def _repeated_spans(rows: DataFrame, min_words: int, broadcast_bytes: int, crowd
         marked.select(*IDENTITY, F.col("text").cast("binary"), "marks", *others),
         partial(_match_broadcast_shards, shards=shards, min_words=min_words),
         "shard bigint, id bigint, version int, start int, stop int, unmatched binary",
+        unread=others,
     )
     by_shard = pieces.repartition(shuffle_width(spark), "shard").sortWithinPartitions("shard", *IDENTITY, "start")
     match = partial(_match_shuffled_shards, min_words=min_words)
