@@ -24,15 +24,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staywise.llm.batches import as_bytes, map_rows, text_slices
-from staywise.llm.corpus import IDENTITY, identity, read_corpus
+from staywise.llm.corpus import IDENTITY, identity, materialize_rows, read_corpus
 from staywise.llm.prefixes import counter_of, frequency_bands, prefix_signatures, shingle_sets
 from staywise.llm.repeated_keys import records_with_repeated_keys
 from staywise.operators.components import connected_components
+from staywise.operators.rows import stack
 from staywise.operators.skew import join_back
 from staywise.session import shuffle_width
 from staywise.sources.scratch import materialize
@@ -70,7 +71,7 @@ class JaccardJoin:
         shingle_words: int = 5,
         threshold: float = 0.8,
         counters: int = 1 << 20,
-        block_shingles: int = 200_000,
+        block_shingles: int = 100_000,
         crowded_nodes: int = 64,
     ) -> None:
         if not 0 < threshold <= 1 or shingle_words < 1:
@@ -85,12 +86,14 @@ class JaccardJoin:
 
         texts = documents.select(*identity(), "text", F.col("doc_id").cast("bigint"))
         self._rows, bands = self._profile(texts, counters)
-        self._nodes = materialize(
+        prefix = F.col("size") * float(2 * (1 - self._threshold)) + 1
+        self._expected_postings = self._rows.agg(F.sum(prefix)).first()[0] or 0
+        self._nodes = self._store(
             self._rows.groupBy("digest", "size", "sketch")
             .agg(F.min(F.struct(*IDENTITY)).alias("first"), F.min("doc_id").alias("lowest_id"))
             .select("digest", "size", "sketch", "first.*", "lowest_id", F.monotonically_increasing_id().alias("node"))
         )
-        self._postings = self._index(texts.drop("doc_id"), bands)
+        self._crowded, self._sparse = self._index(texts.drop("doc_id"), bands)
 
     def classes(self) -> DataFrame:
         """For every row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach."""
@@ -114,7 +117,7 @@ class JaccardJoin:
 
         Unlike the classes, these grow with the square of a group of near copies.
         """
-        tiles = self._screen(self._family_tiles(self._postings.withColumn("component", F.col("node"))))
+        tiles = self._tiles(stack([self._sparse, self._crowded.withColumnRenamed("hub", "family")]))
         links = self._verify(tiles, self._texts_of(tiles), every_link=True).distinct()
         for end in ("a", "b"):
             sets = self._nodes.select(F.col("node").alias(end), F.struct(*IDENTITY, "lowest_id").alias(f"set_{end}"))
@@ -122,6 +125,9 @@ class JaccardJoin:
         earlier, later = F.least("set_a", "set_b")["lowest_id"], F.greatest("set_a", "set_b")["lowest_id"]
         return links.select(earlier.alias("set_a"), later.alias("set_b"), "jaccard")
 
+    def _store(self, df: DataFrame) -> DataFrame:
+        return materialize_rows(df, self._expected_postings)
+
     def _profile(self, texts: DataFrame, counters: int) -> tuple[DataFrame, np.ndarray]:
         """The size, digest and sketch of each row's set, and the frequency band of each counter."""
         profile = partial(_profile_sets, width=self._width, threshold=self._threshold, counters=counters)
@@ -133,12 +139,11 @@ class JaccardJoin:
             counts[stripe] = np.frombuffer(total, np.int64)
         return profiled.where(F.col("stripe").isNull()).drop("stripe", "counts"), frequency_bands(counts.ravel())
 
-    def _index(self, texts: DataFrame, bands: np.ndarray) -> DataFrame:
-        """The ``key`` of each signature on which a ``node`` may meet a partner, with its ``nodes`` and ``hub``."""
+    def _index(self, texts: DataFrame, bands: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        """``key, node, hub`` for the crowded signatures, and ``node, family`` for the other shared ones."""
         threshold = self._threshold
         shared_bands = texts.sparkSession.sparkContext.broadcast(bands)
         extract = partial(_signatures, width=self._width, bands=shared_bands, threshold=threshold)
-        expected = self._rows.agg(F.sum(F.col("size") * float(2 * (1 - threshold)) + 1)).first()[0] or 0
         # A partner that lacks `depth` of a node's shingles must be small to be similar all the same.
         room = (F.col("size") - F.col("depth")) * (threshold.numerator + threshold.denominator)
         largest_partner = F.floor(room / threshold.numerator) - F.col("size")
@@ -146,89 +151,92 @@ class JaccardJoin:
         # Two nodes meet in the size class of the smaller one.
         growth = max(float(threshold**-2), _LEAST_SIZE_CLASS)
         reach = (F.floor(F.log(growth, size)) for size in (smallest_partner, F.least("size", largest_partner)))
-        postings = materialize(
-            records_with_repeated_keys(texts, extract, ["depth"], expected)
+        postings = self._store(
+            records_with_repeated_keys(texts, extract, ["depth"], self._expected_postings)
             .join(self._nodes, IDENTITY)
             .withColumn("size_class", F.explode(F.sequence(*reach)))
-            .select(F.xxhash64("key", "size_class").alias("key"), "node", "size", "depth")
+            .withColumn("key", F.xxhash64("key", "size_class"))
+            .select("key", "node", "depth", "size", largest_partner.alias("largest_partner"))
         )
+        # The hub has the fewest shingles of its own ahead of the signature, as the original of many copies does.
         hub = F.min_by("node", F.shiftleft(F.col("depth").cast("bigint"), 32) + F.hash("node"))
-        lists = postings.groupBy("key").agg(F.count("*").alias("nodes"), hub.alias("hub"))
-        return materialize(join_back(postings, lists.where("nodes > 1"), ["key"]).drop("depth"))
+        lists = postings.groupBy("key").agg(F.count("*").alias("nodes"), hub.alias("hub"), F.min("size").alias("least"))
+        crowded = self._store(lists.where(F.col("nodes") > self._crowded_nodes))
+        short_list = Window.partitionBy("key")
+        sparse = postings.join(crowded, "key", "left_anti").select(
+            "node", F.when(F.count("*").over(short_list) > 1, F.min("node").over(short_list)).alias("family")
+        )
+        viable = postings.join(crowded, "key").where("least <= largest_partner")
+        return self._store(viable.select("key", "node", "hub")), sparse.dropna()
 
     def _components(self) -> DataFrame:
         """The nodes, each with its ``component``."""
-        is_crowded = F.col("nodes") > self._crowded_nodes
-        crowded = self._postings.where(is_crowded)
-        others = self._postings.where(~is_crowded).withColumn("component", F.col("node"))
-        tiles = self._screen(self._hub_tiles(crowded).union(self._family_tiles(others)))
-        texts = self._texts_of(tiles.select("node").union(crowded.select("node")))
-        links = materialize(self._verify(tiles, texts, every_link=False))
-        if not crowded.isEmpty():
-            still_apart = self._family_tiles(materialize(_with_component(crowded, links)))
-            links = links.union(self._verify(self._screen(still_apart), texts, every_link=False))
-        return materialize(_with_component(self._nodes.drop("sketch"), links))
-
-    def _hub_tiles(self, crowded: DataFrame) -> DataFrame:
-        """Each node of a crowded signature in one block, together with the hub that it meets most often."""
-        meetings = crowded.where("node != hub").groupBy("node", "size", "hub").count()
-        followers = meetings.groupBy("node", "size").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
-        widths = followers.groupBy("hub").agg(self._blocks(F.lit(True)).alias("blocks"))
-        tile = F.xxhash64("hub", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
-        placed = join_back(followers, widths, ["hub"]).select(tile, F.explode(F.array("node", "hub")).alias("node"))
-        return placed.distinct().withColumn("component", F.col("node"))
-
-    def _family_tiles(self, postings: DataFrame) -> DataFrame:
-        """Tiles in which every two nodes meet that share a signature but not yet a component.
-
-        Signatures with the same largest component are one family, so that nodes which share many
-        signatures still meet once. Blocks inside that component need not meet each other.
+        tiles = self._tiles(stack([self._sparse, self._crowded]))
+        texts = self._texts_of(tiles.select("node").union(self._crowded.select("node")))
+        links = self._store(self._verify(tiles, texts, every_link=False))
+        if not self._crowded.isEmpty():
+            postings = self._store(_with_component(self._crowded.drop("hub"), links))
+            lists = postings.groupBy("key", "component").count().groupBy("key")
+            largest = F.max(F.struct("count", "component"))["component"]
+            families = self._store(lists.agg(F.when(F.count("*") > 1, largest).alias("family")).dropna())
+            links = links.union(self._verify(self._tiles(postings.join(families, "key")), texts, every_link=False))
+        return self._store(_with_component(self._nodes.drop("sketch"), links))
+
+    def _tiles(self, postings: DataFrame) -> DataFrame:
+        """``tile, node, component``: the nodes that may be linked to their ``hub`` or within a ``family``.
+
+        A family pools the signatures that one component leads, so that nodes which share many still meet
+        once. It is cut into blocks, and every two blocks make a tile unless both lie inside that component.
+        A node also joins the *star* of the hub that it meets most often, whose blocks meet only that hub.
         """
-        families = (
-            postings.groupBy("key", "component")
-            .count()
-            .groupBy("key")
-            .agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("family"))
-            .where("components > 1")
-        )
-        members = materialize(
-            join_back(postings, families, ["key"]).select("family", "node", "size", "component").distinct()
+        absent = {"hub": F.lit(None).cast("bigint"), "component": F.col("node")}
+        hubs = F.array_distinct(F.array(F.mode("hub"), F.max(F.when(F.col("hub") == F.col("node"), F.col("hub")))))
+        members = self._store(
+            postings.withColumns({name: value for name, value in absent.items() if name not in postings.columns})
+            .groupBy("node")
+            .agg(F.min("component").alias("component"), F.array(F.collect_set("family"), hubs).alias("families"))
+            .join(self._nodes, "node")
+            .select("node", "component", "size", "sketch", F.posexplode("families").alias("is_star", "family"))
+            .withColumn("family", F.explode(F.array_compact("family")))
         )
         inside = F.col("component") == F.col("family")
-        widths = members.groupBy("family").agg(
+        widths = members.groupBy("family", "is_star").agg(
             self._blocks(~inside).alias("outer"), self._blocks(inside).alias("inner")
         )
         outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
-        placed = join_back(members, widths, ["family"]).select(
-            "*",
-            F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("other"),
+        partners = F.sequence(
+            F.when((F.col("is_star") == 1) & ~inside, outer).otherwise(0),
+            F.when(inside, outer).otherwise(outer + inner) - 1,
         )
-        tile = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
-        return placed.where("block != other").select(tile.alias("tile"), "node", "component")
+        placed = (
+            members.join(self._store(widths.where("outer + inner > 2")), ["family", "is_star"], "left")
+            .fillna({"outer": 1, "inner": 1})
+            .withColumn("block", F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)))
+            .withColumn("other", F.explode(partners))
+            .where("block != other")
+        )
+        tile = F.xxhash64("family", "is_star", F.least("block", "other"), F.greatest("block", "other"))
+        tiles = _by_tile(placed.select(tile.alias("tile"), "node", "component", "size", "sketch"), "size")
+        screen = partial(_screen_tiles, threshold=self._threshold)
+        return self._store(map_rows(tiles, screen, "tile bigint, node bigint, component bigint"))
 
     def _blocks(self, counted: Column) -> Column:
         weight = F.sum(F.when(counted, F.least(F.col("size") + _NODE_WEIGHT, F.lit(self._block_shingles))))
         return F.greatest(F.ceil(weight / self._block_shingles), F.lit(1))
 
-    def _screen(self, tiles: DataFrame) -> DataFrame:
-        """Smaller tiles of the nodes whose sketches leave a link possible."""
-        filled = tiles.join(self._nodes, "node").select("tile", "node", "component", "size", "sketch")
-        ordered = filled.repartition(shuffle_width(tiles.sparkSession), "tile")
-        screen = partial(_screen_tiles, threshold=self._threshold)
-        schema = "tile bigint, node bigint, component bigint"
-        return materialize(map_rows(ordered.sortWithinPartitions("tile", "size", "node"), screen, schema).distinct())
-
     def _texts_of(self, nodes: DataFrame) -> DataFrame:
-        wanted = materialize(self._nodes.join(nodes, "node", "left_semi").select(*IDENTITY, "node"))
+        wanted = self._store(self._nodes.join(nodes, "node", "left_semi").select(*IDENTITY, "node"))
         texts = self._documents.select(*identity(), "text").join(wanted, IDENTITY)
-        return materialize(texts.dropDuplicates(IDENTITY).select("node", F.col("text").cast("binary")))
+        return self._store(texts.dropDuplicates(IDENTITY).select("node", F.col("text").cast("binary")))
 
     def _verify(self, tiles: DataFrame, texts: DataFrame, every_link: bool) -> DataFrame:
-        filled = tiles.join(texts, "node").select("tile", "node", "component", "text")
-        ordered = filled.repartition(shuffle_width(tiles.sparkSession), "tile").sortWithinPartitions("tile", "node")
+        filled = tiles.repartition("node").distinct().join(texts, "node").select("tile", "node", "component", "text")
         verify = partial(_verify_tiles, width=self._width, threshold=self._threshold, every_link=every_link)
-        return map_rows(ordered, verify, "a bigint, b bigint, jaccard double")
+        return map_rows(_by_tile(filled), verify, "a bigint, b bigint, jaccard double")
+
+
+def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), "tile").sortWithinPartitions("tile", *order, "node")
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
