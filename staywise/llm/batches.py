@@ -6,7 +6,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,18 @@ from pyspark.sql.types import StructType
 _SLICE_BYTES = 1 << 19
 _ROWS_AT_ONCE = 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 22
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time instead of Spark's 64, unless the session has chosen a size.
+
+    A batch and its result are held on both sides, outside the heap. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive ranges of items, each of which exceeds ``budget`` by less than its last item."""

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import as_bytes, offsets_of, slices, text_slices
+from staywise.llm.batches import as_bytes, keep_batches_small, offsets_of, slices, text_slices
 from staywise.llm.corpus import read_corpus
 from staywise.llm.pre_tokens import pre_tokens
 
@@ -155,6 +155,7 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null or empty text has no tokens. Rows are encoded one by one, whatever their length, so repeated
     rows stay. A column of that name is replaced, all others kept; an empty table stays empty.
     """
+    keep_batches_small(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(vocabulary.model)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -173,6 +174,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     No ids give no bytes. A null list, a null id or an id outside the vocabulary gives null. A column of
     that name is replaced, all others kept; an empty table stays empty.
     """
+    keep_batches_small(encoded.sparkSession)
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary.model)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -189,6 +191,7 @@ def round_trip_digests(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     The ids are digested as little-endian 32-bit numbers. This is :func:`encode_texts` followed by
     :func:`decode_tokens` in one worker, so that the tokens never have to leave it.
     """
+    keep_batches_small(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(vocabulary.model)
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staywise.llm.batches import as_bytes, map_rows, text_slices
+from staywise.llm.batches import as_bytes, keep_batches_small, map_rows, text_slices
 from staywise.llm.corpus import IDENTITY, identity, materialize_rows, read_corpus
 from staywise.llm.prefixes import counter_of, frequency_bands, prefix_signatures, shingle_sets
 from staywise.llm.repeated_keys import records_with_repeated_keys
@@ -84,6 +84,7 @@ class JaccardJoin:
         self._block_shingles = block_shingles
         self._crowded_nodes = crowded_nodes
 
+        keep_batches_small(documents.sparkSession)
         texts = documents.select(*identity(), "text", F.col("doc_id").cast("bigint"))
         self._rows, bands = self._profile(texts, counters)
         prefix = F.col("size") * float(2 * (1 - self._threshold)) + 1

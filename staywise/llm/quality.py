@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import as_bytes, text_slices
+from staywise.llm.batches import as_bytes, keep_batches_small, text_slices
 from staywise.llm.corpus import bounded_sample, labelled_texts, read_corpus
 from staywise.llm.decision_list import DecisionList, learn_decision_list
 
@@ -52,6 +52,7 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
     A null or empty text counts 0 throughout and fails. Rows are judged one by one, whatever their length,
     so repeated rows stay. Columns of the added names are replaced, others kept; an empty table stays empty.
     """
+    keep_batches_small(documents.sparkSession)
     # The counts are parked in a column that the result replaces anyway, so no other name is taken.
     counts = F.col("kept")
     statistics, failed = _statistics(counts), _fails_base_rules(counts)
@@ -71,6 +72,7 @@ def fit_quality_rules(documents: DataFrame, labels: DataFrame, sample_rows: int
     The list is fitted on at most ``sample_rows`` labelled documents, less those that the base rules
     reject. Equal texts count once. Without labels it keeps everything.
     """
+    keep_batches_small(documents.sparkSession)
     sample = bounded_sample(labelled_texts(documents, labels, "quality"), F.col("text"), sample_rows)
     counted = sample.select(F.xxhash64("text").alias("draw"), "label", _counts("text").alias("counts"))
     passed = counted.where(~_fails_base_rules(F.col("counts"))).withColumn("counts", _statistics(F.col("counts")))

@@ -17,7 +17,7 @@ from staywise.session import shuffle_width
 # From texts to arrays with one entry per record: the text's index, the unsigned 64-bit key, and the fields.
 Extractor = Callable[[list[bytes]], Sequence[np.ndarray]]
 
-_RECORDS_PER_TASK = 1_000_000
+_RECORDS_PER_TASK = 500_000
 
 
 def records_with_repeated_keys(

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import map_rows, offsets_of, ramps, slices, text_slices
+from staywise.llm.batches import keep_batches_small, map_rows, offsets_of, ramps, slices, text_slices
 from staywise.llm.corpus import IDENTITY, identity, read_corpus
 from staywise.llm.repeated_keys import records_with_repeated_keys
 from staywise.llm.suffix_automaton import SuffixAutomaton
@@ -39,7 +39,7 @@ Span = tuple[int, int]
 _BYTES_PER_WORD = 5
 _SHARD_BYTES = 1 << 18
 _MAX_REFERENCE_DOCUMENTS = 10_000
-_REMEMBERED_BYTES = 1 << 24
+_REMEMBERED_BYTES = 1 << 23
 
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
@@ -62,6 +62,7 @@ def remove_repeated_spans(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
+    keep_batches_small(documents.sparkSession)
     # With the same columns on both of the joins below, Spark shuffles the documents only once.
     carried = {name: "text" if name == "text" else f"column_{at}" for at, name in enumerate(documents.columns)}
     rows = documents.select(*identity(), "*").toDF(*IDENTITY, *carried.values())

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import as_bytes, offsets_of, ramps, text_slices
+from staywise.llm.batches import as_bytes, keep_batches_small, offsets_of, ramps, text_slices
 from staywise.llm.corpus import bounded_sample, labelled_texts, read_corpus
 from staywise.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, gram_hashes
 from staywise.sources.scratch import materialize
@@ -80,6 +80,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         evidence = _worst_passages(model.dictionaries.gains(texts), model.evidence_of_gain)
         return pa.array(_sigmoid(model.weights[0] + model.weights[1] * evidence))
 
+    keep_batches_small(documents.sparkSession)
     # Spark does not copy such a function into a later filter, which would score every text twice.
     scored = documents.withColumn("score", F.arrow_udf(score, "double").asNondeterministic()("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -92,6 +93,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int = 12
     every window of every labelled document, each judged by dictionaries that were trained without it.
     Without labels nothing is predicted toxic.
     """
+    keep_batches_small(documents.sparkSession)
     examples = labelled_texts(documents, labels, "toxic").withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
     toxic, ordinary = (_Sample(examples.where(F.col("label") == label), sample_bytes) for label in (True, False))
     without_fold = [_train_dictionaries(toxic, ordinary, fold) for fold in range(_FOLDS)]
