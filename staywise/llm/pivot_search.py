@@ -4,7 +4,7 @@ One more coordinate lifts all vectors onto a sphere, where a higher inner produc
 (Bachrach et al., 2014). Each vector is keyed by its nearest pivot and its distance from it, and a range
 of that key is an *annulus*. By the triangle inequality nothing in an annulus is closer to a query than
 the query is to the annulus, which puts a *ceiling* on its scores. A query visits the annuli from the
-highest ceiling down, in rounds of growing size, and stops when its k-th score is above all that are left.
+highest ceiling down, in sweeps of growing size, and stops when its k-th score is above all that are left.
 """
 
 import math
@@ -30,7 +30,7 @@ MAX_PIVOTS = 1024
 
 _RINGS = 4
 _FITTING_PASSES = 8
-_FIRST_ROUND, _ROUND_GROWTH = 2, 8
+_FIRST_SWEEP, _SWEEP_GROWTH = 2, 8
 _VECTORS_AT_ONCE = 256
 
 # Ceilings are raised by this share of the highest conceivable score, far more than rounding can take.
@@ -103,7 +103,7 @@ class PivotIndex:
         routes = materialize(self._routes(_usable(queries)))
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-        visited, reach = 0, _FIRST_ROUND
+        visited, reach = 0, _FIRST_SWEEP
         while visited < len(self._annuli):
             floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
             ahead = routes.select("vec_id", "vector", F.slice("route", visited + 1, reach - visited).alias("route"))
@@ -115,7 +115,7 @@ class PivotIndex:
             found = _search(entries, visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))), k)
             ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(by_score))
             best = materialize(ranked.where(F.col("rank") <= k).select(*best.columns))
-            visited, reach = reach, reach * _ROUND_GROWTH
+            visited, reach = reach, reach * _SWEEP_GROWTH
         return best
 
     def _routes(self, queries: DataFrame) -> DataFrame:
