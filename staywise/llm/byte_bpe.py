@@ -10,7 +10,7 @@ import codecs
 import hashlib
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.batches import as_bytes, keep_batches_small, offsets_of, slices, text_slices
@@ -28,6 +28,9 @@ from staywise.llm.pre_tokens import pre_tokens
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# In binary form a token id is an unsigned little-endian number of this many bytes.
+TOKEN_WIDTH = 4
+
 # Byte b is written as the letter U+0100 + b, none of which means anything to SentencePiece.
 _LETTERS = "".join(chr(0x100 + value) for value in range(256))
 _BYTE_OF_LETTER = {ord(letter): value for value, letter in enumerate(_LETTERS)}
@@ -155,17 +158,30 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null or empty text has no tokens. Rows are encoded one by one, whatever their length, so repeated
     rows stay. A column of that name is replaced, all others kept; an empty table stays empty.
     """
+    return documents.withColumn("token_ids", _encoding(documents, vocabulary, lambda ids: ids, "array<int>"))
+
+
+def encode_to_bytes(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Like :func:`encode_texts`, but add ``token_bytes``: the binary form, which is far lighter to store and move."""
+    return documents.withColumn("token_bytes", _encoding(documents, vocabulary, _binary_form, "binary"))
+
+
+def _encoding(documents: DataFrame, vocabulary: ByteBpe, form: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     keep_batches_small(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(vocabulary.model)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(model.value)
         for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)])
+            yield pa.concat_arrays([form(encoder.encode(texts[rows])) for rows in text_slices(texts, _SLICE_BYTES)])
 
     # Spark does not copy such a function into each expression that uses it.
-    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
-    return documents.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
+    return F.arrow_udf(encode, kind).asNondeterministic()(F.make_valid_utf8("text"))
+
+
+def _binary_form(lists: pa.ListArray) -> pa.Array:
+    numbers = lists.flatten().to_numpy().astype(f"<u{TOKEN_WIDTH}")
+    return pa.array([own.tobytes() for own in np.split(numbers, np.cumsum(_sizes(lists))[:-1])], pa.binary())
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -196,8 +212,7 @@ def round_trip_digests(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
 
     def digests(ids: pa.ListArray, decoder: _Decoder) -> pa.Array:
-        numbers = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(_sizes(ids))[:-1])
-        contents = numbers, as_bytes(decoder.decode(ids))
+        contents = as_bytes(_binary_form(ids)), as_bytes(decoder.decode(ids))
         hashed = ([hashlib.sha256(content).hexdigest() for content in column] for column in contents)
         return pa.StructArray.from_arrays([_sizes(ids), *hashed], names)
 

@@ -10,10 +10,10 @@ from collections import Counter, deque
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.byte_bpe import ByteBpe, encode_texts
+from staywise.llm.byte_bpe import TOKEN_WIDTH, ByteBpe, encode_texts
 from staywise.llm.corpus import read_corpus
 from staywise.operators.rows import literal_table
 from staywise.operators.windows import with_position
@@ -64,9 +64,10 @@ def pack_batches(
 ) -> DataFrame:
     """Place every token of every document in a batch of at most ``token_budget`` tokens, padding included.
 
-    ``documents`` has ``doc_id`` and either ``token_ids`` or, to plan without them, ``n_tokens``. The result has
-    a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id``,
-    ``slot`` and any ``token_ids``. All numbers count from 0 without gaps, and only a bucket's last batch is not full.
+    ``documents`` has ``doc_id`` and either the ``token_bytes`` of ``encode_to_bytes`` or, to plan without them,
+    ``n_tokens``. The result has a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
+    ``padded_length``, ``batch_id``, ``slot`` and any ``token_bytes``. All numbers count from 0 without gaps, and
+    only a bucket's last batch is not full.
 
     A document longer than ``max_length`` is cut into several sequences. One with null or no tokens is a
     sequence of length 0. Null ids and repeated rows are packed like any other, and ties are ordered by a hash
@@ -97,18 +98,17 @@ def pack_batches(
 
 
 def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
-    has_tokens = "token_ids" in documents.columns
-    total = F.greatest(F.size("token_ids") if has_tokens else F.col("n_tokens"), F.lit(0)).cast("bigint")
+    has_tokens = "token_bytes" in documents.columns
+    given = F.length("token_bytes") / TOKEN_WIDTH if has_tokens else F.col("n_tokens")
+    total = F.greatest(given.cast("bigint"), F.lit(0))
+
+    def sequence(start: Column) -> Column:
+        fields = [start.alias("token_start"), F.least(total - start, F.lit(max_length)).cast("int").alias("n_tokens")]
+        tokens = F.substring("token_bytes", (start * TOKEN_WIDTH + 1).cast("int"), max_length * TOKEN_WIDTH)
+        return F.struct(*fields, tokens.alias("token_bytes")) if has_tokens else F.struct(*fields)
+
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
-    cut = F.transform(
-        starts,
-        lambda start: F.struct(
-            start.alias("token_start"),
-            F.least(total - start, F.lit(max_length)).cast("int").alias("n_tokens"),
-            *([F.slice("token_ids", start.cast("int") + 1, max_length).alias("token_ids")] if has_tokens else []),
-        ),
-    )
-    return documents.select("doc_id", F.inline_outer(cut))
+    return documents.select("doc_id", F.inline_outer(F.transform(starts, sequence)))
 
 
 def _bucket_plan(histogram: Mapping[int, int], boundaries: list[int], token_budget: int) -> list[tuple]:
@@ -127,13 +127,13 @@ def _bucket_plan(histogram: Mapping[int, int], boundaries: list[int], token_budg
 
 
 def padded_batches(packed: DataFrame, pad_id: int) -> DataFrame:
-    """A row per batch of packed tokens: ``batch_id``, and by slot ``doc_ids``, ``lengths`` and ``token_ids``."""
-    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
-    padded = F.coalesce(F.concat("token_ids", padding), padding).alias("padded")
+    """A row per batch of packed tokens: ``batch_id``, and by slot ``doc_ids``, ``lengths`` and ``token_bytes``."""
+    tokens, pad = F.coalesce("token_bytes", F.lit(b"")), F.lit(pad_id.to_bytes(TOKEN_WIDTH, "little"))
+    padded = F.rpad(tokens, F.col("padded_length") * TOKEN_WIDTH, pad).alias("padded")
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded)))
     gathered = packed.groupBy("batch_id").agg(rows.alias("rows"))
     return gathered.select("batch_id", "rows.doc_id", "rows.n_tokens", "rows.padded").toDF(
-        "batch_id", "doc_ids", "lengths", "token_ids"
+        "batch_id", "doc_ids", "lengths", "token_bytes"
     )
 
 

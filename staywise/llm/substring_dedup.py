@@ -68,7 +68,9 @@ def remove_repeated_spans(
     rows = documents.select(*identity(), "*").toDF(*IDENTITY, *carried.values())
     spans = _repeated_spans(rows, min_words, broadcast_bytes, crowded_stretches)
     found = spans.groupBy(*IDENTITY).agg(F.collect_list(F.array("start", "stop")).alias("spans"))
-    cut = rows.join(found, IDENTITY, "left").withColumn("cut", F.arrow_udf(_cut_texts, _CUT)("text", "spans"))
+    # Spark does not copy such a function into a later filter, which would cut every text twice.
+    cut_texts = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()
+    cut = rows.join(found, IDENTITY, "left").withColumn("cut", cut_texts("text", "spans"))
     results = {name: f"cut.{name}" for name in cut.schema["cut"].dataType.names}
     return cut.select(*(F.col(source).alias(name) for name, source in (carried | results).items()))
 

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from staywise.llm.byte_bpe import ByteBpe, decode_tokens
+from staywise.llm.byte_bpe import ByteBpe, encode_texts
 from staywise.llm.corpus import TABLES
 from staywise.operators.rows import literal_table
 from staywise.sources.scratch import materialize
@@ -42,10 +43,10 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     others = (*CLASHING, "score", "kept")
     assert_rows(docs, [(number, text, None, "web", len(text), *others) for number, text in kept.items()])
     packed = corpus_pipeline.pack_into_batches(spark, docs, str(tmp_path))
-    rebuilt = dict.fromkeys(kept, b"")
-    for row in decode_tokens(packed, ByteBpe.from_file()).orderBy("token_start").collect():
-        rebuilt[row.doc_id] += row.decoded
-    assert rebuilt == {number: text.encode() for number, text in kept.items()}
+    rebuilt = {number: [] for number in kept}
+    for row in packed.orderBy("token_start").collect():
+        rebuilt[row.doc_id] += np.frombuffer(row.token_bytes, "<u4").tolist()
+    assert rebuilt == dict(encode_texts(docs, ByteBpe.from_file()).select("doc_id", "token_ids").collect())
 
 
 def test_the_later_stages_pass_null_and_empty_texts_on(spark):

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+
 from staywise.llm.packing import optimal_boundaries, pack_batches, padded_batches, run_length_bucket_batches
 from staywise.operators.rows import literal_table
 from tests.llm.support import with_clashing_columns
@@ -29,7 +31,8 @@ def test_every_token_lands_once_in_a_batch_within_the_budget(strained):
     dice = random.Random(1)
     rows = [(number, list(range(dice.choice([7, dice.randrange(40)])))) for number in range(300)]
     rows += [(300, list(range(5_000))), (301, None), (None, [1, 2]), rows[0]]
-    table = with_clashing_columns(literal_table(strained, rows, "doc_id bigint, token_ids array<int>"), "position")
+    binary = [(doc_id, None if ids is None else np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
+    table = with_clashing_columns(literal_table(strained, binary, "doc_id bigint, token_bytes binary"), "position")
     packed = pack_batches(table, max_length=32, buckets=4, token_budget=100)
 
     wanted = Counter(
@@ -38,12 +41,13 @@ def test_every_token_lands_once_in_a_batch_within_the_budget(strained):
         for start in range(0, len(ids or [0]), 32)
     )
     found, unfilled = Counter(), Counter()
-    for number, (batch_id, doc_ids, lengths, tokens) in enumerate(sorted(padded_batches(packed, -1).collect())):
+    for number, (batch_id, doc_ids, lengths, stored) in enumerate(sorted(padded_batches(packed, 70_000).collect())):
+        tokens = [np.frombuffer(sequence, "<u4").tolist() for sequence in stored]
         (width,) = set(map(len, tokens))
         assert batch_id == number and width * len(tokens) <= 100
         unfilled[width] += width * (len(tokens) + 1) <= 100
         for doc_id, length, ids in zip(doc_ids, lengths, tokens, strict=True):
-            assert ids[length:] == [-1] * (width - length)
+            assert ids[length:] == [70_000] * (width - length)
             found[doc_id, tuple(ids[:length])] += 1
     assert found == wanted and len(unfilled) == 4 and max(unfilled.values()) <= 1
 
