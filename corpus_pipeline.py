@@ -9,7 +9,7 @@ and metadata, very long texts and further columns are carried along, and an empt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.byte_bpe import ByteBpe, encode_texts
+from staywise.llm.byte_bpe import ByteBpe, encode_to_bytes
 from staywise.llm.corpus import read_corpus
 from staywise.llm.jaccard_join import JaccardJoin
 from staywise.llm.packing import pack_batches
@@ -46,8 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per sequence of token ids, with its length bucket and its place in a batch."""
-    return pack_batches(encode_texts(docs.select("doc_id", "text"), ByteBpe.from_file()))
+    """A row per sequence, with its token ids as 32-bit numbers, its length bucket and its place in a batch."""
+    return pack_batches(encode_to_bytes(docs.select("doc_id", "text"), ByteBpe.from_file()))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
