@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.sources.scratch import materialize
 from staywise.sources.snapshot import table_path
 
 TABLES = {
@@ -19,6 +20,7 @@ IDENTITY = ["id", "version"]
 MAX_BROADCAST_LABELS = 1_000_000
 
 _STRATA_PER_HALVING = 16
+_ROWS_PER_FILE = 250_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +28,11 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def materialize_rows(df: DataFrame, rows: float) -> DataFrame:
+    """Store the result of work on about so many ``rows``, in no more files than they or the cores call for."""
+    return materialize(df.coalesce(max(int(rows // _ROWS_PER_FILE), df.sparkSession.sparkContext.defaultParallelism)))
+
+
 def identity() -> list[Column]:
     """The columns ``id, version``, which tell documents apart and order them whatever their ``doc_id``.
 
