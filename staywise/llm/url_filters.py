@@ -8,12 +8,11 @@ import string
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.corpus import read_corpus
+from staywise.llm.corpus import materialize_rows, read_corpus
 from staywise.operators.rows import literal_table
-from staywise.operators.skew import join_back
 from staywise.sources.scratch import materialize
 
 
@@ -35,6 +34,7 @@ EXAMPLE_RULES = (
 
 _URL = r"(?s)\A(.*?://)([^/?#]*)([^?#]*)([^#]*)"
 _SCHEME, _HOST, _PATH, _QUERY = 1, 2, 3, 4
+_PLACE = ["host", "path"]
 
 # Comments and scripts are matched only to be passed over.
 _LINK_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
@@ -59,12 +59,15 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     links = page_links(pages) if redirects is None else page_links(pages).union(redirects.select("source", "target"))
     aliases = alias_classes(links.select(_address(F.col("source")), _address(F.col("target"))))
-    ruled_aliases = _with_rule(aliases, F.col("address"), rules).where(F.col("rule").isNotNull())
-    classes = ruled_aliases.groupBy("root").agg(F.bool_or("allows").alias("alias_allows"))
-    inherited = materialize(join_back(aliases, classes, ["root"]).select("address", "alias_allows"))
-
-    ruled = _with_rule(pages.select("page_id", "url"), F.col("url"), rules)
-    judged = ruled.join(inherited, _address(F.col("url")) == F.col("address"), "left")
+    placed, placed_aliases = _placed(pages.select("page_id", "url"), "url"), _placed(aliases, "address")
+    places = placed.select(*_PLACE).union(placed_aliases.select(*_PLACE))
+    alias_count = aliases.count()
+    ruled = materialize_rows(_longest_rules(places, rules), pages.count() + alias_count)
+    classes = placed_aliases.join(ruled, _PLACE).groupBy("root").agg(F.bool_or("allows").alias("alias_allows"))
+    inherited = aliases.join(materialize_rows(classes, alias_count), "root")
+
+    addressed = placed.withColumn("address", _address(F.col("url")))
+    judged = addressed.join(ruled, _PLACE, "left").join(inherited, "address", "left")
     reason = (
         F.when(F.col("rule").isNotNull(), "rule")
         .when(F.col("alias_allows"), "allowed alias")
@@ -90,41 +93,37 @@ def page_links(pages: DataFrame) -> DataFrame:
 def alias_classes(links: DataFrame) -> DataFrame:
     """``address, root`` for each address that a table of two columns links to another; the root is the smallest.
 
-    Large and small stars alternate as in Kiveris et al., "Connected components in MapReduce and beyond"
-    (2014). A chain takes logarithmically many passes, and no address ever gathers its neighbours.
+    An address's *parent* is its smallest neighbour below it. In each pass the edge to a parent jumps to the
+    grandparent, and any other edge moves to the parents of its ends (after Liu and Tarjan, "Simple concurrent
+    labeling algorithms for connected components", 2019). Edges never multiply, no address gathers its
+    neighbours, and the passes grow only with the logarithm of a chain's length.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.select(F.greatest("a", "b").alias("address"), F.least("a", "b").alias("root")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_stars(materialize(_large_stars(edges))))
-    return edges.union(edges.select("root").distinct().select("root", "root"))
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("address").agg(F.min("root").alias("lowest"))
-
-
-def _large_stars(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of each address on its lowest one."""
-    moved = join_back(edges, _lowest_neighbours(edges).toDF("root", "lowest"), ["root"], "left")
-    return moved.select("address", F.coalesce("lowest", "root").alias("root"))
+    edges = materialize(_downward(links.toDF("a", "b")))
+    size = edges.count()
+    while True:
+        parents = materialize_rows(edges.groupBy("a").agg(F.min("b").alias("parent_a")), size)
+        linked = edges.join(parents, "a").join(parents.toDF("b", "parent_b"), "b", "left")
+        is_to_parent, moved = F.col("b") == F.col("parent_a"), Observation()
+        ends = linked.observe(moved, F.count_if(~is_to_parent | F.col("parent_b").isNotNull()).alias("edges")).select(
+            F.when(is_to_parent, F.col("a")).otherwise(F.col("parent_a")).alias("a"),
+            F.coalesce("parent_b", "b").alias("b"),
+        )
+        edges = materialize_rows(_downward(ends), size)
+        if not size or not moved.get["edges"]:
+            members = parents.select(F.explode(F.array("a", "parent_a")), "parent_a").toDF("address", "root")
+            return materialize_rows(members.distinct(), size)
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
-    """Hang each address and its smaller neighbours on the lowest of them."""
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("address")).otherwise(F.col("root"))
-    hung = join_back(edges, _lowest_neighbours(edges), ["address"]).select(moved, "lowest")
-    return hung.toDF(*edges.columns).distinct()
+def _downward(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("root", "address")).alias("hangs", "end"))
-    degrees = ends.groupBy("end").agg(F.max("hangs").alias("hangs"), F.count("*").alias("edges"))
-    return degrees.where("hangs = 1 AND edges > 1").isEmpty()
+def _placed(rows: DataFrame, url: str) -> DataFrame:
+    return rows.withColumns({"host": _fold(_part(F.col(url), _HOST)), "path": _part(F.col(url), _PATH)})
 
 
-def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, the longest fitting ``rule`` and whether it ``allows``.
+def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host, path`` that a rule fits, with the longest such ``rule`` and whether it ``allows``.
 
     A place is looked up under each ending of its host and each length of path that a rule has there, so
     the work does not grow with the number of rules.
@@ -134,18 +133,17 @@ def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
     deepest = keyed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     lengths = keyed.select("domain", F.length("prefix").alias("length")).distinct()
 
-    placed = rows.withColumns({"host": _fold(_part(url, _HOST)), "path": _part(url, _PATH)})
     endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1))))
     name = F.concat("domain", "prefix")
     fitting = (
-        placed.select("host", "path", F.explode(endings).alias("domain"))
+        places.withColumn("domain", F.explode(endings))
         .join(lengths, "domain")
         .withColumn("prefix", F.left("path", "length"))
         .join(keyed, ["domain", "prefix"])
-        .groupBy("host", "path")
+        .groupBy(*_PLACE)
         .agg(F.max(F.struct(F.length(name), "allows", name.alias("rule"))).alias("best"))
     )
-    return join_back(placed, fitting.select("host", "path", "best.rule", "best.allows"), ["host", "path"], "left")
+    return fitting.select(*_PLACE, "best.rule", "best.allows")
 
 
 def _part(url: Column, part: int) -> Column:
