@@ -11,7 +11,9 @@ from staywise.operators.rows import literal_table
 from staywise.plans.activity.log import read_activity, with_time, with_user
 from staywise.vocabulary import ONBOARDING_STAGES
 
-_SLICE_MICROS = 300 * 1_000_000
+# A slice of time has 2^15 parts: microseconds make slices of 33 ms, and those make slices of 18 minutes.
+_SLICE_BITS = 15
+_SLICE_LEVELS = 2
 
 
 def onboarding_funnel(logs: DataFrame, stages: Sequence[str] = ONBOARDING_STAGES) -> DataFrame:
@@ -32,17 +34,20 @@ def stage_events(logs: DataFrame, stages: Sequence[str] = ONBOARDING_STAGES) ->
 def user_journeys(events: DataFrame) -> DataFrame:
     """``user_id, journey``: the events at which each signed-up user reaches stage 1, 2, and so on.
 
-    A stage is reached at its earliest event at or after reaching the one before. Within five minutes
-    only the events on such a chain can matter, whichever stage the user is waiting for. Those, at most
-    15 for five stages, are picked first, so what is gathered per user is bounded by the calendar.
+    A stage is reached at its earliest event at or after reaching the one before. Within a slice of time
+    only the events on such a chain can matter, whichever stage the user is waiting for: at most 15 for
+    five stages. Short slices are cut down to those before they are merged into longer ones, so even the
+    densest burst of one user is shared among the tasks, and no group grows with the number of events.
     """
-    in_slices = events.groupBy("user_id", F.floor(F.col("micros") / _SLICE_MICROS)).agg(
-        F.sort_array(F.collect_set(F.struct("micros", "stage_index"))).alias("events")
-    )
+    gathered = F.sort_array(F.flatten(F.collect_set("events"))).alias("events")
     chains = F.transform(F.array_distinct("events.stage_index"), lambda stage: _chain(F.col("events"), stage))
+    sliced = events.withColumns({"slice": F.col("micros"), "events": F.array(F.struct("micros", "stage_index"))})
+    for _ in range(_SLICE_LEVELS):
+        merged = sliced.groupBy("user_id", F.shiftright("slice", _SLICE_BITS).alias("slice")).agg(gathered)
+        sliced = merged.withColumn("events", F.flatten(chains))
     return (
-        in_slices.groupBy("user_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.flatten(chains)))).alias("events"))
+        sliced.groupBy("user_id")
+        .agg(gathered)
         .select("user_id", _chain(F.col("events"), F.lit(1)).alias("journey"))
         .where(F.size("journey") > 0)
     )

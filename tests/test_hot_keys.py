@@ -1,7 +1,11 @@
 """Reports with composite keys stay exact when one such key holds most rows and is salted or spread."""
 
+import random
+
 import pytest
 
+from staywise.operators.rows import literal_table
+from staywise.plans.activity.funnel import user_journeys
 from tests.catalog import COMMANDS, STATEMENTS
 from tests.support import assert_table, expected, write_snapshot
 
@@ -37,3 +41,19 @@ def lopsided_dir(tmp_path_factory) -> str:
 )
 def test_command_agrees_with_its_statement(strained, lopsided_dir, name):
     assert_table(COMMANDS[name](strained, lopsided_dir), expected(lopsided_dir, STATEMENTS[name]))
+
+
+def test_journeys_through_bursts_of_any_density_equal_a_walk_through_all_events(strained):
+    dice = random.Random(3)
+    spans = [10, 10**4, 10**5, 10**7, 10**9, 10**10, 10**13] * 6
+    events = [
+        (user, dice.randrange(-span, span), dice.randint(1, 5))
+        for user, span in enumerate(spans)
+        for _ in range(dice.choice([4, 20, 500]))
+    ]
+    wanted = {}
+    for user, micros, stage in sorted(events):
+        if stage == len(wanted.get(user, [])) + 1:
+            wanted.setdefault(user, []).append((micros, stage))
+    found = user_journeys(literal_table(strained, events, "user_id bigint, micros bigint, stage_index int"))
+    assert dict(found.collect()) == wanted
