@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staywise.operators.pairs import numbered
 from staywise.operators.rows import stack
+from staywise.operators.skew import balanced_join
 from staywise.sources.scratch import materialize
 
 _BLOCK_BITS = 6
@@ -17,7 +18,7 @@ def set_overlaps(df: DataFrame, label: str, member: str) -> DataFrame:
     A set is the distinct non-null 64-bit members under one label, and is also paired with itself. Sets
     become bitmaps over blocks of 64 ids. Two of them meet once per block that both reach, where one AND
     settles all its members. A roster block without members lists every set with its size, which also
-    brings out the pairs that share nothing.
+    brings out the pairs that share nothing. A block in which very many sets meet is shared among tasks.
     """
     bit = F.expr(f"shiftleft(1L, int({member} & {2**_BLOCK_BITS - 1}))")
     block = F.shiftrightunsigned(member, _BLOCK_BITS)
@@ -27,8 +28,8 @@ def set_overlaps(df: DataFrame, label: str, member: str) -> DataFrame:
     )
     blocks = stack([bitmaps, roster])
     return (
-        numbered(blocks, 1)
-        .join(numbered(blocks, 2), F.expr(f"block_1 = block_2 AND {label}_1 <= {label}_2"))
+        balanced_join(numbered(blocks, 1, ["block"]), numbered(blocks, 2, ["block"]), ["block"])
+        .where(F.col(f"{label}_1") <= F.col(f"{label}_2"))
         .groupBy(f"{label}_1", f"{label}_2")
         .agg(
             F.max("size_1").alias("size_1"),

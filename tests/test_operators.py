@@ -206,6 +206,13 @@ def test_nearest_texts_misses_nothing_when_blocks_are_refined(spark, dice, max_c
     assert_rows(nearest_texts(df, 2, max_comparisons), wanted)
 
 
+def test_the_pairs_of_many_disjoint_sets_are_salted(strained):
+    overlaps = set_overlaps(strained.range(60).selectExpr("id AS s", "id * 64 AS m"), "s", "m")
+    assert "_salt" in overlaps._jdf.queryExecution().optimizedPlan().toString()
+    pairs = itertools.combinations_with_replacement(range(60), 2)
+    assert_rows(overlaps, [(a, b, 1, 1, int(a == b)) for a, b in pairs])
+
+
 def test_set_overlaps(spark, dice):
     universe = [*range(-70, 200), 2**63 - 1, -(2**63)]
     sets = {label: set(dice.sample(universe, 150)) for label in "abc"} | {"apart": {10**12}}
