@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.llm.batches import ramps
+from staywise.llm.batches import offsets_of, ramps
 from staywise.llm.corpus import bounded_sample, read_corpus
 from staywise.operators.rows import literal_table
 from staywise.session import shuffle_width
@@ -100,37 +100,42 @@ class PivotIndex:
         cell_counts = [(annulus, cells) for annulus, _, _, cells in self._annuli]
         cells = F.broadcast(literal_table(spark, cell_counts, "annulus int, cells bigint"))
         entries = self._entries.join(cells, "annulus").withColumn("part", F.pmod(F.xxhash64("vec_id"), "cells"))
-        routes = materialize(self._routes(_usable(queries)))
+        searching = _usable(queries)
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
         visited, reach = 0, _FIRST_SWEEP
         while visited < len(self._annuli):
             floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
-            ahead = routes.select("vec_id", "vector", F.slice("route", visited + 1, reach - visited).alias("route"))
-            open_steps = F.filter("route", lambda step: F.col("floor").isNull() | (step["ceiling"] >= F.col("floor")))
-            searching = ahead.join(floors, "vec_id", "left").withColumn("route", open_steps).where("size(route) > 0")
+            floored = searching.select("vec_id", "vector").join(floors, "vec_id", "left")
+            # Ceilings only fall and floors only rise, so a query with nothing to visit is finished for good.
+            searching = materialize(self._routes(floored, slice(visited, reach))).where("size(route) > 0")
             if searching.isEmpty():
                 break
-            visits = searching.withColumn("annulus", F.explode("route.annulus")).join(cells, "annulus")
+            visits = searching.withColumn("annulus", F.explode("route")).join(cells, "annulus")
             found = _search(entries, visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))), k)
             ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(by_score))
             best = materialize(ranked.where(F.col("rank") <= k).select(*best.columns))
             visited, reach = reach, reach * _SWEEP_GROWTH
         return best
 
-    def _routes(self, queries: DataFrame) -> DataFrame:
-        """Add ``route``: every annulus with its ceiling, the highest first."""
+    def _routes(self, queries: DataFrame, sweep: slice) -> DataFrame:
+        """Add ``route``: those annuli of this ``sweep`` whose ceiling reaches the query's ``floor``, if it has one."""
         geometry, annuli = self._geometry, np.array(self._annuli)
 
-        def route(vectors: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_route(block, geometry, annuli) for block in _blocks(vectors, geometry)])
+        def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            floor_blocks = np.split(floors.to_numpy(), range(_VECTORS_AT_ONCE, len(floors), _VECTORS_AT_ONCE))
+            blocks = zip(_blocks(vectors, geometry), floor_blocks, strict=True)
+            return pa.concat_arrays([_route(*block, geometry, annuli, sweep) for block in blocks])
 
-        return queries.withColumn("route", F.arrow_udf(route, "array<struct<annulus: int, ceiling: double>>")("vector"))
+        floor = F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf))
+        return queries.withColumn("route", F.arrow_udf(route, "array<int>")("vector", floor))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    whole = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    return whole.groupBy(F.col("vec_id").cast("bigint")).agg(F.min("vector").cast("array<bigint>").alias("vector"))
+    # As a filter on the input, this test would have Spark compute a derived vector twice.
+    whole = F.when(F.forall("vector", F.isnotnull), F.col("vector"))
+    by_id = vectors.groupBy(F.col("vec_id").cast("bigint"))
+    return by_id.agg(F.min(whole).cast("array<bigint>").alias("vector")).dropna()
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -174,17 +179,16 @@ def _locate(vectors: np.ndarray, geometry: _Geometry) -> pa.Array:
     return pa.StructArray.from_arrays([(pivot * _RINGS + ring).astype(np.int32), distance], ["annulus", "distance"])
 
 
-def _route(queries: np.ndarray, geometry: _Geometry, annuli: np.ndarray) -> pa.Array:
+def _route(queries: np.ndarray, floors: np.ndarray, geometry: _Geometry, annuli: np.ndarray, sweep: slice) -> pa.Array:
     names, inner, outer = annuli[:, 0].astype(np.int32), annuli[:, 1], annuli[:, 2]
     # Stretching a query to the sphere keeps its ranking, and there a distance fixes the score.
     length = np.linalg.norm(queries, axis=1, keepdims=True)
     to_pivot = geometry.distances(queries * geometry.radius / np.maximum(length, 1))[:, names // _RINGS]
     gap = np.maximum(np.maximum(inner - to_pivot, to_pivot - outer), 0)
     ceiling = length * geometry.radius * (1 + _SLACK - (gap / geometry.radius) ** 2 / 2)
-    order = np.lexsort((to_pivot, gap))
-    steps = [names[order].ravel(), np.take_along_axis(ceiling, order, axis=1).ravel()]
-    offsets = np.arange(len(queries) + 1) * len(names)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(steps, ["annulus", "ceiling"]))
+    order = np.lexsort((to_pivot, gap))[:, sweep]
+    is_open = np.take_along_axis(ceiling, order, axis=1) >= floors[:, None]
+    return pa.ListArray.from_arrays(offsets_of(is_open.sum(axis=1)), names[order][is_open])
 
 
 def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
@@ -210,7 +214,9 @@ def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             scores = _inner_products(_matrix(visitors["vector"], width), vectors)
             query_ids = visitors["vec_id"].to_numpy()
             wanted = (scores >= visitors["floor"].to_numpy()[:, None]) & (ids != query_ids[:, None])
-            query, entry = np.nonzero(_highest(scores, k + 1) & wanted)
+            too_many = wanted.sum(axis=1) > k
+            wanted[too_many] &= _highest(scores[too_many], k + 1)
+            query, entry = np.nonzero(wanted)
             yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[entry], "score": scores[query, entry]})
 
 
