@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staywise.llm.corpus import materialize_rows, read_corpus
 from staywise.operators.rows import literal_table
 from staywise.operators.windows import over_groups, running_sum
-from staywise.sources.files import write_table
+from staywise.sources.files import partitioned_writer
 from staywise.sources.scratch import materialize
 
 MAX_SHARDS = 1 << 20
@@ -86,8 +86,9 @@ def with_slots(sharded: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Store the rows with a folder for each shard, and return them as stored."""
-    return write_table(sharded, path, partition_by="shard")
+    """Store the rows with a folder for each shard, and return them as stored. An existing ``path`` is refused."""
+    partitioned_writer(sharded, "shard").parquet(path, mode="errorifexists")
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def _coordinate(df: DataFrame, dimension: Column | str) -> Column:

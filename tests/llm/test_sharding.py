@@ -4,6 +4,7 @@ import zlib
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staywise.llm.corpus import read_corpus
@@ -15,10 +16,17 @@ from tests.support import assert_rows
 
 def test_a_square_is_cut_into_its_quadrants(spark, tmp_path):
     grid = literal_table(spark, product(range(10), range(0, 1_000, 100)), "x int, y int")
-    stored = write_shards(assign_shards(grid, ["x", "y"], F.lit(4), target_bytes=110), str(tmp_path))
+    stored = write_shards(assign_shards(grid, ["x", "y"], F.lit(4), target_bytes=110), str(tmp_path / "shards"))
     extents = stored.groupBy("shard").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
     assert_rows(extents, [(0, 0, 4, 0, 400), (1, 0, 4, 500, 900), (2, 5, 9, 0, 400), (3, 5, 9, 500, 900)])
-    assert (tmp_path / "shard=3").is_dir()
+    assert (tmp_path / "shards" / "shard=3").is_dir()
+
+
+def test_shards_never_replace_what_a_folder_holds(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(spark.range(3).withColumn("shard", F.lit(0)), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
 def test_the_median_is_weighted(spark):
